@@ -25,7 +25,7 @@ def is_finite(value: Column) -> Column:
 
 
 def exceeds(value: Column, limit: float) -> Column:
-    """``value > limit``, but false for NaN. The comparison can still be pushed down to Parquet."""
+    """``value > limit``, but false for NaN."""
     return (value > limit) & ~F.isnan(value)
 
 

@@ -89,7 +89,8 @@ class InRange(Check):
 
     def evaluate(self, rows):
         value = F.col(self.column)
-        return rows, (value <= self.low) | exceeds(value, self.high)
+        # With the NaN test outside the OR, Spark can push the comparisons down to the file scan.
+        return rows, ((value <= self.low) | (value > self.high)) & ~F.isnan(value)
 
     def details(self, rows):
         too_low, too_high = self.labels

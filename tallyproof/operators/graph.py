@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyproof.operators.skew import sized_join
-from tallyproof.sources.scratch import Snapshot, snapshot
+from tallyproof.sources.scratch import Snapshot, snapshot, staged
 
 _STEPS_PER_TABLE = 8
 

@@ -7,8 +7,6 @@ The dialect: commas; LF or CRLF after a record; quoted fields may hold commas, l
 a backslash is an ordinary character; empty lines are ignored.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType

@@ -4,6 +4,7 @@ import csv
 import io
 import math
 from dataclasses import dataclass, field
+from datetime import date
 
 from tallyproof.timesheets.tables import FIELDS, MEASURES
 
@@ -45,6 +46,23 @@ def _typed(record):
     return record | measures | {"campus": record["campus"] or None}
 
 
+def valid_day(text):
+    """The date of a text that is exactly yyyy-MM-dd, else None."""
+    try:
+        day = date.fromisoformat(text or "")
+    except ValueError:
+        return None
+    return day if day.isoformat() == text else None
+
+
+def is_finite(value):
+    return value is not None and math.isfinite(value)
+
+
+def has_finite_measures(row):
+    return all(is_finite(row[name]) for name in MEASURES)
+
+
 def components(edges):
     """The lowest node of each node's connected component."""
     groups = {}

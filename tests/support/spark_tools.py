@@ -2,7 +2,7 @@
 
 import contextlib
 import io
-import itertools
+import re
 from unittest import mock
 
 from tallyproof.sources import filesystem
@@ -31,12 +31,12 @@ class Crash(Exception):
 
 
 @contextlib.contextmanager
-def crash_at(path_part, occurrence=1, after_writing=False):
-    """Fail the job at the n-th small file whose path holds the given text, such as a version's marker."""
-    write_text, seen = filesystem.write_text, itertools.count(1)
+def crash_at(path_pattern, after_writing=False):
+    """Fail the job when it writes a small file whose path matches, such as a version's marker."""
+    write_text = filesystem.write_text
 
     def write_or_crash(spark, path, text):
-        is_due = path_part in path and next(seen) == occurrence
+        is_due = re.search(path_pattern, path)
         if after_writing or not is_due:
             write_text(spark, path, text)
         if is_due:
