@@ -4,6 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ISO_DAY = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# Other layouts that senders use, and how each turns into year, month and day.
+_OTHER_LAYOUTS = {
+    r"(\d{4}-\d\d?-\d\d?)[ T][\d:.]+": "$1",
+    r"(\d\d?)/(\d\d?)/(\d{4})": "$3-$1-$2",
+    r"(\d{4})(\d\d)(\d\d)": "$1-$2-$3",
+}
 
 
 def parse_day(text: Column) -> Column:
@@ -14,6 +20,14 @@ def parse_day(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
 
 
+def guess_day(text: Column) -> Column:
+    """The date that a malformed text most likely means, or null. Slashes are read month first."""
+    rewritten = F.trim(text)
+    for pattern, replacement in _OTHER_LAYOUTS.items():
+        rewritten = F.regexp_replace(rewritten, rf"\A{pattern}\z", replacement)
+    return F.when(rewritten.rlike(r"\A\d{4}-\d\d?-\d\d?\z"), rewritten.try_cast("date"))
+
+
 def week_start(day: Column) -> Column:
     """The Monday on or before a date."""
     return F.trunc(day, "week")

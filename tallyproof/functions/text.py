@@ -1,4 +1,6 @@
-"""Empty and blank text."""
+"""Empty and blank text, and the shape of a text."""
+
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,3 +14,9 @@ def is_filled(text: Column) -> Column:
 def is_blank(text: Column) -> Column:
     """True for a text that is empty or only spaces. Tabs and no-break spaces are not blank."""
     return F.trim(text) == ""
+
+
+def shape_of(text: Column) -> Column:
+    """The text with every ASCII digit as 9, capital as A and small letter as a."""
+    symbols = string.digits + string.ascii_uppercase + string.ascii_lowercase
+    return F.translate(text, symbols, "9" * 10 + "A" * 26 + "a" * 26)

@@ -1,9 +1,9 @@
 """Linking timesheets without a valid employee id to the roster (after Fellegi and Sunter, 1969).
 
-A timesheet and an appointment are compared on six traits. Agreement on a trait is evidence to the extent that it
+A timesheet and an appointment are compared on five traits. Agreement on a trait is evidence to the extent that it
 is common among true pairs and rare among random ones, and both rates are learned from the data.
 
-Pairs are never listed. Instead, the roster is summarized once for each of the 63 combinations of traits, and a
+Pairs are never listed. Instead, the roster is summarized once for each of the 31 combinations of traits, and a
 timesheet looks up each combination. The heaviest one that it finds is exactly its best match, however many people
 share a name or a workplace.
 """
@@ -18,7 +18,7 @@ from tallyproof.operators.frames import union_all
 from tallyproof.operators.skew import sized_join
 from tallyproof.sources.scratch import checkpointed, snapshot
 
-TRAITS = ("id_digits", "given_name", "family_name", "campus_key", "department_key", "supervisor_key")
+TRAITS = ("id_digits", "given_name", "family_name", "workplace", "supervisor")
 
 _STATED = ["employee_id", "employee_name", "campus", "department", "supervisor_id"]
 _LEAST_WEIGHT = 0.01
@@ -72,9 +72,8 @@ def _with_traits(people: DataFrame) -> DataFrame:
         "id_digits": F.expr("nullif(regexp_extract(employee_id, '0*([0-9]+)', 1), '')"),
         "given_name": F.expr("get(words, 0)"),
         "family_name": F.expr("try_element_at(words, -1)"),
-        "campus_key": _folded("campus"),
-        "department_key": _folded("department"),
-        "supervisor_key": _folded("supervisor_id"),
+        "workplace": F.concat(_folded("campus"), F.lit("/"), _folded("department")),
+        "supervisor": _folded("supervisor_id"),
     }
     return people.withColumn("words", words).withColumns(traits).drop("words")
 

@@ -1,18 +1,19 @@
 """How far a timesheet lies from what is normal for its job.
 
 Each signal is compared with the job's *other* timesheets, so that an outlier cannot hide behind the spread that it
-causes itself. A short history is filled up with the pattern of the department, in the way of a two-level normal
-model: the fewer weeks a job has, the more the department counts and the wider the expected range is.
+causes itself. A short history is filled up with the pattern of the department, as in a two-level normal model: the
+fewer weeks a job has, the more the department counts and the wider the expected range is.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyproof.operators.frames import first_per_group
 from tallyproof.operators.skew import sized_join
-from tallyproof.sources.scratch import checkpointed
+from tallyproof.sources.scratch import snapshot, staged
 from tallyproof.timesheets.rules import submission_lag
 from tallyproof.timesheets.tables import JOB_KEY
 
@@ -22,75 +23,78 @@ PRIOR_TIMESHEETS = 8
 
 @dataclass(frozen=True)
 class Signal:
-    """A quantity to watch, SQL for the scale on which it is about normal and back, and its least spread there."""
+    """A quantity to watch, the scale on which it is about normal, and the least spread to assume on that scale."""
 
     name: str
-    value: Callable[[], Column]
-    to_scale: str
-    from_scale: str
     least_spread: float
+    to_scale: Callable[[Column], Column] = F.positive
+    from_scale: Callable[[Column], Column] = F.positive
 
 
 SIGNALS = (
-    Signal("hours_worked", lambda: F.col("hours_worked"), "{0}", "{0}", 1.0),
+    Signal("hours_worked", 1.0),
     # An ordinary raise must not stand out against a rate that never changed before.
-    Signal("hourly_rate", lambda: F.col("hourly_rate"), "ln({0})", "exp({0})", 0.05),
-    Signal("submission_lag", submission_lag, "asinh({0})", "sinh({0})", 1.0),
+    Signal("hourly_rate", 0.05, F.ln, F.exp),
+    Signal("submission_lag", 1.0, F.asinh, F.sinh),
+)
+
+# From a value, its job's figures and its department's to the score. Each step uses those before it.
+_SCORING_STEPS = (
+    "job.size - 1 AS others",
+    "job.mean - (value - job.mean) / greatest(others, 1) AS others_mean",
+    "job.size * (job.variance - pow(value - job.mean, 2) / greatest(others, 1)) AS others_squares",
+    "try_divide(others * across_jobs, others * across_jobs + within_jobs) AS trust",
+    "usual + trust * (others_mean - usual) AS centre",
+    f"(others_squares + {PRIOR_TIMESHEETS} * within_jobs) / (greatest(others - 1, 0) + {PRIOR_TIMESHEETS}) AS noise",
+    "abs(value - centre) / sqrt(greatest(noise, within_jobs) + (1 - trust) * across_jobs) AS score",
 )
 
 
-def score_deviation(timesheets: DataFrame) -> DataFrame:
-    """Add ``score``, the distance from normal in standard deviations over all signals.
+def find_unusual(timesheets: DataFrame, min_score: float, keep: Sequence[str]) -> DataFrame:
+    """The timesheets with a signal that is at least ``min_score`` standard deviations from normal.
 
-    ``reason`` names the signal that deviates most, with its ``observed`` and ``expected`` values.
+    ``score`` and ``reason`` describe the signal that deviates most, with its ``observed`` and ``expected`` values.
     """
-    observed = timesheets.withColumns({signal.name: signal.value() for signal in SIGNALS})
-    scaled = observed.selectExpr("*", *(f"{s.to_scale.format(s.name)} AS {s.name}_scaled" for s in SIGNALS))
-    compared = sized_join(scaled, _patterns(scaled), JOB_KEY, "inner", nulls_match=True)
-    deviations = compared.selectExpr("*", *(step for signal in SIGNALS for step in _deviation_steps(signal.name)))
-    candidates = (
-        f"struct(abs({s.name}_z) AS size, '{s.name}' AS reason, double({s.name}) AS observed, "
-        f"{s.from_scale.format(f'{s.name}_expected')} AS expected)"
-        for s in SIGNALS
+    names, shown = [signal.name for signal in SIGNALS], ["row_id", *keep, *JOB_KEY]
+    readings = staged(timesheets.withColumn("submission_lag", submission_lag()).select(*shown, *names))
+    values = [signal.to_scale(F.col(signal.name)) for signal in SIGNALS]
+    figures = (
+        F.struct(F.count(value).alias("size"), F.avg(value).alias("mean"), F.var_pop(value).alias("variance"))
+        for value in values
+    )
+    jobs = snapshot(readings.groupBy(*JOB_KEY).agg(F.array(*figures).alias("figures")))
+
+    signal_no = F.col("signal_no")
+    per_signal = _per_signal(sized_join(readings, jobs, JOB_KEY, "inner", nulls_match=True))
+    scored = (
+        sized_join(per_signal, _department_patterns(jobs.rows), ["department", "signal_no"], "inner", nulls_match=True)
+        .withColumn("value", F.array(*values)[signal_no])
+        .selectExpr("*", *_SCORING_STEPS)
+        .where(F.col("score") >= min_score)
+    )
+    return first_per_group(scored, ["row_id"], [F.desc("score"), signal_no], 1, "place").select(
+        *shown,
+        "score",
+        F.lit(names)[signal_no].alias("reason"),
+        F.array(*names)[signal_no].alias("observed"),
+        F.array(*(signal.from_scale(F.col("centre")) for signal in SIGNALS))[signal_no].alias("expected"),
+    )
+
+
+def _per_signal(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "posexplode(figures) AS (signal_no, job)").where("job.size > 0")
+
+
+def _department_patterns(jobs: DataFrame) -> DataFrame:
+    """Per department and signal: the usual level, its variance across jobs, and the median variance within one."""
+    least_variance = F.lit([signal.least_spread**2 for signal in SIGNALS])[F.col("signal_no")]
+    typical_variance = F.expr("percentile_approx(if(job.size > 3, job.variance, NULL), 0.5)")
+    return (
+        _per_signal(jobs)
+        .groupBy("department", "signal_no")
+        .agg(
+            F.avg("job.mean").alias("usual"),
+            F.greatest(F.var_pop("job.mean"), least_variance).alias("across_jobs"),
+            F.greatest(typical_variance, least_variance).alias("within_jobs"),
+        )
     )
-    return deviations.selectExpr(
-        *timesheets.columns,
-        f"sqrt({' + '.join(f'pow({signal.name}_z, 2)' for signal in SIGNALS)}) AS score",
-        f"greatest({', '.join(candidates)}) AS worst",
-    ).select(*timesheets.columns, "score", "worst.reason", "worst.observed", "worst.expected")
-
-
-def _patterns(scaled: DataFrame) -> DataFrame:
-    """One row per job with each signal's count, mean and variance, and with its department's pattern."""
-    job_figures, department_figures = [], []
-    for signal in SIGNALS:
-        name, floor = signal.name, signal.least_spread**2
-        job_figures += [
-            f"count({name}_scaled) AS {name}_count",
-            f"avg({name}_scaled) AS {name}_mean",
-            f"var_pop({name}_scaled) AS {name}_variance",
-        ]
-        department_figures += [
-            f"avg({name}_mean) AS {name}_usual",
-            f"greatest(var_pop({name}_mean), {floor}D) AS {name}_between",
-            f"greatest(percentile_approx(if({name}_count > 3, {name}_variance, NULL), 0.5), {floor}D) AS {name}_within",
-        ]
-    jobs = checkpointed(scaled.groupBy(*JOB_KEY).agg(*map(F.expr, job_figures)))
-    departments = jobs.groupBy("department").agg(*map(F.expr, department_figures))
-    return sized_join(jobs, departments, ["department"], "inner", nulls_match=True)
-
-
-def _deviation_steps(name: str) -> list[str]:
-    """SQL for the signal's expected value and z-score. Each step may use those before it."""
-    steps = {
-        "others": "{s}_count - 1",
-        "offset": "{s}_scaled - {s}_mean",
-        "others_mean": "{s}_mean - {s}_offset / greatest({s}_others, 1)",
-        "others_squares": "greatest({s}_count * ({s}_variance - pow({s}_offset, 2) / greatest({s}_others, 1)), 0)",
-        "trust": "{s}_others * {s}_between / (greatest({s}_others, 0) * {s}_between + {s}_within)",
-        "expected": "{s}_usual + {s}_trust * ({s}_others_mean - {s}_usual)",
-        "noise": "({s}_others_squares + {prior} * {s}_within) / (greatest({s}_others - 1, 0) + {prior})",
-        "spread": "sqrt(greatest({s}_noise, {s}_within) + (1 - {s}_trust) * {s}_between)",
-        "z": "coalesce(({s}_scaled - {s}_expected) / {s}_spread, 0)",
-    }
-    return [f"{sql.format(s=name, prior=PRIOR_TIMESHEETS)} AS {name}_{step}" for step, sql in steps.items()]

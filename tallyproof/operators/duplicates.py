@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyproof.functions.logic import all_of, labels_where
 from tallyproof.functions.text import is_filled
-from tallyproof.operators.frames import is_floating, is_text, without_nan
+from tallyproof.operators.frames import is_floating, is_text, union_all, without_nan
 from tallyproof.operators.graph import connected_components
 from tallyproof.operators.skew import sized_join
 from tallyproof.sources.scratch import checkpointed
@@ -36,15 +36,17 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str], **figures: Column) -> Da
 
 
 def mark_latest(rows: DataFrame, keys: Sequence[str], time: str, row_id: str) -> DataFrame:
-    """Add each key's ``occurrence_count`` and, in ``kept_row_id``, its latest row.
+    """Add ``kept_row_id``, the latest row of each row's key, and the ``dropped_rows`` that this row stands for.
 
-    A null time is oldest, and ties go to the highest row id. Rows without a key stand for themselves.
+    A null time is oldest, and ties go to the highest row id. Rows without a key are all kept.
     """
     latest = F.max(F.struct(time, row_id))[row_id]
-    repeats = repeated_keys(rows.where(has_key(rows, keys)), keys, kept_row_id=latest)
-    return sized_join(rows, repeats, keys).withColumns(
-        {"occurrence_count": F.expr("coalesce(occurrence_count, 1)"), "kept_row_id": F.coalesce("kept_row_id", row_id)}
-    )
+    repeats = repeated_keys(rows.where(has_key(rows, keys)), keys, _latest=latest)
+    marks = {
+        "kept_row_id": F.coalesce("_latest", row_id),
+        "dropped_rows": F.expr(f"if(`{row_id}` = _latest, occurrence_count - 1, 0)"),
+    }
+    return sized_join(rows, repeats, keys).withColumns(marks).drop("occurrence_count", "_latest")
 
 
 def compare_copies(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], amount: str, row_id: str) -> DataFrame:
@@ -70,15 +72,25 @@ def compare_copies(rows: DataFrame, keys: Sequence[str], fields: Sequence[str],
     )
 
 
+def exact_copies(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], source: str, row_id: str) -> DataFrame:
+    """Rows that equal an earlier row in their key and all the fields.
+
+    ``original_source`` is the ``source`` of the first such row. Only rows whose key repeats are compared in full.
+    """
+    candidates = checkpointed(_with_first_row(without_nan(rows), keys, row_id, "_key_no"))
+    content = ["_key_no", *fields]
+    versions = repeated_keys(candidates, content, _original=F.min(row_id), original_source=F.min_by(source, row_id))
+    copies = sized_join(candidates, versions, content, "inner", nulls_match=True)
+    return copies.where(F.col(row_id) != F.col("_original")).select(*rows.columns, "original_source")
+
+
 def relabelled_copies(rows: DataFrame, content: Sequence[str], label: str, row_id: str) -> DataFrame:
     """Rows that repeat an earlier row's content under another label.
 
     The original of a content is its row with the lowest id. Adds ``original_row_id`` and ``original_label``.
     Rows with a null, NaN or empty label or content take no part.
     """
-    rows = rows.where(has_key(rows, [label, *content]))
-    repeats = repeated_keys(rows, content, original_row_id=F.min(row_id)).drop("occurrence_count")
-    copies = checkpointed(sized_join(rows, repeats, content, "inner"))
+    copies = checkpointed(_with_first_row(rows.where(has_key(rows, [label])), content, row_id, "original_row_id"))
     originals = copies.where(F.col(row_id) == F.col("original_row_id")).select(
         "original_row_id", F.col(label).alias("original_label")
     )
@@ -92,17 +104,19 @@ def cluster_copies(rows: DataFrame, links: Sequence[Sequence[str]], row_id: str,
     The graph has one node per repeated key, named after its first row, and an edge wherever a row carries two
     of them. Its size therefore grows with the number of copies, not with their pairs.
     """
-    anchors = [f"_anchor_{place}" for place in range(len(links))]
-    anchored = rows
-    for keys, anchor in zip(links, anchors):
-        repeats = repeated_keys(rows.where(has_key(rows, keys)), keys, **{anchor: F.min(row_id)})
-        anchored = sized_join(anchored, repeats.drop("occurrence_count"), keys)
-    members = checkpointed(
-        anchored.select(row_id, *keep, *anchors, F.coalesce(*anchors).alias("node")).where("node IS NOT NULL")
-    )
-    edges = members.select("node", F.explode(F.array(*anchors)).alias("neighbour"))
+    memberships = union_all(_with_first_row(rows, keys, row_id, "node") for keys in links)
+    nodes = memberships.groupBy(row_id, *keep).agg(F.expr("collect_set(node) AS nodes"))
+    members = checkpointed(nodes.withColumn("node", F.array_min("nodes")))
+    edges = members.selectExpr("node", "explode(nodes) AS neighbour")
     clustered = sized_join(members, connected_components(edges), ["node"]).select(
         row_id, *keep, F.coalesce("component", "node").alias("cluster_id")
     )
     sizes = clustered.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return sized_join(clustered, sizes, ["cluster_id"], "inner")
+
+
+def _with_first_row(rows: DataFrame, keys: Sequence[str], row_id: str, name: str) -> DataFrame:
+    """The rows whose key repeats, each with the lowest row id of that key in the column ``name``."""
+    keyed = rows.where(has_key(rows, keys))
+    repeats = repeated_keys(keyed, keys, **{name: F.min(row_id)}).drop("occurrence_count")
+    return sized_join(keyed, repeats, keys, "inner")

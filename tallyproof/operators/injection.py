@@ -118,12 +118,10 @@ def expand_copies(marked: DataFrame, row_id: str) -> DataFrame:
     """Write out the copies of :func:`mark_copies`.
 
     Every row names its ``source_row_id`` and gets a new id that is unique and keeps the old order.
+    ``copy_no`` is 0 for the source rows themselves.
     """
-    return (
-        marked.withColumn("_copy_no", F.expr("explode(sequence(0, occurrences - 1))"))
-        .withColumns({row_id: F.expr(f"`{row_id}` * 2L + _copy_no"), "source_row_id": F.col(row_id)})
-        .drop("occurrences", "_copy_no")
-    )
+    copies = marked.withColumn("copy_no", F.expr("explode(sequence(0, occurrences - 1))"))
+    return copies.withColumns({row_id: F.expr(f"`{row_id}` * 2L + copy_no"), "source_row_id": F.col(row_id)})
 
 
 def _changed_values(rows: DataFrame, defect: Defect, row_id: str, seed: int) -> dict[str, Column]:

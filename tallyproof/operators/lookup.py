@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyproof.operators.skew import salted_join
+from tallyproof.operators.skew import sized_join
 
 MAX_INLINE_VALUES = 1_000
 
@@ -37,7 +37,7 @@ class Lookup:
             return rows, F.col(column).isin(self.inline_values)
         marker = f"_listed_{uuid.uuid4().hex[:8]}"
         listed = self.table().select(F.col(self.column).alias(column), F.lit(True).alias(marker))
-        return salted_join(rows, listed, [column]), F.col(marker).isNotNull()
+        return sized_join(rows, listed, [column]), F.col(marker).isNotNull()
 
     def lacks(self, rows: DataFrame, column: str) -> tuple[DataFrame, Column]:
         """Like :meth:`contains`, with the condition that ``column`` holds a value that is not listed."""

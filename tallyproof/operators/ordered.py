@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from tallyproof.operators.skew import equi_join, hot_key_test
-from tallyproof.sources.scratch import checkpointed
+from tallyproof.sources.scratch import checkpointed, snapshot
+
+# Up to this many rows are not worth slicing.
+ONE_SLICE_ROWS = 50_000
 
 _SLICE = "_slice"
 
@@ -23,14 +26,18 @@ def running_totals(
 
     ``order`` must be unique within a group. Without keys, the whole table is one group.
     """
-    sliced = _slice(rows, keys, order)
+    so_far = Window.partitionBy(*keys, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within_slice = {name: F.coalesce(F.sum(amount).over(so_far), F.lit(0)) for name, amount in amounts.items()}
+    saved = snapshot(rows.withColumn(_SLICE, F.lit(0)))
+    if saved.row_count <= ONE_SLICE_ROWS or (keys and hot_key_test(saved.rows, keys) is None):
+        return saved.rows.withColumns(within_slice).drop(_SLICE)
+
+    sliced = _slice(saved.rows, keys, order)
     totals = sliced.groupBy(*keys, _SLICE).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     offsets = {f"_before_{name}": F.sum(name).over(_before(keys, [_SLICE])) for name in amounts}
-    so_far = Window.partitionBy(*keys, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within = sliced.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
     return (
-        _hand_on(within, totals, keys, offsets)
-        .withColumns({name: F.expr(f"coalesce({name}, 0) + coalesce(_before_{name}, 0)") for name in amounts})
+        _hand_on(sliced.withColumns(within_slice), totals, keys, offsets)
+        .withColumns({name: F.expr(f"{name} + coalesce(_before_{name}, 0)") for name in amounts})
         .drop(*offsets)
     )
 

@@ -13,7 +13,7 @@ _LATEST_DAY = 2**31 - 1
 def merged_spans(periods: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
     """One row per key with its periods merged into the array ``spans``. Bounds are inclusive; null is open.
 
-    The spans do not overlap, so the calendar bounds their number however many rows a key has, and a join
+    The spans neither overlap nor touch, so the calendar bounds their number however many rows a key has, and a join
     with this table never multiplies rows.
     """
     by_start = periods.groupBy(*keys, F.coalesce(F.unix_date(start), F.lit(_EARLIEST_DAY)).alias("first_day")).agg(
@@ -22,7 +22,7 @@ def merged_spans(periods: DataFrame, keys: Sequence[str], start: str, end: str)
     in_order = Window.partitionBy(*keys).orderBy("first_day")
     covered_until = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        by_start.withColumn("opens_span", F.col("first_day") > covered_until)
+        by_start.withColumn("opens_span", F.col("first_day") > covered_until.cast("bigint") + 1)
         .withColumn("span_no", F.count_if("opens_span").over(in_order))
         .groupBy(*keys, "span_no")
         .agg(F.expr("struct(min(first_day) AS first_day, max(last_day) AS last_day) AS span"))
@@ -31,9 +31,9 @@ def merged_spans(periods: DataFrame, keys: Sequence[str], start: str, end: str)
     )
 
 
-def spans_cover(spans: Column, day: Column) -> Column:
-    """Whether one of the merged spans holds the day; null if either is null."""
-    return F.exists(spans, lambda span: F.unix_date(day).between(span.first_day, span.last_day))
+def spans_cover(spans: Column, first: Column, last: Column) -> Column:
+    """Whether the merged spans hold every day from ``first`` to ``last``; null if any of them is null."""
+    return F.exists(spans, lambda span: (span.first_day <= F.unix_date(first)) & (F.unix_date(last) <= span.last_day))
 
 
 def validity_periods(history: DataFrame, keys: Sequence[str], effective: str, version: str, value: str) -> DataFrame:

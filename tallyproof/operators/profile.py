@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyproof.functions.numbers import is_finite
-from tallyproof.functions.text import is_blank
+from tallyproof.functions.text import is_blank, shape_of
 from tallyproof.operators.frames import is_numeric, value_slots, without_nan
 from tallyproof.operators.ordered import running_totals
 from tallyproof.operators.skew import sized_join
@@ -51,6 +51,14 @@ def profile(rows: DataFrame) -> DataFrame:
     )
 
 
+def value_shapes(rows: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
+    """One row per text column and ``shape`` of its non-null values, with its ``row_count`` and ``first_row_id``."""
+    values = rows.unpivot(row_id, list(columns), "column_name", "value").where("value IS NOT NULL")
+    return values.groupBy("column_name", shape_of(F.col("value")).alias("shape")).agg(
+        F.expr("count(*) AS row_count"), F.min(row_id).alias("first_row_id")
+    )
+
+
 def estimate_quantiles(
     rows: DataFrame, keys: Sequence[str], measures: Sequence[str], shares: Sequence[float]
 ) -> DataFrame:

@@ -13,29 +13,37 @@ from pyspark.sql import functions as F
 from tallyproof.session import shuffle_partitions
 from tallyproof.sources.scratch import Snapshot, snapshot
 
-HOT_KEY_ROWS = 10_000
-MAX_HOT_KEYS = 256
-
+# A key is hot if it has this many rows and would fill this share of an average shuffle partition by itself.
+HOT_KEY_ROWS = 20_000
+HOT_KEY_PARTITION_SHARE = 0.25
+# Hot keys beyond the largest ones hold under 0.1% of the rows each, and are left to adaptive execution.
+MAX_HOT_KEYS = 1_000
 PROBE_SHARE = 0.01
+
+# Spark holds compressed file sizes against its broadcast threshold, whereas snapshots are measured uncompressed.
+_COMPRESSION_RATIO = 8
+_MAX_BROADCAST_BYTES = 512 * 1024**2
 _SALT = "_salt"
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the most frequent keys, or None if no key is frequent.
+    """A condition that holds for the hot keys, or None if there are none.
 
     Frequencies are estimated from a probe. They only steer where rows are processed, never the result.
     """
     digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    frequent = (
+    frequencies = dict(
         rows.select(*keys)
         .sample(PROBE_SHARE, seed=0)
-        .groupBy(digest.alias("digest"))
+        .rollup(digest)
         .count()
         .where(F.col("count") >= HOT_KEY_ROWS * PROBE_SHARE)
         .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        .take(MAX_HOT_KEYS + 1)
     )
-    return digest.isin([row.digest for row in frequent]) if frequent else None
+    partition_size = frequencies.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    hot = [key for key, count in frequencies.items() if count >= HOT_KEY_PARTITION_SHARE * partition_size]
+    return digest.isin(hot) if hot else None
 
 
 def salted_join(
@@ -69,7 +77,7 @@ def sized_join(
     the rows are not shuffled at all. Beyond it, this is a :func:`salted_join`.
     """
     measured = table if isinstance(table, Snapshot) else snapshot(table)
-    if measured.byte_size <= broadcast_threshold(rows.sparkSession):
+    if measured.byte_size <= _broadcast_limit(rows.sparkSession):
         return equi_join(rows, F.broadcast(measured.rows), keys, how, nulls_match=nulls_match)
     return salted_join(rows, measured.rows, keys, how, nulls_match=nulls_match)
 
@@ -84,8 +92,9 @@ def equi_join(
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def broadcast_threshold(spark: SparkSession) -> int:
-    """The session's limit for broadcast tables in bytes; negative if broadcasting is off."""
+def _broadcast_limit(spark: SparkSession) -> int:
+    """The largest snapshot that the session allows to be broadcast, in bytes; negative if broadcasting is off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** " kmgtp".index(unit or " ")
+    threshold = int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return min(threshold * _COMPRESSION_RATIO, _MAX_BROADCAST_BYTES)

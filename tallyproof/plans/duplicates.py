@@ -1,9 +1,10 @@
 """Timesheets that exist more than once, under the same record id or under a new one."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyproof.operators import duplicates
-from tallyproof.operators.frames import cached, without_nan
+from tallyproof.operators.frames import without_nan
 from tallyproof.sources.store import TableStore
 from tallyproof.timesheets.tables import FIELDS, WORK_KEY, read_timesheets
 
@@ -15,13 +16,11 @@ def deduplicate_timesheets(spark: SparkSession, data_dir: str, output_dir: str |
     their favour. ``dropped_timesheets`` holds the others, each with the ``kept_row_id`` that took its place.
     Rows without a record id are all kept.
     """
-    timesheets = without_nan(read_timesheets(spark, data_dir)).drop("dropped_rows")
-    latest = duplicates.mark_latest(timesheets, ["record_id"], "sent_at", "row_id")
-    with cached(latest) as marked, TableStore(spark, output_dir).publish() as draft:
-        winners = marked.where("row_id = kept_row_id")
-        kept = draft.replace("timesheets", winners.selectExpr(*timesheets.columns, "occurrence_count - 1 AS dropped_rows"))
-        draft.replace("dropped_timesheets", marked.where("row_id <> kept_row_id").drop("occurrence_count"))
-    return kept.select("row_id", *FIELDS, "dropped_rows")
+    store, timesheets = TableStore(spark, output_dir), without_nan(read_timesheets(spark, data_dir))
+    marked = duplicates.mark_latest(timesheets, ["record_id"], "sent_at", "row_id")
+    with store.publish() as draft:
+        draft.replace_both(("timesheets", "dropped_timesheets"), marked, first=F.expr("row_id = kept_row_id"))
+    return store.read("timesheets").select("row_id", *FIELDS, "dropped_rows")
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +30,25 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflicts.withColumnRenamed("extra_amount", "extra_pay")
 
 
+def reloaded_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace exact copies to the batch that first stored them, to find loads that were run twice.
+
+    ``copied_share`` relates the copies in a batch to the size of their source batch. Near 1, that whole batch
+    was loaded again, and undoing one load fixes all those duplicates.
+    """
+    timesheets = read_timesheets(spark, data_dir)
+    copies = duplicates.exact_copies(timesheets, ["record_id"], FIELDS, "batch_id", "row_id")
+    sizes = timesheets.groupBy(F.col("batch_id").alias("source_batch_id")).agg(F.expr("count(*) AS source_rows"))
+    return (
+        copies.where("batch_id <> original_source")
+        .groupBy("batch_id", F.col("original_source").alias("source_batch_id"))
+        .agg(F.expr("count(*) AS copied_rows"))
+        .join(sizes, "source_batch_id")
+        .select("batch_id", "source_batch_id", "copied_rows", "source_rows")
+        .withColumn("copied_share", F.expr("copied_rows / source_rows"))
+    )
+
+
 def resubmitted_under_new_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timesheets that claim earlier work again under another record id, which the id check cannot see."""
     timesheets = read_timesheets(spark, data_dir).select("row_id", "record_id", *WORK_KEY)

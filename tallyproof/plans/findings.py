@@ -10,14 +10,13 @@ from tallyproof.functions.logic import any_of, holds
 from tallyproof.functions.text import is_filled
 from tallyproof.operators import findings
 from tallyproof.operators.checks import Check, RowRule, TableRule
-from tallyproof.operators.duplicates import repeated_keys
 from tallyproof.operators.frames import settled
 from tallyproof.operators.validation import evaluate_suite
 from tallyproof.plans.checks import IDENTITY
 from tallyproof.reports.markdown import findings_markdown, ranking_markdown
 from tallyproof.sources.store import TableStore
 from tallyproof.timesheets import rules
-from tallyproof.timesheets.tables import read_campuses, read_timesheets
+from tallyproof.timesheets.tables import DATE_FIELDS, read_campuses, read_timesheets
 
 # The order in which the ranking lists checks with equal totals.
 RANKING_TIE_ORDER = (
@@ -92,10 +91,10 @@ def house_rules() -> list[Check]:
     """Three rules beyond the built-in ones, written the way a user would add them."""
 
     def ids_with_several_statuses(timesheets: DataFrame) -> DataFrame:
-        stated = timesheets.where(is_filled(F.col("record_id")) & F.col("pay_status").isNotNull())
-        return repeated_keys(stated.select("record_id", "pay_status").distinct(), ["record_id"])
+        records = timesheets.where(is_filled(F.col("record_id"))).groupBy("record_id")
+        return records.agg(F.expr("min(pay_status) <> max(pay_status) AS differs")).where("differs")
 
-    dates = [F.col(name) for name in ("pay_period_end", "submitted_date", "approved_date")]
+    dates = [F.col(name) for name in DATE_FIELDS]
     return [
         RowRule("malformed_date", any_of(date.isNotNull() & parse_day(date).isNull() for date in dates)),
         RowRule("submitted_out_of_window", ~rules.submission_lag().between(0, rules.SUBMISSION_WINDOW_DAYS)),

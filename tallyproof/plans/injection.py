@@ -52,8 +52,8 @@ def inject_duplicates(
     Returns each source row with the number of its ``occurrences`` in that table.
     """
     marked = injection.mark_copies(_source(spark, data_dir), COPIED_SHARE, "row_id", seed)
-    TableStore(spark, output_dir).replace("timesheets_with_copies", injection.expand_copies(marked, "row_id"))
-    return marked
+    written = TableStore(spark, output_dir).replace("timesheets_with_copies", injection.expand_copies(marked, "row_id"))
+    return written.where("copy_no = 0").selectExpr("source_row_id AS row_id", *FIELDS, "occurrences")
 
 
 def shuffle_rows(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -69,7 +69,7 @@ def build_defective_dataset(
     The files are in ``defective_csv`` and their row counts in ``defective_dataset.json``. Returns the table
     ``answer_key``, which holds each base row as written, with its cohort and its number of occurrences.
     """
-    base = _source(spark, data_dir).where(can_be_perturbed())
+    base = read_timesheets(spark, data_dir).where(can_be_perturbed())
     planted = injection.plant_defects(injection.mark_copies(base, COPIED_SHARE, "row_id", seed), DEFECTS, "row_id", seed)
     store = TableStore(spark, output_dir)
     with store.publish() as draft:
@@ -96,7 +96,7 @@ def injected_defect_recall(
     checks = rules.row_checks(read_campuses(spark, data_dir))
     # Below one hour, a cut in pay could stay within the tolerance.
     is_base = ~F.col("flagged") & can_be_perturbed() & (F.col("hours_worked") >= 1)
-    base = flag_any(_source(spark, data_dir), checks).where(is_base).drop("flagged")
+    base = flag_any(read_timesheets(spark, data_dir), checks).where(is_base).select("row_id", *FIELDS)
     store = TableStore(spark, output_dir)
     planted = store.replace("planted_timesheets", injection.plant_defects(base, DEFECTS, "row_id", seed))
 

@@ -6,16 +6,15 @@ from pyspark.sql import functions as F
 from tallyproof.models.identity import match_employees
 from tallyproof.models.rates import RateModel, has_plausible_rate
 from tallyproof.models.rejection import RejectionModel
-from tallyproof.models.unusual import score_deviation
+from tallyproof.models.unusual import find_unusual
 from tallyproof.operators.frames import finite_values, without_nan
 from tallyproof.operators.ordered import running_totals
 from tallyproof.operators.profile import estimate_quantiles
 from tallyproof.operators.skew import sized_join
 from tallyproof.operators.validation import meets_tolerance, route_rows
-from tallyproof.sources.scratch import checkpointed
 from tallyproof.sources.store import TableStore
 from tallyproof.timesheets import rules
-from tallyproof.timesheets.tables import JOB_KEY, MEASURES, read_campuses, read_table, read_timesheets
+from tallyproof.timesheets.tables import MEASURES, read_campuses, read_table, read_timesheets
 
 DEFAULT_CUTOFF = "2026-04-01"
 # Learned bounds are these quantiles of the training values.
@@ -96,9 +95,9 @@ def score_unusual_timesheets(spark: SparkSession, data_dir: str, min_score: floa
     """
     timesheets = rules.with_rule_flags(read_timesheets(spark, data_dir))
     clean = route_rows(timesheets, rules.full_suite(read_campuses(spark, data_dir))).where("route = 'clean'")
-    columns = ["row_id", "record_id", *JOB_KEY, "score", "reason", "observed", "expected"]
-    unusual = checkpointed(score_deviation(clean).where(F.col("score") >= min_score).select(columns))
-    return running_totals(unusual, [], [F.desc("score"), "row_id"], {"rank_no": F.lit(1)}).select("rank_no", *columns)
+    unusual = find_unusual(clean, min_score, keep=["record_id"])
+    ranked = running_totals(unusual, [], [F.desc("score"), "row_id"], {"rank_no": F.lit(1)})
+    return ranked.select("rank_no", *unusual.columns)
 
 
 def match_unknown_employees(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,41 +1,64 @@
 """Checks that need more than one timesheet: the roster, local wage floors, or a person's other weeks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyproof.functions.dates import week_start
 from tallyproof.functions.numbers import is_finite
 from tallyproof.functions.text import is_filled
 from tallyproof.operators.checks import ForeignKey, RowRule
 from tallyproof.operators.duplicates import has_key
 from tallyproof.operators.findings import list_findings
-from tallyproof.operators.frames import first_per_group, without_nan
+from tallyproof.operators.frames import first_per_group, union_all, without_nan
 from tallyproof.operators.lookup import Lookup
 from tallyproof.operators.ordered import carry_forward
 from tallyproof.operators.periods import merged_spans, spans_cover, validity_periods
 from tallyproof.operators.skew import sized_join
-from tallyproof.timesheets.rules import MAX_HOURS, MINIMUM_WAGE, pay_day
+from tallyproof.timesheets.rules import MAX_HOURS, MINIMUM_WAGE, pay_day, submission_lag
 from tallyproof.timesheets.tables import JOB_KEY, read_table, read_timesheets
 
 # The factors by which a rate may fall or rise from one timesheet to the next in the same job.
 LOWEST_RATE_FACTOR = 0.75
 HIGHEST_RATE_FACTOR = 1.25
+# Hourly staff often skip a week or two. A longer silence is worth asking about.
+MIN_MISSING_WEEKS = 3
+# A pay period that lies further than this before its submission is taken to be mistyped.
+MAX_CREDIBLE_LAG_DAYS = 90
 
 
 def check_roster_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timesheets of unknown employees or supervisors, and work that falls outside all of a person's appointments."""
-    appointments = merged_spans(read_table(spark, data_dir, "employees"), ["employee_id"], "start_date", "end_date")
+    timesheets, day = read_timesheets(spark, data_dir).withColumn("pay_day", pay_day()), F.col("pay_day")
     supervisors = Lookup(read_table(spark, data_dir, "supervisors"), "supervisor_id")
-    checks = [
+    appointment_checks = [
         RowRule("unknown_employee", "employee_id IS NOT NULL AND spans IS NULL"),
-        ForeignKey("unknown_supervisor", "supervisor_id", supervisors),
-        RowRule("outside_appointment", "NOT appointed"),
+        RowRule("outside_appointment", ~spans_cover(F.col("spans"), day, day)),
     ]
-    timesheets = (
-        sized_join(read_timesheets(spark, data_dir).withColumn("pay_day", pay_day()), appointments, ["employee_id"])
-        .withColumn("appointed", spans_cover(F.col("spans"), F.col("pay_day")))
+    issues = [
+        list_findings(sized_join(timesheets, _appointments(spark, data_dir), ["employee_id"]), appointment_checks),
+        list_findings(timesheets, [ForeignKey("unknown_supervisor", "supervisor_id", supervisors)]),
+    ]
+    columns = ["row_id", "check_name AS issue_type", "record_id", "employee_id", "supervisor_id"]
+    return union_all(issues).selectExpr(*columns)
+
+
+def missing_timesheet_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of three or more weeks without a timesheet, although the employee was appointed throughout.
+
+    The other checks can only judge rows that exist. These gaps between two timesheets point to lost uploads.
+    """
+    credible = read_timesheets(spark, data_dir).where(submission_lag().between(0, MAX_CREDIBLE_LAG_DAYS))
+    weeks = credible.select("employee_id", week_start(pay_day()).alias("week")).distinct()
+    previous_week = F.lag("week").over(Window.partitionBy("employee_id").orderBy("week"))
+    gaps = (
+        weeks.withColumns({"first_week": F.date_add(previous_week, 7), "last_week": F.date_sub("week", 7)})
+        .withColumn("week_count", F.expr("datediff(week, first_week) div 7"))
+        .where(F.col("week_count") >= MIN_MISSING_WEEKS)
     )
-    return list_findings(timesheets, checks).selectExpr(
-        "row_id", "check_name AS issue_type", "record_id", "employee_id", "supervisor_id"
+    return (
+        gaps.join(_appointments(spark, data_dir), "employee_id")
+        .where(spans_cover(F.col("spans"), F.col("first_week"), F.date_sub("week", 1)))
+        .select("employee_id", "first_week", "last_week", "week_count")
     )
 
 
@@ -101,3 +124,7 @@ def check_rate_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
         "previous.row_id AS previous_row_id",
         "previous.hourly_rate AS previous_rate",
     )
+
+
+def _appointments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merged_spans(read_table(spark, data_dir, "employees"), ["employee_id"], "start_date", "end_date")

@@ -7,12 +7,12 @@ from tallyproof.functions.dates import month_label, month_start
 from tallyproof.operators.findings import list_findings, summarize
 from tallyproof.operators.frames import finite_values, first_per_group
 from tallyproof.operators.lottery import draw_sample
-from tallyproof.operators.profile import distribution_gap, estimate_quantiles, profile
+from tallyproof.operators.profile import distribution_gap, estimate_quantiles, profile, value_shapes
 from tallyproof.operators.validation import unexpected_values
 from tallyproof.sources.scratch import checkpointed
 from tallyproof.timesheets import rules
 from tallyproof.timesheets.defects import DEFAULT_SEED
-from tallyproof.timesheets.tables import FIELDS, MEASURES, read_campuses, read_timesheets
+from tallyproof.timesheets.tables import DATE_FIELDS, FIELDS, ID_FIELDS, MEASURES, read_campuses, read_timesheets
 
 PERCENTILES = (1, 25, 50, 75, 99)
 TOP_VALUES = 10
@@ -26,6 +26,11 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile(read_timesheets(spark, data_dir).select(*FIELDS))
 
 
+def profile_value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The formats in which ids and dates are written, such as ``AA-999``. Rare ones reveal a careless sender."""
+    return value_shapes(read_timesheets(spark, data_dir), [*ID_FIELDS, *DATE_FIELDS], "row_id")
+
+
 def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each campus's hours, rates and pay have shifted since the month before, from 0 to 1.
 

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyproof.functions.dates import guess_day, parse_day
 from tallyproof.functions.logic import all_of, any_of, first_label
 from tallyproof.functions.numbers import is_finite
 from tallyproof.operators.spelling import nearest_spelling
 from tallyproof.timesheets.rules import PAY_RECONCILES, PAY_TOLERANCE, known_campus
-from tallyproof.timesheets.tables import MEASURES, read_campuses, read_timesheets
+from tallyproof.timesheets.tables import DATE_FIELDS, MEASURES, read_campuses, read_timesheets
 
 # The factors by which a misplaced decimal point typically changes an amount.
 DECIMAL_SHIFTS = (10, 100)
@@ -21,6 +22,19 @@ def suggest_campus_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_spelling(counts, "campus", campuses).withColumnRenamed("suggestion", "suggested_campus")
 
 
+def suggest_date_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each malformed date text with its number of rows and, where only its layout is wrong, the day it means."""
+    text = F.col("date_text")
+    return (
+        read_timesheets(spark, data_dir)
+        .unpivot([], list(DATE_FIELDS), "column_name", "date_text")
+        .where((text != "") & parse_day(text).isNull())
+        .groupBy("column_name", "date_text")
+        .agg(F.expr("count(*) AS row_count"))
+        .withColumn("suggested_date", guess_day(text))
+    )
+
+
 def diagnose_pay_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pay mismatch with its likeliest cause, and the ratio of the pay to what was due."""
     timesheets, mismatch = PAY_RECONCILES.evaluate(read_timesheets(spark, data_dir))

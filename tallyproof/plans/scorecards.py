@@ -9,7 +9,14 @@ from tallyproof.functions.text import is_filled
 from tallyproof.operators.findings import count_flagged, list_findings
 from tallyproof.operators.frames import first_per_group
 from tallyproof.operators.ordered import weekly_runs
-from tallyproof.timesheets.rules import PAY_RECONCILES, PAY_TOLERANCE, pay_day, row_checks
+from tallyproof.timesheets.rules import (
+    PAY_RECONCILES,
+    PAY_TOLERANCE,
+    SUBMISSION_WINDOW_DAYS,
+    pay_day,
+    row_checks,
+    submission_lag,
+)
 from tallyproof.timesheets.tables import read_campuses, read_timesheets
 
 TREND_WEEKS = 4
@@ -108,3 +115,24 @@ def pay_variance_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("campus", month_label(pay_day()).alias("pay_month"))
         .agg(*(F.expr(f"sum({name}) AS {name}") for name in figures))
     )
+
+
+def submission_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campus and pay month, how many timesheets came early, within the three days allowed, or late.
+
+    Timesheets without a valid pay period and submission date are left out.
+    """
+    timesheets = read_campuses(spark, data_dir).keep_listed(read_timesheets(spark, data_dir), "campus")
+    return (
+        timesheets.groupBy("campus", "pay_period_end", "submitted_date")
+        .agg(F.expr("count(*) AS sheets"))
+        .withColumn("lag", submission_lag())
+        .where("lag IS NOT NULL")
+        .groupBy("campus", month_label(pay_day()).alias("pay_month"))
+        .agg(
+            F.expr("sum(sheets) AS row_count"),
+            F.expr("sum(if(lag < 0, sheets, 0)) AS early_rows"),
+            F.expr(f"sum(if(lag > {SUBMISSION_WINDOW_DAYS}, sheets, 0)) AS late_rows"),
+        )
+        .withColumn("on_time_share", F.expr("(row_count - early_rows - late_rows) / row_count"))
+    )

@@ -9,7 +9,7 @@ from tallyproof.operators.coercion import coerce, refused_groups, screen
 from tallyproof.operators.frames import union_all
 from tallyproof.operators.ordered import running_totals
 from tallyproof.operators.skew import sized_join
-from tallyproof.sources.scratch import checkpointed, snapshot
+from tallyproof.sources.scratch import snapshot
 from tallyproof.sources.store import TableStore
 from tallyproof.timesheets.tables import EMPTY_AS_NULL, FIELDS, MEASURES, TIMESHEET_SCHEMA, read_table, read_timesheets
 
@@ -100,5 +100,5 @@ def _batch_log(stored: DataFrame, stored_rows: int, appended: DataFrame, refused
         F.expr("count(appended) AS appended_rows"),
         F.expr("count_if(has_id) - count(new_id) AS repeated_rows"),
     )
-    growth = running_totals(checkpointed(batches), [], ["batch_id"], {"table_rows": F.col("appended_rows")})
+    growth = running_totals(batches, [], ["batch_id"], {"table_rows": F.col("appended_rows")})
     return growth.withColumn("table_rows", F.col("table_rows") + stored_rows)

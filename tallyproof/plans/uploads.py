@@ -11,7 +11,7 @@ from tallyproof.operators.ordered import running_totals
 from tallyproof.operators.skew import sized_join
 from tallyproof.plans.tables import row_counts
 from tallyproof.sources.csv_text import TEXT, bind_header, inspect_texts, load_status, split_records
-from tallyproof.sources.landing import LandingFolder
+from tallyproof.sources.landing import LandingFolder, small_files
 from tallyproof.sources.scratch import checkpointed
 from tallyproof.sources.store import TableStore
 from tallyproof.timesheets.tables import FIELDS, TIMESHEET_SCHEMA, read_campuses, read_table
@@ -50,7 +50,8 @@ def read_folder(spark: SparkSession, landing_dir: str, output_dir: str | None =
     """
     pieces = LandingFolder(spark, landing_dir).read().select("source_file", TEXT)
     headers = bind_header(pieces, TIMESHEET_SCHEMA).select("source_file", "missing_columns")
-    TableStore(spark, output_dir).replace("incomplete_files", headers.where("missing_columns <> ''").distinct())
+    with small_files(spark):
+        TableStore(spark, output_dir).replace("incomplete_files", headers.where("missing_columns <> ''").distinct())
     return split_records(pieces, TIMESHEET_SCHEMA).select("source_file", *FIELDS)
 
 
@@ -70,7 +71,7 @@ def load_folder(spark: SparkSession, landing_dir: str, data_dir: str, output_dir
     """
     landing = LandingFolder(spark, landing_dir)
     pieces = landing.read()
-    with TableStore(spark, output_dir).publish() as draft:
+    with small_files(spark), TableStore(spark, output_dir).publish() as draft:
         manifest = draft.replace("load_manifest", _manifest(pieces.unionByName(landing.empty_files())))
         accepted = manifest.where("status = 'ok'").select("source_file", "batch_id", "rows_before")
         timesheets = typed_records(pieces, accepted).selectExpr(
@@ -85,7 +86,7 @@ def load_folder(spark: SparkSession, landing_dir: str, data_dir: str, output_dir
 
 def _manifest(pieces: DataFrame) -> DataFrame:
     """Every file with its status and, if it loads, its ``batch_id`` and the number of ``rows_before`` it."""
-    files = checkpointed(inspect_files(pieces))
+    files = inspect_files(pieces)
     amounts = {"files_so_far": F.expr("int(status = 'ok')"), "rows_so_far": F.expr("if(status = 'ok', record_count, 0)")}
     return running_totals(files, [], ["source_file"], amounts).selectExpr(
         *files.columns,

@@ -1,10 +1,11 @@
 """Verdicts on the timesheet table: single kinds of expectation, the whole suite, and its reports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyproof.operators import validation
 from tallyproof.operators.expectations import Suite
-from tallyproof.operators.frames import cached, settled
+from tallyproof.operators.frames import settled
 from tallyproof.operators.rule_tables import validate_rule_table
 from tallyproof.reports.markdown import validation_markdown
 from tallyproof.reports.results_json import read_results_json, results_json
@@ -123,11 +124,11 @@ def route_by_tier(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     Payable rows that break a quality threshold are marked ``warned``. Both tables are replaced together.
     """
-    routes = validation.route_rows(*_table_and_suite(spark, data_dir))
-    with cached(routes) as routed, TableStore(spark, output_dir).publish() as draft:
-        payable = draft.replace("payable", routed.where("route <> 'blocked'"))
-        quarantine = draft.replace("quarantine", routed.where("route = 'blocked'"))
-    return payable.unionByName(quarantine).select("row_id", "record_id", "route", "failed_rules")
+    store, routed = TableStore(spark, output_dir), validation.route_rows(*_table_and_suite(spark, data_dir))
+    with store.publish() as draft:
+        draft.replace_both(("payable", "quarantine"), routed, first=F.col("route") != "blocked")
+    stored = store.read("payable").unionByName(store.read("quarantine"))
+    return stored.select("row_id", "record_id", "route", "failed_rules")
 
 
 def _table_and_suite(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Suite]:

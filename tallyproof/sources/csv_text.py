@@ -1,4 +1,4 @@
-"""CSV texts whose columns are bound by header name, file by file.
+"""CSV texts whose columns are bound to a declared schema by header name, file by file.
 
 Spark's CSV reader applies one column order to all files of a read. Senders reorder, add and misname columns,
 so each text is split with built-in expressions and matched against its own header instead.
@@ -17,22 +17,18 @@ from tallyproof.functions.text import is_filled
 
 TEXT = "csv_text"
 
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-
-
-def _unquote(cell: Column) -> Column:
-    inner = F.regexp_replace(cell, r'\A"|"\z', "")
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
-
-
-def _cells(record: Column) -> Column:
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(record, ","))
-
-
-def _records_after_header() -> Column:
-    return F.filter(F.regexp_extract_all(TEXT, F.lit(_RECORD), 0), lambda _, index: index > 0)
+_FIELD_PATTERN = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_RECORD_PATTERN = rf"(?!\r?\n|\z){_FIELD_PATTERN}(?:,{_FIELD_PATTERN})*+"
+
+_HEADER = f"regexp_extract(coalesce({TEXT}, ''), r'{_RECORD_PATTERN}', 0)"
+_RECORDS = f"filter(regexp_extract_all(coalesce({TEXT}, ''), r'{_RECORD_PATTERN}', 0), (line, index) -> index > 0)"
+# The fields of ``record``. Most records hold no quote and need only a split.
+_CELLS = rf"""
+    CASE WHEN contains(record, '"') THEN transform(
+        regexp_extract_all(record || ',', r'({_FIELD_PATTERN}),', 1),
+        cell -> if(startswith(cell, '"'), replace(regexp_replace(cell, r'\A"|"\z', ''), '""', '"'), cell)
+    ) ELSE split(record, ',') END
+"""
 
 
 def bind_header(files: DataFrame, schema: StructType) -> DataFrame:
@@ -41,14 +37,14 @@ def bind_header(files: DataFrame, schema: StructType) -> DataFrame:
     Adds ``positions``, each field's place in the header (the last, if repeated), and ``missing_columns``,
     the names that the header lacks, joined with commas.
     """
-    names, header = F.lit(schema.names), F.col("_header")
-    first_record = F.regexp_extract(F.coalesce(TEXT, F.lit("")), _RECORD, 0)
-    return files.withColumn("_header", _cells(first_record)).select(
-        *files.columns,
-        F.transform(names, lambda name: F.size(header) - F.array_position(F.reverse(header), name))
-        .cast("array<int>")
-        .alias("positions"),
-        F.array_join(F.array_except(names, header), ",").alias("missing_columns"),
+    return (
+        files.withColumns({"record": F.expr(_HEADER), "names": F.lit(schema.names)})
+        .withColumn("header", F.expr(_CELLS))
+        .selectExpr(
+            *files.columns,
+            "transform(names, name -> int(size(header) - array_position(reverse(header), name))) AS positions",
+            "array_join(array_except(names, header), ',') AS missing_columns",
+        )
     )
 
 
@@ -59,15 +55,12 @@ def split_records(files: DataFrame, schema: StructType) -> DataFrame:
     empty, or absent from a short record, are the empty string.
     """
     kept = [name for name in files.columns if name != TEXT]
-    records = F.when(F.col("missing_columns") == "", _records_after_header())
-    fields = (
-        f"coalesce(get(_cells, positions[{place}]), '') AS `{name}`" for place, name in enumerate(schema.names)
-    )
+    fields = (f"coalesce(get(cells, positions[{place}]), '') AS `{name}`" for place, name in enumerate(schema.names))
     return (
         bind_header(files, schema)
-        .select(*kept, "positions", F.posexplode(records).alias("_index", "_record"))
-        .withColumn("_cells", _cells(F.col("_record")))
-        .selectExpr(*kept, "_index + 1L AS record_no", *fields)
+        .selectExpr(*kept, "positions", f"posexplode(if(missing_columns = '', {_RECORDS}, NULL)) AS (index, record)")
+        .withColumn("cells", F.expr(_CELLS))
+        .selectExpr(*kept, "index + 1L AS record_no", *fields)
     )
 
 
@@ -78,21 +71,17 @@ def inspect_texts(files: DataFrame, schema: StructType) -> DataFrame:
     a field that is declared as double holds no number. The last is null if a column is missing.
     """
     places = [place for place, field in enumerate(schema) if field.dataType == DoubleType()]
-    measure_positions = F.array(*(F.col("positions")[place] for place in places)).cast("array<int>")
-
-    def has_bad_measure(cells: Column) -> Column:
-        measures = F.transform(measure_positions, lambda position: F.get(cells, position))
-        return F.exists(measures, is_bad_number)
-
-    bad_records = F.size(F.filter(F.transform("_records", _cells), has_bad_measure))
+    picked = ", ".join(f"get(cells, positions[{place}])" for place in places)
+    measures = F.expr(f"transform(transform(records, record -> {_CELLS}), cells -> array({picked}))")
+    bad_records = F.size(F.filter(measures, lambda texts: F.exists(texts, is_bad_number)))
     return (
         bind_header(files, schema)
-        .withColumn("_records", F.coalesce(_records_after_header(), F.array()))
+        .withColumn("records", F.expr(_RECORDS))
         .select(
             *(name for name in files.columns if name != TEXT),
             is_filled(F.col(TEXT)).alias("has_text"),
             "missing_columns",
-            F.size("_records").cast("bigint").alias("record_count"),
+            F.expr("bigint(size(records)) AS record_count"),
             F.when(F.col("missing_columns") == "", bad_records).cast("bigint").alias("bad_records"),
         )
     )
@@ -100,9 +89,5 @@ def inspect_texts(files: DataFrame, schema: StructType) -> DataFrame:
 
 def load_status() -> Column:
     """``ok``, or the first reason to refuse a file, from the columns of :func:`inspect_texts`."""
-    reasons = {
-        "no_text": ~F.col("has_text"),
-        "missing_column": F.col("missing_columns") != "",
-        "bad_number": F.col("bad_records") > 0,
-    }
-    return first_label(reasons, otherwise="ok")
+    reasons = {"no_text": "NOT has_text", "missing_column": "missing_columns <> ''", "bad_number": "bad_records > 0"}
+    return first_label({status: F.expr(condition) for status, condition in reasons.items()}, otherwise="ok")

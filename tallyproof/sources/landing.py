@@ -9,6 +9,7 @@ import io
 import itertools
 import re
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from functools import cached_property
 from urllib.parse import quote, unquote, urlsplit
 
@@ -17,10 +18,11 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyproof.session import preferred_settings, shuffle_partitions
 from tallyproof.sources import filesystem
 from tallyproof.sources.csv_text import TEXT
 
-PIECE_BYTES = 16 * 1024 * 1024
+PIECE_BYTES = 16 * 1024**2
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _PIECE_SCHEMA = f"source_file string, digest string, records_before bigint, {TEXT} string"
@@ -32,6 +34,20 @@ def _arrow_uri(spark: SparkSession, folder: str) -> str:
     return f"{'s3' if scheme == 's3a' else scheme}://{host or ''}{quote(path)}"
 
 
+def small_files(spark: SparkSession) -> AbstractContextManager:
+    """Tune the reads in a block for files of a few kilobytes, for which Spark would start far too many tasks."""
+    settings = {
+        "spark.sql.files.openCostInBytes": "16k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark)),
+    }
+    return preferred_settings(spark, settings)
+
+
+def watch_options(files_per_batch: int) -> dict[str, object]:
+    """Options for a file stream. By default Spark would skip files that are a week older than the newest."""
+    return {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+
+
 def land_files(texts: DataFrame, folder: str) -> None:
     """Write each row's ``csv_text`` to the file that its ``source_file`` names. Null gives an empty file.
 
@@ -73,7 +89,7 @@ class LandingFolder:
     def watch(self, files_per_batch: int) -> DataFrame:
         """Like :meth:`read`, as a stream. Files must appear complete, for example through a rename."""
         reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-        return self._pieces(reader.load(self.path, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch))
+        return self._pieces(reader.load(self.path, recursiveFileLookup=True, **watch_options(files_per_batch)))
 
     def empty_files(self) -> DataFrame:
         """A piece without text for each file of zero bytes. Spark lists such files but never scans them."""

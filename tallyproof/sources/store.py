@@ -12,7 +12,8 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyproof.sources import filesystem
@@ -42,12 +43,26 @@ class Draft:
         """Add rows to a table that is only ever appended to, and return them as read back."""
         return self._write(table, rows, (), appended=True)
 
+    def replace_both(self, tables: tuple[str, str], rows: DataFrame, first: Column) -> None:
+        """Replace the first table with the rows that meet a condition and the second with all others.
+
+        The rows are computed only once, because the tables are written as two partitions of a shared folder.
+        """
+        spark, shared = rows.sparkSession, f"{'_and_'.join(tables)}/{self.name}"
+        routed = rows.withColumn("table", F.when(first, tables[0]).otherwise(tables[1]))
+        routed.write.parquet(f"{self.root}/{shared}", partitionBy="table")
+        for table in tables:
+            filesystem.make_folder(spark, f"{self.root}/{shared}/table={table}")
+            self._describe(table, rows, appended=False, folder=f"{shared}/table={table}")
+
     def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str], appended: bool) -> DataFrame:
-        spark, folder = rows.sparkSession, self.location(table)
-        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
-        description = {"appended": appended, "schema": rows.schema.jsonValue()}
-        filesystem.write_text(spark, f"{folder}/{_DESCRIPTION}", json.dumps(description))
-        return spark.read.schema(rows.schema).parquet(folder)
+        rows.write.parquet(self.location(table), partitionBy=list(partition_by) or None)
+        self._describe(table, rows, appended=appended)
+        return rows.sparkSession.read.schema(rows.schema).parquet(self.location(table))
+
+    def _describe(self, table: str, rows: DataFrame, **layout: object) -> None:
+        description = json.dumps({**layout, "schema": rows.schema.jsonValue()})
+        filesystem.write_text(rows.sparkSession, f"{self.location(table)}/{_DESCRIPTION}", description)
 
 
 class TableStore:
@@ -97,6 +112,8 @@ class TableStore:
         folders = [f"{self.root}/{table}/{version}" for version in versions]
         description = json.loads(filesystem.read_text(self.spark, f"{folders[-1]}/{_DESCRIPTION}"))
         reader = self.spark.read.schema(StructType.fromJson(description["schema"]))
+        if "folder" in description:
+            return reader.parquet(f"{self.root}/{description['folder']}")
         return reader.parquet(*(folders if description["appended"] else folders[-1:]))
 
     def write_document(self, name: str, text: str) -> str:

@@ -1,13 +1,16 @@
 """Feeding streams, and storing each micro-batch's results exactly once."""
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyproof.session import preferred_settings
+from tallyproof.sources import filesystem
+from tallyproof.sources.landing import watch_options
 from tallyproof.sources.store import Draft, TableStore
 
 REPLAY_DELIVERIES = 3
@@ -24,7 +27,7 @@ _LARGE_STATE_SETTINGS = {
 
 def watch_folder(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return spark.readStream.schema(schema).options(**watch_options(files_per_batch)).parquet(folder)
 
 
 def replay(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
@@ -38,13 +41,8 @@ def replay(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
         with store.publish() as draft:
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(draft.location(feed))
     folder = store.location(feed)
-    file_count = len(store.spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return watch_folder(store.spark, folder, rows.schema, files_per_delivery(file_count))
-
-
-def files_per_delivery(file_count: int) -> int:
-    """How many of a replay's files make up one delivery."""
-    return max(1, math.ceil(file_count / REPLAY_DELIVERIES))
+    files = filesystem.input_files(store.spark.read.schema(rows.schema).parquet(folder))
+    return watch_folder(store.spark, folder, rows.schema, math.ceil(len(files) / REPLAY_DELIVERIES))
 
 
 def start(writer: DataStreamWriter, store: TableStore, name: str, interval: str | None) -> StreamingQuery:
@@ -79,14 +77,6 @@ def start_publishing(
     return start(stream.writeStream.outputMode(output_mode).foreachBatch(publish_once), store, name, interval)
 
 
-@contextmanager
-def large_state(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of streams that start in this block on disk, unless the session says otherwise."""
-    unset = [key for key in _LARGE_STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _LARGE_STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def large_state(spark: SparkSession) -> AbstractContextManager:
+    """Keep the state of the streams that start in a block on disk, unless the session says otherwise."""
+    return preferred_settings(spark, _LARGE_STATE_SETTINGS)

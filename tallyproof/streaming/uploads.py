@@ -4,34 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyproof.functions.draws import unit_draw
 from tallyproof.operators.frames import cached
 from tallyproof.operators.skew import equi_join
 from tallyproof.sources.csv_text import TEXT
-from tallyproof.sources.landing import LandingFolder, land_files
+from tallyproof.sources.landing import LandingFolder, land_files, small_files
 from tallyproof.sources.scratch import checkpointed
 from tallyproof.sources.store import Draft, TableStore
-from tallyproof.streaming.runtime import files_per_delivery, start_publishing
+from tallyproof.streaming.runtime import REPLAY_DELIVERIES, start_publishing
 from tallyproof.timesheets.tables import FIELDS, read_table
 from tallyproof.timesheets.uploads import inspect_files, landed_name, typed_records
 
+FILES_PER_BATCH = 50_000
+
 _IDENTITY = ["file_name", "digest"]
 
 
 def stream_load_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land the uploads, take them in as several deliveries, and load each good file exactly once."""
+    """Land the uploads in several deliveries, and load each good file exactly once as it arrives."""
     store, uploads = TableStore(spark, output_dir), read_table(spark, data_dir, "upload_files")
-    landing = LandingFolder(spark, f"{store.root}/landing")
-    land_files(uploads.select(landed_name(), TEXT), landing.path)
-    loader = UploadLoader(landing, store, sender_names=uploads.select(landed_name(), "file_name"))
-    loader.catch_up(files_per_delivery(uploads.count()))
+    loader = UploadLoader(f"{store.root}/landing", store, sender_names=uploads.select(landed_name(), "file_name"))
+    delivery = F.floor(unit_draw(F.col("file_id"), 0, "delivery") * REPLAY_DELIVERIES)
+    for number in range(REPLAY_DELIVERIES):
+        land_files(uploads.where(delivery == number).select(landed_name(), TEXT), loader.landing_dir)
+        loader.catch_up()
+    loader.log_empty_files()
     return store.read("uploaded_timesheets").select("file_name", *FIELDS)
 
 
-def load_new_files(spark: SparkSession, landing_dir: str, output_dir: str, files_per_batch: int = 10_000) -> DataFrame:
+def load_new_files(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
     """Append the CSV files that have landed since the last call, and return the log of all files so far."""
-    store = TableStore(spark, output_dir)
-    UploadLoader(LandingFolder(spark, landing_dir), store).catch_up(files_per_batch)
-    return store.read("upload_log")
+    loader = UploadLoader(landing_dir, TableStore(spark, output_dir))
+    loader.catch_up()
+    loader.log_empty_files()
+    return loader.store.read("upload_log")
 
 
 class UploadLoader:
@@ -42,27 +48,27 @@ class UploadLoader:
     each ``source_file`` to the ``file_name`` under which it was sent.
     """
 
-    def __init__(self, landing: LandingFolder, store: TableStore, sender_names: DataFrame | None = None):
-        self.landing = landing
+    def __init__(self, landing_dir: str, store: TableStore, sender_names: DataFrame | None = None):
+        self.landing_dir = landing_dir
         self.store = store
         self.sender_names = sender_names
 
-    def start(self, files_per_batch: int, interval: str | None = None) -> StreamingQuery:
+    def start(self, interval: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
         """Start watching the folder."""
-        pieces = self.landing.watch(files_per_batch)
+        pieces = LandingFolder(self.store.spark, self.landing_dir).watch(files_per_batch)
         return start_publishing(pieces, self.store, "uploads", self._load, "append", interval)
 
-    def catch_up(self, files_per_batch: int) -> None:
-        """Work off all files that have landed, the empty ones included."""
-        self.start(files_per_batch).awaitTermination()
-        self.log_empty_files()
+    def catch_up(self) -> None:
+        """Work off the files that have landed so far."""
+        with small_files(self.store.spark):
+            self.start().awaitTermination()
 
     def log_empty_files(self) -> None:
         """Record the files of zero bytes, which Spark's file stream passes over. The stream must be at rest."""
-        pieces = LandingFolder(self.landing.spark, self.landing.path).empty_files()
+        pieces = LandingFolder(self.store.spark, self.landing_dir).empty_files()
         if self.store.has("upload_log"):
             pieces = pieces.join(self.store.read("upload_log"), "source_file", "anti")
-        with self.store.publish() as draft:
+        with small_files(self.store.spark), self.store.publish() as draft:
             if self.store.has("uploaded_timesheets"):
                 draft.append("upload_log", _log_lines(self._named(inspect_files(pieces)), "status"))
             else:

@@ -23,6 +23,8 @@ FIELDS = (
     "supervisor_id",
 )
 MEASURES = ("hours_worked", "hourly_rate", "calculated_pay")
+ID_FIELDS = ("record_id", "employee_id", "supervisor_id")
+DATE_FIELDS = ("pay_period_end", "submitted_date", "approved_date")
 # The text fields in which a load stores an empty value as null.
 EMPTY_AS_NULL = ("campus",)
 # Timesheets that agree in these fields describe the same work.

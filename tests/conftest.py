@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from tallyproof.operators import lookup, skew
+from tallyproof.operators import lookup, ordered, skew
 from tallyproof.session import build_session
 from tests.support.hostile import hostile_tables
 from tests.support.spark_tools import settings
@@ -59,6 +59,7 @@ def large_scale_plans(spark, monkeypatch):
     """Make small tables take the paths of huge ones: no broadcasts, no inlined lookups, hot keys, many slices."""
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 12)
     monkeypatch.setattr(skew, "PROBE_SHARE", 1.0)
+    monkeypatch.setattr(ordered, "ONE_SLICE_ROWS", 0)
     monkeypatch.setattr(lookup, "MAX_INLINE_VALUES", 1)
     overrides = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, overrides):

@@ -2,10 +2,11 @@
 
 import itertools
 from collections import Counter
+from datetime import date
 
 import pytest
 
-from tallyproof.plans.repairs import suggest_campus_fixes
+from tallyproof.plans.repairs import suggest_campus_fixes, suggest_date_fixes
 from tests.support.brute_force import edit_distance
 from tests.support.compare import assert_same_rows
 from tests.support.tables import read_rows, timesheet
@@ -32,3 +33,12 @@ def test_no_close_spelling_is_missed(spark, make_data, valid):
     texts = ["".join(letters) for length in range(8) for letters in itertools.product("ab🌿", repeat=length)]
     rows = [timesheet(row_id, campus=text) for row_id, text in enumerate(texts)]
     assert_nearest_campuses(spark, make_data(timesheets=rows, valid_campuses=[{"campus": name} for name in valid]))
+
+
+def test_dates_are_only_suggested_where_the_layout_alone_is_wrong(spark, make_data):
+    fixable = [" 2026-03-07 ", "2026-3-7", "2026-03-07 09:30:00", "2026-03-07T09:30", "03/07/2026", "20260307"]
+    hopeless = ["2026-02-30", "13/07/2026", "2026", "2026-03", "2026-03-07 or later", "TBD"]
+    texts = [*fixable, *hopeless, "2026-03-07", "", None] * 2
+    data_dir = make_data(timesheets=[timesheet(row_id, approved_date=text) for row_id, text in enumerate(texts)])
+    expected = [("approved_date", text, 2, date(2026, 3, 7) if text in fixable else None) for text in fixable + hopeless]
+    assert_same_rows(suggest_date_fixes(spark, data_dir).collect(), expected)
