@@ -7,6 +7,8 @@ Draws for different purposes are independent.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DEFAULT_SEED = 42
+
 _DOUBLE_PRECISION_BITS = 53
 
 

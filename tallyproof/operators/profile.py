@@ -87,7 +87,7 @@ def distribution_gap(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
         counts, keys, ["value"], {"current_so_far": F.col("current"), "previous_so_far": F.col("previous")}
     )
     sizes = (
-        counts.groupBy(*keys)
+        cumulative.groupBy(*keys)
         .agg(F.expr("sum(current) AS value_count"), F.expr("sum(previous) AS previous_count"))
         .where("value_count > 0 AND previous_count > 0")
     )

@@ -46,50 +46,50 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return digest.isin(hot) if hot else None
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, nulls_match: bool = False
+def equi_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    *,
+    nulls_match: bool = False,
+    provided: Column | None = None,
 ) -> DataFrame:
-    """Join rows to a table with one row per key, spreading each hot key over all shuffle partitions.
+    """Join on equally named keys, ``provided`` that a further condition holds, and keep the rows' key columns."""
+    renamed = {key: f"_other_{key}" for key in keys}
+    equals = "<=>" if nulls_match else "="
+    same_key = F.expr(" AND ".join(f"`{key}` {equals} `{other}`" for key, other in renamed.items()))
+    condition = same_key if provided is None else same_key & provided
+    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", **matching) -> DataFrame:
+    """An :func:`equi_join` to a table with few rows per key that spreads each hot key over all partitions.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. The salt is the input partition's number, which
     separates even exact copies and, unlike a random salt, is the same when a task is retried.
     """
     is_hot = None if rows.isStreaming else hot_key_test(rows, keys)
     if is_hot is None:
-        return equi_join(rows, table, keys, how, nulls_match=nulls_match)
+        return equi_join(rows, table, keys, how, **matching)
     salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
     spread = rows.withColumn(_SALT, F.spark_partition_id() % salts)
     repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return equi_join(spread, repeated, [*keys, _SALT], how, nulls_match=nulls_match).drop(_SALT)
+    return equi_join(spread, repeated, [*keys, _SALT], how, **matching).drop(_SALT)
 
 
 def sized_join(
-    rows: DataFrame,
-    table: DataFrame | Snapshot,
-    keys: Sequence[str],
-    how: str = "left",
-    *,
-    nulls_match: bool = False,
+    rows: DataFrame, table: DataFrame | Snapshot, keys: Sequence[str], how: str = "left", **matching
 ) -> DataFrame:
-    """Join rows to a derived table with one row per key, whose size Spark cannot foresee.
+    """An :func:`equi_join` to a derived table with few rows per key, whose size Spark cannot foresee.
 
     The table is computed and measured first. Within the session's broadcast threshold it is broadcast and
     the rows are not shuffled at all. Beyond it, this is a :func:`salted_join`.
     """
     measured = table if isinstance(table, Snapshot) else snapshot(table)
     if measured.byte_size <= _broadcast_limit(rows.sparkSession):
-        return equi_join(rows, F.broadcast(measured.rows), keys, how, nulls_match=nulls_match)
-    return salted_join(rows, measured.rows, keys, how, nulls_match=nulls_match)
-
-
-def equi_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, *, nulls_match: bool = False
-) -> DataFrame:
-    """Join on equally named keys and keep the rows' own key columns, in their places."""
-    renamed = {key: f"_other_{key}" for key in keys}
-    equals = "<=>" if nulls_match else "="
-    condition = F.expr(" AND ".join(f"`{key}` {equals} `{other}`" for key, other in renamed.items()))
-    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+        return equi_join(rows, F.broadcast(measured.rows), keys, how, **matching)
+    return salted_join(rows, measured.rows, keys, how, **matching)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

@@ -43,7 +43,7 @@ def validate(rows: DataFrame, suite: Suite, by: Sequence[str] = ()) -> DataFrame
 
 
 def sample_unexpected(rows: DataFrame, suite: Suite, row_id: str, size: int = SAMPLE_SIZE) -> DataFrame:
-    """Each rule's first unexpected values by row id, numbered in ``sample_no``.
+    """Each rule's first unexpected values by ``row_id``, numbered in ``sample_no``.
 
     Numbers are in ``value_number`` and all other values in ``value_text``.
     """
@@ -189,7 +189,7 @@ def _sample(rows: DataFrame, suite: Suite, row_id: str, size: int, repeats: Mapp
     for rule_no in suite.keys() - conditions.keys():
         conditions[rule_no] = F.col(f"_early_{suite[rule_no].column}")
     values = _explode_unexpected(prepared, suite, conditions, [row_id])
-    return first_per_group(values, ["rule_no"], [row_id], size, "sample_no")
+    return first_per_group(values, ["rule_no"], [row_id], size, "sample_no").withColumnRenamed(row_id, "row_id")
 
 
 def _explode_unexpected(

@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyproof.operators.frames import without_nan
 from tallyproof.timesheets import rules
-from tallyproof.timesheets.tables import FIELDS, read_campuses, read_timesheets
-
-IDENTITY = ("row_id", "record_id", "employee_id")
+from tallyproof.timesheets.tables import FIELDS, IDENTITY, read_campuses, read_timesheets
 
 
 def check_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

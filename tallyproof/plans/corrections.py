@@ -37,7 +37,8 @@ def apply_corrections(spark: SparkSession, data_dir: str, output_dir: str | None
         draft.replace("ignored_corrections", corrections.where(~is_actionable()).distinct())
         winners = draft.replace("applied_corrections", latest_corrections(corrections))
         untouched = sized_join(current, winners.select("record_id"), ["record_id"], "anti")
-        return draft.replace("corrected_timesheets", untouched.unionByName(as_corrected_rows(winners.where(is_replace()))))
+        replacements = as_corrected_rows(winners.where(is_replace()))
+        return draft.replace("corrected_timesheets", untouched.unionByName(replacements))
 
 
 def findings_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,10 @@ from tallyproof.operators import findings
 from tallyproof.operators.checks import Check, RowRule, TableRule
 from tallyproof.operators.frames import settled
 from tallyproof.operators.validation import evaluate_suite
-from tallyproof.plans.checks import IDENTITY
 from tallyproof.reports.markdown import findings_markdown, ranking_markdown
 from tallyproof.sources.store import TableStore
 from tallyproof.timesheets import rules
-from tallyproof.timesheets.tables import DATE_FIELDS, read_campuses, read_timesheets
+from tallyproof.timesheets.tables import DATE_FIELDS, IDENTITY, read_campuses, read_timesheets
 
 # The order in which the ranking lists checks with equal totals.
 RANKING_TIE_ORDER = (

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyproof.functions.draws import DEFAULT_SEED
 from tallyproof.operators import injection, lottery
 from tallyproof.operators.findings import flag_any
 from tallyproof.operators.frames import settled, without_nan
@@ -14,14 +15,7 @@ from tallyproof.reports.markdown import table
 from tallyproof.sources.csv_export import write_export
 from tallyproof.sources.store import TableStore
 from tallyproof.timesheets import rules
-from tallyproof.timesheets.defects import (
-    CONSTANT_DEFECTS,
-    COPIED_SHARE,
-    DEFAULT_SEED,
-    DEFECTS,
-    PERTURBATIONS,
-    can_be_perturbed,
-)
+from tallyproof.timesheets.defects import CONSTANT_DEFECTS, COPIED_SHARE, DEFECTS, PERTURBATIONS, can_be_perturbed
 from tallyproof.timesheets.tables import FIELDS, read_campuses, read_timesheets
 
 log = logging.getLogger(__name__)
@@ -70,7 +64,8 @@ def build_defective_dataset(
     ``answer_key``, which holds each base row as written, with its cohort and its number of occurrences.
     """
     base = read_timesheets(spark, data_dir).where(can_be_perturbed())
-    planted = injection.plant_defects(injection.mark_copies(base, COPIED_SHARE, "row_id", seed), DEFECTS, "row_id", seed)
+    marked = injection.mark_copies(base, COPIED_SHARE, "row_id", seed)
+    planted = injection.plant_defects(marked, DEFECTS, "row_id", seed)
     store = TableStore(spark, output_dir)
     with store.publish() as draft:
         answer_key = draft.replace("answer_key", planted.select("row_id", "cohort", "occurrences", *FIELDS))
@@ -115,7 +110,8 @@ def _report_recall(recall: DataFrame, store: TableStore) -> None:
     cohorts = recall.collect()
     base_rows = sum(cohort.row_count for cohort in cohorts)
     planned = {defect.cohort: math.floor(defect.size * base_rows) for defect in DEFECTS}
-    expected = {name: (size, size) for name, size in planned.items()} | {UNTOUCHED: (base_rows - sum(planned.values()), 0)}
+    expected = {name: (size, size) for name, size in planned.items()}
+    expected[UNTOUCHED] = (base_rows - sum(planned.values()), 0)
     disagreeing = [name for name, *counts in cohorts if tuple(counts) != expected[name]]
     if disagreeing:
         log.warning("The checks disagree with the planting in these cohorts: %s", ", ".join(disagreeing))

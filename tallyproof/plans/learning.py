@@ -63,7 +63,8 @@ def judge_by_bounds(timesheets: DataFrame, learned_rules: DataFrame) -> DataFram
     return (
         learned_rules.join(counts, keys, "left")
         .fillna(0, ["later_count", "unexpected_count"])
-        .select(*keys, "train_count", "later_count", "min_value", "max_value", "unexpected_count", success.alias("success"))
+        .withColumn("success", success)
+        .select(*keys, "train_count", "later_count", "min_value", "max_value", "unexpected_count", "success")
     )
 
 
@@ -84,7 +85,8 @@ def impute_missing_rates(spark: SparkSession, data_dir: str, cutoff: str = DEFAU
     return (
         RateModel.fit(timesheets, before=cutoff)
         .predict(timesheets.where(is_missing | is_test))
-        .select("row_id", F.when(is_missing, "missing").otherwise("test").alias("row_role"), "hourly_rate", "predicted_rate")
+        .withColumn("row_role", F.when(is_missing, "missing").otherwise("test"))
+        .select("row_id", "row_role", "hourly_rate", "predicted_rate")
     )
 
 

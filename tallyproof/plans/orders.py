@@ -2,18 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyproof.operators.checks import AtLeast, ForeignKey, InRange, InSequence, NoDuplicates, OneOf, Reconciles, Required
+from tallyproof.operators.checks import (
+    AtLeast,
+    ForeignKey,
+    InRange,
+    InSequence,
+    NoDuplicates,
+    OneOf,
+    Reconciles,
+    Required,
+)
 from tallyproof.operators.findings import summarize
 from tallyproof.operators.frames import union_all
 from tallyproof.operators.lookup import Lookup
 from tallyproof.operators.skew import salted_join
-from tallyproof.timesheets.tables import read_table
+from tallyproof.sources.store import open_table
 
-LINE_CHECKS = (
-    NoDuplicates("duplicate_line_key", ["l_orderkey", "l_linenumber"]),
+LINE_CHECKS = (NoDuplicates("duplicate_line_key", ["l_orderkey", "l_linenumber"]),)
+PRICED_LINE_CHECKS = (
     InRange("quantity_out_of_range", "l_quantity", low=0, high=40),
+    Reconciles("price_mismatch", "l_extendedprice", ["l_quantity", "p_retailprice"], tolerance=0.02),
 )
-PRICED_LINE_CHECKS = (Reconciles("price_mismatch", "l_extendedprice", ["l_quantity", "p_retailprice"], 0.02),)
 ORDERED_LINE_CHECKS = (
     InSequence("shipped_before_ordered", "o_orderdate", "l_shipdate"),
     Required("line_without_order", not_null=["o_orderkey"]),
@@ -26,7 +35,7 @@ EVENT_CHECKS = (OneOf("unknown_event_type", "event_type", ["click", "purchase",
 def summarize_order_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of offenders of nine checks within and across the order tables."""
     lines, orders, parts, customers, events = (
-        read_table(spark, data_dir, name) for name in ("lineitem", "orders", "part", "customer", "events")
+        open_table(spark, data_dir, name) for name in ("lineitem", "orders", "part", "customer", "events")
     )
     prices = parts.selectExpr("p_partkey AS l_partkey", "p_retailprice")
     order_dates = orders.selectExpr("o_orderkey AS l_orderkey", "o_orderkey", "o_orderdate")

@@ -69,11 +69,10 @@ def check_local_minimum_wage(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     entries = without_nan(read_table(spark, data_dir, "wage_floors")).dropna()
     floors = validity_periods(entries, ["campus"], "effective_date", "floor_id", "min_rate")
-    in_force = F.expr("campus = floor_campus AND pay_day >= valid_from AND (valid_until IS NULL OR pay_day < valid_until)")
+    timesheets = without_nan(read_timesheets(spark, data_dir)).withColumn("pay_day", pay_day())
+    in_force = F.expr("pay_day >= valid_from AND (valid_until IS NULL OR pay_day < valid_until)")
     return (
-        without_nan(read_timesheets(spark, data_dir))
-        .withColumn("pay_day", pay_day())
-        .join(floors.withColumnRenamed("campus", "floor_campus"), in_force, "left")
+        sized_join(timesheets, floors, ["campus"], provided=in_force)
         .withColumn("applicable_rate", F.greatest("min_rate", F.lit(MINIMUM_WAGE)))
         .where("hourly_rate < applicable_rate")
         .selectExpr(
@@ -113,7 +112,7 @@ def check_rate_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     # Valid dates sort correctly as text.
     usable = timesheets.where((rate > 0) & is_finite(rate) & has_key(timesheets, JOB_KEY) & pay_day().isNotNull())
     history = usable.select("row_id", *JOB_KEY, "pay_period_end", "hourly_rate")
-    paired = carry_forward(history, JOB_KEY, ["pay_period_end", "row_id"], F.struct("row_id", "hourly_rate"), "previous")
+    paired = carry_forward(history, JOB_KEY, ["pay_period_end", "row_id"], F.struct("row_id", rate), "previous")
     previous_rate = F.col("previous.hourly_rate")
     jumps = (rate > HIGHEST_RATE_FACTOR * previous_rate) | (rate < LOWEST_RATE_FACTOR * previous_rate)
     return paired.where(jumps).selectExpr(

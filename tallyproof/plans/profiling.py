@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyproof.functions.dates import month_label, month_start
+from tallyproof.functions.draws import DEFAULT_SEED
 from tallyproof.operators.findings import list_findings, summarize
 from tallyproof.operators.frames import finite_values, first_per_group
 from tallyproof.operators.lottery import draw_sample
@@ -11,7 +12,6 @@ from tallyproof.operators.profile import distribution_gap, estimate_quantiles, p
 from tallyproof.operators.validation import unexpected_values
 from tallyproof.sources.scratch import checkpointed
 from tallyproof.timesheets import rules
-from tallyproof.timesheets.defects import DEFAULT_SEED
 from tallyproof.timesheets.tables import DATE_FIELDS, FIELDS, ID_FIELDS, MEASURES, read_campuses, read_timesheets
 
 PERCENTILES = (1, 25, 50, 75, 99)
@@ -49,7 +49,7 @@ def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*group, "value")
         .agg(F.expr("sum(current) AS current"), F.expr("sum(previous) AS previous"))
     )
-    return distribution_gap(checkpointed(counts), group).select(
+    return distribution_gap(counts, group).select(
         "campus", "measure", month_label(F.col("month")).alias("pay_month"), "value_count", "previous_count", "drift"
     )
 

@@ -33,7 +33,9 @@ def run_folder(spark: SparkSession, landing_dir: str, data_dir: str, output_dir:
         [
             stored.selectExpr("'load' AS stage", "table_name AS item", "row_count AS item_count"),
             totals.selectExpr("'check' AS stage", "check_name AS item", "failing_rows AS item_count"),
-            results.selectExpr("'rule' AS stage", "string(rule_no) AS item", "unexpected_count AS item_count", "success"),
+            results.selectExpr(
+                "'rule' AS stage", "string(rule_no) AS item", "unexpected_count AS item_count", "success"
+            ),
             results.selectExpr(
                 "'verdict' AS stage",
                 "'suite' AS item",

@@ -70,8 +70,9 @@ def worst_supervisors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five supervisors of each campus with the highest flagged share, among those with 20 rows or more."""
     campuses = read_campuses(spark, data_dir)
     timesheets = campuses.keep_listed(read_timesheets(spark, data_dir), "campus")
+    signed_off = timesheets.where(is_filled(F.col("supervisor_id")))
     supervisors = (
-        count_flagged(timesheets.where(is_filled(F.col("supervisor_id"))), row_checks(campuses), ["campus", "supervisor_id"])
+        count_flagged(signed_off, row_checks(campuses), ["campus", "supervisor_id"])
         .where(f"row_count >= {SUPERVISOR_MIN_ROWS} AND flagged_rows > 0")
         .withColumn("flagged_share", F.expr("flagged_rows / row_count"))
     )

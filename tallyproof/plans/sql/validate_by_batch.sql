@@ -2,7 +2,9 @@ WITH outcomes AS (
     SELECT
         batch_id, rule_no,
         if(
-            rule_no = 2 AND record_id IS NOT NULL, count(*) OVER (PARTITION BY rule_no, batch_id, record_id) > 1, unexpected
+            rule_no = 2 AND record_id IS NOT NULL,
+            count(*) OVER (PARTITION BY rule_no, batch_id, record_id) > 1,
+            unexpected
         ) AS unexpected
     FROM $rule_outcomes
 )

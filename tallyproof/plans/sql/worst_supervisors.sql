@@ -1,6 +1,6 @@
 SELECT
     campus,
-    (row_number() OVER (PARTITION BY campus ORDER BY flagged_share DESC, row_count DESC, supervisor_id))::INT AS rank_no,
+    row_number() OVER (PARTITION BY campus ORDER BY flagged_share DESC, row_count DESC, supervisor_id)::INT AS rank_no,
     supervisor_id, row_count, flagged_rows, flagged_share
 FROM (
     SELECT

@@ -87,7 +87,8 @@ def append_batches(store: TableStore, records: DataFrame) -> None:
 
 def _batch_log(stored: DataFrame, stored_rows: int, appended: DataFrame, refused: DataFrame) -> DataFrame:
     # Every appended row with an id repeats one, except the first row of an id that is new to the table.
-    first_seen = snapshot(appended.where("record_id <> ''").groupBy("record_id").agg(F.expr("min(batch_id) AS batch_id")))
+    with_id = appended.where("record_id <> ''")
+    first_seen = snapshot(with_id.groupBy("record_id").agg(F.expr("min(batch_id) AS batch_id")))
     known = sized_join(stored.select("record_id"), first_seen.select("record_id"), ["record_id"], "semi").distinct()
     new_ids = first_seen.rows.join(known, "record_id", "anti")
     tallies = [
@@ -95,10 +96,14 @@ def _batch_log(stored: DataFrame, stored_rows: int, appended: DataFrame, refused
         appended.selectExpr("batch_id", "true AS appended", "record_id <> '' AS has_id"),
         new_ids.selectExpr("batch_id", "true AS new_id"),
     ]
-    batches = union_all(tallies).groupBy("batch_id").agg(
-        F.expr("count(refused) AS refused_rows"),
-        F.expr("count(appended) AS appended_rows"),
-        F.expr("count_if(has_id) - count(new_id) AS repeated_rows"),
+    batches = (
+        union_all(tallies)
+        .groupBy("batch_id")
+        .agg(
+            F.expr("count(refused) AS refused_rows"),
+            F.expr("count(appended) AS appended_rows"),
+            F.expr("count_if(has_id) - count(new_id) AS repeated_rows"),
+        )
     )
     growth = running_totals(batches, [], ["batch_id"], {"table_rows": F.col("appended_rows")})
     return growth.withColumn("table_rows", F.col("table_rows") + stored_rows)

@@ -87,7 +87,10 @@ def load_folder(spark: SparkSession, landing_dir: str, data_dir: str, output_dir
 def _manifest(pieces: DataFrame) -> DataFrame:
     """Every file with its status and, if it loads, its ``batch_id`` and the number of ``rows_before`` it."""
     files = inspect_files(pieces)
-    amounts = {"files_so_far": F.expr("int(status = 'ok')"), "rows_so_far": F.expr("if(status = 'ok', record_count, 0)")}
+    amounts = {
+        "files_so_far": F.expr("if(status = 'ok', 1, 0)"),
+        "rows_so_far": F.expr("if(status = 'ok', record_count, 0)"),
+    }
     return running_totals(files, [], ["source_file"], amounts).selectExpr(
         *files.columns,
         "if(status = 'ok', files_so_far, NULL) AS batch_id",

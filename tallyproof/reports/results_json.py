@@ -36,7 +36,9 @@ DOCUMENT_SCHEMA = """
 """
 
 
-def results_json(table_name: str, schema: T.StructType, suite: Suite, results: Sequence[Row], sample: Sequence[Row]) -> str:
+def results_json(
+    table_name: str, schema: T.StructType, suite: Suite, results: Sequence[Row], sample: Sequence[Row]
+) -> str:
     """The document for a suite's results and its sample of unexpected values, in the suite's order."""
     by_rule = {result.rule_no: result for result in results}
     entries = []

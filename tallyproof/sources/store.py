@@ -1,8 +1,8 @@
 """Output folders whose tables are replaced or extended all at once, or not at all.
 
 Spark's overwrite mode deletes a table before it writes the new one, so a stopped job leaves nothing behind,
-and a table cannot be rebuilt from itself. Here each write goes to a new folder, ``<table>/<version>/``, which
-counts only once the marker ``_published/<version>`` exists. Several tables can share a version. Nothing is
+and a table cannot be rebuilt from itself. Here each write goes to a new Parquet folder, ``<table>/<version>/``,
+which counts only once the marker ``_published/<version>`` exists. Several tables can share a version. Nothing is
 deleted, and a store takes one writer at a time.
 """
 
@@ -20,49 +20,16 @@ from tallyproof.sources import filesystem
 from tallyproof.sources.scratch import scratch_folder
 
 _MARKERS = "_published"
+# Each version of a table notes the schema, the version that last replaced the table, and the folder of that version.
 _DESCRIPTION = "_table.json"
 
 
-@dataclass(frozen=True)
-class Draft:
-    """A version that is being written and that readers do not see yet."""
-
-    root: str
-    number: int
-    name: str
-
-    def location(self, table: str) -> str:
-        """The folder for this version of a table."""
-        return f"{self.root}/{table}/{self.name}"
-
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write the table's whole new content as Parquet and return it as read back."""
-        return self._write(table, rows, partition_by, appended=False)
-
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table that is only ever appended to, and return them as read back."""
-        return self._write(table, rows, (), appended=True)
-
-    def replace_both(self, tables: tuple[str, str], rows: DataFrame, first: Column) -> None:
-        """Replace the first table with the rows that meet a condition and the second with all others.
-
-        The rows are computed only once, because the tables are written as two partitions of a shared folder.
-        """
-        spark, shared = rows.sparkSession, f"{'_and_'.join(tables)}/{self.name}"
-        routed = rows.withColumn("table", F.when(first, tables[0]).otherwise(tables[1]))
-        routed.write.parquet(f"{self.root}/{shared}", partitionBy="table")
-        for table in tables:
-            filesystem.make_folder(spark, f"{self.root}/{shared}/table={table}")
-            self._describe(table, rows, appended=False, folder=f"{shared}/table={table}")
-
-    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str], appended: bool) -> DataFrame:
-        rows.write.parquet(self.location(table), partitionBy=list(partition_by) or None)
-        self._describe(table, rows, appended=appended)
-        return rows.sparkSession.read.schema(rows.schema).parquet(self.location(table))
-
-    def _describe(self, table: str, rows: DataFrame, **layout: object) -> None:
-        description = json.dumps({**layout, "schema": rows.schema.jsonValue()})
-        filesystem.write_text(rows.sparkSession, f"{self.location(table)}/{_DESCRIPTION}", description)
+def open_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
+    """A table of a data folder: the one that a job has published there, or else ``<name>.parquet``."""
+    store = TableStore(spark, data_dir)
+    if store.has(name):
+        return store.read(name)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(f"{data_dir}/{name}.parquet")
 
 
 class TableStore:
@@ -73,11 +40,11 @@ class TableStore:
         self.root = root or scratch_folder(spark)
 
     @contextmanager
-    def publish(self, label: str = "run") -> Iterator[Draft]:
+    def publish(self, label: str = "run") -> Iterator["Draft"]:
         """Make all tables written in the block visible together, if it ends without an error."""
         published = self._published()
         number = int(published[-1].split("-")[0]) + 1 if published else 1
-        draft = Draft(self.root, number, f"{number:09d}-{uuid.uuid4().hex[:8]}-{label}")
+        draft = Draft(self, number, f"{number:09d}-{uuid.uuid4().hex[:8]}-{label}")
         yield draft
         filesystem.write_text(self.spark, f"{self.root}/{_MARKERS}/{draft.name}", "")
 
@@ -90,6 +57,12 @@ class TableStore:
         with self.publish() as draft:
             return draft.replace(table, rows, partition_by)
 
+    def write_document(self, name: str, text: str) -> str:
+        """Write a report file beside the tables, in place of the last one, and return its path."""
+        path = f"{self.root}/{name}"
+        filesystem.write_text(self.spark, path, text)
+        return path
+
     def versions(self, table: str) -> list[str]:
         """The names of the table's published versions, oldest first."""
         written = filesystem.list_names(self.spark, f"{self.root}/{table}")
@@ -100,33 +73,74 @@ class TableStore:
         return bool(self.versions(table))
 
     def location(self, table: str) -> str:
-        """The folder that holds the table's latest version."""
-        return f"{self.root}/{table}/{self._require_versions(table)[-1]}"
+        """The folder of the table's latest version."""
+        versions = self.versions(table)
+        if not versions:
+            raise FileNotFoundError(f"No table {table!r} in {self.root}")
+        return f"{self.root}/{table}/{versions[-1]}"
 
     def read(self, table: str) -> DataFrame:
-        """The table's current content."""
-        return self.read_versions(table, self._require_versions(table))
-
-    def read_versions(self, table: str, versions: Sequence[str]) -> DataFrame:
-        """What the given versions amount to: all of them if they were appended, else the last."""
-        folders = [f"{self.root}/{table}/{version}" for version in versions]
-        description = json.loads(filesystem.read_text(self.spark, f"{folders[-1]}/{_DESCRIPTION}"))
-        reader = self.spark.read.schema(StructType.fromJson(description["schema"]))
-        if "folder" in description:
-            return reader.parquet(f"{self.root}/{description['folder']}")
-        return reader.parquet(*(folders if description["appended"] else folders[-1:]))
+        """The table's current content: the version that last replaced it, and all that was appended since."""
+        description = self.describe(table)
+        folders = [f"{self.root}/{description['folder']}", *self.folders_after(table, description["replaced_by"])]
+        return self.spark.read.schema(StructType.fromJson(description["schema"])).parquet(*folders)
 
-    def write_document(self, name: str, text: str) -> str:
-        """Write a report file beside the tables, in place of the last one, and return its path."""
-        path = f"{self.root}/{name}"
-        filesystem.write_text(self.spark, path, text)
-        return path
+    def folders_after(self, table: str, version: str) -> list[str]:
+        """The folders of the table's versions that are newer than the given one."""
+        return [f"{self.root}/{table}/{name}" for name in self.versions(table) if name > version]
+
+    def describe(self, table: str) -> dict:
+        """The description that the table's latest version carries."""
+        return json.loads(filesystem.read_text(self.spark, f"{self.location(table)}/{_DESCRIPTION}"))
 
     def _published(self) -> list[str]:
         return filesystem.list_names(self.spark, f"{self.root}/{_MARKERS}")
 
-    def _require_versions(self, table: str) -> list[str]:
-        versions = self.versions(table)
-        if not versions:
-            raise FileNotFoundError(f"No table {table!r} in {self.root}")
-        return versions
+
+@dataclass(frozen=True)
+class Draft:
+    """A version that is being written and that readers do not see yet."""
+
+    store: TableStore
+    number: int
+    name: str
+
+    def location(self, table: str) -> str:
+        """The folder for this version of a table."""
+        return f"{self.store.root}/{table}/{self.name}"
+
+    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write the table's whole new content and return it as read back."""
+        written = self._write(table, rows, partition_by)
+        self._start_anew(table, rows.schema, f"{table}/{self.name}")
+        return written
+
+    def replace_both(self, tables: tuple[str, str], rows: DataFrame, first: Column) -> None:
+        """Replace the first table with the rows that meet a condition and the second with all others.
+
+        The rows are computed only once, because the tables are written as two partitions of a shared folder.
+        """
+        shared = f"{'_and_'.join(tables)}/{self.name}"
+        routed = rows.withColumn("table", F.when(first, tables[0]).otherwise(tables[1]))
+        routed.write.parquet(f"{self.store.root}/{shared}", partitionBy="table")
+        for table in tables:
+            filesystem.make_folder(self.store.spark, f"{self.store.root}/{shared}/table={table}")
+            self._start_anew(table, rows.schema, f"{shared}/table={table}")
+
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add rows to an unpartitioned table, or start it with them, and return them as read back."""
+        if not self.store.has(table):
+            return self.replace(table, rows)
+        written = self._write(table, rows)
+        self._describe(table, self.store.describe(table))
+        return written
+
+    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        rows.write.parquet(self.location(table), partitionBy=list(partition_by) or None)
+        return rows.sparkSession.read.schema(rows.schema).parquet(self.location(table))
+
+    def _start_anew(self, table: str, schema: StructType, folder: str) -> None:
+        self._describe(table, {"replaced_by": self.name, "folder": folder, "schema": schema.jsonValue()})
+
+    def _describe(self, table: str, description: dict) -> None:
+        filesystem.write_text(self.store.spark, f"{self.location(table)}/{_DESCRIPTION}", json.dumps(description))

@@ -121,7 +121,7 @@ def start_turnaround(
 
     def rematch(draft: Draft, batch: DataFrame) -> None:
         arrived = draft.append("turnaround_events", batch)
-        history = store.read_versions("turnaround_events", [*store.versions("turnaround_events"), draft.name])
+        history = arrived.union(store.read("turnaround_events")) if store.has("turnaround_events") else arrived
         table.merge(draft, _revised_matches(arrived, history))
 
     return start_publishing(events.where("happened_at IS NOT NULL"), store, table.name, rematch, "append", interval)
@@ -130,7 +130,8 @@ def start_turnaround(
 def _revised_matches(arrived: DataFrame, history: DataFrame) -> DataFrame:
     """The match of every flagged row that the new events can affect. The history includes those events."""
     has_id = is_filled(F.col("record_id"))
-    times = arrived.where(has_id).groupBy("record_id").agg(F.min("happened_at").alias("first"), F.max("happened_at").alias("last"))
+    records = arrived.where(has_id).groupBy("record_id")
+    times = records.agg(F.expr("min(happened_at) AS first"), F.expr("max(happened_at) AS last"))
     touched = snapshot(times, first=F.expr("string(min(first))"), last=F.expr("string(max(last))"))
     first, last = (F.lit(touched.figures[end]).cast("timestamp_ntz") for end in ("first", "last"))
     # The bounds let the scan skip the files of old events.

@@ -34,7 +34,7 @@ class KeyedTable:
         removed = F.lit(False) if deletes is None else deletes
         stamped = changes.withColumns({"_removed": removed, "_version": F.lit(draft.number)})
         written = draft.append(self._changes, stamped)
-        pending = [*self._pending(), draft.name]
+        pending = [*self._pending(), draft.location(self._changes)]
         if len(pending) >= self.rewrite_every:
             draft.replace(self.name, self._with_changes(pending))
         return written.select(*changes.columns)
@@ -45,11 +45,11 @@ class KeyedTable:
         return self._with_changes(pending) if pending else self.store.read(self.name)
 
     def _pending(self) -> list[str]:
-        last_rewrite = max(self.store.versions(self.name), default="")
-        return [version for version in self.store.versions(self._changes) if version > last_rewrite]
+        """The folders of the changes since the last rewrite."""
+        return self.store.folders_after(self._changes, max(self.store.versions(self.name), default=""))
 
-    def _with_changes(self, versions: Sequence[str]) -> DataFrame:
-        changes = self.store.read_versions(self._changes, versions)
+    def _with_changes(self, folders: Sequence[str]) -> DataFrame:
+        changes = self.store.spark.read.parquet(*folders)
         latest = first_per_group(changes, self.keys, [F.desc("_version")], 1, "_recency")
         changed = latest.where("NOT _removed").drop("_removed", "_version", "_recency")
         if not self.store.has(self.name):

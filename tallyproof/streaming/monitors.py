@@ -12,7 +12,7 @@ from tallyproof.operators.ordered import weekly_runs
 from tallyproof.operators.validation import validate
 from tallyproof.sources.store import Draft, TableStore
 from tallyproof.streaming.keyed_table import KeyedTable
-from tallyproof.streaming.runtime import large_state, replay, start_publishing
+from tallyproof.streaming.runtime import large_state, replay, small_state, start_publishing
 from tallyproof.timesheets import rules
 from tallyproof.timesheets.tables import read_campuses, read_timesheets
 
@@ -85,7 +85,8 @@ def start_daily_verdicts(
     verdicts = validate(rules.with_rule_flags(dated), rules.row_suite(campuses), by=["sent_day"]).select(
         "sent_day", "rule_no", "checked_count", "unexpected_count", "success"
     )
-    return start_publishing(verdicts, store, table.name, table.merge, "update", interval)
+    with small_state(store.spark):
+        return start_publishing(verdicts, store, table.name, table.merge, "update", interval)
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -118,4 +119,5 @@ def start_failure_alerts(
         spells = weekly_runs(breaches, ["campus", "check_name"], "week", ["row_count", "failing_rows"])
         draft.replace("alerts", spells.drop("week_count"))
 
-    return start_publishing(weekly, store, "alerts", replace_alerts, "complete", interval)
+    with small_state(store.spark):
+        return start_publishing(weekly, store, "alerts", replace_alerts, "complete", interval)

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallyproof.session import preferred_settings
+from tallyproof.session import preferred_settings, temporary_settings
 from tallyproof.sources import filesystem
 from tallyproof.sources.landing import watch_options
 from tallyproof.sources.store import Draft, TableStore
 
 REPLAY_DELIVERIES = 3
+SMALL_STATE_PARTITIONS = 4
 
 # State with an entry per record outgrows the executors' heaps, so it is kept in RocksDB.
 _LARGE_STATE_SETTINGS = {
@@ -77,6 +78,11 @@ def start_publishing(
     return start(stream.writeStream.outputMode(output_mode).foreachBatch(publish_once), store, name, interval)
 
 
+def small_state(spark: SparkSession) -> AbstractContextManager:
+    """For streams whose state is bounded by the calendar: each of its partitions costs a file per batch."""
+    return temporary_settings(spark, {"spark.sql.shuffle.partitions": str(SMALL_STATE_PARTITIONS)})
+
+
 def large_state(spark: SparkSession) -> AbstractContextManager:
     """Keep the state of the streams that start in a block on disk, unless the session says otherwise."""
     return preferred_settings(spark, _LARGE_STATE_SETTINGS)

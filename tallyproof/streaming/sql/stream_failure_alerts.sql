@@ -1,5 +1,8 @@
 WITH sheets AS (
-    SELECT campus, failed, date_trunc('week', sent_at)::DATE AS week, count(*) OVER (PARTITION BY campus, week) AS week_rows
+    SELECT
+        campus, failed,
+        date_trunc('week', sent_at)::DATE AS week,
+        count(*) OVER (PARTITION BY campus, week) AS week_rows
     FROM $checked_timesheets
     WHERE sent_at IS NOT NULL AND campus IN (FROM valid_campuses)
 ),

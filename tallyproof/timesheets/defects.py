@@ -11,8 +11,6 @@ from tallyproof.functions.numbers import is_finite
 from tallyproof.operators.injection import Backdate, Defect, Recompute, Redraw, SetTo
 from tallyproof.timesheets.tables import MEASURES
 
-DEFAULT_SEED = 42
-
 _PAY_FACTORS = ("hours_worked", "hourly_rate")
 _CORRECT_PAY = Recompute("calculated_pay", _PAY_FACTORS)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tallyproof.operators.lookup import Lookup
-from tallyproof.sources.store import TableStore
+from tallyproof.sources.store import open_table
 
 # The fields of a timesheet, in the order of files and tables.
 FIELDS = (
@@ -27,6 +27,8 @@ ID_FIELDS = ("record_id", "employee_id", "supervisor_id")
 DATE_FIELDS = ("pay_period_end", "submitted_date", "approved_date")
 # The text fields in which a load stores an empty value as null.
 EMPTY_AS_NULL = ("campus",)
+# The columns by which a listing identifies an offender.
+IDENTITY = ("row_id", "record_id", "employee_id")
 # Timesheets that agree in these fields describe the same work.
 WORK_KEY = ("employee_id", "campus", "department", "pay_period_end", "hours_worked")
 # A person's job, within which the rate should be steady.
@@ -59,12 +61,8 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of a data folder: the one that a job has published there, or else ``<name>.parquet``."""
-    store = TableStore(spark, data_dir)
-    if store.has(name):
-        return store.read(name)
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    """One of the tables in ``SCHEMAS``."""
+    return open_table(spark, data_dir, name, SCHEMAS[name])
 
 
 def read_timesheets(spark: SparkSession, data_dir: str) -> DataFrame:

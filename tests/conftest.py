@@ -3,9 +3,8 @@ import os
 import pytest
 
 from tallyproof.operators import lookup, ordered, skew
-from tallyproof.session import build_session
+from tallyproof.session import build_session, temporary_settings
 from tests.support.hostile import hostile_tables
-from tests.support.spark_tools import settings
 from tests.support.tables import write_tables
 
 
@@ -62,5 +61,5 @@ def large_scale_plans(spark, monkeypatch):
     monkeypatch.setattr(ordered, "ONE_SLICE_ROWS", 0)
     monkeypatch.setattr(lookup, "MAX_INLINE_VALUES", 1)
     overrides = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, overrides):
+    with temporary_settings(spark, overrides):
         yield

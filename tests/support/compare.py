@@ -23,7 +23,7 @@ def run_sql(data_dir, statement):
 
 def assert_matches_sql(frame, data_dir, statement):
     actual, expected = frame.toArrow(), run_sql(data_dir, statement)
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 

@@ -126,9 +126,9 @@ class _Maker:
     def uploads(self):
         texts = [self.upload_text() for _ in range(40)] + [None, "", "\n", "just words"]
         texts += self.chance.choices(texts, k=25) + [None, ""]
-        names = [None, "", "hours.csv", "../odd name?.gz"]
+        names, counts = [None, "", "hours.csv", "../odd name?.gz"], [None, 0, 1, 5]
         return [
-            {"file_id": file_id, "file_name": self.pick(names), "declared_rows": self.pick([None, 0, 1, 5]), "csv_text": text}
+            {"file_id": file_id, "file_name": self.pick(names), "declared_rows": self.pick(counts), "csv_text": text}
             for file_id, text in zip(self.ids(len(texts)), texts)
         ]
 
@@ -159,11 +159,12 @@ class _Maker:
         ]
 
     def rules(self):
+        kinds = ["not_null", "unique", "between", "between", "in_set"]
         return [
             {
                 "rule_id": rule_id,
                 "suite_name": self.pick(["intake", None]),
-                "kind": self.mostly(self.pick(["not_null", "unique", "between", "between", "in_set"]), [None, "Unique"]),
+                "kind": self.mostly(self.pick(kinds), [None, "Unique"]),
                 "column_name": self.pick([*MEASURES, "campus", "pay_status", "record_id", "row_id", "Campus", None]),
                 "min_value": self.pick([None, 0.0, 10.0, 50.0]),
                 "max_value": self.pick([None, 10.0, math.inf]),
@@ -195,7 +196,10 @@ class _Maker:
         event_types = [None, "", "click", "Click", "view", "error"]
         return {
             "lineitem": lines,
-            "orders": [{"o_orderkey": n, "o_custkey": self.mostly(1, [None]), "o_orderdate": self.moment()} for n in range(80)],
+            "orders": [
+                {"o_orderkey": number, "o_custkey": self.mostly(1, [None]), "o_orderdate": self.moment()}
+                for number in range(80)
+            ],
             "part": [{"p_partkey": number, "p_retailprice": amount()} for number in range(20)],
             "customer": [{"c_custkey": number, "c_acctbal": amount()} for number in range(60)],
             "events": [{"event_id": 1, "event_type": self.pick(event_types)} for _ in range(40)],

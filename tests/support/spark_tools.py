@@ -1,4 +1,4 @@
-"""Temporary settings, plan inspection and simulated crashes."""
+"""Plan inspection and simulated crashes."""
 
 import contextlib
 import io
@@ -8,18 +8,6 @@ from unittest import mock
 from tallyproof.sources import filesystem
 
 
-@contextlib.contextmanager
-def settings(spark, overrides):
-    before = {key: spark.conf.get(key) for key in overrides}
-    for key, value in overrides.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def physical_plan(frame):
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         frame.explain()

@@ -114,4 +114,5 @@ def test_stored_bounds_judge_a_later_delivery(spark, make_data, output_dir):
     learn_expectation_bounds(spark, make_data(timesheets=[timesheet(n) for n in range(100)]), output_dir)
     delivery = read_timesheets(spark, make_data(timesheets=[timesheet(1), timesheet(2, hourly_rate=11.0)]))
     verdicts = judge_by_bounds(delivery, TableStore(spark, output_dir).read("learned_rules")).collect()
-    assert {row.measure: row.success for row in verdicts} == {"hours_worked": True, "hourly_rate": False, "calculated_pay": True}
+    successes = {row.measure: row.success for row in verdicts}
+    assert successes == {"hours_worked": True, "hourly_rate": False, "calculated_pay": True}

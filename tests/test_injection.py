@@ -26,7 +26,13 @@ from tests.support.compare import assert_same_rows, by_key
 from tests.support.tables import read_rows, timesheet
 
 CONSTANTS = {"missing_rate": 38, "missing_campus": 15, "invalid_campus": 10, "invalid_status": 8}
-PERTURBATIONS = {"hours_negative": 17, "hours_excessive": 17, "below_min_wage": 25, "pay_mismatch": 106, "approval_broken": 18}
+PERTURBATIONS = {
+    "hours_negative": 17,
+    "hours_excessive": 17,
+    "below_min_wage": 25,
+    "pay_mismatch": 106,
+    "approval_broken": 18,
+}
 
 
 def source_rows(data_dir):
@@ -105,7 +111,8 @@ def test_inject_duplicates(spark, data_dir, output_dir):
     written = by_key(TableStore(spark, output_dir).read("timesheets_with_copies"))
     assert rows.keys() == source.keys()
     assert sum(row["occurrences"] == 2 for row in rows.values()) == len(source) * 12 // 2500
-    assert Counter(row["source_row_id"] for row in written.values()) == {n: row["occurrences"] for n, row in rows.items()}
+    occurrences = Counter(row["source_row_id"] for row in written.values())
+    assert occurrences == {row_id: row["occurrences"] for row_id, row in rows.items()}
     for row in written.values():
         assert_planted(source[row["source_row_id"]], row)
 
@@ -155,7 +162,8 @@ def test_picks_and_draws_are_uniform(spark, medium_dir):
     hours = [row["hours_worked"] for row in picked if row["cohort"] == "hours_excessive"]
     assert statistics.quantiles(hours) == pytest.approx([59.5, 78, 96.5], abs=8)
     backdated = [row for row in picked if row["cohort"] == "approval_broken"]
-    assert {(valid_day(row["submitted_date"]) - valid_day(row["approved_date"])).days for row in backdated} == set(range(1, 10))
+    days = {(valid_day(row["submitted_date"]) - valid_day(row["approved_date"])).days for row in backdated}
+    assert days == set(range(1, 10))
 
 
 def test_the_shuffled_order_is_unrelated_to_the_old_one(spark):
@@ -190,7 +198,8 @@ def test_2500_clean_rows_give_the_known_totals(spark, make_data):
     assert [row.failing_rows for row in totals] == [12, 53, 34, 25, 106, 18, 10, 8]
     results = validate(rules.with_rule_flags(rows), rules.full_suite(campuses)).orderBy("rule_no").collect()
     assert [row.unexpected_count for row in results] == [0, 24, 38, 25, 15, 10, 34, 8, 144, 18]
-    assert [round(row.unexpected_percent, 2) for row in results] == [0, 0.96, 1.51, 1.01, 0.6, 0.4, 1.35, 0.32, 5.73, 0.72]
+    percentages = [round(row.unexpected_percent, 2) for row in results]
+    assert percentages == [0, 0.96, 1.51, 1.01, 0.6, 0.4, 1.35, 0.32, 5.73, 0.72]
     assert [row.rule_no for row in results if not row.success] == [2, 3, 9]
     assert (results[3].element_count, results[3].missing_percent) == (2512, 38 / 2512 * 100)
 

@@ -4,8 +4,8 @@ import pytest
 
 from tallyproof.jobs import find_jobs
 from tallyproof.plain_sql import plain_sql
+from tallyproof.session import temporary_settings
 from tests.support.compare import assert_matches_sql
-from tests.support.spark_tools import settings
 
 JOBS = find_jobs()
 STATEMENTS = plain_sql()
@@ -26,5 +26,6 @@ def test_empty_tables(spark, empty_dir, name):
 
 
 def test_large_scale_plans_in_a_foreign_session(spark, hostile_dir, large_scale_plans, name):
-    with settings(spark, {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "America/New_York"}):
+    foreign = {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "America/New_York"}
+    with temporary_settings(spark, foreign):
         assert_matches_sql(JOBS[name](spark, hostile_dir), hostile_dir, STATEMENTS[name])

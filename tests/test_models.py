@@ -28,7 +28,8 @@ def odd_dir(request):
 
 def test_rejected_timesheets_get_higher_risks(spark, medium_dir):
     scored = learning.predict_rejection(spark, medium_dir).where("pay_status IN ('Approved', 'Rejected')").collect()
-    risks, rejected = pd.Series([row.risk for row in scored]), pd.Series([row.pay_status == "Rejected" for row in scored])
+    risks = pd.Series([row.risk for row in scored])
+    rejected = pd.Series([row.pay_status == "Rejected" for row in scored])
     area_under_curve = (risks.rank()[rejected].mean() - (rejected.sum() + 1) / 2) / (~rejected).sum()
     assert area_under_curve >= 0.78
     assert risks.mean() == pytest.approx(rejected.mean(), abs=0.02)
@@ -37,7 +38,8 @@ def test_rejected_timesheets_get_higher_risks(spark, medium_dir):
 def test_risk_ignores_later_statuses_and_all_approval_dates(spark, small_dir, make_data):
     rows = read_rows(small_dir, "timesheets")
     altered = [row | {"approved_date": None} | ({"pay_status": "Rejected"} if is_later(row) else {}) for row in rows]
-    before, after = (by_key(learning.predict_rejection(spark, make_data(timesheets=table))) for table in (rows, altered))
+    before = by_key(learning.predict_rejection(spark, make_data(timesheets=rows)))
+    after = by_key(learning.predict_rejection(spark, make_data(timesheets=altered)))
     assert {n: row["risk"] for n, row in after.items()} == pytest.approx({n: row["risk"] for n, row in before.items()})
 
 
@@ -55,8 +57,8 @@ def test_a_history_without_rejections_gives_a_low_flat_risk(spark, make_data):
 @pytest.mark.parametrize("size", ["small_dir", "medium_dir"])
 def test_proposed_rates_beat_the_mean_by_far(spark, request, size):
     data_dir = request.getfixturevalue(size)
-    earlier = [row for row in read_rows(data_dir, "timesheets") if valid_day(row["pay_period_end"]) and not is_later(row)]
-    mean = statistics.fmean(row["hourly_rate"] for row in earlier if has_plausible_rate(row))
+    dated = [row for row in read_rows(data_dir, "timesheets") if valid_day(row["pay_period_end"])]
+    mean = statistics.fmean(row["hourly_rate"] for row in dated if has_plausible_rate(row) and not is_later(row))
     tested = learning.impute_missing_rates(spark, data_dir).where("row_role = 'test'").collect()
     error = statistics.fmean(abs(row.predicted_rate - row.hourly_rate) for row in tested)
     assert error <= 0.25 * statistics.fmean(abs(mean - row.hourly_rate) for row in tested)
@@ -109,7 +111,8 @@ def test_the_same_hours_are_unusual_for_one_person_only(spark, make_data):
 
 
 def test_odd_rows_get_finite_scores(spark, odd_dir):
-    assert all(0 <= row.score < 1e6 for row in learning.score_unusual_timesheets(spark, odd_dir, min_score=0.0).collect())
+    scored = learning.score_unusual_timesheets(spark, odd_dir, min_score=0.0).collect()
+    assert all(0 <= row.score < 1e6 for row in scored)
 
 
 def test_hidden_employee_ids_are_found_again(spark, medium_dir, make_data):
@@ -129,7 +132,10 @@ def test_hidden_employee_ids_are_found_again(spark, medium_dir, make_data):
 
 def test_a_workplace_separates_namesakes_and_ties_are_reported(spark, make_data):
     people = {"EMP-1": ("Ada Example", "North"), "EMP-2": ("Ada Example", "South"), "EMP-3": ("Bo Sample", "South")}
-    employees = [CLEAN_FIELDS | {"employee_id": key, "employee_name": name, "campus": campus} for key, (name, campus) in people.items()]
+    employees = [
+        CLEAN_FIELDS | {"employee_id": employee_id, "employee_name": name, "campus": campus}
+        for employee_id, (name, campus) in people.items()
+    ]
     nobody = dict.fromkeys(["employee_id", "employee_name", "campus", "department", "supervisor_id"])
     rows = [timesheet(10 + n, **employees[n % 3]) for n in range(30)] + [
         timesheet(1, employee_id=None, employee_name="EXAMPLE, Ada", campus="South"),
@@ -144,6 +150,7 @@ def test_a_workplace_separates_namesakes_and_ties_are_reported(spark, make_data)
 def test_every_unknown_id_gets_one_answer(spark, odd_dir, large_scale_plans):
     on_roster = {row["employee_id"] for row in read_rows(odd_dir, "employees")}
     matches = by_key(learning.match_unknown_employees(spark, odd_dir))
-    assert matches.keys() == {row["row_id"] for row in read_rows(odd_dir, "timesheets") if row["employee_id"] not in on_roster}
+    unknown = [row for row in read_rows(odd_dir, "timesheets") if row["employee_id"] not in on_roster]
+    assert matches.keys() == {row["row_id"] for row in unknown}
     for match in matches.values():
         assert match["matched_employee_id"] in on_roster | {None} and 0 <= match["match_probability"] <= 1

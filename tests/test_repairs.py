@@ -40,5 +40,6 @@ def test_dates_are_only_suggested_where_the_layout_alone_is_wrong(spark, make_da
     hopeless = ["2026-02-30", "13/07/2026", "2026", "2026-03", "2026-03-07 or later", "TBD"]
     texts = [*fixable, *hopeless, "2026-03-07", "", None] * 2
     data_dir = make_data(timesheets=[timesheet(row_id, approved_date=text) for row_id, text in enumerate(texts)])
-    expected = [("approved_date", text, 2, date(2026, 3, 7) if text in fixable else None) for text in fixable + hopeless]
+    days = dict.fromkeys(fixable, date(2026, 3, 7)) | dict.fromkeys(hopeless)
+    expected = [("approved_date", text, 2, day) for text, day in days.items()]
     assert_same_rows(suggest_date_fixes(spark, data_dir).collect(), expected)

@@ -138,7 +138,8 @@ def test_strict_bounds_and_groups_on_the_judged_column(spark):
     rows = spark.createDataFrame([(1,), (2,), (2,), (3,)], "x int")
     suite = {1: Between("x", 1, 3, strict_min=True, strict_max=True), 2: Unique("x")}
     results = validation.validate(rows, suite, by=["x"]).select("rule_no", "x", "checked_count", "unexpected_count")
-    assert sorted(results.collect()) == [(1, 1, 1, 1), (1, 2, 2, 0), (1, 3, 1, 1), (2, 1, 1, 0), (2, 2, 2, 2), (2, 3, 1, 0)]
+    between, unique = [(1, 1, 1, 1), (1, 2, 2, 0), (1, 3, 1, 1)], [(2, 1, 1, 0), (2, 2, 2, 2), (2, 3, 1, 0)]
+    assert sorted(results.collect()) == between + unique
 
 
 @pytest.mark.parametrize(

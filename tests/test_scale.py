@@ -1,6 +1,7 @@
 """Plan shapes and work distribution that must hold for the jobs to run on very large tables."""
 
 import itertools
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from tallyproof.operators import skew
 from tallyproof.operators.ordered import carry_forward, running_totals
 from tallyproof.plans import checks, findings, injection, payroll, scorecards, verdicts
+from tallyproof.session import temporary_settings
 from tests.support.compare import assert_same_rows
-from tests.support.spark_tools import physical_plan, settings
+from tests.support.spark_tools import physical_plan
 
 
 @pytest.fixture
@@ -33,7 +35,7 @@ def largest_task_share(frame):
     ],
 )
 def test_simple_checks_filter_and_prune_in_the_scan(spark, small_dir, job, pushed):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = physical_plan(job(spark, small_dir))
     assert pushed in plan and "Exchange" not in plan and "employee_name" not in plan
 
@@ -45,10 +47,11 @@ def test_all_row_rules_share_one_scan_beside_the_one_for_uniqueness(spark, small
 
 
 @pytest.mark.parametrize(
-    "job", [verdicts.unexpected_sample, findings.preview_findings, scorecards.worst_supervisors, payroll.check_period_hours]
+    "job",
+    [verdicts.unexpected_sample, findings.preview_findings, scorecards.worst_supervisors, payroll.check_period_hours],
 )
 def test_first_rows_are_picked_before_the_shuffle(spark, small_dir, job):
-    assert any("WindowGroupLimit" in line and "Partial" in line for line in physical_plan(job(spark, small_dir)).splitlines())
+    assert re.search("WindowGroupLimit.*Partial", physical_plan(job(spark, small_dir)))
 
 
 def test_planting_defects_shuffles_no_rows(spark, small_dir):
@@ -69,7 +72,7 @@ def test_a_derived_table_is_broadcast_only_within_the_threshold_and_else_salted(
     counts = skewed.groupBy("key").count()
     assert "BroadcastHashJoin" in physical_plan(skew.sized_join(skewed, counts, ["key"]))
     tight = {"spark.sql.autoBroadcastJoinThreshold": "64KB", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, tight):
+    with temporary_settings(spark, tight):
         joined = skew.sized_join(skewed, counts, ["key"], "inner")
         assert "Broadcast" not in physical_plan(joined)
         assert largest_task_share(joined) < 0.5 < largest_task_share(skewed.join(counts, "key"))

@@ -5,7 +5,9 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyproof.operators.frames import without_nan
 from tallyproof.plain_sql import plain_sql
 from tallyproof.plans.corrections import apply_corrections
 from tallyproof.plans.duplicates import deduplicate_timesheets
@@ -36,6 +38,16 @@ def test_tables_of_one_version_appear_together(spark, output_dir):
     assert (store.read("totals").count(), store.read("log").count()) == (3, 10)
 
 
+def test_an_append_extends_the_last_replacement_only(spark, output_dir):
+    store = TableStore(spark, output_dir)
+    store.replace("low", spark.range(100, 110))
+    with store.publish() as draft:
+        draft.replace_both(("low", "high"), spark.range(3), first=F.col("id") < 9)
+    with store.publish() as draft:
+        draft.append("low", spark.range(7, 8))
+    assert (sorted(by_key(store.read("low"), "id")), store.read("high").count()) == ([0, 1, 2, 7], 0)
+
+
 def test_the_configured_checkpoint_folder_is_used_and_a_cluster_needs_one():
     cluster = mock.Mock()
     cluster.sparkContext.master = "yarn"
@@ -49,7 +61,11 @@ def test_the_configured_checkpoint_folder_is_used_and_a_cluster_needs_one():
 
 
 def test_bad_numbers_are_named_by_batch_or_kept_in_quarantine(spark, make_data, output_dir):
-    records = [raw_record(1), raw_record(2, hourly_rate="$14", calculated_pay="1,5"), raw_record(3, batch_id=2, campus="")]
+    records = [
+        raw_record(1),
+        raw_record(2, hourly_rate="$14", calculated_pay="1,5"),
+        raw_record(3, batch_id=2, campus=""),
+    ]
     data_dir, store = make_data(timesheet_raw=records), TableStore(spark, output_dir)
     assert list(by_key(coerce_types(spark, data_dir, output_dir))) == [3]
     assert store.read("refused_batches").collect() == [(1, 1, 2, "hourly_rate", "$14")]
@@ -57,26 +73,30 @@ def test_bad_numbers_are_named_by_batch_or_kept_in_quarantine(spark, make_data,
         load_with_quarantine(spark, data_dir, output_dir)
     loaded, quarantined = by_key(store.read("loaded_records")), by_key(store.read("quarantined_records"))
     assert (sorted(loaded), loaded[3]["campus"], loaded[3]["hourly_rate"]) == ([1, 3], None, 10.0)
-    assert [(row["hourly_rate"], row["bad_fields"]) for row in quarantined.values()] == [("$14", "hourly_rate,calculated_pay")]
+    (refused,) = quarantined.values()
+    assert (refused["hourly_rate"], refused["bad_fields"]) == ("$14", "hourly_rate,calculated_pay")
 
 
 def test_loading_in_several_runs_with_a_stop_equals_one_run(spark, hostile_dir, make_data, tmp_path):
     early = [record for record in read_rows(hostile_dir, "timesheet_raw") if record["batch_id"] < 5]
     stepwise, at_once = (TableStore(spark, str(tmp_path / name)) for name in ("stepwise", "at_once"))
-    incremental_load(spark, make_data(timesheets=read_rows(hostile_dir, "timesheets"), timesheet_raw=early), stepwise.root)
+    early_dir = make_data(timesheets=read_rows(hostile_dir, "timesheets"), timesheet_raw=early)
+    incremental_load(spark, early_dir, stepwise.root)
     with crash_at("loaded_batches"), pytest.raises(Crash):
         incremental_load(spark, hostile_dir, stepwise.root)
     for _ in range(2):
-        assert_matches_sql(incremental_load(spark, hostile_dir, stepwise.root), hostile_dir, plain_sql()["incremental_load"])
+        log = incremental_load(spark, hostile_dir, stepwise.root)
+        assert_matches_sql(log, hostile_dir, plain_sql()["incremental_load"])
 
     batches = incremental_load(spark, hostile_dir, at_once.root).collect()
-    tables = [by_key(store.read("timesheets").select("row_id", "record_id", "batch_id")) for store in (stepwise, at_once)]
+    tables = [by_key(without_nan(store.read("timesheets"))) for store in (stepwise, at_once)]
     assert tables[0] == tables[1] and len(tables[0]) == max(batch.table_rows for batch in batches)
     assert stepwise.read("refused_records").count() == sum(batch.refused_rows for batch in batches)
 
 
 def test_corrections_merge_atomically_and_an_older_one_undoes_nothing(spark, make_data, output_dir):
-    rows, store = [timesheet(1), timesheet(2), timesheet(3), timesheet(4, record_id="TS-1")], TableStore(spark, output_dir)
+    store = TableStore(spark, output_dir)
+    rows = [timesheet(1), timesheet(2), timesheet(3), timesheet(4, record_id="TS-1")]
     newer = [
         correction(5, "TS-1", datetime(2026, 2, 1), hours_worked=8.0),
         correction(6, "TS-2", datetime(2026, 2, 1), "void"),
@@ -90,8 +110,8 @@ def test_corrections_merge_atomically_and_an_older_one_undoes_nothing(spark, mak
         apply_corrections(spark, later_dir, output_dir)
     assert_same_rows(store.read("corrected_timesheets").collect(), first)
     for _ in range(2):
-        merged = apply_corrections(spark, later_dir, output_dir).select("record_id", "origin", "origin_id")
-        assert sorted(merged.collect()) == [("TS-1", "correction", 5), ("TS-3", "stored", 3), ("TS-9", "correction", 19)]
+        merged = apply_corrections(spark, later_dir, output_dir).select("record_id", "origin", "origin_id").collect()
+        assert sorted(merged) == [("TS-1", "correction", 5), ("TS-3", "stored", 3), ("TS-9", "correction", 19)]
     assert list(by_key(store.read("ignored_corrections"), "correction_id")) == [7]
 
 

@@ -42,8 +42,8 @@ def store(spark, output_dir):
 @pytest.mark.parametrize("name", [name for name in STATEMENTS if name.startswith("stream_")])
 def test_stops_before_and_after_a_publication_change_nothing(spark, hostile_dir, output_dir, name):
     job = find_jobs()[name]
-    for batch_id, after_writing in ((1, False), (1, True)):
-        with crash_at(rf"_published/.*\.{batch_id}$", after_writing=after_writing), pytest.raises(Exception, match="Crash"):
+    for after_writing in (False, True):
+        with crash_at(r"_published/.*\.1$", after_writing=after_writing), pytest.raises(Exception, match="Crash"):
             job(spark, hostile_dir, output_dir)
     assert_matches_sql(job(spark, hostile_dir, output_dir), hostile_dir, STATEMENTS[name])
 
@@ -100,9 +100,10 @@ def test_an_earlier_correction_that_comes_late_takes_over(spark, store, tmp_path
     def flagged(row_id, days_later):
         return timesheet(row_id, record_id="TS-1", campus=None, sent_at=sent + timedelta(days=days_later))
 
-    assert matches_after(sheets, [flagged(1, 0)]) == {1: (None, None)}
-    assert matches_after(fixes, [correction(8, "TS-1", sent + timedelta(days=14))]) == {1: (8, 14 * 86400)}
-    assert matches_after(sheets, [flagged(2, -1), flagged(3, -10)]) == {1: (8, 14 * 86400), 2: (None, None), 3: (None, None)}
+    unmatched, just_in_time = (None, None), (8, 14 * 86400)
+    assert matches_after(sheets, [flagged(1, 0)]) == {1: unmatched}
+    assert matches_after(fixes, [correction(8, "TS-1", sent + timedelta(days=14))]) == {1: just_in_time}
+    assert matches_after(sheets, [flagged(2, -1), flagged(3, -10)]) == {1: just_in_time, 2: unmatched, 3: unmatched}
     assert matches_after(fixes, [correction(9, "TS-1", sent)]) == {1: (9, 0), 2: (9, 86400), 3: (9, 10 * 86400)}
 
 

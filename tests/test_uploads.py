@@ -1,12 +1,13 @@
 """CSV uploads, compared with the standard library's reader. The files are made up and broken on purpose."""
 
+import os
 from pathlib import Path
 
 import pytest
 
+from tallyproof.plain_sql import plain_sql
 from tallyproof.plans.quality_run import full_quality_run, run_folder
 from tallyproof.plans.uploads import audit_upload_files, load_folder, load_timesheets, read_csv, read_folder
-from tallyproof.plain_sql import plain_sql
 from tallyproof.sources.landing import LandingFolder
 from tallyproof.sources.store import TableStore
 from tallyproof.streaming.uploads import load_new_files, stream_load_uploads
@@ -53,7 +54,8 @@ def test_audit_upload_files(spark, data_dir, uploads):
         twins = [other["file_id"] for other, _ in uploads if row["csv_text"] and other["csv_text"] == row["csv_text"]]
         copy_of = min((file_id for file_id in twins if file_id < row["file_id"]), default=None)
         count_matches = None if row["declared_rows"] is None else row["declared_rows"] == parsed.record_count
-        expected.append((row["file_id"], parsed.status, parsed.record_count, parsed.bad_records, count_matches, copy_of))
+        figures = (parsed.status, parsed.record_count, parsed.bad_records)
+        expected.append((row["file_id"], *figures, count_matches, copy_of))
     assert_same_rows(audit_upload_files(spark, data_dir).collect(), expected)
 
 
@@ -70,7 +72,7 @@ def test_load_timesheets_stores_good_files_and_names_all(spark, data_dir, upload
 
 def test_stream_loads_each_name_and_text_once(spark, data_dir, uploads, output_dir):
     files = {(row["file_name"], row["csv_text"]): parsed for row, parsed in uploads}
-    expected = [{"file_name": name} | record for (name, _), parsed in files.items() for record in parsed.typed_records()]
+    expected = [{"file_name": name} | record for (name, _), file in files.items() for record in file.typed_records()]
     assert_same_rows(stream_load_uploads(spark, data_dir, output_dir).collect(), expected)
 
     outcomes = [line.outcome for line in TableStore(spark, output_dir).read("upload_log").collect()]
@@ -83,8 +85,10 @@ def test_stream_loads_each_name_and_text_once(spark, data_dir, uploads, output_d
 def test_full_quality_run_judges_the_loaded_table(spark, data_dir, uploads, make_data):
     records = [record for _, parsed in uploads for record in parsed.typed_records()]
     campuses = read_rows(data_dir, "valid_campuses")
-    loaded_dir = make_data(timesheets=[timesheet(n, **record) for n, record in enumerate(records)], valid_campuses=campuses)
-    checks, rules = (run_sql(loaded_dir, plain_sql()[name]).to_pylist() for name in ("summarize_checks", "validate_suite"))
+    timesheets = [timesheet(row_id, **record) for row_id, record in enumerate(records)]
+    loaded_dir = make_data(timesheets=timesheets, valid_campuses=campuses)
+    checks = run_sql(loaded_dir, plain_sql()["summarize_checks"]).to_pylist()
+    rules = run_sql(loaded_dir, plain_sql()["validate_suite"]).to_pylist()
     failed = sum(not rule["success"] for rule in rules)
     expected = [
         ("load", "timesheets", len(records), None),
@@ -117,8 +121,8 @@ def test_long_fields_do_not_exhaust_the_stack(spark, land):
 
 
 def test_large_files_are_cut_without_changing_a_record(spark, hostile_dir, land):
-    texts = {f"site {row['file_id'] % 3}/{row['file_id']}.csv": row["csv_text"] for row in read_rows(hostile_dir, "upload_files")}
-    folder = land({name: text for name, text in texts.items() if text})
+    texts = [row["csv_text"] for row in read_rows(hostile_dir, "upload_files") if row["csv_text"]]
+    folder = land({f"site {number % 3}/{number}.csv": text for number, text in enumerate(texts)})
     whole, cut = LandingFolder(spark, folder).read(), LandingFolder(spark, folder, piece_bytes=300).read()
     assert cut.count() > 2 * whole.count()
     assert_same_rows(inspect_files(cut).collect(), inspect_files(whole).collect())
@@ -164,6 +168,7 @@ def test_the_upload_stream_survives_a_stop_and_knows_late_copies(spark, land, ou
     folder = land({"monday/hours.csv": first, "monday/empty.csv": ""})
     load_new_files(spark, folder, output_dir)
     land({"friday/hours.csv": first, "friday/other.csv": first, "sunday/hours.csv": second})
+    os.utime(f"{folder}/friday/other.csv", (0, 0))
     with crash_at("_published", after_writing=after_writing), pytest.raises(Exception, match="Crash"):
         load_new_files(spark, folder, output_dir)
 
