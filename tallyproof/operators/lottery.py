@@ -99,5 +99,10 @@ def shuffle(rows: DataFrame, row_id: str, seed: int, name: str = "shuffle_no") -
 
 
 def in_shuffled_order(rows: DataFrame, row_id: str, seed: int) -> DataFrame:
-    """Sort the rows into the order that :func:`shuffle` numbers."""
-    return rows.orderBy(lottery_number(F.col(row_id), seed, "shuffle"))
+    """Sort the rows into the order that :func:`shuffle` numbers.
+
+    Uniform numbers split evenly by themselves, which saves the scan that ``orderBy`` needs to find its ranges.
+    """
+    number, partitions = lottery_number(F.col(row_id), seed, "shuffle"), shuffle_partitions(rows.sparkSession)
+    partition = F.shiftright((F.shiftright(number, 32) + 2**31) * partitions, 32).cast("int")
+    return rows.repartitionById(partitions, partition).sortWithinPartitions(number)

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Checkpoints hold intermediate results only, so Spark may drop them once nothing uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loops and streams run the same small plans again and again. Spark keeps the code of only 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression triples the time to build a rule set.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
