@@ -68,7 +68,6 @@ def _features() -> dict[str, Column]:
     pay_states = {"right": PAY_RECONCILES.confirmed(), "wrong": exceeds(PAY_RECONCILES.magnitude(), PAY_TOLERANCE)}
     categories = {
         "department_name": F.col("department"),
-        "campus_name": F.col("campus"),
         "hours_band": F.when(is_finite(hours), F.ceil(capped_hours / HOURS_PER_BAND)),
         "lag_band": F.when(lag < 0, -1).when(lag >= 0, F.floor(F.log2(F.least(lag, F.lit(255)) + 1))),
         "rate_state": first_label({"low": rate < MINIMUM_WAGE, "legal": rate.isNotNull()}),

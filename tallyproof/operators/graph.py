@@ -7,6 +7,7 @@ A *parent table* has a unique ``node`` and its ``parent``, which may be null or
 """
 
 import itertools
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,7 +96,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.rows
 
 
-def roll_up(parents: DataFrame, amounts: list[str]) -> DataFrame:
+def roll_up(parents: DataFrame, amounts: Sequence[str]) -> DataFrame:
     """For each ``node``, sum the amounts over it and all nodes whose chain reaches it.
 
     Every node counts once, so all members of a loop get the total of the loop and of all that hangs on it.
@@ -104,10 +105,8 @@ def roll_up(parents: DataFrame, amounts: list[str]) -> DataFrame:
     """
     steps = _Steps()
     totals = {amount: f"_total_{amount}" for amount in amounts}
-    start = parents.selectExpr(
-        "node", "parent AS target", "node AS lowest", *amounts, *(f"{a} AS {total}" for a, total in totals.items())
-    )
-    state = steps.save(start)
+    start = parents.selectExpr("node", "parent AS target", "node AS lowest", *amounts)
+    state = steps.save(start.withColumns({total: F.col(amount) for amount, total in totals.items()}))
     reached_before = state.row_count
     while True:
         state = steps.save(
@@ -128,7 +127,7 @@ def roll_up(parents: DataFrame, amounts: list[str]) -> DataFrame:
     )
 
 
-def _double_reach(state: Snapshot, totals: dict[str, str]) -> DataFrame:
+def _double_reach(state: Snapshot, totals: Mapping[str, str]) -> DataFrame:
     """One step of :func:`roll_up`: every node passes its totals to its target, then jumps."""
     # Inside a loop the totals circulate and may overflow. They are not used there.
     received = (

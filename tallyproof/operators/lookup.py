@@ -1,9 +1,10 @@
 """Tables of allowed values."""
 
 import uuid
+from collections.abc import Iterable
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyproof.operators.skew import sized_join
@@ -21,6 +22,11 @@ class Lookup:
         self.column = column
         self._entries = table.select(column).where(F.col(column).isNotNull())
 
+    @classmethod
+    def of_texts(cls, spark: SparkSession, column: str, texts: Iterable[str]) -> "Lookup":
+        """A lookup of a hand-written list."""
+        return cls(spark.createDataFrame([(text,) for text in texts], f"`{column}` string"), column)
+
     def table(self) -> DataFrame:
         """One row per distinct non-null value."""
         return self._entries.distinct()

@@ -24,9 +24,9 @@ def running_totals(
 ) -> DataFrame:
     """Add a column per amount: its sum over the group's rows up to and including this one.
 
-    ``order`` must be unique within a group. Without keys, the whole table is one group.
+    Rows that tie in ``order`` include each other. Without keys, the whole table is one group.
     """
-    so_far = Window.partitionBy(*keys, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*keys, _SLICE).orderBy(*order)
     within_slice = {name: F.coalesce(F.sum(amount).over(so_far), F.lit(0)) for name, amount in amounts.items()}
     saved = snapshot(rows.withColumn(_SLICE, F.lit(0)))
     if saved.row_count <= ONE_SLICE_ROWS or (keys and hot_key_test(saved.rows, keys) is None):

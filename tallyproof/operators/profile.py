@@ -80,7 +80,7 @@ def estimate_quantiles(
 def distribution_gap(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The exact two-sample Kolmogorov-Smirnov distance of each group, in ``drift``.
 
-    ``counts`` has one row per group and ``value`` with its frequencies in the two samples, ``current`` and
+    ``counts`` has a few rows per group and ``value``, with frequencies in the two samples, ``current`` and
     ``previous``. Their sizes are returned as ``value_count`` and ``previous_count``. A group needs both.
     """
     cumulative = running_totals(

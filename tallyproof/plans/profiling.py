@@ -46,8 +46,6 @@ def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*group, "value")
         .agg(F.expr("count(*) AS frequency"))
         .selectExpr("campus", "measure", "value", roles)
-        .groupBy(*group, "value")
-        .agg(F.expr("sum(current) AS current"), F.expr("sum(previous) AS previous"))
     )
     return distribution_gap(counts, group).select(
         "campus", "measure", month_label(F.col("month")).alias("pay_month"), "value_count", "previous_count", "drift"

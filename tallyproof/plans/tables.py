@@ -31,6 +31,12 @@ def lookup_table(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return TableStore(spark, output_dir).replace("valid_employees", employees.table())
 
 
+def define_campuses(spark: SparkSession, data_dir: str, campuses: str) -> DataFrame:
+    """Set a data folder's ``valid_campuses`` to a comma-separated list of names."""
+    names = Lookup.of_texts(spark, "campus", filter(None, map(str.strip, campuses.split(","))))
+    return TableStore(spark, data_dir).replace("valid_campuses", names.table())
+
+
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row count of each input table, to confirm that a delivery is complete."""
     return row_counts({name: read_table(spark, data_dir, name) for name in SCHEMAS})

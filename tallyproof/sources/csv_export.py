@@ -6,11 +6,12 @@ from pyspark.sql.types import StructType
 # Quoted line breaks make a file unsplittable, so files are kept small enough for one task each.
 RECORDS_PER_FILE = 100_000
 
-# Spark's defaults would trim values and escape quotes with a backslash, which other tools misread.
+# Spark's defaults would trim values, lose NUL characters, and escape quotes in a way that other tools misread.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

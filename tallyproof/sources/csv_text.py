@@ -17,8 +17,12 @@ from tallyproof.functions.text import is_filled
 
 TEXT = "csv_text"
 
-_FIELD_PATTERN = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD_PATTERN = rf"(?!\r?\n|\z){_FIELD_PATTERN}(?:,{_FIELD_PATTERN})*+"
+# A quote opens a quoted stretch only at the start of a field. Elsewhere it is an ordinary character.
+_QUOTED = r'(?<![^,\n])"(?:[^"]++|"")*+"'
+_FIELD_PATTERN = rf"(?:{_QUOTED})?+[^,]*+"
+_RECORD_PATTERN = rf'(?:[^"\r\n]++|{_QUOTED}|"|\r(?!\n))++'
+# A record or empty line with its line break. It does not match where a block ends inside quotes.
+COMPLETE_LINE_PATTERN = rf'(?:[^"\n]++|{_QUOTED}|(?<=[^,\n])")*+\n'
 
 _HEADER = f"regexp_extract(coalesce({TEXT}, ''), r'{_RECORD_PATTERN}', 0)"
 _RECORDS = f"filter(regexp_extract_all(coalesce({TEXT}, ''), r'{_RECORD_PATTERN}', 0), (line, index) -> index > 0)"

@@ -3,10 +3,7 @@
 The functions that run on executors are nested and self-contained, so this package need not be installed there.
 """
 
-import csv
 import hashlib
-import io
-import itertools
 import re
 from collections.abc import Iterator
 from contextlib import AbstractContextManager
@@ -20,12 +17,14 @@ from pyspark.sql import functions as F
 
 from tallyproof.session import preferred_settings, shuffle_partitions
 from tallyproof.sources import filesystem
-from tallyproof.sources.csv_text import TEXT
+from tallyproof.sources.csv_text import COMPLETE_LINE_PATTERN, TEXT
 
 PIECE_BYTES = 16 * 1024**2
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _PIECE_SCHEMA = f"source_file string, digest string, records_before bigint, {TEXT} string"
+_COMPLETE_LINE = re.compile(COMPLETE_LINE_PATTERN.encode())
+_EMPTY_LINES = (b"\n", b"\r\n")
 
 
 def _arrow_uri(spark: SparkSession, folder: str) -> str:
@@ -73,8 +72,8 @@ class LandingFolder:
 
     They are read as *pieces*: ``source_file`` (the path within the folder), the whole file's SHA-256
     ``digest``, a ``csv_text`` that starts with the file's header, and the number of ``records_before`` it.
-    A file of up to ``piece_bytes`` is one piece. A larger one is streamed and cut between records, so that
-    no task ever holds it whole.
+    A file of up to ``piece_bytes`` is one piece. A larger one is streamed and cut between records, and its
+    pieces are spread over the cluster, so that no task ever holds it whole.
     """
 
     def __init__(self, spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES):
@@ -119,27 +118,25 @@ class LandingFolder:
             F.lit(0).cast("bigint").alias("records_before"),
             F.col("content").cast("string").alias(TEXT),
         )
-        return whole.unionByName(self._cut(files.where(~is_small).select(name)))
+        cut = self._cut(files.where(~is_small).select(name))
+        return whole.unionByName(cut.repartition("source_file", "records_before"))
 
     def _cut(self, names: DataFrame) -> DataFrame:
         uri, piece_bytes = _arrow_uri(self.spark, self.path), self.piece_bytes
 
-        def texts(stream: pa.NativeFile) -> Iterator[tuple[int, str]]:
-            csv.field_size_limit(2**31 - 1)
-            records = filter(None, csv.reader(io.TextIOWrapper(stream, "utf-8", "replace", newline="")))
-            header, records_before, pending = next(records, []), 0, []
-            while True:
-                text, count = io.StringIO(), 0
-                writer = csv.writer(text)
-                writer.writerow(header)
-                for count, record in enumerate(itertools.chain(pending, records), start=1):
-                    writer.writerow(record)
-                    if text.tell() >= piece_bytes:
-                        break
-                yield records_before, text.getvalue()
-                records_before, pending = records_before + count, list(itertools.islice(records, 1))
-                if not pending:
-                    return
+        def texts(stream: pa.NativeFile) -> Iterator[tuple[int, bytes]]:
+            header, rest, records_before = b"", b"", 0
+            while block := stream.read(piece_bytes):
+                rest, end, records = rest + block, 0, []
+                while line := _COMPLETE_LINE.match(rest, end):
+                    end = line.end()
+                    if line[0] not in _EMPTY_LINES:
+                        records.append(line[0])
+                if records:
+                    header = header or records.pop(0)
+                    yield records_before, header + b"".join(records)
+                rest, records_before = rest[end:], records_before + len(records)
+            yield records_before, (header + rest) or b"\n"
 
         def cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             source, root = FileSystem.from_uri(uri)
@@ -148,6 +145,7 @@ class LandingFolder:
                     file = {"source_file": name, "digest": hashlib.file_digest(stream, "sha256").hexdigest()}
                     stream.seek(0)
                     for records_before, text in texts(stream):
-                        yield pa.RecordBatch.from_pylist([{**file, "records_before": records_before, TEXT: text}])
+                        piece = {"records_before": records_before, TEXT: text.decode(errors="replace")}
+                        yield pa.RecordBatch.from_pylist([file | piece])
 
         return names.mapInArrow(cut_files, _PIECE_SCHEMA)

@@ -13,7 +13,7 @@ from tallyproof.operators.skew import sized_join
 from tallyproof.sources.scratch import snapshot
 from tallyproof.sources.store import Draft, TableStore
 from tallyproof.streaming.keyed_table import KeyedTable
-from tallyproof.streaming.runtime import large_state, replay, start_publishing
+from tallyproof.streaming.runtime import record_state, replay, start_publishing
 from tallyproof.timesheets.corrections import (
     as_corrected_rows,
     as_stored_rows,
@@ -34,8 +34,9 @@ def stream_upsert_corrections(spark: SparkSession, data_dir: str, output_dir: st
     Returns what became of each corrected record id, with the values that the stored table now holds for it.
     """
     store, timesheets = TableStore(spark, output_dir), read_timesheets(spark, data_dir)
-    corrections = replay(store, "current_timesheets", read_table(spark, data_dir, "timesheet_corrections"))
-    start_upserts(corrections, timesheets, store).awaitTermination()
+    feed = read_table(spark, data_dir, "timesheet_corrections")
+    corrections = replay(store, "current_timesheets", feed)
+    start_upserts(corrections, timesheets, store, expected_ids=feed.count()).awaitTermination()
 
     winners = snapshot(winning_corrections_table(store).read().select("record_id", "correction_id", "change_type"))
     originals = sized_join(timesheets, winners.select("record_id"), ["record_id"], "semi").groupBy("record_id").count()
@@ -62,7 +63,11 @@ def winning_corrections_table(store: TableStore) -> KeyedTable:
 
 
 def start_upserts(
-    corrections: DataFrame, timesheets: DataFrame, store: TableStore, interval: str | None = None
+    corrections: DataFrame,
+    timesheets: DataFrame,
+    store: TableStore,
+    interval: str | None = None,
+    expected_ids: int | None = None,
 ) -> StreamingQuery:
     """Merge a stream of corrections into :func:`current_timesheets_table`, which starts as ``timesheets``.
 
@@ -76,7 +81,7 @@ def start_upserts(
         winners = winning.merge(draft, batch)
         table.merge(draft, as_corrected_rows(winners, "change_type"), deletes=~is_replace())
 
-    with large_state(store.spark):
+    with record_state(store.spark, expected_ids):
         return start_publishing(latest_corrections(corrections), store, table.name, merge, "update", interval)
 
 

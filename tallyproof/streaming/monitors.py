@@ -12,7 +12,7 @@ from tallyproof.operators.ordered import weekly_runs
 from tallyproof.operators.validation import validate
 from tallyproof.sources.store import Draft, TableStore
 from tallyproof.streaming.keyed_table import KeyedTable
-from tallyproof.streaming.runtime import large_state, replay, small_state, start_publishing
+from tallyproof.streaming.runtime import calendar_state, record_state, replay, start_publishing
 from tallyproof.timesheets import rules
 from tallyproof.timesheets.tables import read_campuses, read_timesheets
 
@@ -45,7 +45,7 @@ def stream_duplicate_keys(spark: SparkSession, data_dir: str, output_dir: str |
     """Detect repeated record ids across deliveries, however far apart the copies arrive."""
     store = TableStore(spark, output_dir)
     source = read_timesheets(spark, data_dir).select("row_id", "record_id")
-    start_duplicate_keys(replay(store, "repeated_ids", source), store).awaitTermination()
+    start_duplicate_keys(replay(store, "repeated_ids", source), store, expected_ids=source.count()).awaitTermination()
     return repeated_ids_table(store).read()
 
 
@@ -54,11 +54,13 @@ def repeated_ids_table(store: TableStore) -> KeyedTable:
     return KeyedTable(store, "repeated_ids", ["record_id"])
 
 
-def start_duplicate_keys(timesheets: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
+def start_duplicate_keys(
+    timesheets: DataFrame, store: TableStore, interval: str | None = None, expected_ids: int | None = None
+) -> StreamingQuery:
     """Keep :func:`repeated_ids_table` current. The state is three numbers for every id ever seen."""
     table = repeated_ids_table(store)
     repeats = repeated_keys(timesheets, ["record_id"], first_row_id=F.min("row_id"), last_row_id=F.max("row_id"))
-    with large_state(store.spark):
+    with record_state(store.spark, expected_ids):
         return start_publishing(repeats, store, table.name, table.merge, "update", interval)
 
 
@@ -85,7 +87,7 @@ def start_daily_verdicts(
     verdicts = validate(rules.with_rule_flags(dated), rules.row_suite(campuses), by=["sent_day"]).select(
         "sent_day", "rule_no", "checked_count", "unexpected_count", "success"
     )
-    with small_state(store.spark):
+    with calendar_state(store.spark):
         return start_publishing(verdicts, store, table.name, table.merge, "update", interval)
 
 
@@ -119,5 +121,5 @@ def start_failure_alerts(
         spells = weekly_runs(breaches, ["campus", "check_name"], "week", ["row_count", "failing_rows"])
         draft.replace("alerts", spells.drop("week_count"))
 
-    with small_state(store.spark):
+    with calendar_state(store.spark):
         return start_publishing(weekly, store, "alerts", replace_alerts, "complete", interval)

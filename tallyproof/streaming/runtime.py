@@ -1,23 +1,24 @@
 """Feeding streams, and storing each micro-batch's results exactly once."""
 
 import math
-from collections.abc import Callable
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallyproof.session import preferred_settings, temporary_settings
+from tallyproof.session import preferred_settings, shuffle_partitions, temporary_settings
 from tallyproof.sources import filesystem
 from tallyproof.sources.landing import watch_options
 from tallyproof.sources.store import Draft, TableStore
 
 REPLAY_DELIVERIES = 3
-SMALL_STATE_PARTITIONS = 4
+MIN_STATE_PARTITIONS = 4
+KEYS_PER_STATE_PARTITION = 25_000
 
 # State with an entry per record outgrows the executors' heaps, so it is kept in RocksDB.
-_LARGE_STATE_SETTINGS = {
+_ROCKSDB_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -78,11 +79,24 @@ def start_publishing(
     return start(stream.writeStream.outputMode(output_mode).foreachBatch(publish_once), store, name, interval)
 
 
-def small_state(spark: SparkSession) -> AbstractContextManager:
-    """For streams whose state is bounded by the calendar: each of its partitions costs a file per batch."""
-    return temporary_settings(spark, {"spark.sql.shuffle.partitions": str(SMALL_STATE_PARTITIONS)})
+def calendar_state(spark: SparkSession) -> AbstractContextManager:
+    """Start streams with a row of state per day or week in this block. They need only a few partitions."""
+    return _state_partitions(spark, expected_keys=0)
 
 
-def large_state(spark: SparkSession) -> AbstractContextManager:
-    """Keep the state of the streams that start in a block on disk, unless the session says otherwise."""
-    return preferred_settings(spark, _LARGE_STATE_SETTINGS)
+@contextmanager
+def record_state(spark: SparkSession, expected_keys: int | None) -> Iterator[None]:
+    """Start streams with a row of state per record in this block. Their state is kept on disk.
+
+    Without an expected number of keys, the state gets all the session's shuffle partitions.
+    """
+    with preferred_settings(spark, _ROCKSDB_SETTINGS), _state_partitions(spark, expected_keys):
+        yield
+
+
+def _state_partitions(spark: SparkSession, expected_keys: int | None) -> AbstractContextManager:
+    """Adaptive execution cannot merge state partitions, and each one costs a file in every micro-batch."""
+    partitions = shuffle_partitions(spark)
+    if expected_keys is not None:
+        partitions = min(partitions, max(MIN_STATE_PARTITIONS, expected_keys // KEYS_PER_STATE_PARTITION))
+    return temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)})

@@ -7,6 +7,7 @@ import pytest
 from tallyproof.cli import main
 from tallyproof.jobs import find_jobs
 from tallyproof.sources.store import TableStore
+from tests.support.tables import csv_text, timesheet
 
 
 def test_the_help_describes_every_job(capsys):
@@ -26,3 +27,16 @@ def test_options_reach_the_job_and_its_result_can_be_stored(spark, small_dir, ou
     main(["assign_cohorts", "--data-dir", small_dir, "--seed", "7", "--result-dir", output_dir])
     stored = TableStore(spark, output_dir).read("assign_cohorts")
     assert sorted(stored.collect()) == sorted(find_jobs()["assign_cohorts"](spark, small_dir, seed=7).collect())
+
+
+def test_from_nothing_but_a_csv_file_to_its_findings(spark, tmp_path, capsys):
+    landing, data_dir = tmp_path / "landing", str(tmp_path / "data")
+    landing.mkdir()
+    (landing / "hours.csv").write_text(csv_text([timesheet(1), timesheet(2, campus="East")]))
+    main(["define_campuses", "--data-dir", data_dir, "--campuses", "North, South,North,"])
+    main(["load_folder", "--landing-dir", str(landing), "--data-dir", data_dir, "--output-dir", data_dir])
+    assert sorted(TableStore(spark, data_dir).read("valid_campuses").collect()) == [("North",), ("South",)]
+    capsys.readouterr()
+    main(["check_foreign_key", "--data-dir", data_dir])
+    printed = capsys.readouterr().out
+    assert "TS-2" in printed and "TS-1" not in printed

@@ -1,5 +1,6 @@
 """The rules at their boundaries, and the rule classes on tables other than timesheets."""
 
+import itertools
 import math
 from datetime import date, datetime
 
@@ -12,6 +13,7 @@ from tallyproof.operators.expectations import Between, InSet, NotNull, Unique
 from tallyproof.operators.lookup import Lookup
 from tallyproof.plans import checks
 from tallyproof.plans.findings import collect_findings, custom_rule_findings
+from tallyproof.plans.payroll import missing_timesheet_weeks
 from tallyproof.plans.verdicts import route_by_tier
 from tests.support.compare import assert_same_rows, by_key
 from tests.support.tables import timesheet
@@ -156,3 +158,24 @@ def test_strict_bounds_and_groups_on_the_judged_column(spark):
 def test_unusable_rules_are_refused_before_any_work(declare):
     with pytest.raises(ValueError):
         declare()
+
+
+def test_weeks_are_missing_only_within_unbroken_appointments(spark, make_data):
+    appointments = {
+        "renewed": [(None, date(2026, 1, 14)), (date(2026, 1, 15), None)],
+        "paused": [(None, date(2026, 1, 14)), (date(2026, 1, 16), None)],
+        "ended": [(None, date(2026, 1, 24))],
+    }
+    employees = [
+        {"employee_id": employee, "start_date": start, "end_date": end}
+        for employee, periods in appointments.items()
+        for start, end in periods
+    ]
+    weeks = itertools.product([*appointments, "unknown", None], ["2026-01-03", "2026-01-31", "2026-02-21"])
+    rows = [
+        timesheet(row_id, employee_id=employee, pay_period_end=day, submitted_date=day)
+        for row_id, (employee, day) in enumerate(weeks)
+    ]
+    mistyped = timesheet(99, employee_id="renewed", pay_period_end="2062-01-03")
+    gaps = missing_timesheet_weeks(spark, make_data(timesheets=[*rows, mistyped], employees=employees))
+    assert gaps.collect() == [("renewed", date(2026, 1, 5), date(2026, 1, 19), 3)]

@@ -1,5 +1,6 @@
 """What the batch jobs leave in their output folders, also after reruns and stops."""
 
+import itertools
 from datetime import datetime
 from pathlib import Path
 from unittest import mock
@@ -151,3 +152,10 @@ def test_an_export_quotes_only_where_needed_and_replaces_the_last(spark, hostile
         ",".join(FIELDS),
         'TS-1,EMP-1,"Ada ""A"", Example\\", North ,,2026-01-03,10.0,,100.0,Approved,2026-01-05,2026-01-06,SUP-1',
     ]
+
+
+def test_every_short_mix_of_special_characters_survives_an_export(spark, make_data):
+    names = ["".join(mix) for length in range(1, 5) for mix in itertools.product('a ,"\\\r\n\0#', repeat=length)]
+    rows = [timesheet(row_id, record_id=name, supervisor_id=name) for row_id, name in enumerate(names)]
+    exported = write_csv(spark, make_data(timesheets=rows)).select("record_id", "supervisor_id")
+    assert_same_rows(exported.collect(), zip(names, names))

@@ -8,7 +8,7 @@ import pytest
 from tallyproof.plain_sql import plain_sql
 from tallyproof.plans.quality_run import full_quality_run, run_folder
 from tallyproof.plans.uploads import audit_upload_files, load_folder, load_timesheets, read_csv, read_folder
-from tallyproof.sources.landing import LandingFolder
+from tallyproof.sources.landing import PIECE_BYTES, LandingFolder
 from tallyproof.sources.store import TableStore
 from tallyproof.streaming.uploads import load_new_files, stream_load_uploads
 from tallyproof.timesheets.tables import FIELDS
@@ -123,13 +123,24 @@ def test_long_fields_do_not_exhaust_the_stack(spark, land):
 def test_large_files_are_cut_without_changing_a_record(spark, hostile_dir, land):
     texts = [row["csv_text"] for row in read_rows(hostile_dir, "upload_files") if row["csv_text"]]
     folder = land({f"site {number % 3}/{number}.csv": text for number, text in enumerate(texts)})
-    whole, cut = LandingFolder(spark, folder).read(), LandingFolder(spark, folder, piece_bytes=300).read()
+    whole, cut = LandingFolder(spark, folder).read(), LandingFolder(spark, folder, piece_bytes=150).read()
     assert cut.count() > 2 * whole.count()
     assert_same_rows(inspect_files(cut).collect(), inspect_files(whole).collect())
     names = whole.select("source_file")
     assert_same_rows(typed_records(cut, names).collect(), typed_records(whole, names).collect())
 
 
+def test_a_large_file_passes_through_the_stream(spark, land, output_dir):
+    name = "a long,\nname " * 1000
+    text = csv_text([timesheet(row_id, employee_name=name) for row_id in range(1, 1501)])
+    assert len(text) > PIECE_BYTES
+    log = load_new_files(spark, land({"a/hours.csv": text, "b/hours.csv": text}), output_dir)
+    assert sorted((line.outcome, line.record_count) for line in log.collect()) == [("loaded", 1500), ("resent", 1500)]
+    stored = TableStore(spark, output_dir).read("uploaded_timesheets")
+    intact = stored.where("record_id = concat('TS-', record_no)").where(stored.employee_name == name)
+    assert stored.count() == intact.distinct().count() == 1500
+
+
 def test_a_stopped_load_keeps_the_old_tables_and_a_rerun_replaces_them(spark, land, make_data, output_dir):
     data_dir, store = make_data(), TableStore(spark, output_dir)
     folder = land({"b.csv": csv_text([timesheet(3), timesheet(1)]), "sub/é #1.csv": ""})
