@@ -7,7 +7,7 @@ WITH gaps AS (
     FROM (
         SELECT DISTINCT employee_id, date_trunc('week', pay_day)::DATE AS week
         FROM $typed_timesheets
-        WHERE submitted_day - pay_day BETWEEN 0 AND 90
+        WHERE employee_id IS NOT NULL AND submitted_day - pay_day BETWEEN 0 AND 90
     )
     QUALIFY week_count >= 3
 ),
