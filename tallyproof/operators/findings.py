@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyproof.functions.logic import any_of, holds
 from tallyproof.operators.checks import Check, NoDuplicates
-from tallyproof.operators.frames import first_per_group, row_per_label, union_all, without_nan
+from tallyproof.operators.frames import add_up, first_per_group, row_per_label, union_all, without_nan
 
 
 def evaluate_checks(rows: DataFrame, checks: Sequence[Check]) -> tuple[DataFrame, dict[str, Column]]:
@@ -48,16 +48,16 @@ def list_findings(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
 def summarize(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check, zeros included: ``check_no``, ``check_name``, ``failing_rows``, ``total_rows``."""
     row_checks, key_checks = _split(checks)
+    failing_rows = (f"count_if(`{check.name}`) AS `{check.name}`" for check in row_checks)
     tallies = [
-        flag_each(rows, row_checks).selectExpr("true AS _row", *(f"`{check.name}`" for check in row_checks)),
-        *(check.offending_keys(rows).selectExpr(f"true AS `{check.name}`") for check in key_checks),
+        flag_each(rows, row_checks).selectExpr("count(*) AS _rows", *failing_rows),
+        *(check.offending_keys(rows).selectExpr(f"count(*) AS `{check.name}`") for check in key_checks),
     ]
     entries = (
-        f"struct({number} AS check_no, '{check.name}' AS check_name, count_if(`{check.name}`) AS failing_rows)"
+        f"struct({number} AS check_no, '{check.name}' AS check_name, `{check.name}` AS failing_rows)"
         for number, check in enumerate(checks, start=1)
     )
-    counted = union_all(tallies).selectExpr(f"array({', '.join(entries)}) AS entries", "count(_row) AS total_rows")
-    return counted.selectExpr("inline(entries)", "total_rows")
+    return add_up(tallies).selectExpr(f"inline(array({', '.join(entries)}))", "_rows AS total_rows")
 
 
 def rank_summary(summary: DataFrame, tie_order: Sequence[str] = ()) -> DataFrame:

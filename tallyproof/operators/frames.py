@@ -43,6 +43,15 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
+def add_up(tallies: Sequence[DataFrame], keys: Sequence[str] = ()) -> DataFrame:
+    """Merge tables that each hold some counts per key into one row per key. Absent counts are 0."""
+    if len(tallies) == 1:
+        return tallies[0]
+    stacked = union_all(tallies)
+    sums = (F.expr(f"coalesce(sum(`{name}`), 0) AS `{name}`") for name in stacked.columns if name not in keys)
+    return stacked.groupBy(*keys).agg(*sums)
+
+
 def row_per_label(rows: DataFrame, conditions: Mapping[str, Column], label: str) -> DataFrame:
     """Repeat each row once for every condition that it meets, with that condition's name in ``label``."""
     names = F.array(*(F.when(condition, name) for name, condition in conditions.items()))

@@ -117,8 +117,8 @@ def mark_copies(
 def expand_copies(marked: DataFrame, row_id: str) -> DataFrame:
     """Write out the copies of :func:`mark_copies`.
 
-    Every row names its ``source_row_id`` and gets a new id that is unique and keeps the old order.
-    ``copy_no`` is 0 for the source rows themselves.
+    Every row names its ``source_row_id`` and gets a unique new id: twice the old one, plus its ``copy_no``, which
+    is 0 for the source rows themselves.
     """
     copies = marked.withColumn("copy_no", F.expr("explode(sequence(0, occurrences - 1))"))
     return copies.withColumns({row_id: F.expr(f"`{row_id}` * 2L + copy_no"), "source_row_id": F.col(row_id)})

@@ -19,7 +19,7 @@ from tallyproof.functions.draws import lottery_number
 from tallyproof.functions.logic import first_label
 from tallyproof.session import shuffle_partitions
 
-_MIN_BUCKET_BITS = 7
+_MIN_BUCKET_BITS = 9
 _MAX_BUCKET_BITS = 17
 
 
@@ -35,25 +35,30 @@ class _Lottery:
         self.buckets = [bucket for bucket, _ in counts]
         *self.rows_before, self.row_count = itertools.accumulate((count for _, count in counts), initial=0)
 
-    def ranked(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add each row's rank in the whole table, from 1. The rows must make up whole buckets."""
+    def ranked(self, name: str) -> DataFrame:
+        """The rows with their rank in the whole table, from 1."""
         offsets = pa.table(
             {"_bucket": pa.array(self.buckets, pa.int64()), "_offset": pa.array(self.rows_before, pa.int64())}
         )
-        place = F.row_number().over(Window.partitionBy("_bucket").orderBy(self.number))
         return (
-            rows.withColumn("_bucket", self.bucket)
-            .withColumn(name, place)
-            .join(F.broadcast(rows.sparkSession.createDataFrame(offsets)), "_bucket")
-            .withColumn(name, F.col(name) + F.col("_offset"))
-            .drop("_bucket", "_offset")
+            self._placed(self.rows)
+            .join(F.broadcast(self.rows.sparkSession.createDataFrame(offsets)), "_bucket")
+            .withColumn(name, F.expr("_offset + _place"))
+            .drop("_bucket", "_offset", "_place")
         )
 
-    def numbers_at(self, ranks: Sequence[int]) -> dict[int, int]:
+    def numbers_at(self, ranks: Sequence[int]) -> list[int]:
         """The lottery number at each rank. Only the buckets that hold those ranks are sorted."""
-        wanted = [self.buckets[bisect.bisect_left(self.rows_before, rank) - 1] for rank in ranks]
-        ranked = self.ranked(self.rows.where(self.bucket.isin(wanted)), "_rank")
-        return dict(ranked.where(F.col("_rank").isin(list(ranks))).select("_rank", self.number).collect())
+        indexes = [bisect.bisect_left(self.rows_before, rank) - 1 for rank in ranks]
+        buckets = [self.buckets[index] for index in indexes]
+        places = [rank - self.rows_before[index] for rank, index in zip(ranks, indexes)]
+        found = self._placed(self.rows.where(self.bucket.isin(buckets))).where(F.col("_place").isin(places))
+        numbers = {row[:2]: row[2] for row in found.select("_bucket", "_place", self.number).collect()}
+        return [numbers[spot] for spot in zip(buckets, places)]
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("_bucket").orderBy(self.number))
+        return rows.withColumn("_bucket", self.bucket).withColumn("_place", place)
 
 
 def draw_cohorts(
@@ -79,8 +84,8 @@ def draw_cohorts(
     if min(counts.values(), default=0) < 0 or sum(counts.values()) > lottery.row_count:
         raise ValueError(f"Cannot draw {counts} from {lottery.row_count} rows")
     last_ranks = {name: rank for name, rank in zip(counts, itertools.accumulate(counts.values())) if counts[name]}
-    limits = lottery.numbers_at(list(last_ranks.values()))
-    return F.when(among, first_label({name: lottery.number <= limits[rank] for name, rank in last_ranks.items()}))
+    limits = zip(last_ranks, lottery.numbers_at(list(last_ranks.values())))
+    return F.when(among, first_label({name: lottery.number <= limit for name, limit in limits}))
 
 
 def draw_sample(rows: DataFrame, size: int, row_id: str, seed: int) -> DataFrame:
@@ -90,12 +95,12 @@ def draw_sample(rows: DataFrame, size: int, row_id: str, seed: int) -> DataFrame
     lottery = _Lottery(rows, row_id, seed, "sample")
     if lottery.row_count <= size:
         return rows
-    return rows.where(lottery.number <= lottery.numbers_at([size])[size])
+    return rows.where(lottery.number <= lottery.numbers_at([size])[0])
 
 
 def shuffle(rows: DataFrame, row_id: str, seed: int, name: str = "shuffle_no") -> DataFrame:
     """Add each row's place in a uniformly random order, from 1 to the number of rows."""
-    return _Lottery(rows, row_id, seed, "shuffle").ranked(rows, name)
+    return _Lottery(rows, row_id, seed, "shuffle").ranked(name)
 
 
 def in_shuffled_order(rows: DataFrame, row_id: str, seed: int) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyproof.functions.logic import any_of, first_label, labels_where
 from tallyproof.operators.expectations import Suite, Unique
-from tallyproof.operators.frames import first_per_group, union_all, value_slots, without_nan
+from tallyproof.operators.frames import add_up, first_per_group, value_slots, without_nan
 from tallyproof.operators.skew import equi_join
 from tallyproof.sources.scratch import checkpointed
 
@@ -157,26 +157,20 @@ def _validate(rows: DataFrame, suite: Suite, by: Sequence[str], repeats: Mapping
 def _count(rows: DataFrame, suite: Suite, by: Sequence[str], repeats: Mapping[str, DataFrame]) -> DataFrame:
     """One row per group: ``element_count``, and arrays of ``checked_count`` and ``unexpected_count`` by rule."""
     prepared, conditions = evaluate_suite(rows, _row_rules(suite))
-    flags, checked, unexpected = [], [], []
+    counts, checked, unexpected = [F.expr("count(*) AS element_count")], [], []
     for place, (rule_no, rule) in enumerate(suite.items()):
-        checked.append(f"count(`{rule.column}`)" if rule.skips_missing else "count(_row)")
+        if rule.skips_missing:
+            counts.append(F.expr(f"count(`{rule.column}`) AS _present_{place}"))
         if rule_no in conditions:
-            flags.append(conditions[rule_no].alias(f"_unexpected_{place}"))
-            unexpected.append(f"count_if(_unexpected_{place})")
-        else:
-            unexpected.append(f"coalesce(sum(`_copies_{rule.column}`), 0)")
-    tallies = [
-        prepared.select("*", F.expr("true AS _row"), *flags),
-        *(values.select(*by, F.expr(f"occurrence_count AS `_copies_{column}`")) for column, values in repeats.items()),
-    ]
-    return (
-        union_all(tallies)
-        .groupBy(*by)
-        .agg(
-            F.expr("count(_row) AS element_count"),
-            F.expr(f"array({', '.join(f'{count} FILTER (WHERE _row)' for count in checked)}) AS checked_count"),
-            F.expr(f"array({', '.join(unexpected)}) AS unexpected_count"),
-        )
+            counts.append(F.count_if(conditions[rule_no]).alias(f"_unexpected_{place}"))
+        checked.append(f"_present_{place}" if rule.skips_missing else "element_count")
+        unexpected.append(f"_unexpected_{place}" if rule_no in conditions else f"`_copies_{rule.column}`")
+    copies = (
+        values.groupBy(*by).agg(F.expr(f"sum(occurrence_count) AS `_copies_{column}`"))
+        for column, values in repeats.items()
+    )
+    return add_up([prepared.groupBy(*by).agg(*counts), *copies], by).selectExpr(
+        "*", f"array({', '.join(checked)}) AS checked_count", f"array({', '.join(unexpected)}) AS unexpected_count"
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyproof.operators.findings import flag_each
+from tallyproof.operators.frames import union_all
 from tallyproof.operators.skew import sized_join
 from tallyproof.sources.store import TableStore
 from tallyproof.timesheets import rules
@@ -26,13 +27,11 @@ def apply_corrections(spark: SparkSession, data_dir: str, output_dir: str | None
     together, so a stop leaves either the old state or the new one.
     """
     store = TableStore(spark, output_dir)
-    corrections = read_table(spark, data_dir, "timesheet_corrections")
-    if store.has("corrected_timesheets"):
-        current = store.read("corrected_timesheets")
-        corrections = corrections.unionByName(store.read("applied_corrections"))
-        corrections = corrections.unionByName(store.read("ignored_corrections"))
-    else:
-        current = as_stored_rows(read_timesheets(spark, data_dir))
+    if not store.has("corrected_timesheets"):
+        store.replace("corrected_timesheets", as_stored_rows(read_timesheets(spark, data_dir)))
+    current = store.read("corrected_timesheets")
+    remembered = (store.read(table) for table in ("applied_corrections", "ignored_corrections") if store.has(table))
+    corrections = union_all([read_table(spark, data_dir, "timesheet_corrections"), *remembered])
     with store.publish() as draft:
         draft.replace("ignored_corrections", corrections.where(~is_actionable()).distinct())
         winners = draft.replace("applied_corrections", latest_corrections(corrections))

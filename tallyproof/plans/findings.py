@@ -41,10 +41,14 @@ def rank_checks(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def publish_ranking(summary: DataFrame, store: TableStore) -> DataFrame:
-    """Rank a summary of the checks and write it, with a bar per check, to ``check_ranking.md``."""
-    ranking = settled(findings.rank_summary(summary, RANKING_TIE_ORDER))
-    store.write_document("check_ranking.md", ranking_markdown(ranking.collect()))
-    return ranking.select("check_name", "rank_no", "failing_rows", "total_rows")
+    """Rank a summary and write it to ``check_ranking.csv``, for charts, and to ``check_ranking.md``, with bars."""
+    ranked = findings.rank_summary(summary, RANKING_TIE_ORDER)
+    ranking = settled(ranked.select("check_name", "rank_no", "failing_rows", "total_rows"))
+    entries = ranking.collect()
+    lines = (",".join(map(str, entry)) + "\n" for entry in [ranking.columns, *entries])
+    store.write_document("check_ranking.csv", "".join(lines))
+    store.write_document("check_ranking.md", ranking_markdown(entries))
+    return ranking
 
 
 def preview_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyproof.operators.duplicates import repeated_keys
 from tallyproof.operators.frames import settled
-from tallyproof.operators.ordered import running_totals
 from tallyproof.operators.skew import sized_join
 from tallyproof.plans.tables import row_counts
 from tallyproof.sources.csv_text import TEXT, bind_header, inspect_texts, load_status, split_records
@@ -15,7 +14,7 @@ from tallyproof.sources.landing import LandingFolder, small_files
 from tallyproof.sources.scratch import checkpointed
 from tallyproof.sources.store import TableStore
 from tallyproof.timesheets.tables import FIELDS, TIMESHEET_SCHEMA, read_campuses, read_table
-from tallyproof.timesheets.uploads import inspect_files, land_uploads, landed_file_id, typed_records
+from tallyproof.timesheets.uploads import inspect_files, land_uploads, landed_file_id, number_files, typed_records
 
 log = logging.getLogger(__name__)
 
@@ -72,27 +71,10 @@ def load_folder(spark: SparkSession, landing_dir: str, data_dir: str, output_dir
     landing = LandingFolder(spark, landing_dir)
     pieces = landing.read()
     with small_files(spark), TableStore(spark, output_dir).publish() as draft:
-        manifest = draft.replace("load_manifest", _manifest(pieces.unionByName(landing.empty_files())))
-        accepted = manifest.where("status = 'ok'").select("source_file", "batch_id", "rows_before")
-        timesheets = typed_records(pieces, accepted).selectExpr(
-            "rows_before + record_no AS row_id", *FIELDS, "batch_id", "NULL::timestamp_ntz AS sent_at", "source_file"
-        )
+        files = inspect_files(pieces.unionByName(landing.empty_files()))
+        timesheets = typed_records(pieces, draft.replace("load_manifest", number_files(files)))
         tables = {"timesheets": timesheets, "valid_campuses": read_campuses(spark, data_dir).table()}
         stored = {name: draft.replace(name, rows) for name, rows in tables.items()}
     counts = settled(row_counts(stored))
     log.info("Loaded %s; refused files are named in %s", dict(counts.collect()), draft.location("load_manifest"))
     return counts
-
-
-def _manifest(pieces: DataFrame) -> DataFrame:
-    """Every file with its status and, if it loads, its ``batch_id`` and the number of ``rows_before`` it."""
-    files = inspect_files(pieces)
-    amounts = {
-        "files_so_far": F.expr("if(status = 'ok', 1, 0)"),
-        "rows_so_far": F.expr("if(status = 'ok', record_count, 0)"),
-    }
-    return running_totals(files, [], ["source_file"], amounts).selectExpr(
-        *files.columns,
-        "if(status = 'ok', files_so_far, NULL) AS batch_id",
-        "if(status = 'ok', rows_so_far - record_count, NULL) AS rows_before",
-    )

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyproof.session import preferred_settings
 from tallyproof.sources import filesystem
 from tallyproof.sources.scratch import scratch_folder
 
@@ -93,6 +94,16 @@ class TableStore:
         """The description that the table's latest version carries."""
         return json.loads(filesystem.read_text(self.spark, f"{self.location(table)}/{_DESCRIPTION}"))
 
+    def obsolete_folders(self, table: str) -> list[str]:
+        """The table's folders that no new reader needs: superseded versions and the leftovers of stopped jobs."""
+        needed = self.versions(table)
+        if filesystem.exists(self.spark, f"{self.location(table)}/{_DESCRIPTION}"):
+            needed = needed[needed.index(self.describe(table)["replaced_by"]) :]
+        else:
+            needed = needed[-1:]
+        written = set(filesystem.list_names(self.spark, f"{self.root}/{table}"))
+        return [f"{self.root}/{table}/{name}" for name in sorted(written - set(needed)) if name < needed[-1]]
+
     def _published(self) -> list[str]:
         return filesystem.list_names(self.spark, f"{self.root}/{_MARKERS}")
 
@@ -122,7 +133,9 @@ class Draft:
         """
         shared = f"{'_and_'.join(tables)}/{self.name}"
         routed = rows.withColumn("table", F.when(first, tables[0]).otherwise(tables[1]))
-        routed.write.parquet(f"{self.store.root}/{shared}", partitionBy="table")
+        # With a writer open for each table, tasks need not sort their rows first.
+        with preferred_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+            routed.write.parquet(f"{self.store.root}/{shared}", partitionBy="table")
         for table in tables:
             filesystem.make_folder(self.store.spark, f"{self.store.root}/{shared}/table={table}")
             self._start_anew(table, rows.schema, f"{shared}/table={table}")

@@ -74,8 +74,7 @@ def start_upserts(
     The state holds each record's winner, so a repeated or older correction cannot undo a newer one.
     """
     table, winning = current_timesheets_table(store), winning_corrections_table(store)
-    if not store.has(table.name):
-        store.replace(table.name, as_stored_rows(timesheets))
+    table.start_with(as_stored_rows(timesheets))
 
     def merge(draft: Draft, batch: DataFrame) -> None:
         winners = winning.merge(draft, batch)

@@ -16,7 +16,7 @@ class KeyedTable:
     """Rewriting a large table for every micro-batch would cost far more than the batch itself.
 
     So a merge only appends its rows to ``<name>_changes``, and a read lays the latest change of each key over
-    the table ``<name>``. Every few merges, the outcome is written out as the new ``<name>``.
+    the table ``<name>_base``. Every few merges, the outcome is written out as the new base.
     """
 
     def __init__(self, store: TableStore, name: str, keys: Sequence[str], rewrite_every: int = REWRITE_EVERY):
@@ -24,8 +24,14 @@ class KeyedTable:
         self.name = name
         self.keys = keys
         self.rewrite_every = rewrite_every
+        self._base = f"{name}_base"
         self._changes = f"{name}_changes"
 
+    def start_with(self, rows: DataFrame) -> None:
+        """Store the table's first content, unless that was done before. Its keys may repeat."""
+        if not self.store.has(self._base):
+            self.store.replace(self._base, rows)
+
     def merge(self, draft: Draft, changes: DataFrame, deletes: Column | None = None) -> DataFrame:
         """Replace all rows of each key with its one row in ``changes``, or with none where ``deletes`` holds.
 
@@ -33,27 +39,29 @@ class KeyedTable:
         """
         removed = F.lit(False) if deletes is None else deletes
         stamped = changes.withColumns({"_removed": removed, "_version": F.lit(draft.number)})
-        written = draft.append(self._changes, stamped)
         pending = [*self._pending(), draft.location(self._changes)]
-        if len(pending) >= self.rewrite_every:
-            draft.replace(self.name, self._with_changes(pending))
+        if len(pending) < self.rewrite_every:
+            written = draft.append(self._changes, stamped)
+        else:
+            written = draft.replace(self._changes, stamped)
+            draft.replace(self._base, self._with_changes(pending))
         return written.select(*changes.columns)
 
     def read(self) -> DataFrame:
         """The table's current content."""
         pending = self._pending()
-        return self._with_changes(pending) if pending else self.store.read(self.name)
+        return self._with_changes(pending) if pending else self.store.read(self._base)
 
     def _pending(self) -> list[str]:
         """The folders of the changes since the last rewrite."""
-        return self.store.folders_after(self._changes, max(self.store.versions(self.name), default=""))
+        return self.store.folders_after(self._changes, max(self.store.versions(self._base), default=""))
 
     def _with_changes(self, folders: Sequence[str]) -> DataFrame:
         changes = self.store.spark.read.parquet(*folders)
         latest = first_per_group(changes, self.keys, [F.desc("_version")], 1, "_recency")
         changed = latest.where("NOT _removed").drop("_removed", "_version", "_recency")
-        if not self.store.has(self.name):
+        if not self.store.has(self._base):
             return changed
         keys = latest.select(*self.keys)
-        unchanged = sized_join(self.store.read(self.name), keys, self.keys, "anti", nulls_match=True)
+        unchanged = sized_join(self.store.read(self._base), keys, self.keys, "anti", nulls_match=True)
         return unchanged.unionByName(changed.select(*unchanged.columns))

@@ -13,7 +13,7 @@ from tallyproof.sources.scratch import checkpointed
 from tallyproof.sources.store import Draft, TableStore
 from tallyproof.streaming.runtime import REPLAY_DELIVERIES, start_publishing
 from tallyproof.timesheets.tables import FIELDS, read_table
-from tallyproof.timesheets.uploads import inspect_files, landed_name, typed_records
+from tallyproof.timesheets.uploads import inspect_files, landed_name, number_files, typed_records
 
 FILES_PER_BATCH = 50_000
 
@@ -29,7 +29,7 @@ def stream_load_uploads(spark: SparkSession, data_dir: str, output_dir: str | No
         land_files(uploads.where(delivery == number).select(landed_name(), TEXT), loader.landing_dir)
         loader.catch_up()
     loader.log_empty_files()
-    return store.read("uploaded_timesheets").select("file_name", *FIELDS)
+    return store.read("timesheets").select("file_name", *FIELDS)
 
 
 def load_new_files(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
@@ -41,14 +41,16 @@ def load_new_files(spark: SparkSession, landing_dir: str, output_dir: str) -> Da
 
 
 class UploadLoader:
-    """Appends the records of new files to ``uploaded_timesheets``, and a line per file to ``upload_log``.
+    """Appends the records of new files to ``timesheets``, and a line per file to ``upload_log``.
 
-    A file's ``outcome`` is ``loaded``, the reason why it was refused, or ``resent`` if a file of the same name
-    and content was loaded before. The name is the last part of the file's path, unless ``sender_names`` maps
+    A file's ``status`` is ``ok`` if it was loaded, the reason why it was refused, or ``resent`` if a file of the same
+    name and content was loaded before. The name is the last part of the file's path, unless ``sender_names`` maps
     each ``source_file`` to the ``file_name`` under which it was sent.
     """
 
     def __init__(self, landing_dir: str, store: TableStore, sender_names: DataFrame | None = None):
+        if not set(store.versions("timesheets")) <= set(store.versions("upload_log")):
+            raise ValueError(f"Another job has written timesheets to {store.root}; the stream needs its own folder")
         self.landing_dir = landing_dir
         self.store = store
         self.sender_names = sender_names
@@ -66,36 +68,38 @@ class UploadLoader:
     def log_empty_files(self) -> None:
         """Record the files of zero bytes, which Spark's file stream passes over. The stream must be at rest."""
         pieces = LandingFolder(self.store.spark, self.landing_dir).empty_files()
-        if self.store.has("upload_log"):
-            pieces = pieces.join(self.store.read("upload_log"), "source_file", "anti")
         with small_files(self.store.spark), self.store.publish() as draft:
-            if self.store.has("uploaded_timesheets"):
-                draft.append("upload_log", _log_lines(self._named(inspect_files(pieces)), "status"))
+            if self.store.has("upload_log"):
+                unlogged = pieces.join(self.store.read("upload_log"), "source_file", "anti")
+                draft.append("upload_log", self._named(inspect_files(unlogged)))
             else:
                 self._load(draft, pieces)
 
     def _load(self, draft: Draft, batch: DataFrame) -> None:
         with cached(batch) as pieces:
-            log = draft.append("upload_log", self._decide(self._named(inspect_files(pieces))))
-            accepted = log.where("outcome = 'loaded'").select("source_file", "file_name")
-            draft.append("uploaded_timesheets", typed_records(pieces, accepted))
+            files = self._mark_resent(checkpointed(self._named(inspect_files(pieces))))
+            log = draft.append("upload_log", number_files(files, *self._last_ids()))
+            draft.append("timesheets", typed_records(pieces, log, "file_name"))
+
+    def _last_ids(self) -> tuple[int, int]:
+        """The highest batch id and row id so far."""
+        if not self.store.has("upload_log"):
+            return 0, 0
+        log = self.store.read("upload_log")
+        return log.selectExpr("coalesce(max(batch_id), 0)", "coalesce(max(first_row_id + record_count - 1), 0)").first()
 
     def _named(self, files: DataFrame) -> DataFrame:
         if self.sender_names is None:
             return files.withColumn("file_name", F.substring_index("source_file", "/", -1))
         return files.join(self.sender_names, "source_file", "left")
 
-    def _decide(self, files: DataFrame) -> DataFrame:
-        files = checkpointed(files)
+    def _mark_resent(self, files: DataFrame) -> DataFrame:
         first_copies = files.where("status = 'ok'").groupBy(*_IDENTITY).agg(F.expr("min(source_file) AS source_file"))
         if self.store.has("upload_log"):
-            loaded = self.store.read("upload_log").where("outcome = 'loaded'").select(*_IDENTITY)
+            loaded = self.store.read("upload_log").where("status = 'ok'").select(*_IDENTITY)
             first_copies = equi_join(first_copies, loaded, _IDENTITY, "anti", nulls_match=True)
-        decided = files.join(first_copies.selectExpr("source_file", "true AS is_new"), "source_file", "left")
-        return _log_lines(decided, "CASE WHEN is_new THEN 'loaded' WHEN status = 'ok' THEN 'resent' ELSE status END")
-
-
-def _log_lines(files: DataFrame, outcome: str) -> DataFrame:
-    return files.selectExpr(
-        "source_file", *_IDENTITY, f"{outcome} AS outcome", "missing_columns", "record_count", "bad_records"
-    )
+        return (
+            files.join(first_copies.selectExpr("source_file", "true AS is_new"), "source_file", "left")
+            .withColumn("status", F.expr("if(status = 'ok' AND is_new IS NULL, 'resent', status)"))
+            .drop("is_new")
+        )

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyproof.operators.coercion import coerce
+from tallyproof.operators.ordered import running_totals
 from tallyproof.sources.csv_text import TEXT, inspect_texts, load_status, split_records
 from tallyproof.sources.landing import land_files
 from tallyproof.sources.scratch import scratch_folder
-from tallyproof.timesheets.tables import EMPTY_AS_NULL, TIMESHEET_SCHEMA
+from tallyproof.timesheets.tables import EMPTY_AS_NULL, FIELDS, TIMESHEET_SCHEMA
 
 
 def land_uploads(uploads: DataFrame) -> str:
@@ -39,8 +40,28 @@ def inspect_files(pieces: DataFrame) -> DataFrame:
     ).select("source_file", "digest", load_status().alias("status"), "missing_columns", "record_count", "bad_records")
 
 
-def typed_records(pieces: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The typed records of the accepted files, with those files' columns and each record's ``record_no``."""
-    records = split_records(pieces.drop("digest").join(accepted, "source_file"), TIMESHEET_SCHEMA)
-    numbered = records.withColumn("record_no", F.expr("records_before + record_no")).drop("records_before")
-    return coerce(numbered, TIMESHEET_SCHEMA, EMPTY_AS_NULL)
+def number_files(files: DataFrame, last_batch_id: int = 0, last_row_id: int = 0) -> DataFrame:
+    """Give each file with the status ``ok`` a ``batch_id`` and a ``first_row_id``, in the order of their names."""
+    amounts = {
+        "files_so_far": F.expr("if(status = 'ok', 1, 0)"),
+        "rows_so_far": F.expr("if(status = 'ok', record_count, 0)"),
+    }
+    return running_totals(files, [], ["source_file"], amounts).selectExpr(
+        *files.columns,
+        f"if(status = 'ok', {last_batch_id} + files_so_far, NULL) AS batch_id",
+        f"if(status = 'ok', {last_row_id} + rows_so_far - record_count + 1, NULL) AS first_row_id",
+    )
+
+
+def typed_records(pieces: DataFrame, numbered_files: DataFrame, *file_columns: str) -> DataFrame:
+    """The records of the numbered files as rows of the timesheet table, with their ``source_file``."""
+    loaded = numbered_files.where("status = 'ok'").select("source_file", "batch_id", "first_row_id", *file_columns)
+    records = split_records(pieces.drop("digest").join(loaded, "source_file"), TIMESHEET_SCHEMA)
+    return coerce(records, TIMESHEET_SCHEMA, EMPTY_AS_NULL).selectExpr(
+        "first_row_id + records_before + record_no - 1 AS row_id",
+        *FIELDS,
+        "batch_id",
+        "NULL::timestamp_ntz AS sent_at",
+        "source_file",
+        *file_columns,
+    )

@@ -67,6 +67,7 @@ def test_validation_documents(spark, data_dir, output_dir):
     [
         (findings_report, "findings_report.md", "| hourly_rate_below_minimum_wage | 0 |"),
         (validate_suite, "validation_report.md", "passed (1 rows)"),
+        (rank_checks, "check_ranking.csv", "invalid_pay_status,8,0,1\n"),
         (rank_checks, "check_ranking.md", "| 8 | invalid_pay_status | 0 |"),
     ],
 )

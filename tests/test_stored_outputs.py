@@ -49,6 +49,22 @@ def test_an_append_extends_the_last_replacement_only(spark, output_dir):
     assert (sorted(by_key(store.read("low"), "id")), store.read("high").count()) == ([0, 1, 2, 7], 0)
 
 
+def test_only_superseded_and_abandoned_folders_are_obsolete(spark, output_dir):
+    store = TableStore(spark, output_dir)
+    with store.publish() as superseded:
+        superseded.replace("totals", spark.range(1))
+    store.replace("totals", spark.range(2))
+    with pytest.raises(Crash), store.publish() as abandoned:
+        abandoned.append("totals", spark.range(3))
+        raise Crash
+    for _ in range(2):
+        with store.publish() as draft:
+            draft.append("totals", spark.range(4))
+    with store.publish() as in_progress:
+        in_progress.append("totals", spark.range(5))
+        assert store.obsolete_folders("totals") == [superseded.location("totals"), abandoned.location("totals")]
+
+
 def test_the_configured_checkpoint_folder_is_used_and_a_cluster_needs_one():
     cluster = mock.Mock()
     cluster.sparkContext.master = "yarn"

@@ -109,7 +109,7 @@ def test_an_earlier_correction_that_comes_late_takes_over(spark, store, tmp_path
 
 def test_a_keyed_table_reads_the_same_before_and_after_rewrites(spark, store):
     table, schema = KeyedTable(store, "stock", ["item"], rewrite_every=2), "item string, amount int"
-    store.replace("stock", spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], schema))
+    table.start_with(spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], schema))
     steps = [
         ([("a", 5), ("c", 6)], [("a", 5), ("b", 3), ("c", 6), (None, 4)]),
         ([("b", None), (None, 7)], [("a", 5), ("c", 6), (None, 7)]),
@@ -119,4 +119,4 @@ def test_a_keyed_table_reads_the_same_before_and_after_rewrites(spark, store):
         with store.publish() as draft:
             table.merge(draft, spark.createDataFrame(changes, schema), deletes=F.isnull("amount"))
         assert_same_rows(table.read().collect(), expected)
-    assert_same_rows(store.read("stock").collect(), steps[1][1])
+    assert_same_rows(store.read("stock_base").collect(), steps[1][1])

@@ -6,13 +6,14 @@ from pathlib import Path
 import pytest
 
 from tallyproof.plain_sql import plain_sql
+from tallyproof.plans.checks import check_duplicates
 from tallyproof.plans.quality_run import full_quality_run, run_folder
 from tallyproof.plans.uploads import audit_upload_files, load_folder, load_timesheets, read_csv, read_folder
 from tallyproof.sources.landing import PIECE_BYTES, LandingFolder
 from tallyproof.sources.store import TableStore
 from tallyproof.streaming.uploads import load_new_files, stream_load_uploads
 from tallyproof.timesheets.tables import FIELDS
-from tallyproof.timesheets.uploads import inspect_files, typed_records
+from tallyproof.timesheets.uploads import inspect_files, number_files, typed_records
 from tests.support.brute_force import parse_upload
 from tests.support.compare import assert_same_rows, by_key, run_sql
 from tests.support.spark_tools import Crash, crash_at
@@ -75,9 +76,9 @@ def test_stream_loads_each_name_and_text_once(spark, data_dir, uploads, output_d
     expected = [{"file_name": name} | record for (name, _), file in files.items() for record in file.typed_records()]
     assert_same_rows(stream_load_uploads(spark, data_dir, output_dir).collect(), expected)
 
-    outcomes = [line.outcome for line in TableStore(spark, output_dir).read("upload_log").collect()]
+    outcomes = [line.status for line in TableStore(spark, output_dir).read("upload_log").collect()]
     assert len(outcomes) == len(uploads)
-    assert outcomes.count("loaded") == sum(parsed.status == "ok" for parsed in files.values())
+    assert outcomes.count("ok") == sum(parsed.status == "ok" for parsed in files.values())
     for reason in ("no_text", "missing_column", "bad_number"):
         assert outcomes.count(reason) == sum(parsed.status == reason for _, parsed in uploads)
 
@@ -126,8 +127,8 @@ def test_large_files_are_cut_without_changing_a_record(spark, hostile_dir, land)
     whole, cut = LandingFolder(spark, folder).read(), LandingFolder(spark, folder, piece_bytes=150).read()
     assert cut.count() > 2 * whole.count()
     assert_same_rows(inspect_files(cut).collect(), inspect_files(whole).collect())
-    names = whole.select("source_file")
-    assert_same_rows(typed_records(cut, names).collect(), typed_records(whole, names).collect())
+    files = number_files(inspect_files(whole))
+    assert_same_rows(typed_records(cut, files).collect(), typed_records(whole, files).collect())
 
 
 def test_a_large_file_passes_through_the_stream(spark, land, output_dir):
@@ -135,9 +136,9 @@ def test_a_large_file_passes_through_the_stream(spark, land, output_dir):
     text = csv_text([timesheet(row_id, employee_name=name) for row_id in range(1, 1501)])
     assert len(text) > PIECE_BYTES
     log = load_new_files(spark, land({"a/hours.csv": text, "b/hours.csv": text}), output_dir)
-    assert sorted((line.outcome, line.record_count) for line in log.collect()) == [("loaded", 1500), ("resent", 1500)]
-    stored = TableStore(spark, output_dir).read("uploaded_timesheets")
-    intact = stored.where("record_id = concat('TS-', record_no)").where(stored.employee_name == name)
+    assert sorted((line.status, line.record_count) for line in log.collect()) == [("ok", 1500), ("resent", 1500)]
+    stored = TableStore(spark, output_dir).read("timesheets")
+    intact = stored.where("record_id = concat('TS-', row_id)").where(stored.employee_name == name)
     assert stored.count() == intact.distinct().count() == 1500
 
 
@@ -184,11 +185,19 @@ def test_the_upload_stream_survives_a_stop_and_knows_late_copies(spark, land, ou
         load_new_files(spark, folder, output_dir)
 
     log = load_new_files(spark, folder, output_dir)
-    assert {name: line["outcome"] for name, line in by_key(log, "source_file").items()} == {
-        "monday/hours.csv": "loaded",
+    assert {name: line["status"] for name, line in by_key(log, "source_file").items()} == {
+        "monday/hours.csv": "ok",
         "monday/empty.csv": "no_text",
         "friday/hours.csv": "resent",
-        "friday/other.csv": "loaded",
-        "sunday/hours.csv": "loaded",
+        "friday/other.csv": "ok",
+        "sunday/hours.csv": "ok",
     }
-    assert TableStore(spark, output_dir).read("uploaded_timesheets").count() == 5
+    assert sorted(by_key(TableStore(spark, output_dir).read("timesheets"))) == [1, 2, 3, 4, 5]
+    assert check_duplicates(spark, output_dir).collect() == [("TS-1", 4)]
+
+
+def test_the_upload_stream_refuses_a_table_that_it_did_not_write(spark, land, make_data, output_dir):
+    folder = land({"hours.csv": csv_text([timesheet(1)])})
+    load_folder(spark, folder, make_data(), output_dir)
+    with pytest.raises(ValueError, match="own folder"):
+        load_new_files(spark, folder, output_dir)
