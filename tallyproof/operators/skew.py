@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from tallyproof.session import shuffle_partitions
 from tallyproof.sources.scratch import Snapshot, snapshot
@@ -66,14 +67,13 @@ def equi_join(
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", **matching) -> DataFrame:
     """An :func:`equi_join` to a table with few rows per key that spreads each hot key over all partitions.
 
-    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. The salt is the input partition's number, which
-    separates even exact copies and, unlike a random salt, is the same when a task is retried.
+    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
     """
     is_hot = None if rows.isStreaming else hot_key_test(rows, keys)
     if is_hot is None:
         return equi_join(rows, table, keys, how, **matching)
     salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
-    spread = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+    spread = rows.withColumn(_SALT, F.pmod(_scatter(rows), salts))
     repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return equi_join(spread, repeated, [*keys, _SALT], how, **matching).drop(_SALT)
 
@@ -92,6 +92,18 @@ def sized_join(
     return salted_join(rows, measured.rows, keys, how, **matching)
 
 
+def _scatter(rows: DataFrame) -> Column:
+    """A number that varies among the rows of a key and, unlike a random one, is the same when a task is retried.
+
+    It mixes the columns that may be ids, which are cheap to read, with the input partition, which separates even
+    exact copies.
+    """
+    ids = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+    if isinstance(rows.schema[0].dataType, StringType):
+        ids.append(rows.columns[0])
+    return F.xxhash64(F.spark_partition_id(), *ids)
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     """The largest snapshot that the session allows to be broadcast, in bytes; negative if broadcasting is off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

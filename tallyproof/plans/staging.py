@@ -89,7 +89,7 @@ def _batch_log(stored: DataFrame, stored_rows: int, appended: DataFrame, refused
     # Every appended row with an id repeats one, except the first row of an id that is new to the table.
     with_id = appended.where("record_id <> ''")
     first_seen = snapshot(with_id.groupBy("record_id").agg(F.expr("min(batch_id) AS batch_id")))
-    known = sized_join(stored.select("record_id"), first_seen.select("record_id"), ["record_id"], "semi").distinct()
+    known = sized_join(stored, first_seen.select("record_id"), ["record_id"], "semi").select("record_id").distinct()
     new_ids = first_seen.rows.join(known, "record_id", "anti")
     tallies = [
         refused.selectExpr("batch_id", "true AS refused"),

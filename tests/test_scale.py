@@ -14,10 +14,13 @@ from tests.support.compare import assert_same_rows
 from tests.support.spark_tools import physical_plan
 
 
-@pytest.fixture
-def skewed(spark):
-    """120,000 rows in eight partitions, of which two thirds share one key."""
-    return spark.range(120_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, id, -1) AS key")
+@pytest.fixture(params=["copies in many splits", "distinct rows in one split"])
+def skewed(spark, request):
+    """120,000 rows, of which two thirds share one key."""
+    key = "if(id % 3 = 0, id, -1) AS key"
+    if request.param == "copies in many splits":
+        return spark.range(120_000, numPartitions=64).selectExpr(key)
+    return spark.range(120_000, numPartitions=1).selectExpr("id", key)
 
 
 def largest_task_share(frame):
@@ -75,7 +78,7 @@ def test_a_derived_table_is_broadcast_only_within_the_threshold_and_else_salted(
     with temporary_settings(spark, tight):
         joined = skew.sized_join(skewed, counts, ["key"], "inner")
         assert "Broadcast" not in physical_plan(joined)
-        assert largest_task_share(joined) < 0.5 < largest_task_share(skewed.join(counts, "key"))
+        assert largest_task_share(joined) < 0.5 < largest_task_share(skewed.repartition("key"))
 
 
 def test_running_totals_cross_slices(spark, large_scale_plans):
