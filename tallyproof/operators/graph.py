@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyproof.operators.frames import union_all
 from tallyproof.operators.skew import sized_join
 from tallyproof.sources.scratch import Snapshot, snapshot, staged
 
@@ -129,23 +130,25 @@ def roll_up(parents: DataFrame, amounts: Sequence[str]) -> DataFrame:
 
 def _double_reach(state: Snapshot, totals: Mapping[str, str]) -> DataFrame:
     """One step of :func:`roll_up`: every node passes its totals to its target, then jumps."""
-    # Inside a loop the totals circulate and may overflow. They are not used there.
-    received = (
-        state.rows.where("target IS NOT NULL")
-        .groupBy(F.col("target").alias("node"))
-        .agg(F.count("*").alias("senders"), *(F.try_sum(total).alias(f"{total}_in") for total in totals.values()))
-    )
     onward = state.select("node AS target", "target AS next_target", "lowest AS next_lowest")
+    own = sized_join(state.rows, onward, ["target"]).selectExpr(
+        "node", f"struct(next_target, lowest, next_lowest, {', '.join(totals)}) AS own", *totals.values()
+    )
+    passed_on = state.rows.where("target IS NOT NULL").selectExpr("target AS node", *totals.values())
+    # Inside a loop the totals circulate and may overflow. They are not used there.
+    sums = (F.expr(f"try_sum({total}) AS {total}") for total in totals.values())
     return (
-        sized_join(state.rows, onward, ["target"])
-        .join(received, "node", "left")
+        union_all([own, passed_on])
+        .groupBy("node")
+        .agg(F.expr("max(own) AS own"), F.expr("count(*) > 1 AS reached"), *sums)
+        .where("own IS NOT NULL")
         .selectExpr(
             "node",
-            "next_target AS target",
-            "least(lowest, next_lowest) AS lowest",
-            "senders IS NOT NULL AS reached",
-            "senders IS NOT NULL AND lowest <> next_lowest AS unsettled",
-            *totals,
-            *(f"try_add({total}, coalesce({total}_in, 0)) AS {total}" for total in totals.values()),
+            "own.next_target AS target",
+            "least(own.lowest, own.next_lowest) AS lowest",
+            "reached",
+            "reached AND own.lowest <> own.next_lowest AS unsettled",
+            *(f"own.{amount}" for amount in totals),
+            *totals.values(),
         )
     )

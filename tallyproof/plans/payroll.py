@@ -48,6 +48,7 @@ def missing_timesheet_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     The other checks can only judge rows that exist. These gaps between two timesheets point to lost uploads.
     """
     credible = read_timesheets(spark, data_dir).where(submission_lag().between(0, MAX_CREDIBLE_LAG_DAYS))
+    # With one row per week, the calendar bounds an employee's window however many timesheets they have.
     weeks = credible.select("employee_id", week_start(pay_day()).alias("week")).distinct()
     previous_week = F.lag("week").over(Window.partitionBy("employee_id").orderBy("week"))
     gaps = (

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyproof.session import preferred_settings, shuffle_partitions, temporary_settings
@@ -47,16 +47,6 @@ def replay(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
     return watch_folder(store.spark, folder, rows.schema, math.ceil(len(files) / REPLAY_DELIVERIES))
 
 
-def start(writer: DataStreamWriter, store: TableStore, name: str, interval: str | None) -> StreamingQuery:
-    """Start a stream whose progress is kept in the store.
-
-    With an interval, such as ``"5 minutes"``, it runs until it is stopped. Without one it works off what has
-    arrived and ends, which suits a scheduler.
-    """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{store.root}/_checkpoints/{name}").trigger(**trigger).start()
-
-
 def start_publishing(
     stream: DataFrame,
     store: TableStore,
@@ -65,7 +55,15 @@ def start_publishing(
     output_mode: str,
     interval: str | None,
 ) -> StreamingQuery:
-    """Start a stream that publishes all tables that ``write`` makes of a micro-batch as one version."""
+    """Start a stream that publishes all tables that ``write`` makes of a micro-batch as one version.
+
+    With an interval, such as ``"5 minutes"``, it runs until it is stopped. Without one it works off what has
+    arrived and ends, which suits a scheduler. Its progress is kept in the store, beside its tables.
+    """
+    checkpoint = f"{store.root}/_checkpoints/{name}"
+    if store.is_published(f"{name}.0") and not filesystem.exists(store.spark, checkpoint):
+        # Batch numbers would start over, and new batches would be mistaken for published ones.
+        raise FileNotFoundError(f"The stream {name!r} has published tables, but {checkpoint} is gone")
 
     def publish_once(batch: DataFrame, batch_id: int) -> None:
         label = f"{name}.{batch_id}"
@@ -76,7 +74,9 @@ def start_publishing(
         with store.publish(label) as draft:
             write(draft, batch)
 
-    return start(stream.writeStream.outputMode(output_mode).foreachBatch(publish_once), store, name, interval)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish_once).trigger(**trigger)
+    return writer.start(checkpointLocation=checkpoint)
 
 
 def calendar_state(spark: SparkSession) -> AbstractContextManager:

@@ -48,6 +48,13 @@ def test_stops_before_and_after_a_publication_change_nothing(spark, hostile_dir,
     assert_matches_sql(job(spark, hostile_dir, output_dir), hostile_dir, STATEMENTS[name])
 
 
+def test_a_stream_whose_checkpoint_is_gone_does_not_start(spark, hostile_dir, store):
+    with store.publish("live_findings.0"):
+        pass
+    with pytest.raises(FileNotFoundError, match="is gone"):
+        monitors.stream_findings(spark, hostile_dir, store.root)
+
+
 def test_streamed_upserts_give_the_same_table_as_one_merge(spark, hostile_dir, store):
     corrections.stream_upsert_corrections(spark, hostile_dir, store.root)
     assert_matches_sql(corrections.current_timesheets_table(store).read(), hostile_dir, STATEMENTS["apply_corrections"])
