@@ -44,10 +44,15 @@ def input_files(rows: DataFrame) -> list[str]:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a short text, such as a report, the content of a UTF-8 file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make a few bytes the content of a file."""
     filesystem, location = _locate(spark, path)
     stream = filesystem.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
