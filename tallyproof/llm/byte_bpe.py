@@ -4,7 +4,8 @@ import base64
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +23,8 @@ from tallyproof.llm.workers import add_columns, whole_text
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
+_ENCODED_FIELDS = "token_ids ARRAY<INT>, n_tokens BIGINT"
+_DECODED_FIELDS = "decoded_bytes BINARY, packed_ids BINARY"
 _MIN_BATCH_PIECES = 32
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
@@ -45,12 +48,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null and empty texts have no tokens. There are no special tokens: their spelling is ordinary text. Of two
     pairs with the same rank, the left one merges first.
     """
-
-    def encode_slice(texts: pa.Array) -> dict:
-        ids = tokenizer(vocabulary).encode(texts.to_pylist())
-        return {"token_ids": ids, "n_tokens": ids.value_lengths()}
-
-    return add_columns(docs, encode_slice, "token_ids ARRAY<INT>, n_tokens BIGINT", whole_text("text"))
+    return add_columns(docs, partial(_encoded, vocabulary), _ENCODED_FIELDS, whole_text("text"))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -59,17 +57,18 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ``packed_ids`` has the ids as little-endian 32-bit numbers, as training jobs read them. A null list decodes to
     nothing. An id that is null or not in the vocabulary decodes to U+FFFD, and a null id is packed as -1.
     """
+    decoded = add_columns(rows, partial(_decoded, vocabulary), _DECODED_FIELDS, F.col("token_ids").cast("array<int>"))
+    return decoded.withColumn("decoded_text", whole_text("decoded_bytes"))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker per task instead of two."""
 
-    def decode_slice(lists: pa.Array) -> dict:
-        tokens = tokenizer(vocabulary).tokens.fill_null(_REPLACEMENT)
-        ids = lists.flatten().fill_null(-1).to_numpy().astype("<u4")
-        bounds = np.append(0, pc.list_value_length(lists).fill_null(0).to_numpy().cumsum())
-        spelled = pa.ListArray.from_arrays(bounds, tokens.take(np.minimum(ids, len(tokens) - 1)))
-        packed = [ids[start:end].tobytes() for start, end in zip(bounds, bounds[1:])]
-        return {"decoded_bytes": pc.binary_join(spelled, b""), "packed_ids": packed}
+    def both(texts: pa.Array) -> dict:
+        encoded = _encoded(vocabulary, texts)
+        return encoded | _decoded(vocabulary, encoded["token_ids"])
 
-    ids = F.col("token_ids").cast("array<int>")
-    decoded = add_columns(rows, decode_slice, "decoded_bytes BINARY, packed_ids BINARY", ids)
+    decoded = add_columns(docs, both, f"{_ENCODED_FIELDS}, {_DECODED_FIELDS}", whole_text("text"))
     return decoded.withColumn("decoded_text", whole_text("decoded_bytes"))
 
 
@@ -118,6 +117,20 @@ def tokenizer(vocabulary: Vocabulary) -> Tokenizer:
     return Tokenizer(vocabulary)
 
 
+def _encoded(vocabulary: Vocabulary, texts: pa.Array) -> dict:
+    ids = tokenizer(vocabulary).encode(texts.to_pylist())
+    return {"token_ids": ids, "n_tokens": ids.value_lengths()}
+
+
+def _decoded(vocabulary: Vocabulary, lists: pa.Array) -> dict:
+    tokens = tokenizer(vocabulary).tokens.fill_null(_REPLACEMENT)
+    ids = lists.flatten().fill_null(-1).to_numpy().astype("<u4")
+    bounds = np.append(0, pc.list_value_length(lists).fill_null(0).to_numpy().cumsum())
+    spelled = pa.ListArray.from_arrays(bounds, tokens.take(np.minimum(ids, len(tokens) - 1)))
+    packed = [ids[start:end].tobytes() for start, end in pairwise(bounds)]
+    return {"decoded_bytes": pc.binary_join(spelled, b""), "packed_ids": packed}
+
+
 def _token_lists(rows: np.ndarray) -> pa.ListArray:
     is_token = rows != ABSENT
     return pa.ListArray.from_arrays(np.append(0, is_token.sum(axis=1).cumsum()), rows[is_token].astype(np.int32))

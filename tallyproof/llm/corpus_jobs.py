@@ -98,9 +98,8 @@ def encode_and_decode(spark: SparkSession, data_dir: str, rank_file: str | None
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Encode and decode each text, and add ``ids_sha256`` and ``decoded_sha256``."""
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary)
     digests = {"ids_sha256": F.sha2("packed_ids", 256), "decoded_sha256": F.sha2("decoded_bytes", 256)}
-    return decoded.withColumns(digests)
+    return byte_bpe.round_trip(docs, vocabulary).withColumns(digests)
 
 
 def count_tokens(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:

@@ -18,11 +18,11 @@ from pyspark.sql.types import StructType
 from tallyproof.sources import filesystem
 from tallyproof.sources.scratch import scratch_folder
 
-SLICE_BYTES = 2 * 1024**2
+SLICE_BYTES = 1024**2
 
 _ROW_OVERHEAD_BYTES = 256
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 2 * SLICE_BYTES
+_BATCH_BYTES = 4 * SLICE_BYTES
 _CELLS_PER_CHUNK = 2**15
 _TASKS_PER_SUBTOTAL = 256
 

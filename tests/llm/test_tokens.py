@@ -57,7 +57,7 @@ def test_unknown_ids_and_broken_characters_read_as_replacements(spark, vocabular
     ids = spark.createDataFrame([(0, None), (1, [64, None, -5, 10**6]), (2, [127])], "doc_id int, token_ids array<int>")
     assert [row["decoded_text"] for row in results(byte_bpe.decode(ids, vocabulary))] == ["", "a���", "�"]
     broken = spark.sql("SELECT string(X'61FF') AS text")
-    assert corpus_jobs.round_trip(broken, vocabulary).first().decoded_text == "a�"
+    assert byte_bpe.decode(byte_bpe.encode(broken, vocabulary), vocabulary).first().decoded_text == "a�"
 
 
 def test_the_histogram_answers_like_the_documents(spark, vocabulary, large_scale_plans):
