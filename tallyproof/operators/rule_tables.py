@@ -1,68 +1,90 @@
-"""Expectations that are kept as rows of a configuration table.
+"""Expectations that are kept as rows of a configuration table, and are evaluated as data.
 
 The columns are ``rule_id`` (unique), ``suite_name``, ``kind`` (``not_null``, ``unique``, ``between`` or
 ``in_set``), ``column_name``, ``min_value``, ``max_value``, ``strict_min``, ``value_set`` and ``mostly``.
+
+The table under test is scanned once, however many rules there are, and reduced to value counts. Their totals answer
+``not_null`` and ``unique``, a join answers ``in_set``, and running totals answer ``between``.
 """
 
-import logging
+import math
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyproof.operators.expectations import Between, Expectation, InSet, NotNull, Suite, Unique
-from tallyproof.operators.frames import is_numeric, is_text, union_all, without_nan
-from tallyproof.operators.validation import validate
+from tallyproof.functions.logic import first_label, holds
+from tallyproof.operators.frames import is_floating, is_numeric, is_text, union_all, without_nan
+from tallyproof.operators.ordered import running_totals
+from tallyproof.operators.validation import meets_tolerance
+from tallyproof.sources.scratch import staged
 
-log = logging.getLogger(__name__)
+KINDS = ("not_null", "unique", "between", "in_set")
 
-# Rules become part of the query plan, which limits how many fit in one pass and in one job.
-RULES_PER_PASS = 40
-MAX_RULES = 10_000
 
+def validate_rule_table(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row per configured rule: its counts and ``success`` if it is ``usable``, and otherwise its ``problem``."""
+    screened = without_nan(rules).fillna(1.0, ["mostly"]).withColumn("problem", _problem(rows))
+    usable = screened.where("problem IS NULL")
+    counts = _value_counts(rows, [rule.column_name for rule in usable.select("column_name").distinct().collect()])
+    totals = counts.groupBy("column_name").agg(
+        F.expr("sum(count) AS row_count"),
+        F.expr("sum(if(is_present, count, 0)) AS present"),
+        F.expr("count_if(is_present AND count = 1) AS single"),
+    )
+    accepted = union_all([_listed(usable, counts), _within_bounds(usable, counts)])
+    checked = F.expr("coalesce(if(kind = 'not_null', row_count, present), 0)")
+    passed = F.expr("coalesce(CASE kind WHEN 'not_null' THEN present WHEN 'unique' THEN single ELSE accepted END, 0)")
+    figures = {
+        "checked_count": checked,
+        "unexpected_count": checked - passed,
+        "success": meets_tolerance(checked, checked - passed, F.col("mostly")),
+    }
+    # There is one row of totals per column.
+    judged = screened.join(F.broadcast(totals), "column_name", "left").join(accepted, "rule_id", "left")
+    is_usable = F.isnull("problem")
+    results = (F.when(is_usable, figure).alias(name) for name, figure in figures.items())
+    return judged.select("rule_id", "suite_name", is_usable.alias("usable"), *results, "problem")
 
-def read_suite(rules: DataFrame, rows: DataFrame) -> Suite:
-    """The rules that can be applied to the rows, by ``rule_id``. Each other rule is logged with the reason."""
-    entries = without_nan(rules).take(MAX_RULES + 1)
-    if len(entries) > MAX_RULES:
-        raise ValueError(f"More than {MAX_RULES} rules; run their suites separately")
-    suite = {}
-    for entry in sorted(entries, key=lambda entry: entry.rule_id):
-        try:
-            suite[entry.rule_id] = _expectation(entry, rows)
-        except ValueError as reason:
-            log.warning("Rule %s of suite %s is unusable: %s", entry.rule_id, entry.suite_name, reason)
-    return suite
 
+def _problem(rows: DataFrame) -> Column:
+    """Why a rule cannot be applied to the rows, or null."""
+    kind, column = F.col("kind"), F.col("column_name")
+    numbers, texts = ([name for name in rows.columns if fits(rows, name)] for fits in (is_numeric, is_text))
+    reasons = {
+        "unknown_column": ~holds(column.isin(rows.columns)),
+        "unknown_kind": ~holds(kind.isin(*KINDS)),
+        "bad_tolerance": ~F.col("mostly").between(0, 1),
+        "wrong_column_type": (kind == "between") & ~column.isin(numbers) | (kind == "in_set") & ~column.isin(texts),
+        "no_bound": F.expr("kind = 'between' AND coalesce(min_value, max_value) IS NULL"),
+        "null_value": F.expr("kind = 'in_set' AND exists(value_set, value -> value IS NULL) IS NOT FALSE"),
+    }
+    return first_label(reasons)
 
-def validate_rule_table(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per configured rule: whether it is ``usable`` and, if so, its counts and ``success``."""
-    usable = list(read_suite(rules, rows).items())
-    passes = (dict(usable[start : start + RULES_PER_PASS]) for start in range(0, len(usable), RULES_PER_PASS))
-    no_results = rules.limit(0).selectExpr(
-        "rule_id", "bigint(NULL) AS checked_count", "bigint(NULL) AS unexpected_count", "boolean(NULL) AS success"
-    )
-    results = [validate(rows, suite).withColumnRenamed("rule_no", "rule_id") for suite in passes]
-    return rules.join(union_all([no_results, *results]).select(*no_results.columns), "rule_id", "left").select(
-        "rule_id",
-        "suite_name",
-        F.col("success").isNotNull().alias("usable"),
-        "checked_count",
-        "unexpected_count",
-        "success",
-    )
+
+def _value_counts(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``count`` of each value. Integers are kept as ``text`` too, since a double cannot tell large ones apart."""
+
+    def cell(name: str) -> Column:
+        text = F.lit(None) if is_floating(rows, name) else F.col(name)
+        number = F.col(name) if is_numeric(rows, name) else F.lit(None)
+        typed = text.cast("string").alias("text"), number.cast("double").alias("number")
+        return F.struct(F.lit(name).alias("column_name"), *typed)
+
+    cells = without_nan(rows).select(F.inline(F.array(*map(cell, sorted(columns) or rows.columns[:1]))))
+    counts = cells.groupBy("column_name", "text", "number").count()
+    return staged(counts.withColumn("is_present", F.expr("text IS NOT NULL OR number IS NOT NULL")))
+
+
+def _listed(rules: DataFrame, counts: DataFrame) -> DataFrame:
+    values = rules.where("kind = 'in_set'").withColumn("text", F.explode(F.array_distinct("value_set")))
+    return values.join(counts, ["column_name", "text"]).groupBy("rule_id").agg(F.expr("sum(count) AS accepted"))
 
 
-def _expectation(entry: Row, rows: DataFrame) -> Expectation:
-    column, mostly = entry.column_name, 1.0 if entry.mostly is None else entry.mostly
-    if column not in rows.columns:
-        raise ValueError(f"there is no column {column!r}")
-    match entry.kind:
-        case "not_null":
-            return NotNull(column, mostly=mostly)
-        case "unique":
-            return Unique(column, mostly=mostly)
-        case "between" if is_numeric(rows, column):
-            return Between(column, entry.min_value, entry.max_value, bool(entry.strict_min), mostly=mostly)
-        case "in_set" if is_text(rows, column):
-            return InSet(column, entry.value_set, mostly=mostly)
-    raise ValueError(f"there is no kind {entry.kind!r} for the type of {column!r}")
+def _within_bounds(rules: DataFrame, counts: DataFrame) -> DataFrame:
+    """Sort the bounds in among the values, each on its ``side`` of an equal value, and count what lies between."""
+    ranges = rules.where("kind = 'between'").fillna({"min_value": -math.inf, "max_value": math.inf})
+    both_bounds = "stack(2, min_value, if(strict_min, 1, -1), -1, max_value, 1, 1) AS (number, side, sign)"
+    values = counts.where("number IS NOT NULL").selectExpr("column_name", "number", "0 AS side", "count")
+    mixed = union_all([values, ranges.selectExpr("rule_id", "column_name", both_bounds)])
+    ordered = running_totals(mixed, ["column_name"], ["number", "side"], {"below": F.col("count")})
+    return ordered.where("side <> 0").groupBy("rule_id").agg(F.expr("greatest(sum(sign * below), 0) AS accepted"))

@@ -22,7 +22,7 @@ LOWEST_RATE_FACTOR = 0.75
 HIGHEST_RATE_FACTOR = 1.25
 # Hourly staff often skip a week or two. A longer silence is worth asking about.
 MIN_MISSING_WEEKS = 3
-# A pay period that lies further than this before its submission is taken to be mistyped.
+# A pay period that lies further than this before its submission, or after it, may be mistyped.
 MAX_CREDIBLE_LAG_DAYS = 90
 
 
@@ -46,20 +46,29 @@ def missing_timesheet_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of three or more weeks without a timesheet, although the employee was appointed throughout.
 
     The other checks can only judge rows that exist. These gaps between two timesheets point to lost uploads.
+    Every timesheet with a valid pay period fills its week. A gap is ``doubtful`` if all timesheets at one of its
+    ends lie far from their own submission date, since a mistyped period would explain it too.
     """
-    credible = read_timesheets(spark, data_dir).where(submission_lag().between(0, MAX_CREDIBLE_LAG_DAYS))
+    is_credible = F.coalesce(submission_lag().between(0, MAX_CREDIBLE_LAG_DAYS), F.lit(True))
     # With one row per week, the calendar bounds an employee's window however many timesheets they have.
-    weeks = credible.select("employee_id", week_start(pay_day()).alias("week")).distinct()
-    previous_week = F.lag("week").over(Window.partitionBy("employee_id").orderBy("week"))
+    weeks = (
+        read_timesheets(spark, data_dir)
+        .groupBy("employee_id", week_start(pay_day()).alias("week"))
+        .agg(F.bool_or(is_credible).alias("credible"))
+        .where("week IS NOT NULL")
+    )
+    previous = F.lag(F.struct("week", "credible")).over(Window.partitionBy("employee_id").orderBy("week"))
     gaps = (
-        weeks.withColumns({"first_week": F.date_add(previous_week, 7), "last_week": F.date_sub("week", 7)})
+        weeks.withColumn("previous", previous)
+        .withColumns({"first_week": F.date_add("previous.week", 7), "last_week": F.date_sub("week", 7)})
         .withColumn("week_count", F.expr("datediff(week, first_week) div 7"))
         .where(F.col("week_count") >= MIN_MISSING_WEEKS)
     )
     return (
         gaps.join(_appointments(spark, data_dir), "employee_id")
         .where(spans_cover(F.col("spans"), F.col("first_week"), F.date_sub("week", 1)))
-        .select("employee_id", "first_week", "last_week", "week_count")
+        .withColumn("doubtful", F.expr("NOT (credible AND previous.credible)"))
+        .select("employee_id", "first_week", "last_week", "week_count", "doubtful")
     )
 
 

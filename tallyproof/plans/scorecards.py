@@ -121,19 +121,22 @@ def pay_variance_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def submission_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campus and pay month, how many timesheets came early, within the three days allowed, or late.
 
-    Timesheets without a valid pay period and submission date are left out.
+    Every timesheet counts. Campuses group as stored, and the month is null without a valid pay period. A timesheet
+    that lacks either date is *undated*, and is left out only of ``on_time_share``.
     """
-    timesheets = read_campuses(spark, data_dir).keep_listed(read_timesheets(spark, data_dir), "campus")
+    conditions = {
+        "early_rows": "lag < 0",
+        "punctual_rows": f"lag BETWEEN 0 AND {SUBMISSION_WINDOW_DAYS}",
+        "late_rows": f"lag > {SUBMISSION_WINDOW_DAYS}",
+        "undated_rows": "lag IS NULL",
+    }
+    counts = (F.expr(f"sum(if({condition}, sheets, 0)) AS {name}") for name, condition in conditions.items())
     return (
-        timesheets.groupBy("campus", "pay_period_end", "submitted_date")
+        read_timesheets(spark, data_dir)
+        .groupBy("campus", "pay_period_end", "submitted_date")
         .agg(F.expr("count(*) AS sheets"))
         .withColumn("lag", submission_lag())
-        .where("lag IS NOT NULL")
         .groupBy("campus", month_label(pay_day()).alias("pay_month"))
-        .agg(
-            F.expr("sum(sheets) AS row_count"),
-            F.expr("sum(if(lag < 0, sheets, 0)) AS early_rows"),
-            F.expr(f"sum(if(lag > {SUBMISSION_WINDOW_DAYS}, sheets, 0)) AS late_rows"),
-        )
-        .withColumn("on_time_share", F.expr("(row_count - early_rows - late_rows) / row_count"))
+        .agg(F.expr("sum(sheets) AS row_count"), *counts)
+        .withColumn("on_time_share", F.expr("try_divide(punctual_rows, row_count - undated_rows)"))
     )

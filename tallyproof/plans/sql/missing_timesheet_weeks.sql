@@ -3,11 +3,16 @@ WITH gaps AS (
         employee_id,
         lag(week) OVER (PARTITION BY employee_id ORDER BY week) + 7 AS first_week,
         week - 7 AS last_week,
-        (week - first_week) // 7 AS week_count
+        (week - first_week) // 7 AS week_count,
+        far_off OR lag(far_off) OVER (PARTITION BY employee_id ORDER BY week) AS doubtful
     FROM (
-        SELECT DISTINCT employee_id, date_trunc('week', pay_day)::DATE AS week
+        SELECT
+            employee_id,
+            date_trunc('week', pay_day)::DATE AS week,
+            bool_and((submitted_day < pay_day OR submitted_day - pay_day > 90) IS TRUE) AS far_off
         FROM $typed_timesheets
-        WHERE employee_id IS NOT NULL AND submitted_day - pay_day BETWEEN 0 AND 90
+        WHERE employee_id IS NOT NULL AND pay_day IS NOT NULL
+        GROUP BY ALL
     )
     QUALIFY week_count >= 3
 ),
