@@ -4,11 +4,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ISO_DAY = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-# Other layouts that senders use, and how each turns into year, month and day.
+_TIME_OF_DAY = r"(?i)(?<=\d)[ T]\d\d?(:\d\d){1,2}([.,]\d+)?( ?[AP]M)?( ?(Z|UTC|GMT|[+-]\d\d(:?\d\d)?))?\z"
+_MONTHS = "january february march april may june july august september october november december".split()
+_DAY_AND_MONTH = r"(\d\d?)[-/.](\d\d?)[-/.](\d{4})"
+# Other layouts that can be read in only one way, and how each turns into year, month and day.
 _OTHER_LAYOUTS = {
-    r"(\d{4}-\d\d?-\d\d?)[ T][\d:.]+": "$1",
-    r"(\d\d?)/(\d\d?)/(\d{4})": "$3-$1-$2",
+    r"(\d{4})[/.](\d\d?)[/.](\d\d?)": "$1-$2-$3",
     r"(\d{4})(\d\d)(\d\d)": "$1-$2-$3",
+    r"(\d\d?)[ -]([a-z]+)[ -](\d{4})": "$3-$2-$1",
+    r"([a-z]+) (\d\d?),? (\d{4})": "$3-$1-$2",
 }
 
 
@@ -20,12 +24,17 @@ def parse_day(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
 
 
-def guess_day(text: Column) -> Column:
-    """The date that a malformed text most likely means, or null. Slashes are read month first."""
-    rewritten = F.trim(text)
-    for pattern, replacement in _OTHER_LAYOUTS.items():
+def guess_day(text: Column, month_first: bool) -> Column:
+    """The date that a malformed text means, or null. Padding, a time and a zone are ignored.
+
+    Where two numbers precede the year, ``month_first`` says which of them is the month.
+    """
+    rewritten = F.lower(F.regexp_replace(F.regexp_replace(text, r"\A\s+|(?<!\s)\s+\z", ""), _TIME_OF_DAY, ""))
+    for pattern, replacement in {**_OTHER_LAYOUTS, _DAY_AND_MONTH: "$3-$1-$2" if month_first else "$3-$2-$1"}.items():
         rewritten = F.regexp_replace(rewritten, rf"\A{pattern}\z", replacement)
-    return F.when(rewritten.rlike(r"\A\d{4}-\d\d?-\d\d?\z"), rewritten.try_cast("date"))
+    for number, month in enumerate(_MONTHS, start=1):
+        rewritten = F.regexp_replace(rewritten, f"-({month}|{month[:3]})-", f"-{number}-")
+    return F.regexp_extract(rewritten, r"\A\d{4}-\d\d?-\d\d?\z", 0).try_cast("date")
 
 
 def week_start(day: Column) -> Column:

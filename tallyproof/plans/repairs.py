@@ -23,7 +23,10 @@ def suggest_campus_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_date_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each malformed date text with its number of rows and, where only its layout is wrong, the day it means."""
+    """Each malformed date text with its number of rows and, where only its layout is wrong, the day it means.
+
+    A text such as ``03/07/2026`` names two possible days. It is read month first and marked ``ambiguous``.
+    """
     text = F.col("date_text")
     return (
         read_timesheets(spark, data_dir)
@@ -31,7 +34,11 @@ def suggest_date_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
         .where((text != "") & parse_day(text).isNull())
         .groupBy("column_name", "date_text")
         .agg(F.expr("count(*) AS row_count"))
-        .withColumn("suggested_date", guess_day(text))
+        .withColumn("month_first", guess_day(text, month_first=True))
+        .withColumn("day_first", guess_day(text, month_first=False))
+        .withColumn("suggested_date", F.coalesce("month_first", "day_first"))
+        .withColumn("ambiguous", F.expr("(month_first <> day_first) IS TRUE"))
+        .drop("month_first", "day_first")
     )
 
 

@@ -36,10 +36,12 @@ def test_no_close_spelling_is_missed(spark, make_data, valid):
 
 
 def test_dates_are_only_suggested_where_the_layout_alone_is_wrong(spark, make_data):
-    fixable = [" 2026-03-07 ", "2026-3-7", "2026-03-07 09:30:00", "2026-03-07T09:30", "03/07/2026", "20260307"]
-    hopeless = ["2026-02-30", "13/07/2026", "2026", "2026-03", "2026-03-07 or later", "TBD"]
-    texts = [*fixable, *hopeless, "2026-03-07", "", None] * 2
+    certain = [" 2026-03-13\t", "2026-3-13", "2026/03/13", "20260313", "13/03/2026", "3/13/2026", "13.3.2026"]
+    certain += ["2026-03-13 09:30", "2026-03-13T09:30:00Z", "2026-03-13T23:30-05:00", "13 Mar 2026", "March 13, 2026"]
+    hopeless = ["2026-02-30", "13/13/2026", "2026", "2026-03", "2026-03-07 or later", "7 Smarch 2026", "TBD"]
+    fixes = dict.fromkeys(certain, (date(2026, 3, 13), False)) | dict.fromkeys(hopeless, (None, False))
+    fixes |= {"03/07/2026": (date(2026, 3, 7), True), "03/03/2026": (date(2026, 3, 3), False)}
+    texts = [*fixes, "2026-03-07", "", None] * 2
     data_dir = make_data(timesheets=[timesheet(row_id, approved_date=text) for row_id, text in enumerate(texts)])
-    days = dict.fromkeys(fixable, date(2026, 3, 7)) | dict.fromkeys(hopeless)
-    expected = [("approved_date", text, 2, day) for text, day in days.items()]
+    expected = [("approved_date", text, 2, *fix) for text, fix in fixes.items()]
     assert_same_rows(suggest_date_fixes(spark, data_dir).collect(), expected)
