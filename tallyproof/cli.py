@@ -37,14 +37,17 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    """Offer each of the job's plain parameters as an option."""
+    """Offer each of the job's plain parameters as an option.
+
+    An output folder is always required, because a scratch folder would be gone when the command ends.
+    """
     for parameter in inspect.signature(job).parameters.values():
         if parameter.annotation in _OPTION_TYPES:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 type=_OPTION_TYPES[parameter.annotation],
                 default=parameter.default,
-                required=parameter.default is parameter.empty,
+                required=parameter.default is parameter.empty or parameter.name == "output_dir",
             )
     command.add_argument("--result-dir", help="also store the returned rows there, as a table named after the job")
     command.add_argument("--show", type=int, default=25, metavar="ROWS", help="how many returned rows to print")

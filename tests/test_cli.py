@@ -40,3 +40,9 @@ def test_from_nothing_but_a_csv_file_to_its_findings(spark, tmp_path, capsys):
     main(["check_foreign_key", "--data-dir", data_dir])
     printed = capsys.readouterr().out
     assert "TS-2" in printed and "TS-1" not in printed
+
+
+def test_a_job_that_writes_reports_needs_a_folder_for_them(capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["validate_suite", "--data-dir", "anywhere"])
+    assert "required: --output-dir" in capsys.readouterr().err
