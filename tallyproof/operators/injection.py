@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyproof.functions.draws import unit_draw
 from tallyproof.functions.numbers import product
-from tallyproof.operators.lottery import draw_cohorts
+from tallyproof.operators.lottery import draw_cohorts, draw_together
 
 
 class Change(Protocol):
@@ -88,22 +88,23 @@ def mark_cohorts(
     rows: DataFrame, defects: Sequence[Defect], row_id: str, seed: int, among: Column | None = None
 ) -> DataFrame:
     """Add ``cohort``: the defect that each row is picked for, or null."""
-    sizes = {defect.cohort: defect.size for defect in defects}
-    if len(sizes) < len(defects):
-        raise ValueError("Cohort names must differ")
-    return rows.withColumn("cohort", draw_cohorts(rows, sizes, row_id, seed, among=among))
+    return rows.withColumn("cohort", draw_cohorts(rows, _sizes(defects), row_id, seed, among=among))
 
 
 def plant_defects(
     rows: DataFrame, defects: Sequence[Defect], row_id: str, seed: int, among: Column | None = None
 ) -> DataFrame:
     """Pick the cohorts among the eligible rows, apply their changes and add ``cohort``."""
-    edited: dict[str, Column] = {}
-    for defect in defects:
-        is_member = F.col("cohort") == defect.cohort
-        for column, value in _changed_values(rows, defect, row_id, seed).items():
-            edited[column] = F.when(is_member, value).otherwise(edited.get(column, F.col(column)))
-    return mark_cohorts(rows, defects, row_id, seed, among).withColumns(edited)
+    return mark_cohorts(rows, defects, row_id, seed, among).withColumns(_edits(rows, defects, row_id, seed))
+
+
+def plant_and_mark_copies(
+    rows: DataFrame, defects: Sequence[Defect], copied: int | Fraction, row_id: str, seed: int
+) -> tuple[DataFrame, int, int]:
+    """:func:`plant_defects` and :func:`mark_copies` for the scans of one, with the numbers of rows and of copies."""
+    draws = draw_together(rows, {"cohort": _sizes(defects), "copy": {"copied": copied}}, row_id, seed)
+    marked = rows.withColumns({"cohort": draws.cohorts["cohort"], "occurrences": _occurrences(draws.cohorts["copy"])})
+    return marked.withColumns(_edits(rows, defects, row_id, seed)), draws.row_count, draws.sizes["copy"]["copied"]
 
 
 def mark_copies(
@@ -111,17 +112,37 @@ def mark_copies(
 ) -> DataFrame:
     """Add ``occurrences``: 2 for exactly ``size`` random rows and 1 for the others."""
     copied = draw_cohorts(rows, {"copied": size}, row_id, seed, among=among, purpose="copy")
-    return rows.withColumn("occurrences", copied.isNotNull().cast("bigint") + 1)
+    return rows.withColumn("occurrences", _occurrences(copied))
 
 
 def expand_copies(marked: DataFrame, row_id: str) -> DataFrame:
     """Write out the copies of :func:`mark_copies`.
 
-    Every row names its ``source_row_id`` and gets a unique new id: twice the old one, plus its ``copy_no``, which
-    is 0 for the source rows themselves.
+    The id becomes ``source_row_id``, and ``copy_no`` is 0 for the source rows themselves. The pair is unique, and
+    ``copy_id`` spells it as one value. No integer could do that for every table, since ids may fill their whole range.
     """
     copies = marked.withColumn("copy_no", F.expr("explode(sequence(0, occurrences - 1))"))
-    return copies.withColumns({row_id: F.expr(f"`{row_id}` * 2L + copy_no"), "source_row_id": F.col(row_id)})
+    return copies.withColumn("copy_id", F.concat_ws("/", row_id, "copy_no")).withColumnRenamed(row_id, "source_row_id")
+
+
+def _sizes(defects: Sequence[Defect]) -> dict[str, int | Fraction]:
+    sizes = {defect.cohort: defect.size for defect in defects}
+    if len(sizes) < len(defects):
+        raise ValueError("Cohort names must differ")
+    return sizes
+
+
+def _occurrences(copied: Column) -> Column:
+    return copied.isNotNull().cast("bigint") + 1
+
+
+def _edits(rows: DataFrame, defects: Sequence[Defect], row_id: str, seed: int) -> dict[str, Column]:
+    edited: dict[str, Column] = {}
+    for defect in defects:
+        is_member = F.col("cohort") == defect.cohort
+        for column, value in _changed_values(rows, defect, row_id, seed).items():
+            edited[column] = F.when(is_member, value).otherwise(edited.get(column, F.col(column)))
+    return edited
 
 
 def _changed_values(rows: DataFrame, defect: Defect, row_id: str, seed: int) -> dict[str, Column]:

@@ -10,6 +10,7 @@ import itertools
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -24,13 +25,20 @@ _MAX_BUCKET_BITS = 17
 
 
 class _Lottery:
-    """The lottery numbers of a table, with the count of each of at most 2**17 buckets."""
+    """The lottery numbers of a table, with the count of each of at most 2**17 buckets.
 
-    def __init__(self, rows: DataFrame, row_id: str, seed: int, purpose: str):
-        bits = shuffle_partitions(rows.sparkSession).bit_length() + 3
+    With several purposes, each row enters once for each, and all ranks of one purpose precede those of the next.
+    """
+
+    def __init__(self, rows: DataFrame, row_id: str, seed: int, *purposes: str):
+        bits = min(max(shuffle_partitions(rows.sparkSession).bit_length() + 3, _MIN_BUCKET_BITS), _MAX_BUCKET_BITS)
+        numbers = [lottery_number(F.col(row_id), seed, purpose) for purpose in purposes]
+        self.number, first_bucket = numbers[0], F.lit(0)
+        if len(numbers) > 1:
+            rows = rows.select(F.posexplode(F.array(*numbers)).alias("_purpose", "_number"))
+            self.number, first_bucket = F.col("_number"), F.shiftleft("_purpose", bits)
         self.rows = rows
-        self.number = lottery_number(F.col(row_id), seed, purpose)
-        self.bucket = F.shiftright(self.number, 64 - min(max(bits, _MIN_BUCKET_BITS), _MAX_BUCKET_BITS))
+        self.bucket = first_bucket + F.shiftright(self.number, 64 - bits)
         counts = sorted(rows.groupBy(self.bucket).count().collect())
         self.buckets = [bucket for bucket, _ in counts]
         *self.rows_before, self.row_count = itertools.accumulate((count for _, count in counts), initial=0)
@@ -75,17 +83,43 @@ def draw_cohorts(
     A size is a number of rows, or a fraction of the rows that meet ``among``, taken down to a whole number.
     Finding the cohorts' limits takes two narrow scans. Applying the expression needs no shuffle.
     """
+    return draw_together(rows, {purpose: sizes}, row_id, seed, among).cohorts[purpose]
+
+
+class Draws(NamedTuple):
+    """The number of eligible rows, and by purpose the cohorts' sizes and the expression that assigns them."""
+
+    row_count: int
+    sizes: dict[str, dict[str, int]]
+    cohorts: dict[str, Column]
+
+
+def draw_together(
+    rows: DataFrame,
+    purposes: Mapping[str, Mapping[str, int | Fraction]],
+    row_id: str,
+    seed: int,
+    among: Column | None = None,
+) -> Draws:
+    """Like :func:`draw_cohorts` for several independent purposes, all within the same two scans."""
     among = F.lit(True) if among is None else among
-    lottery = _Lottery(rows.where(among), row_id, seed, purpose)
-    counts = {
-        name: math.floor(size * lottery.row_count) if isinstance(size, Fraction) else size
-        for name, size in sizes.items()
-    }
-    if min(counts.values(), default=0) < 0 or sum(counts.values()) > lottery.row_count:
-        raise ValueError(f"Cannot draw {counts} from {lottery.row_count} rows")
-    last_ranks = {name: rank for name, rank in zip(counts, itertools.accumulate(counts.values())) if counts[name]}
-    limits = zip(last_ranks, lottery.numbers_at(list(last_ranks.values())))
-    return F.when(among, first_label({name: lottery.number <= limit for name, limit in limits}))
+    lottery = _Lottery(rows.where(among), row_id, seed, *purposes)
+    draws, last_ranks = Draws(lottery.row_count // len(purposes), {}, {}), {}
+    for place, (purpose, sizes) in enumerate(purposes.items()):
+        counts = draws.sizes[purpose] = {
+            name: math.floor(size * draws.row_count) if isinstance(size, Fraction) else size
+            for name, size in sizes.items()
+        }
+        if min(counts.values(), default=0) < 0 or sum(counts.values()) > draws.row_count:
+            raise ValueError(f"Cannot draw {counts} from {draws.row_count} rows")
+        ends = zip(counts, itertools.accumulate(counts.values()))
+        last_ranks |= {(purpose, name): place * draws.row_count + end for name, end in ends if counts[name]}
+    limits = dict(zip(last_ranks, lottery.numbers_at(list(last_ranks.values()))))
+    for purpose in purposes:
+        within = {name: limit for (owner, name), limit in limits.items() if owner == purpose}
+        number = lottery_number(F.col(row_id), seed, purpose)
+        draws.cohorts[purpose] = F.when(among, first_label({name: number <= limit for name, limit in within.items()}))
+    return draws
 
 
 def draw_sample(rows: DataFrame, size: int, row_id: str, seed: int) -> DataFrame:

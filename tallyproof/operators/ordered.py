@@ -42,6 +42,17 @@ def running_totals(
     )
 
 
+def first_free_id(rows: DataFrame, column: str, count: int) -> int:
+    """The start of ``count`` consecutive bigints that a column does not hold: after its highest, if there is room."""
+    start = rows.selectExpr(f"coalesce(max(`{column}`), 0)").first()[0] + 1
+    if start + count < 2**63:
+        return start
+    bits = count.bit_length() + 1
+    used = rows.select(F.shiftright(column, bits).alias("block")).distinct()
+    free = used.selectExpr("block - 1 AS block").join(used, "block", "anti")
+    return free.agg(F.max("block")).first()[0] << bits
+
+
 def carry_forward(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add ``name``: the last non-null value among the group's earlier rows.
 

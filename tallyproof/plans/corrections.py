@@ -4,40 +4,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyproof.operators.findings import flag_each
-from tallyproof.operators.frames import union_all
+from tallyproof.operators.frames import union_all, without_nan
+from tallyproof.operators.ordered import first_free_id, running_totals
 from tallyproof.operators.skew import sized_join
 from tallyproof.sources.store import TableStore
 from tallyproof.timesheets import rules
-from tallyproof.timesheets.corrections import (
-    as_corrected_rows,
-    as_stored_rows,
-    is_actionable,
-    is_replace,
-    latest_corrections,
-)
-from tallyproof.timesheets.tables import read_campuses, read_table, read_timesheets
+from tallyproof.timesheets.corrections import as_corrected_rows, is_actionable, is_replace, latest_corrections
+from tallyproof.timesheets.tables import FIELDS, read_campuses, read_table, read_timesheets
 
 
 def apply_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge corrections into ``corrected_timesheets``, which starts as a copy of the timesheets, and return it.
+    """Merge corrections into the output folder's ``timesheets``, which start as a copy, and return the merged rows.
 
-    The winning correction of a record removes all its rows, and a ``replace`` adds its own. The winners are
-    remembered in ``applied_corrections``, so neither a rerun nor an older correction that comes later changes
-    anything. Corrections that cannot be acted on are kept in ``ignored_corrections``. The three tables change
-    together, so a stop leaves either the old state or the new one.
+    The winning correction of a record removes all its rows, and a ``replace`` adds its own, with a new ``row_id``, in
+    a new batch, sent at its ``corrected_at``. The winners are remembered in ``applied_corrections``, so neither a
+    rerun nor an older correction that comes later changes anything. Corrections that cannot be acted on are kept in
+    ``ignored_corrections``. The three tables change together, so a stop leaves either the old state or the new one.
     """
     store = TableStore(spark, output_dir)
-    if not store.has("corrected_timesheets"):
-        store.replace("corrected_timesheets", as_stored_rows(read_timesheets(spark, data_dir)))
-    current = store.read("corrected_timesheets")
+    current = _with_origin(read_timesheets(spark, store.root if store.has("applied_corrections") else data_dir))
     remembered = (store.read(table) for table in ("applied_corrections", "ignored_corrections") if store.has(table))
     corrections = union_all([read_table(spark, data_dir, "timesheet_corrections"), *remembered])
     with store.publish() as draft:
         draft.replace("ignored_corrections", corrections.where(~is_actionable()).distinct())
         winners = draft.replace("applied_corrections", latest_corrections(corrections))
         untouched = sized_join(current, winners.select("record_id"), ["record_id"], "anti")
-        replacements = as_corrected_rows(winners.where(is_replace()))
-        return draft.replace("corrected_timesheets", untouched.unionByName(replacements))
+        merged = union_all([untouched, _replacement_rows(winners, current)])
+        return draft.replace("timesheets", merged).select("origin", "origin_id", *FIELDS)
+
+
+def _with_origin(timesheets: DataFrame) -> DataFrame:
+    """Mark as stored every row that no earlier merge has marked."""
+    marks = {"origin": F.lit("stored"), "origin_id": F.col("row_id")}
+    if "origin" in timesheets.columns:
+        marks = {name: F.coalesce(name, mark) for name, mark in marks.items()}
+    return without_nan(timesheets).withColumns(marks)
+
+
+def _replacement_rows(winners: DataFrame, current: DataFrame) -> DataFrame:
+    """The winning new records as timesheet rows. Those that an earlier merge added keep their row and batch."""
+    merged_before = current.where("origin = 'correction'").select("origin_id", "row_id", "batch_id")
+    rows = as_corrected_rows(winners.where(is_replace()), "corrected_at AS sent_at")
+    rows = rows.join(merged_before, "origin_id", "left")
+    first_row_id, batch_id = first_free_id(current, "row_id", winners.count()), first_free_id(current, "batch_id", 1)
+    numbered = running_totals(rows, [], ["origin_id"], {"place": F.isnull("row_id").cast("int")})
+    new_ids = {"row_id": F.lit(first_row_id) + (F.col("place") - 1), "batch_id": F.lit(batch_id)}
+    return numbered.withColumns({name: F.coalesce(name, new) for name, new in new_ids.items()}).drop("place")
 
 
 def findings_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,17 +64,14 @@ def build_defective_dataset(
     ``answer_key``, which holds each base row as written, with its cohort and its number of occurrences.
     """
     base = read_timesheets(spark, data_dir).where(can_be_perturbed())
-    marked = injection.mark_copies(base, COPIED_SHARE, "row_id", seed)
-    planted = injection.plant_defects(marked, DEFECTS, "row_id", seed)
+    planted, base_rows, copies = injection.plant_and_mark_copies(base, DEFECTS, COPIED_SHARE, "row_id", seed)
     store = TableStore(spark, output_dir)
-    with store.publish() as draft:
+    with store.swap_folder("defective_csv") as folder, store.publish() as draft:
         answer_key = draft.replace("answer_key", planted.select("row_id", "cohort", "occurrences", *FIELDS))
-        shuffled = lottery.in_shuffled_order(injection.expand_copies(answer_key, "row_id"), "row_id", seed)
-        write_export(shuffled.select(*FIELDS), draft.location("defective_csv"))
-    counts = answer_key.selectExpr(
-        "coalesce(sum(occurrences), 0) AS rows_written", "count(*) AS base_rows", "count_if(occurrences > 1) AS copies"
-    )
-    summary = json.dumps({"folder": draft.location("defective_csv"), "seed": seed, **counts.first().asDict()})
+        rows = injection.expand_copies(answer_key, "row_id").withColumn("ticket", F.xxhash64("copy_id"))
+        write_export(lottery.in_shuffled_order(rows, "ticket", seed).select(*FIELDS), folder)
+    counts = {"rows_written": base_rows + copies, "base_rows": base_rows, "copies": copies}
+    summary = json.dumps({"folder": f"{store.root}/defective_csv", "seed": seed, **counts})
     store.write_document("defective_dataset.json", summary + "\n")
     log.info("Wrote %s", summary)
     return answer_key

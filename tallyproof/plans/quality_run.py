@@ -8,23 +8,25 @@ from tallyproof.plans.uploads import load_folder
 from tallyproof.plans.verdicts import validate_suite
 from tallyproof.sources.store import TableStore
 from tallyproof.timesheets.tables import read_table
-from tallyproof.timesheets.uploads import land_uploads
+from tallyproof.timesheets.uploads import land_uploads, sender_details
 
 
 def full_quality_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the uploads as files and take them through :func:`run_folder`."""
-    landing_dir = land_uploads(read_table(spark, data_dir, "upload_files"))
-    return run_folder(spark, landing_dir, data_dir, TableStore(spark, output_dir).root)
+    store, uploads = TableStore(spark, output_dir), read_table(spark, data_dir, "upload_files")
+    return run_folder(spark, land_uploads(uploads), data_dir, store.root, sender_details(uploads))
 
 
-def run_folder(spark: SparkSession, landing_dir: str, data_dir: str, output_dir: str) -> DataFrame:
+def run_folder(
+    spark: SparkSession, landing_dir: str, data_dir: str, output_dir: str, senders: DataFrame | None = None
+) -> DataFrame:
     """Load a folder of CSV files, run the checks and the suite on the stored tables, and rank the checks.
 
     Returns a row per stored table, per check and per rule, and one for the verdict. Dirty data shows in these
     rows; only a stage that breaks raises an error. Each stage replaces its outputs, so a stopped run is simply
     started again.
     """
-    stored = load_folder(spark, landing_dir, data_dir, output_dir)
+    stored = load_folder(spark, landing_dir, data_dir, output_dir, senders)
     totals = findings_report(spark, output_dir, output_dir).where("preview_no <= 1")
     results = validate_suite(spark, output_dir, output_dir)
     total_rows = dict(stored.collect())["timesheets"]

@@ -48,7 +48,9 @@ def load_with_quarantine(spark: SparkSession, data_dir: str, output_dir: str | N
     )
 
 
-def incremental_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def incremental_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, loaded_at: str | None = None
+) -> DataFrame:
     """Append the raw batches that are not loaded yet to a stored copy of the timesheets.
 
     Returns the log of all loaded batches; see :func:`append_batches`.
@@ -57,27 +59,32 @@ def incremental_load(spark: SparkSession, data_dir: str, output_dir: str | None
     if not store.has("timesheets"):
         with store.publish() as draft:
             draft.append("timesheets", read_timesheets(spark, data_dir))
-    append_batches(store, read_table(spark, data_dir, "timesheet_raw"))
+    append_batches(store, read_table(spark, data_dir, "timesheet_raw"), loaded_at)
     return store.read("loaded_batches")
 
 
-def append_batches(store: TableStore, records: DataFrame) -> None:
+def append_batches(store: TableStore, records: DataFrame, loaded_at: str | None = None) -> None:
     """Add text records to the store's ``timesheets``, by batch and row, under row ids that continue the table's.
 
     Records with a malformed measure go to ``refused_records``. ``loaded_batches`` logs each batch with its
     refused and appended rows, the rows that repeat an earlier record id, and the table's size after it. The
     three tables grow together or not at all, and a batch that is in the log is skipped.
+
+    Raw records carry no time, so their ``sent_at`` is ``loaded_at``, such as ``2026-07-31 18:00``. Without it they
+    take the latest time in the table. With their higher row ids, they then count as newer than every stored row.
     """
     if store.has("loaded_batches"):
         records = sized_join(records, store.read("loaded_batches").select("batch_id"), ["batch_id"], "anti")
         if records.isEmpty():
             return
     stored = store.read("timesheets")
-    stored_rows, last_row_id = stored.selectExpr("count(*)", "coalesce(max(row_id), 0)").first()
+    extent = stored.selectExpr("count(*)", "coalesce(max(row_id), 0)", "string(max(sent_at))")
+    stored_rows, last_row_id, last_sent_at = extent.first()
+    sent_at = F.lit(loaded_at or last_sent_at).cast("timestamp_ntz")
     good, bad = screen(records, TIMESHEET_SCHEMA)
     typed = coerce(good, TIMESHEET_SCHEMA, EMPTY_AS_NULL)
-    numbered = running_totals(typed, [], ["batch_id", "row_id"], {"place": F.lit(1)}).selectExpr(
-        f"{last_row_id} + place AS row_id", *FIELDS, "batch_id", "NULL::timestamp_ntz AS sent_at"
+    numbered = running_totals(typed, [], ["batch_id", "row_id"], {"place": F.lit(1)}).select(
+        (last_row_id + F.col("place")).alias("row_id"), *FIELDS, "batch_id", sent_at.alias("sent_at")
     )
     with store.publish() as draft:
         appended = draft.append("timesheets", numbered)

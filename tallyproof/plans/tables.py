@@ -1,6 +1,5 @@
 """Plain table work: reading, refreshing, counting and exporting."""
 
-import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +11,6 @@ from tallyproof.sources.csv_export import read_export, write_export
 from tallyproof.sources.store import TableStore
 from tallyproof.timesheets.tables import FIELDS, SCHEMAS, TIMESHEET_SCHEMA, read_table, read_timesheets
 
-log = logging.getLogger(__name__)
-
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole timesheet table as the rules see it, with NaN read as null."""
@@ -50,12 +47,12 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def write_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the timesheet fields as headed CSV files, in place of the last export, and read them back.
+    """Export the timesheet fields as headed CSV files to ``timesheets_csv``, and read them back.
 
-    Null, NaN and empty text all become empty fields. Everything else survives unchanged.
+    That folder holds only the latest export. Null, NaN and empty text all become empty fields. Everything else
+    survives unchanged.
     """
-    with TableStore(spark, output_dir).publish() as draft:
-        folder = draft.location("timesheets_csv")
+    store = TableStore(spark, output_dir)
+    with store.swap_folder("timesheets_csv") as folder:
         write_export(scan_table(spark, data_dir).select(*FIELDS), folder)
-    log.info("The current export is in %s", folder)
-    return read_export(spark, folder, TIMESHEET_SCHEMA)
+    return read_export(spark, f"{store.root}/timesheets_csv", TIMESHEET_SCHEMA)

@@ -9,12 +9,20 @@ from tallyproof.operators.duplicates import repeated_keys
 from tallyproof.operators.frames import settled
 from tallyproof.operators.skew import sized_join
 from tallyproof.plans.tables import row_counts
-from tallyproof.sources.csv_text import TEXT, bind_header, inspect_texts, load_status, split_records
+from tallyproof.sources.csv_text import TEXT, inspect_texts, load_status
 from tallyproof.sources.landing import LandingFolder, small_files
 from tallyproof.sources.scratch import checkpointed
 from tallyproof.sources.store import TableStore
 from tallyproof.timesheets.tables import FIELDS, TIMESHEET_SCHEMA, read_campuses, read_table
-from tallyproof.timesheets.uploads import inspect_files, land_uploads, landed_file_id, number_files, typed_records
+from tallyproof.timesheets.uploads import (
+    inspect_files,
+    land_uploads,
+    landed_file_id,
+    number_files,
+    parse_pieces,
+    sender_details,
+    typed_records,
+)
 
 log = logging.getLogger(__name__)
 
@@ -45,34 +53,40 @@ def read_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 def read_folder(spark: SparkSession, landing_dir: str, output_dir: str | None = None) -> DataFrame:
     """The timesheet fields of all CSV files in a folder as untrimmed text, whatever each file's column order.
 
-    Files that lack a column give no records. The table ``incomplete_files`` names them and what they lack.
+    Files that lack a column give no records. The table ``incomplete_files`` names them and what they lack, and
+    ``unread_files`` names the files that cannot be read at all.
     """
-    pieces = LandingFolder(spark, landing_dir).read().select("source_file", TEXT)
-    headers = bind_header(pieces, TIMESHEET_SCHEMA).select("source_file", "missing_columns")
-    with small_files(spark):
-        TableStore(spark, output_dir).replace("incomplete_files", headers.where("missing_columns <> ''").distinct())
-    return split_records(pieces, TIMESHEET_SCHEMA).select("source_file", *FIELDS)
+    with small_files(spark), TableStore(spark, output_dir).publish() as draft:
+        records = parse_pieces(LandingFolder(spark, landing_dir).read().select("source_file", "problem", TEXT))
+        faulty = records.where("missing_columns <> ''").select("source_file", "has_text", "missing_columns", "problem")
+        faulty = checkpointed(faulty.distinct())
+        draft.replace("incomplete_files", faulty.where("has_text").select("source_file", "missing_columns"))
+        unread = draft.replace("unread_files", faulty.select("source_file", "problem").dropna())
+    complete = records.where("missing_columns = '' AND record_no IS NOT NULL")
+    return complete.join(unread, "source_file", "anti").select("source_file", *FIELDS)
 
 
 def load_timesheets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the uploads as files, refresh the timesheet table with :func:`load_folder`, and read it back."""
-    store = TableStore(spark, output_dir)
-    load_folder(spark, land_uploads(read_table(spark, data_dir, "upload_files")), data_dir, store.root)
+    store, uploads = TableStore(spark, output_dir), read_table(spark, data_dir, "upload_files")
+    load_folder(spark, land_uploads(uploads), data_dir, store.root, sender_details(uploads))
     return store.read("timesheets").select(landed_file_id(), *FIELDS)
 
 
-def load_folder(spark: SparkSession, landing_dir: str, data_dir: str, output_dir: str) -> DataFrame:
+def load_folder(
+    spark: SparkSession, landing_dir: str, data_dir: str, output_dir: str, senders: DataFrame | None = None
+) -> DataFrame:
     """Full refresh: replace ``timesheets`` with the CSV files in a folder, and return the stored row counts.
 
     A file loads whole or not at all, and ``load_manifest`` names each one with its status. Loaded files become
     batches in the order of their names, and ``row_id`` numbers their records, so a rerun gives the same table.
     ``valid_campuses`` is copied from ``data_dir``, which makes the output folder a data folder for other jobs.
+    A row's ``sent_at`` is the modification time of its file, unless ``senders`` knows better.
     """
-    landing = LandingFolder(spark, landing_dir)
-    pieces = landing.read()
     with small_files(spark), TableStore(spark, output_dir).publish() as draft:
-        files = inspect_files(pieces.unionByName(landing.empty_files()))
-        timesheets = typed_records(pieces, draft.replace("load_manifest", number_files(files)))
+        records = parse_pieces(LandingFolder(spark, landing_dir).read())
+        manifest = draft.replace("load_manifest", number_files(inspect_files(records, senders)))
+        timesheets = typed_records(records, manifest)
         tables = {"timesheets": timesheets, "valid_campuses": read_campuses(spark, data_dir).table()}
         stored = {name: draft.replace(name, rows) for name, rows in tables.items()}
     counts = settled(row_counts(stored))

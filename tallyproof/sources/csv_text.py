@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from tallyproof.functions.logic import first_label
+from tallyproof.functions.logic import any_of, first_label
 from tallyproof.functions.numbers import is_bad_number
 from tallyproof.functions.text import is_filled
 
@@ -23,6 +23,8 @@ _FIELD_PATTERN = rf"(?:{_QUOTED})?+[^,]*+"
 _RECORD_PATTERN = rf'(?:[^"\r\n]++|{_QUOTED}|"|\r(?!\n))++'
 # A record or empty line with its line break. It does not match where a block ends inside quotes.
 COMPLETE_LINE_PATTERN = rf'(?:[^"\n]++|{_QUOTED}|(?<=[^,\n])")*+\n'
+# The same for a text in which an opening quote is known never to be closed.
+LENIENT_LINE_PATTERN = rf'(?:[^"\n]++|{_QUOTED}|")*+\n'
 
 _HEADER = f"regexp_extract(coalesce({TEXT}, ''), r'{_RECORD_PATTERN}', 0)"
 _RECORDS = f"filter(regexp_extract_all(coalesce({TEXT}, ''), r'{_RECORD_PATTERN}', 0), (line, index) -> index > 0)"
@@ -53,18 +55,21 @@ def bind_header(files: DataFrame, schema: StructType) -> DataFrame:
 
 
 def split_records(files: DataFrame, schema: StructType) -> DataFrame:
-    """One row per record of each file that has all declared fields, with those fields as text.
+    """One row per record, with the declared fields as text, and one row for each text without records.
 
-    The files' other columns are kept, and ``record_no`` counts from 1 within each text. Fields that are
-    empty, or absent from a short record, are the empty string.
+    The files' other columns are kept, beside ``has_text`` and ``missing_columns``. ``record_no`` counts from 1
+    within each text, or is null. Fields that are empty, or absent from a short record, are the empty string.
+    ``is_bad`` marks a record in which a field that is declared as double holds no number.
     """
-    kept = [name for name in files.columns if name != TEXT]
+    kept = [*(name for name in files.columns if name != TEXT), "has_text", "missing_columns"]
     fields = (f"coalesce(get(cells, positions[{place}]), '') AS `{name}`" for place, name in enumerate(schema.names))
+    measures = (F.col(field.name) for field in schema if field.dataType == DoubleType())
     return (
-        bind_header(files, schema)
-        .selectExpr(*kept, "positions", f"posexplode(if(missing_columns = '', {_RECORDS}, NULL)) AS (index, record)")
+        bind_header(files.withColumn("has_text", is_filled(F.col(TEXT))), schema)
+        .selectExpr(*kept, "positions", f"posexplode_outer({_RECORDS}) AS (index, record)")
         .withColumn("cells", F.expr(_CELLS))
         .selectExpr(*kept, "index + 1L AS record_no", *fields)
+        .withColumn("is_bad", any_of(map(is_bad_number, measures)))
     )
 
 

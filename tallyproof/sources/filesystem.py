@@ -1,12 +1,15 @@
 """Small file operations on whatever file system Spark is configured for."""
 
-import json
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+
+# Here a reader can see a file that is half written. Object stores show one only once it is complete.
+_SCHEMES_WITH_PARTIAL_FILES = ("file", "hdfs", "viewfs", "abfs", "abfss")
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -28,6 +31,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new path, at which there is nothing yet."""
+    filesystem, location = _locate(spark, target)
+    filesystem.mkdirs(location.getParent())
+    if filesystem.exists(location) or not filesystem.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     filesystem, location = _locate(spark, folder)
@@ -36,25 +47,40 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
-def input_files(rows: DataFrame) -> list[str]:
-    """The URIs of the files behind a scan. Unlike ``inputFiles``, this does not call the JVM once per file."""
-    mapper = rows.sparkSession._jvm.com.fasterxml.jackson.databind.ObjectMapper()
-    return json.loads(mapper.writeValueAsString(rows._jdf.inputFiles()))
+def count_files(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many names in a folder match a glob pattern."""
+    filesystem, location = _locate(spark, folder)
+    return len(filesystem.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)))
+
+
+def byte_size(spark: SparkSession, folder: str) -> int:
+    """The total size of the files in a folder and its subfolders."""
+    filesystem, location = _locate(spark, folder)
+    return filesystem.getContentSummary(location).getLength()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make a short text, such as a report, the content of a UTF-8 file."""
+    """Make a short text, such as a report, the content of a UTF-8 file. See :func:`write_bytes`."""
     write_bytes(spark, path, text.encode())
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Make a few bytes the content of a file."""
+    """Make a few bytes the content of a file. Readers find all of the old content or all of the new."""
     filesystem, location = _locate(spark, path)
-    stream = filesystem.create(location, True)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
+    scheme = filesystem.getUri().getScheme()
+    if scheme not in _SCHEMES_WITH_PARTIAL_FILES:
+        _fill(filesystem.create(location, True), content)
+        return
+    if scheme == "file":
+        # A local file's checksum would be a second file, which cannot be swapped at the same moment.
+        filesystem = filesystem.getRawFileSystem()
+    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft")
+    _fill(filesystem.create(draft, False), content)
+    if not filesystem.rename(draft, location):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(filesystem.getUri(), filesystem.getConf()).rename(draft, location, options)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -65,3 +91,10 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def _fill(stream, content: bytes) -> None:
+    try:
+        stream.write(content)
+    finally:
+        stream.close()

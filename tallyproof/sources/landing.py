@@ -7,23 +7,30 @@ import hashlib
 import re
 from collections.abc import Iterator
 from contextlib import AbstractContextManager
-from functools import cached_property
-from urllib.parse import quote, unquote, urlsplit
+from itertools import chain
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyproof.session import preferred_settings, shuffle_partitions
 from tallyproof.sources import filesystem
-from tallyproof.sources.csv_text import COMPLETE_LINE_PATTERN, TEXT
+from tallyproof.sources.csv_text import COMPLETE_LINE_PATTERN, LENIENT_LINE_PATTERN, TEXT
 
 PIECE_BYTES = 16 * 1024**2
+MAX_RECORD_BYTES = PIECE_BYTES
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_PIECE_SCHEMA = f"source_file string, digest string, records_before bigint, {TEXT} string"
-_COMPLETE_LINE = re.compile(COMPLETE_LINE_PATTERN.encode())
+_PIECE_SCHEMA = f"source_file string, sent_at timestamp_ntz, digest string, records_before bigint, {TEXT} string"
+_LISTING_SCHEMA = "source_file string, kind string"
+# Each finds the complete lines of a block, and then an empty one in place of whatever follows them.
+_STRICT_LINES, _LENIENT_LINES = (
+    re.compile(f"({line})|(?s:.+)".encode()) for line in (COMPLETE_LINE_PATTERN, LENIENT_LINE_PATTERN)
+)
+# Spark's readers pass over these paths, by which other tools mark files as unfinished or as bookkeeping.
+_HIDDEN_PATH = re.compile(r"(?:^|/)(?:\.|_[^/=]*(?:/|$))")
 _EMPTY_LINES = (b"\n", b"\r\n")
 
 
@@ -44,7 +51,7 @@ def small_files(spark: SparkSession) -> AbstractContextManager:
 
 def watch_options(files_per_batch: int) -> dict[str, object]:
     """Options for a file stream. By default Spark would skip files that are a week older than the newest."""
-    return {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d", "recursiveFileLookup": True}
 
 
 def land_files(texts: DataFrame, folder: str) -> None:
@@ -70,10 +77,13 @@ def land_files(texts: DataFrame, folder: str) -> None:
 class LandingFolder:
     """The CSV files in a folder and its subfolders.
 
-    They are read as *pieces*: ``source_file`` (the path within the folder), the whole file's SHA-256
-    ``digest``, a ``csv_text`` that starts with the file's header, and the number of ``records_before`` it.
-    A file of up to ``piece_bytes`` is one piece. A larger one is streamed and cut between records, and its
-    pieces are spread over the cluster, so that no task ever holds it whole.
+    They are read as *pieces*: ``source_file`` (the path within the folder), its modification time ``sent_at``, the
+    whole file's SHA-256 ``digest``, a ``csv_text`` that starts with the file's header, and the number of
+    ``records_before`` it. A file of up to ``piece_bytes`` is one piece. A larger one is streamed and cut between
+    records, and its pieces are spread over the cluster, so that no task ever holds it whole. Both read the same.
+
+    A piece without text may name a ``problem`` that keeps its file from being read: ``hidden_name``, or
+    ``record_too_long`` for a record of over ``MAX_RECORD_BYTES``.
     """
 
     def __init__(self, spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES):
@@ -82,70 +92,104 @@ class LandingFolder:
         self.piece_bytes = piece_bytes
 
     def read(self) -> DataFrame:
-        """The pieces of all files, except those of zero bytes."""
-        return self._pieces(self._files)
+        """The pieces of all files."""
+        reader = self.spark.read.format("binaryFile").schema(_FILE_SCHEMA)
+        return self._pieces(reader.load(self.path, recursiveFileLookup=True)).unionByName(self.overlooked())
 
     def watch(self, files_per_batch: int) -> DataFrame:
-        """Like :meth:`read`, as a stream. Files must appear complete, for example through a rename."""
+        """The pieces of all files but the :meth:`overlooked` ones, as a stream.
+
+        Files must appear complete, for example through a rename.
+        """
         reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-        return self._pieces(reader.load(self.path, recursiveFileLookup=True, **watch_options(files_per_batch)))
-
-    def empty_files(self) -> DataFrame:
-        """A piece without text for each file of zero bytes. Spark lists such files but never scans them."""
-        depth = len(urlsplit(quote(self.path, safe=":/@")).path.split("/"))
-        paths = (unquote(urlsplit(uri).path) for uri in filesystem.input_files(self._files))
-        names = pa.array([path.split("/", depth)[-1] for path in paths], pa.string())
-        listed = self.spark.createDataFrame(pa.table({"source_file": names}))
-        return listed.join(self._files.select(self._source_file()), "source_file", "anti").selectExpr(
-            "source_file", "string(NULL) AS digest", "0L AS records_before", f"'' AS {TEXT}"
-        )
+        return self._pieces(reader.load(self.path, **watch_options(files_per_batch)))
 
-    @cached_property
-    def _files(self) -> DataFrame:
-        """The folder as it was listed on first use, so that all passes over it see the same files."""
-        reader = self.spark.read.format("binaryFile").schema(_FILE_SCHEMA)
-        return reader.load(self.path, recursiveFileLookup=True)
+    def overlooked(self) -> DataFrame:
+        """A piece without text for each file that Spark never scans: empty files, and hidden ones named ``*.csv``.
 
-    def _source_file(self) -> Column:
-        return F.substr("path", F.lit(len(self.path) + 2)).alias("source_file")
+        An executor lists the folder, and its subfolders are then shared out among all.
+        """
+        uri = _arrow_uri(self.spark, self.path)
+
+        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            source, root = FileSystem.from_uri(uri)
+
+            def entries(folder: str) -> Iterator[tuple[str, str]]:
+                for entry in source.get_file_info(FileSelector(f"{root}/{folder}", recursive=bool(folder))):
+                    name = entry.path[len(root) :].lstrip("/")
+                    if entry.type == FileType.Directory and not folder:
+                        yield name, "folder"
+                    elif entry.is_file and _HIDDEN_PATH.search(name) and name.lower().endswith(".csv"):
+                        yield name, "hidden_name"
+                    elif entry.size == 0 and not _HIDDEN_PATH.search(name):
+                        yield name, "empty"
+
+            for batch in batches:
+                for name, kind in zip(*batch.to_pydict().values()):
+                    if found := list(entries(name)) if kind == "folder" else [(name, kind)]:
+                        yield pa.record_batch(list(map(list, zip(*found))), schema=batch.schema)
+
+        top = self.spark.range(0, 1, 1, 1).selectExpr("'' AS source_file", "'folder' AS kind")
+        listed = top.mapInArrow(expand, _LISTING_SCHEMA).repartition("source_file").mapInArrow(expand, _LISTING_SCHEMA)
+        return listed.selectExpr(
+            "source_file",
+            "NULL::timestamp_ntz AS sent_at",
+            "string(NULL) AS digest",
+            "0L AS records_before",
+            f"'' AS {TEXT}",
+            "nullif(kind, 'empty') AS problem",
+        )
 
     def _pieces(self, files: DataFrame) -> DataFrame:
-        name = self._source_file()
+        name = F.substr("path", F.lit(len(self.path) + 2)).alias("source_file")
+        time = F.expr("TIMESTAMP_NTZ '1970-01-01' + unix_millis(modificationTime) * INTERVAL '0.001' SECOND AS sent_at")
         is_small = F.col("_metadata.file_size") <= self.piece_bytes
         whole = files.where(is_small).select(
             name,
+            time,
             F.sha2("content", 256).alias("digest"),
             F.lit(0).cast("bigint").alias("records_before"),
             F.col("content").cast("string").alias(TEXT),
         )
-        cut = self._cut(files.where(~is_small).select(name))
-        return whole.unionByName(cut.repartition("source_file", "records_before"))
-
-    def _cut(self, names: DataFrame) -> DataFrame:
-        uri, piece_bytes = _arrow_uri(self.spark, self.path), self.piece_bytes
-
-        def texts(stream: pa.NativeFile) -> Iterator[tuple[int, bytes]]:
-            header, rest, records_before = b"", b"", 0
-            while block := stream.read(piece_bytes):
-                rest, end, records = rest + block, 0, []
-                while line := _COMPLETE_LINE.match(rest, end):
-                    end = line.end()
-                    if line[0] not in _EMPTY_LINES:
-                        records.append(line[0])
-                if records:
+        cut = self._cut(files.where(~is_small).select(name, time)).repartition("source_file", "records_before")
+        return whole.unionByName(cut).withColumn("problem", F.when(F.isnull(TEXT), "record_too_long"))
+
+    def _cut(self, files: DataFrame) -> DataFrame:
+        uri, piece_bytes, max_record_bytes = _arrow_uri(self.spark, self.path), self.piece_bytes, MAX_RECORD_BYTES
+
+        def is_closed_later(text: bytes, stream: pa.NativeFile) -> bool:
+            """Look ahead for the end of a quoted field that is still open after the text."""
+            position, unpaired = stream.tell(), text.replace(b'""', b"")[-1:]
+            while b'"' not in unpaired[:-1] and (block := stream.read(piece_bytes)):
+                unpaired = (unpaired[-1:] + block).replace(b'""', b"")
+            stream.seek(position)
+            return b'"' in unpaired
+
+        def texts(stream: pa.NativeFile) -> Iterator[tuple[int, bytes | None]]:
+            header, rest, records_before, pattern = b"", b"", 0, _STRICT_LINES
+            for block in chain(iter(lambda: stream.read(piece_bytes), b""), [b""]):
+                rest += block
+                is_stuck = len(rest) > max_record_bytes and not pattern.match(rest)[1]
+                if is_stuck and not is_closed_later(rest, stream):
+                    pattern = _LENIENT_LINES
+                lines = list(filter(None, pattern.findall(rest)))
+                if max(map(len, lines), default=len(rest)) > max_record_bytes:
+                    yield records_before, None
+                    return
+                if records := [line for line in lines if line not in _EMPTY_LINES]:
                     header = header or records.pop(0)
                     yield records_before, header + b"".join(records)
-                rest, records_before = rest[end:], records_before + len(records)
+                rest, records_before = rest[sum(map(len, lines)) :], records_before + len(records)
             yield records_before, (header + rest) or b"\n"
 
         def cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             source, root = FileSystem.from_uri(uri)
-            for name in (name for batch in batches for name in batch[0].to_pylist()):
-                with source.open_input_file(f"{root}/{name}") as stream:
-                    file = {"source_file": name, "digest": hashlib.file_digest(stream, "sha256").hexdigest()}
+            for file in (file for batch in batches for file in batch.to_pylist()):
+                with source.open_input_file(f"{root}/{file['source_file']}") as stream:
+                    file["digest"] = hashlib.file_digest(stream, "sha256").hexdigest()
                     stream.seek(0)
                     for records_before, text in texts(stream):
-                        piece = {"records_before": records_before, TEXT: text.decode(errors="replace")}
-                        yield pa.RecordBatch.from_pylist([file | piece])
+                        piece = pa.RecordBatch.from_pylist([file | {"records_before": records_before}])
+                        yield piece.append_column(TEXT, pa.array([text and text.decode(errors="replace")], pa.string()))
 
-        return names.mapInArrow(cut_files, _PIECE_SCHEMA)
+        return files.mapInArrow(cut_files, _PIECE_SCHEMA)

@@ -2,15 +2,17 @@
 
 Spark's overwrite mode deletes a table before it writes the new one, so a stopped job leaves nothing behind,
 and a table cannot be rebuilt from itself. Here each write goes to a new Parquet folder, ``<table>/<version>/``,
-which counts only once the marker ``_published/<version>`` exists. Several tables can share a version. Nothing is
-deleted, and a store takes one writer at a time.
+which counts only once ``_published.json`` lists it. Nothing is deleted, and a store takes one writing job at a time.
 """
 
 import json
+import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +22,13 @@ from tallyproof.session import preferred_settings
 from tallyproof.sources import filesystem
 from tallyproof.sources.scratch import scratch_folder
 
-_MARKERS = "_published"
-# Each version of a table notes the schema, the version that last replaced the table, and the folder of that version.
-_DESCRIPTION = "_table.json"
+# Appends merge a table's small folders whenever there are this many, so that reading it never opens thousands.
+MAX_SMALL_PARTS = 16
+SMALL_PART_BYTES = 1024**3
+
+_CATALOG = "_published.json"
+# The streams of one application may share a store.
+_PUBLISHING = threading.Lock()
 
 
 def open_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
@@ -33,79 +39,99 @@ def open_table(spark: SparkSession, data_dir: str, name: str, schema: str | None
     return (spark.read.schema(schema) if schema else spark.read).parquet(f"{data_dir}/{name}.parquet")
 
 
+class Description(NamedTuple):
+    """A table as of its latest ``version``: the bytes in each of its folders, and how many writes filled them."""
+
+    version: str
+    schema: dict
+    partition_by: Sequence[str]
+    parts: dict[str, int]
+    writes: int = 1
+
+
 class TableStore:
-    """The tables and documents in one output folder. Without a folder, a scratch folder is used."""
+    """The tables, exports and documents in one output folder. Without a folder, a scratch folder is used."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or scratch_folder(spark)
 
     @contextmanager
-    def publish(self, label: str = "run") -> Iterator["Draft"]:
-        """Make all tables written in the block visible together, if it ends without an error."""
-        published = self._published()
-        number = int(published[-1].split("-")[0]) + 1 if published else 1
-        draft = Draft(self, number, f"{number:09d}-{uuid.uuid4().hex[:8]}-{label}")
+    def publish(self, stream: str | None = None, batch_id: int = 0) -> Iterator["Draft"]:
+        """Make all tables written in the block visible together, if it ends without an error.
+
+        A stream's progress is recorded in the same step.
+        """
+        number = self._catalog()["number"] + 1
+        draft = Draft(self, number, f"{number:09d}-{uuid.uuid4().hex[:8]}")
         yield draft
-        filesystem.write_text(self.spark, f"{self.root}/{_MARKERS}/{draft.name}", "")
+        with _PUBLISHING:
+            catalog = self._catalog()
+            catalog["number"] += 1
+            catalog["batches"] |= {stream: batch_id} if stream else {}
+            catalog["tables"] |= {table: description._asdict() for table, description in draft.tables.items()}
+            filesystem.write_text(self.spark, f"{self.root}/{_CATALOG}", json.dumps(catalog))
 
-    def is_published(self, label: str) -> bool:
-        """Whether a version with this label was completed."""
-        return any(name.split("-", 2)[2] == label for name in self._published())
+    def last_batch(self, stream: str) -> int:
+        """The id of the last micro-batch that a stream has published, or -1."""
+        return self._catalog()["batches"].get(stream, -1)
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make the rows the table's whole content and return them as read back."""
         with self.publish() as draft:
             return draft.replace(table, rows, partition_by)
 
+    @contextmanager
+    def swap_folder(self, name: str) -> Iterator[str]:
+        """Offer a new folder to write plain files to, and then put it at the fixed path ``<root>/<name>``.
+
+        What was there is kept under ``_history``. Readers find the old files or the new ones, never a mix.
+        """
+        current, history = f"{self.root}/{name}", f"{self.root}/_history/{name}/{uuid.uuid4().hex}"
+        yield f"{history}-draft"
+        if filesystem.exists(self.spark, current):
+            filesystem.move_folder(self.spark, current, history)
+        try:
+            filesystem.move_folder(self.spark, f"{history}-draft", current)
+        finally:
+            if filesystem.exists(self.spark, history) and not filesystem.exists(self.spark, current):
+                filesystem.move_folder(self.spark, history, current)
+
     def write_document(self, name: str, text: str) -> str:
         """Write a report file beside the tables, in place of the last one, and return its path."""
         path = f"{self.root}/{name}"
         filesystem.write_text(self.spark, path, text)
         return path
 
-    def versions(self, table: str) -> list[str]:
-        """The names of the table's published versions, oldest first."""
-        written = filesystem.list_names(self.spark, f"{self.root}/{table}")
-        return sorted(set(written) & set(self._published())) if written else []
-
     def has(self, table: str) -> bool:
         """Whether the table was ever published."""
-        return bool(self.versions(table))
+        return table in self._catalog()["tables"]
 
-    def location(self, table: str) -> str:
-        """The folder of the table's latest version."""
-        versions = self.versions(table)
-        if not versions:
+    def describe(self, table: str) -> Description:
+        """Where the table's current content is."""
+        if (entry := self._catalog()["tables"].get(table)) is None:
             raise FileNotFoundError(f"No table {table!r} in {self.root}")
-        return f"{self.root}/{table}/{versions[-1]}"
+        return Description(**entry)
+
+    def folders(self, table: str) -> list[str]:
+        """The Parquet folders that make up the table, for other tools."""
+        return [f"{self.root}/{part}" for part in self.describe(table).parts]
 
     def read(self, table: str) -> DataFrame:
-        """The table's current content: the version that last replaced it, and all that was appended since."""
+        """The table's current content: what last replaced it, and all that was appended since."""
         description = self.describe(table)
-        folders = [f"{self.root}/{description['folder']}", *self.folders_after(table, description["replaced_by"])]
-        return self.spark.read.schema(StructType.fromJson(description["schema"])).parquet(*folders)
-
-    def folders_after(self, table: str, version: str) -> list[str]:
-        """The folders of the table's versions that are newer than the given one."""
-        return [f"{self.root}/{table}/{name}" for name in self.versions(table) if name > version]
-
-    def describe(self, table: str) -> dict:
-        """The description that the table's latest version carries."""
-        return json.loads(filesystem.read_text(self.spark, f"{self.location(table)}/{_DESCRIPTION}"))
+        return _read_parts(self, description, description.parts)
 
     def obsolete_folders(self, table: str) -> list[str]:
         """The table's folders that no new reader needs: superseded versions and the leftovers of stopped jobs."""
-        needed = self.versions(table)
-        if filesystem.exists(self.spark, f"{self.location(table)}/{_DESCRIPTION}"):
-            needed = needed[needed.index(self.describe(table)["replaced_by"]) :]
-        else:
-            needed = needed[-1:]
-        written = set(filesystem.list_names(self.spark, f"{self.root}/{table}"))
-        return [f"{self.root}/{table}/{name}" for name in sorted(written - set(needed)) if name < needed[-1]]
+        description, names = self.describe(table), filesystem.list_names(self.spark, f"{self.root}/{table}")
+        older = (f"{table}/{name}" for name in names if name <= description.version)
+        return [f"{self.root}/{part}" for part in older if part not in description.parts]
 
-    def _published(self) -> list[str]:
-        return filesystem.list_names(self.spark, f"{self.root}/{_MARKERS}")
+    def _catalog(self) -> dict:
+        if not filesystem.exists(self.spark, f"{self.root}/{_CATALOG}"):
+            return {"number": 0, "batches": {}, "tables": {}}
+        return json.loads(filesystem.read_text(self.spark, f"{self.root}/{_CATALOG}"))
 
 
 @dataclass(frozen=True)
@@ -115,45 +141,77 @@ class Draft:
     store: TableStore
     number: int
     name: str
+    tables: dict[str, Description] = field(default_factory=dict)
 
     def location(self, table: str) -> str:
         """The folder for this version of a table."""
         return f"{self.store.root}/{table}/{self.name}"
 
+    def read(self, table: str) -> DataFrame:
+        """The content that a table written here will have once this version is published."""
+        return _read_parts(self.store, self.tables[table], self.tables[table].parts)
+
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write the table's whole new content and return it as read back."""
-        written = self._write(table, rows, partition_by)
-        self._start_anew(table, rows.schema, f"{table}/{self.name}")
-        return written
+        written = self._write(f"{table}/{self.name}", rows, partition_by)
+        self.tables[table] = Description(self.name, rows.schema.jsonValue(), partition_by, written)
+        return self.read(table)
 
     def replace_both(self, tables: tuple[str, str], rows: DataFrame, first: Column) -> None:
         """Replace the first table with the rows that meet a condition and the second with all others.
 
         The rows are computed only once, because the tables are written as two partitions of a shared folder.
         """
-        shared = f"{'_and_'.join(tables)}/{self.name}"
+        spark, shared = self.store.spark, f"{'_and_'.join(tables)}/{self.name}"
         routed = rows.withColumn("table", F.when(first, tables[0]).otherwise(tables[1]))
         # With a writer open for each table, tasks need not sort their rows first.
         with preferred_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
             routed.write.parquet(f"{self.store.root}/{shared}", partitionBy="table")
         for table in tables:
-            filesystem.make_folder(self.store.spark, f"{self.store.root}/{shared}/table={table}")
-            self._start_anew(table, rows.schema, f"{shared}/table={table}")
+            part = f"{shared}/table={table}"
+            filesystem.make_folder(spark, f"{self.store.root}/{part}")
+            self.tables[table] = Description(self.name, rows.schema.jsonValue(), (), self._measure(part))
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows to an unpartitioned table, or start it with them, and return them as read back."""
+    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Add rows to a table, or start it with them and this partitioning, and return them as read back."""
         if not self.store.has(table):
-            return self.replace(table, rows)
-        written = self._write(table, rows)
-        self._describe(table, self.store.describe(table))
-        return written
-
-    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        rows.write.parquet(self.location(table), partitionBy=list(partition_by) or None)
+            return self.replace(table, rows, partition_by)
+        before = self.store.describe(table)
+        written = self._write(f"{table}/{self.name}", rows, before.partition_by)
+        parts = before.parts | written
+        if merged := _parts_to_merge(parts):
+            content = _read_parts(self.store, before, merged)
+            parts = {part: size for part, size in parts.items() if part not in merged}
+            parts |= self._write(f"{table}/{self.name}-merged", content, before.partition_by)
+        self.tables[table] = before._replace(version=self.name, parts=parts, writes=before.writes + 1)
         return rows.sparkSession.read.schema(rows.schema).parquet(self.location(table))
 
-    def _start_anew(self, table: str, schema: StructType, folder: str) -> None:
-        self._describe(table, {"replaced_by": self.name, "folder": folder, "schema": schema.jsonValue()})
+    def clear(self, table: str) -> None:
+        """Leave a table that was written here without rows."""
+        self.tables[table] = self.tables[table]._replace(parts={}, writes=0)
+
+    def _write(self, part: str, rows: DataFrame, partition_by: Sequence[str]) -> dict[str, int]:
+        rows.write.parquet(f"{self.store.root}/{part}", partitionBy=list(partition_by) or None)
+        return self._measure(part)
+
+    def _measure(self, part: str) -> dict[str, int]:
+        return {part: filesystem.byte_size(self.store.spark, f"{self.store.root}/{part}")}
+
+
+def _read_parts(store: TableStore, description: Description, parts: Iterable[str]) -> DataFrame:
+    reader = store.spark.read.schema(StructType.fromJson(description.schema))
+    folders = [f"{store.root}/{part}" for part in parts]
+    if description.partition_by and folders:
+        # Spark discovers partitions under one root only.
+        return reduce(DataFrame.union, map(reader.parquet, folders))
+    return reader.parquet(*folders)
+
 
-    def _describe(self, table: str, description: dict) -> None:
-        filesystem.write_text(self.store.spark, f"{self.location(table)}/{_DESCRIPTION}", json.dumps(description))
+def _parts_to_merge(parts: dict[str, int]) -> list[str]:
+    """A folder takes part only if that at least doubles it, so a row is rewritten a logarithmic number of times."""
+    small = sorted((part for part, size in parts.items() if size < SMALL_PART_BYTES), key=parts.get)
+    if len(small) < MAX_SMALL_PARTS:
+        return []
+    while len(small) > 2 and 2 * parts[small[-1]] > sum(map(parts.get, small)):
+        small.pop()
+    return small

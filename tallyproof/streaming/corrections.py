@@ -34,13 +34,14 @@ def stream_upsert_corrections(spark: SparkSession, data_dir: str, output_dir: st
     Returns what became of each corrected record id, with the values that the stored table now holds for it.
     """
     store, timesheets = TableStore(spark, output_dir), read_timesheets(spark, data_dir)
-    feed = read_table(spark, data_dir, "timesheet_corrections")
-    corrections = replay(store, "current_timesheets", feed)
-    start_upserts(corrections, timesheets, store, expected_ids=feed.count()).awaitTermination()
+    feed, table = read_table(spark, data_dir, "timesheet_corrections"), current_timesheets_table(store)
+    if table.has_base:
+        table.extend_base(_unseen_rows(timesheets, store))
+    start_upserts(replay(store, table.name, feed, "correction_id"), timesheets, store).awaitTermination()
 
     winners = snapshot(winning_corrections_table(store).read().select("record_id", "correction_id", "change_type"))
     originals = sized_join(timesheets, winners.select("record_id"), ["record_id"], "semi").groupBy("record_id").count()
-    replacements = current_timesheets_table(store).read().where("origin = 'correction'")
+    replacements = table.read().where("origin = 'correction'")
     outcome = F.when(is_replace(), F.expr("if(original_rows > 0, 'updated', 'inserted')")).otherwise(
         F.expr("if(original_rows > 0, 'deleted', 'absent')")
     )
@@ -63,27 +64,33 @@ def winning_corrections_table(store: TableStore) -> KeyedTable:
 
 
 def start_upserts(
-    corrections: DataFrame,
-    timesheets: DataFrame,
-    store: TableStore,
-    interval: str | None = None,
-    expected_ids: int | None = None,
+    corrections: DataFrame, timesheets: DataFrame, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
     """Merge a stream of corrections into :func:`current_timesheets_table`, which starts as ``timesheets``.
 
     The state holds each record's winner, so a repeated or older correction cannot undo a newer one.
     """
     table, winning = current_timesheets_table(store), winning_corrections_table(store)
-    table.start_with(as_stored_rows(timesheets))
+    if not table.has_base:
+        table.extend_base(as_stored_rows(timesheets))
 
     def merge(draft: Draft, batch: DataFrame) -> None:
         winners = winning.merge(draft, batch)
         table.merge(draft, as_corrected_rows(winners, "change_type"), deletes=~is_replace())
 
-    with record_state(store.spark, expected_ids):
+    with record_state(store.spark):
         return start_publishing(latest_corrections(corrections), store, table.name, merge, "update", interval)
 
 
+def _unseen_rows(timesheets: DataFrame, store: TableStore) -> DataFrame:
+    """The timesheets that the stored copy lacks, apart from those that a correction has already overruled."""
+    table = current_timesheets_table(store)
+    unseen = as_stored_rows(timesheets).join(table.read(), ["origin", "origin_id"], "anti")
+    if store.last_batch(table.name) < 0:
+        return unseen
+    return unseen.join(winning_corrections_table(store).read(), "record_id", "anti")
+
+
 def stream_correction_turnaround(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match flagged timesheets with their first correction as both arrive, and show those left waiting."""
     store = TableStore(spark, output_dir)
@@ -93,7 +100,7 @@ def stream_correction_turnaround(spark: SparkSession, data_dir: str, output_dir:
     )
     start_turnaround(
         replay(store, "turnaround_timesheets", timesheets),
-        replay(store, "turnaround_corrections", corrections),
+        replay(store, "turnaround_corrections", corrections, "correction_id"),
         read_campuses(spark, data_dir),
         store,
     ).awaitTermination()
@@ -112,7 +119,7 @@ def start_turnaround(
 
     A stream-to-stream join would pair every row of a record with every correction of it, and could not take back
     a match when an earlier correction turns up. So both streams are appended to ``turnaround_events``, and each
-    micro-batch matches the records that it touches anew.
+    micro-batch matches the records that it touches anew, reading only the months around its own events.
     """
     flagged = flag_any(timesheets, row_checks(campuses)).where("flagged")
     events = union_all(
@@ -124,9 +131,9 @@ def start_turnaround(
     table = turnaround_table(store)
 
     def rematch(draft: Draft, batch: DataFrame) -> None:
-        arrived = draft.append("turnaround_events", batch)
-        history = arrived.union(store.read("turnaround_events")) if store.has("turnaround_events") else arrived
-        table.merge(draft, _revised_matches(arrived, history))
+        dated = batch.withColumn("month", F.expr("12 * year(happened_at) + month(happened_at)"))
+        arrived = draft.append("turnaround_events", dated.hint("rebalance", "month"), partition_by=["month"])
+        table.merge(draft, _revised_matches(arrived, draft.read("turnaround_events")))
 
     return start_publishing(events.where("happened_at IS NOT NULL"), store, table.name, rematch, "append", interval)
 
@@ -134,14 +141,14 @@ def start_turnaround(
 def _revised_matches(arrived: DataFrame, history: DataFrame) -> DataFrame:
     """The match of every flagged row that the new events can affect. The history includes those events."""
     has_id = is_filled(F.col("record_id"))
-    records = arrived.where(has_id).groupBy("record_id")
-    times = records.agg(F.expr("min(happened_at) AS first"), F.expr("max(happened_at) AS last"))
-    touched = snapshot(times, first=F.expr("string(min(first))"), last=F.expr("string(max(last))"))
-    first, last = (F.lit(touched.figures[end]).cast("timestamp_ntz") for end in ("first", "last"))
-    # The bounds let the scan skip the files of old events.
-    nearby = history.where(F.col("happened_at").between(first - F.expr(TURNAROUND), last + F.expr(TURNAROUND)))
+    records = arrived.where(has_id).select("record_id", "month").distinct()
+    touched = snapshot(records, months=F.collect_set("month"))
+    # The turnaround is shorter than a month. So an event affects rows of its month and the one before, and their
+    # matches lie at most one month after them.
+    affected = {month - back for month in touched.figures["months"] for back in (0, 1)}
+    nearby = history.where(F.col("month").isin(affected | {month + 1 for month in affected}))
     matches = _first_corrections(sized_join(nearby, touched.select("record_id"), ["record_id"], "semi"))
-    revised = matches.where(F.col("happened_at") <= last).drop("happened_at")
+    revised = matches.where(F.col("month").isin(affected)).drop("month")
     return union_all([revised, arrived.where(~has_id).select("row_id", "record_id")])
 
 
@@ -162,6 +169,6 @@ def _first_corrections(events: DataFrame) -> DataFrame:
             "record_id",
             "answer.id AS correction_id",
             "bigint(answer.happened_at - happened_at) AS wait_seconds",
-            "happened_at",
+            "month",
         )
     )

@@ -7,30 +7,37 @@ from pyspark.sql import functions as F
 
 from tallyproof.operators.frames import first_per_group
 from tallyproof.operators.skew import sized_join
-from tallyproof.sources.store import Draft, TableStore
+from tallyproof.sources.store import Description, Draft, TableStore
 
-REWRITE_EVERY = 16
+REWRITE_SHARE = 0.25
+MIN_MERGES = 16
 
 
 class KeyedTable:
     """Rewriting a large table for every micro-batch would cost far more than the batch itself.
 
     So a merge only appends its rows to ``<name>_changes``, and a read lays the latest change of each key over
-    the table ``<name>_base``. Every few merges, the outcome is written out as the new base.
+    the table ``<name>_base``. The outcome becomes the new base once the changes of at least ``min_merges`` merges
+    amount to ``REWRITE_SHARE`` of its bytes. Rewrites thus cost a fixed multiple of the changes.
     """
 
-    def __init__(self, store: TableStore, name: str, keys: Sequence[str], rewrite_every: int = REWRITE_EVERY):
+    def __init__(self, store: TableStore, name: str, keys: Sequence[str], min_merges: int = MIN_MERGES):
         self.store = store
         self.name = name
         self.keys = keys
-        self.rewrite_every = rewrite_every
+        self.min_merges = min_merges
         self._base = f"{name}_base"
         self._changes = f"{name}_changes"
 
-    def start_with(self, rows: DataFrame) -> None:
-        """Store the table's first content, unless that was done before. Its keys may repeat."""
-        if not self.store.has(self._base):
-            self.store.replace(self._base, rows)
+    @property
+    def has_base(self) -> bool:
+        """Whether rows were ever stored beneath the changes."""
+        return self.store.has(self._base)
+
+    def extend_base(self, rows: DataFrame) -> None:
+        """Store rows that no merge has touched yet, such as the table's first content. Their keys may repeat."""
+        with self.store.publish() as draft:
+            draft.append(self._base, rows)
 
     def merge(self, draft: Draft, changes: DataFrame, deletes: Column | None = None) -> DataFrame:
         """Replace all rows of each key with its one row in ``changes``, or with none where ``deletes`` holds.
@@ -39,28 +46,28 @@ class KeyedTable:
         """
         removed = F.lit(False) if deletes is None else deletes
         stamped = changes.withColumns({"_removed": removed, "_version": F.lit(draft.number)})
-        pending = [*self._pending(), draft.location(self._changes)]
-        if len(pending) < self.rewrite_every:
-            written = draft.append(self._changes, stamped)
-        else:
-            written = draft.replace(self._changes, stamped)
-            draft.replace(self._base, self._with_changes(pending))
+        written = draft.append(self._changes, stamped)
+        if self._is_due(draft.tables[self._changes]):
+            draft.replace(self._base, self._with_changes(draft.read(self._changes)))
+            draft.clear(self._changes)
         return written.select(*changes.columns)
 
     def read(self) -> DataFrame:
         """The table's current content."""
-        pending = self._pending()
-        return self._with_changes(pending) if pending else self.store.read(self._base)
+        if not self.store.has(self._changes):
+            return self.store.read(self._base)
+        return self._with_changes(self.store.read(self._changes))
 
-    def _pending(self) -> list[str]:
-        """The folders of the changes since the last rewrite."""
-        return self.store.folders_after(self._changes, max(self.store.versions(self._base), default=""))
+    def _is_due(self, changes: Description) -> bool:
+        if changes.writes < self.min_merges:
+            return False
+        base_bytes = sum(self.store.describe(self._base).parts.values()) if self.has_base else 0
+        return sum(changes.parts.values()) >= REWRITE_SHARE * base_bytes
 
-    def _with_changes(self, folders: Sequence[str]) -> DataFrame:
-        changes = self.store.spark.read.parquet(*folders)
+    def _with_changes(self, changes: DataFrame) -> DataFrame:
         latest = first_per_group(changes, self.keys, [F.desc("_version")], 1, "_recency")
         changed = latest.where("NOT _removed").drop("_removed", "_version", "_recency")
-        if not self.store.has(self._base):
+        if not self.has_base:
             return changed
         keys = latest.select(*self.keys)
         unchanged = sized_join(self.store.read(self._base), keys, self.keys, "anti", nulls_match=True)

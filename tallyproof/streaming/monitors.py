@@ -45,7 +45,7 @@ def stream_duplicate_keys(spark: SparkSession, data_dir: str, output_dir: str |
     """Detect repeated record ids across deliveries, however far apart the copies arrive."""
     store = TableStore(spark, output_dir)
     source = read_timesheets(spark, data_dir).select("row_id", "record_id")
-    start_duplicate_keys(replay(store, "repeated_ids", source), store, expected_ids=source.count()).awaitTermination()
+    start_duplicate_keys(replay(store, "repeated_ids", source), store).awaitTermination()
     return repeated_ids_table(store).read()
 
 
@@ -54,20 +54,18 @@ def repeated_ids_table(store: TableStore) -> KeyedTable:
     return KeyedTable(store, "repeated_ids", ["record_id"])
 
 
-def start_duplicate_keys(
-    timesheets: DataFrame, store: TableStore, interval: str | None = None, expected_ids: int | None = None
-) -> StreamingQuery:
+def start_duplicate_keys(timesheets: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
     """Keep :func:`repeated_ids_table` current. The state is three numbers for every id ever seen."""
     table = repeated_ids_table(store)
     repeats = repeated_keys(timesheets, ["record_id"], first_row_id=F.min("row_id"), last_row_id=F.max("row_id"))
-    with record_state(store.spark, expected_ids):
+    with record_state(store.spark):
         return start_publishing(repeats, store, table.name, table.merge, "update", interval)
 
 
 def stream_daily_verdicts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the suite's row-level verdicts current for each day on which timesheets were sent."""
     store = TableStore(spark, output_dir)
-    source = read_timesheets(spark, data_dir).select("sent_at", "record_id", *rules.CHECKED_FIELDS)
+    source = read_timesheets(spark, data_dir).select("row_id", "sent_at", "record_id", *rules.CHECKED_FIELDS)
     timesheets = replay(store, "daily_verdicts", source)
     start_daily_verdicts(timesheets, read_campuses(spark, data_dir), store).awaitTermination()
     return daily_verdicts_table(store).read()
@@ -94,7 +92,7 @@ def start_daily_verdicts(
 def stream_failure_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raise one alert for each spell of weeks in which a campus fails a check on more than 5% of its rows."""
     store = TableStore(spark, output_dir)
-    source = read_timesheets(spark, data_dir).select("sent_at", *rules.CHECKED_FIELDS)
+    source = read_timesheets(spark, data_dir).select("row_id", "sent_at", *rules.CHECKED_FIELDS)
     start_failure_alerts(replay(store, "alerts", source), read_campuses(spark, data_dir), store).awaitTermination()
     return store.read("alerts")
 

@@ -1,21 +1,24 @@
 """Feeding streams, and storing each micro-batch's results exactly once."""
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
+import uuid
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyproof.operators.skew import sized_join
 from tallyproof.session import preferred_settings, shuffle_partitions, temporary_settings
 from tallyproof.sources import filesystem
 from tallyproof.sources.landing import watch_options
+from tallyproof.sources.scratch import snapshot
 from tallyproof.sources.store import Draft, TableStore
 
 REPLAY_DELIVERIES = 3
-MIN_STATE_PARTITIONS = 4
-KEYS_PER_STATE_PARTITION = 25_000
+CALENDAR_STATE_PARTITIONS = 4
 
 # State with an entry per record outgrows the executors' heaps, so it is kept in RocksDB.
 _ROCKSDB_SETTINGS = {
@@ -28,23 +31,36 @@ _ROCKSDB_SETTINGS = {
 
 
 def watch_folder(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream."""
+    """The Parquet files that arrive in a folder or its subfolders, as a stream."""
     return spark.readStream.schema(schema).options(**watch_options(files_per_batch)).parquet(folder)
 
 
-def replay(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
+def replay(store: TableStore, name: str, rows: DataFrame, key: str = "row_id") -> DataFrame:
     """A stored table as a stream of several deliveries, for a backfill or a rehearsal.
 
-    The deliveries are written to the store once, so that a restarted stream finds the same files.
+    The deliveries are kept in the store, so a restarted stream finds the same files, and a later call delivers
+    only the rows that the table has gained. Rows with the same ``key`` must be copies. A stream cannot take back
+    what it has counted, so it is an error if a delivered row has changed or gone.
     """
     feed = f"{name}_deliveries"
-    if not store.has(feed):
-        rows_per_file = math.ceil(rows.count() / (2 * REPLAY_DELIVERIES))
-        with store.publish() as draft:
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(draft.location(feed))
-    folder = store.location(feed)
-    files = filesystem.input_files(store.spark.read.schema(rows.schema).parquet(folder))
-    return watch_folder(store.spark, folder, rows.schema, math.ceil(len(files) / REPLAY_DELIVERIES))
+    folder, reader = f"{store.root}/{feed}", store.spark.read.schema(rows.schema).option("recursiveFileLookup", True)
+    if filesystem.exists(store.spark, folder):
+        rows = _undelivered(rows, reader.parquet(folder), key)
+    with store.swap_folder(f"{feed}/{uuid.uuid4().hex}") as delivery:
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / (2 * REPLAY_DELIVERIES))).parquet(delivery)
+        files = filesystem.count_files(store.spark, delivery, "*.parquet")
+    return watch_folder(store.spark, folder, rows.schema, math.ceil(files / REPLAY_DELIVERIES))
+
+
+def _undelivered(rows: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
+    digest = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).alias("_digest")
+    now, then = (side.select(key, digest, F.lit(side is rows).alias("_current")) for side in (rows, delivered))
+    versions = now.union(then).groupBy(key, "_digest")
+    compared = versions.agg(F.expr("bool_and(_current) AS _new"), F.expr("bool_or(_current) AS _kept"))
+    changes = snapshot(compared.where("_new OR NOT _kept"), lost=F.count_if(~F.col("_kept")))
+    if changes.figures["lost"]:
+        raise ValueError(f"{changes.figures['lost']} streamed rows have changed or gone; use a new output folder")
+    return sized_join(rows, changes.select(key), [key], "semi")
 
 
 def start_publishing(
@@ -61,17 +77,16 @@ def start_publishing(
     arrived and ends, which suits a scheduler. Its progress is kept in the store, beside its tables.
     """
     checkpoint = f"{store.root}/_checkpoints/{name}"
-    if store.is_published(f"{name}.0") and not filesystem.exists(store.spark, checkpoint):
+    if store.last_batch(name) >= 0 and not filesystem.exists(store.spark, checkpoint):
         # Batch numbers would start over, and new batches would be mistaken for published ones.
         raise FileNotFoundError(f"The stream {name!r} has published tables, but {checkpoint} is gone")
 
     def publish_once(batch: DataFrame, batch_id: int) -> None:
-        label = f"{name}.{batch_id}"
-        if store.is_published(label):
+        if batch_id <= store.last_batch(name):
             # Spark repeats the batch after a stop. It must still be computed, for its state to be saved.
             batch.write.format("noop").mode("append").save()
             return
-        with store.publish(label) as draft:
+        with store.publish(name, batch_id) as draft:
             write(draft, batch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -81,22 +96,13 @@ def start_publishing(
 
 def calendar_state(spark: SparkSession) -> AbstractContextManager:
     """Start streams with a row of state per day or week in this block. They need only a few partitions."""
-    return _state_partitions(spark, expected_keys=0)
+    partitions = min(shuffle_partitions(spark), CALENDAR_STATE_PARTITIONS)
+    return temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)})
 
 
-@contextmanager
-def record_state(spark: SparkSession, expected_keys: int | None) -> Iterator[None]:
+def record_state(spark: SparkSession) -> AbstractContextManager:
     """Start streams with a row of state per record in this block. Their state is kept on disk.
 
-    Without an expected number of keys, the state gets all the session's shuffle partitions.
+    It gets the session's shuffle partitions, which the checkpoint then fixes. Choose them for the eventual size.
     """
-    with preferred_settings(spark, _ROCKSDB_SETTINGS), _state_partitions(spark, expected_keys):
-        yield
-
-
-def _state_partitions(spark: SparkSession, expected_keys: int | None) -> AbstractContextManager:
-    """Adaptive execution cannot merge state partitions, and each one costs a file in every micro-batch."""
-    partitions = shuffle_partitions(spark)
-    if expected_keys is not None:
-        partitions = min(partitions, max(MIN_STATE_PARTITIONS, expected_keys // KEYS_PER_STATE_PARTITION))
-    return temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+    return preferred_settings(spark, _ROCKSDB_SETTINGS)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyproof.functions.draws import unit_draw
-from tallyproof.operators.frames import cached
 from tallyproof.operators.skew import equi_join
 from tallyproof.sources.csv_text import TEXT
 from tallyproof.sources.landing import LandingFolder, land_files, small_files
@@ -13,22 +12,30 @@ from tallyproof.sources.scratch import checkpointed
 from tallyproof.sources.store import Draft, TableStore
 from tallyproof.streaming.runtime import REPLAY_DELIVERIES, start_publishing
 from tallyproof.timesheets.tables import FIELDS, read_table
-from tallyproof.timesheets.uploads import inspect_files, landed_name, number_files, typed_records
+from tallyproof.timesheets.uploads import (
+    inspect_files,
+    landed_name,
+    number_files,
+    parse_pieces,
+    sender_details,
+    typed_records,
+)
 
 FILES_PER_BATCH = 50_000
 
+_TABLES = ("timesheets", "upload_log")
 _IDENTITY = ["file_name", "digest"]
 
 
 def stream_load_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the uploads in several deliveries, and load each good file exactly once as it arrives."""
     store, uploads = TableStore(spark, output_dir), read_table(spark, data_dir, "upload_files")
-    loader = UploadLoader(f"{store.root}/landing", store, sender_names=uploads.select(landed_name(), "file_name"))
+    loader = UploadLoader(f"{store.root}/landing", store, sender_details(uploads))
     delivery = F.floor(unit_draw(F.col("file_id"), 0, "delivery") * REPLAY_DELIVERIES)
     for number in range(REPLAY_DELIVERIES):
         land_files(uploads.where(delivery == number).select(landed_name(), TEXT), loader.landing_dir)
         loader.catch_up()
-    loader.log_empty_files()
+    loader.log_overlooked_files()
     return store.read("timesheets").select("file_name", *FIELDS)
 
 
@@ -36,7 +43,7 @@ def load_new_files(spark: SparkSession, landing_dir: str, output_dir: str) -> Da
     """Append the CSV files that have landed since the last call, and return the log of all files so far."""
     loader = UploadLoader(landing_dir, TableStore(spark, output_dir))
     loader.catch_up()
-    loader.log_empty_files()
+    loader.log_overlooked_files()
     return loader.store.read("upload_log")
 
 
@@ -44,16 +51,16 @@ class UploadLoader:
     """Appends the records of new files to ``timesheets``, and a line per file to ``upload_log``.
 
     A file's ``status`` is ``ok`` if it was loaded, the reason why it was refused, or ``resent`` if a file of the same
-    name and content was loaded before. The name is the last part of the file's path, unless ``sender_names`` maps
-    each ``source_file`` to the ``file_name`` under which it was sent.
+    name and content was loaded before. The name is the last part of the file's path, unless ``senders`` gives the
+    ``file_name`` and ``sent_at`` of each ``source_file``.
     """
 
-    def __init__(self, landing_dir: str, store: TableStore, sender_names: DataFrame | None = None):
-        if not set(store.versions("timesheets")) <= set(store.versions("upload_log")):
+    def __init__(self, landing_dir: str, store: TableStore, senders: DataFrame | None = None):
+        if len({store.describe(table).version if store.has(table) else None for table in _TABLES}) > 1:
             raise ValueError(f"Another job has written timesheets to {store.root}; the stream needs its own folder")
         self.landing_dir = landing_dir
         self.store = store
-        self.sender_names = sender_names
+        self.senders = senders
 
     def start(self, interval: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
         """Start watching the folder."""
@@ -65,21 +72,21 @@ class UploadLoader:
         with small_files(self.store.spark):
             self.start().awaitTermination()
 
-    def log_empty_files(self) -> None:
-        """Record the files of zero bytes, which Spark's file stream passes over. The stream must be at rest."""
-        pieces = LandingFolder(self.store.spark, self.landing_dir).empty_files()
-        with small_files(self.store.spark), self.store.publish() as draft:
-            if self.store.has("upload_log"):
-                unlogged = pieces.join(self.store.read("upload_log"), "source_file", "anti")
-                draft.append("upload_log", self._named(inspect_files(unlogged)))
-            else:
-                self._load(draft, pieces)
-
-    def _load(self, draft: Draft, batch: DataFrame) -> None:
-        with cached(batch) as pieces:
-            files = self._mark_resent(checkpointed(self._named(inspect_files(pieces))))
-            log = draft.append("upload_log", number_files(files, *self._last_ids()))
-            draft.append("timesheets", typed_records(pieces, log, "file_name"))
+    def log_overlooked_files(self) -> None:
+        """Record the empty and hidden files, which Spark's file stream passes over. The stream must be at rest."""
+        pieces = LandingFolder(self.store.spark, self.landing_dir).overlooked()
+        if self.store.has("upload_log"):
+            pieces = checkpointed(pieces.join(self.store.read("upload_log"), "source_file", "anti"))
+            if pieces.isEmpty():
+                return
+        with self.store.publish() as draft:
+            self._load(draft, pieces)
+
+    def _load(self, draft: Draft, pieces: DataFrame) -> None:
+        records = parse_pieces(pieces)
+        files = self._mark_resent(checkpointed(inspect_files(records, self.senders)))
+        log = draft.append("upload_log", number_files(files, *self._last_ids()))
+        draft.append("timesheets", typed_records(records, log))
 
     def _last_ids(self) -> tuple[int, int]:
         """The highest batch id and row id so far."""
@@ -88,11 +95,6 @@ class UploadLoader:
         log = self.store.read("upload_log")
         return log.selectExpr("coalesce(max(batch_id), 0)", "coalesce(max(first_row_id + record_count - 1), 0)").first()
 
-    def _named(self, files: DataFrame) -> DataFrame:
-        if self.sender_names is None:
-            return files.withColumn("file_name", F.substring_index("source_file", "/", -1))
-        return files.join(self.sender_names, "source_file", "left")
-
     def _mark_resent(self, files: DataFrame) -> DataFrame:
         first_copies = files.where("status = 'ok'").groupBy(*_IDENTITY).agg(F.expr("min(source_file) AS source_file"))
         if self.store.has("upload_log"):

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyproof.operators.coercion import coerce
 from tallyproof.operators.ordered import running_totals
-from tallyproof.sources.csv_text import TEXT, inspect_texts, load_status, split_records
+from tallyproof.operators.skew import sized_join
+from tallyproof.sources.csv_text import TEXT, load_status, split_records
 from tallyproof.sources.landing import land_files
-from tallyproof.sources.scratch import scratch_folder
+from tallyproof.sources.scratch import scratch_folder, staged
 from tallyproof.timesheets.tables import EMPTY_AS_NULL, FIELDS, TIMESHEET_SCHEMA
 
 
@@ -28,16 +29,45 @@ def landed_file_id() -> Column:
     return F.expr("bigint(substring_index(source_file, '.', 1)) AS file_id")
 
 
-def inspect_files(pieces: DataFrame) -> DataFrame:
-    """One row per ``source_file``, with the ``status`` that says whether it loads and the figures behind it."""
-    files = inspect_texts(pieces, TIMESHEET_SCHEMA).groupBy("source_file")
-    return files.agg(
-        F.expr("max(digest) AS digest"),
-        F.expr("bool_or(has_text) AS has_text"),
+def sender_details(uploads: DataFrame) -> DataFrame:
+    """What an upload table knows of each landed ``source_file``: its ``file_name`` and ``sent_at``."""
+    return uploads.select(landed_name(), "file_name", "sent_at")
+
+
+def parse_pieces(pieces: DataFrame) -> DataFrame:
+    """Tokenise the pieces, once, into a scratch table from which both the verdicts and the rows are taken."""
+    return staged(split_records(pieces, TIMESHEET_SCHEMA))
+
+
+def inspect_files(records: DataFrame, senders: DataFrame | None = None) -> DataFrame:
+    """One row per ``source_file``, with the ``status`` that says whether it loads and the figures behind it.
+
+    ``file_name`` and ``sent_at`` come from :func:`sender_details`, or else from the file's path and time.
+    """
+    facts = ["digest", "sent_at", "problem", "has_text"]
+    # Counting first spares the records the sort that a maximum of texts would need.
+    counts = records.groupBy("source_file", "missing_columns", *facts).agg(
+        F.expr("count(record_no) AS record_count"), F.expr("count_if(is_bad) AS bad_records")
+    )
+    files = counts.groupBy("source_file").agg(
+        *(F.max(name).alias(name) for name in facts),
         F.expr("max(missing_columns) FILTER (WHERE has_text) AS missing_columns"),
-        F.expr("sum(record_count) AS record_count"),
-        F.expr("sum(bad_records) AS bad_records"),
-    ).select("source_file", "digest", load_status().alias("status"), "missing_columns", "record_count", "bad_records")
+        *(F.sum(name).alias(name) for name in ("record_count", "bad_records")),
+    )
+    if senders is None:
+        files = files.withColumn("file_name", F.substring_index("source_file", "/", -1))
+    else:
+        files = files.drop("sent_at").join(senders, "source_file", "left")
+    return files.select(
+        "source_file",
+        "file_name",
+        "sent_at",
+        "digest",
+        F.coalesce("problem", load_status()).alias("status"),
+        "missing_columns",
+        "record_count",
+        F.expr("if(missing_columns = '', bad_records, NULL) AS bad_records"),
+    )
 
 
 def number_files(files: DataFrame, last_batch_id: int = 0, last_row_id: int = 0) -> DataFrame:
@@ -53,15 +83,10 @@ def number_files(files: DataFrame, last_batch_id: int = 0, last_row_id: int = 0)
     )
 
 
-def typed_records(pieces: DataFrame, numbered_files: DataFrame, *file_columns: str) -> DataFrame:
-    """The records of the numbered files as rows of the timesheet table, with their ``source_file``."""
-    loaded = numbered_files.where("status = 'ok'").select("source_file", "batch_id", "first_row_id", *file_columns)
-    records = split_records(pieces.drop("digest").join(loaded, "source_file"), TIMESHEET_SCHEMA)
-    return coerce(records, TIMESHEET_SCHEMA, EMPTY_AS_NULL).selectExpr(
-        "first_row_id + records_before + record_no - 1 AS row_id",
-        *FIELDS,
-        "batch_id",
-        "NULL::timestamp_ntz AS sent_at",
-        "source_file",
-        *file_columns,
-    )
+def typed_records(records: DataFrame, numbered_files: DataFrame) -> DataFrame:
+    """The records of the numbered files as rows of the timesheet table, with ``source_file`` and ``file_name``."""
+    from_file = ["batch_id", "sent_at", "source_file", "file_name"]
+    loaded = numbered_files.where("status = 'ok'").select("first_row_id", *from_file)
+    kept = sized_join(records.where("record_no IS NOT NULL").drop("sent_at"), loaded, ["source_file"], "inner")
+    row_id = "first_row_id + records_before + record_no - 1 AS row_id"
+    return coerce(kept, TIMESHEET_SCHEMA, EMPTY_AS_NULL).selectExpr(row_id, *FIELDS, *from_file)

@@ -2,9 +2,11 @@
 
 import contextlib
 import io
+import itertools
 import re
 from unittest import mock
 
+from tallyproof.session import temporary_settings
 from tallyproof.sources import filesystem
 
 
@@ -14,17 +16,45 @@ def physical_plan(frame):
     return printed.getvalue()
 
 
+@contextlib.contextmanager
+def scans_of(spark, path_pattern):
+    """Collect the number of rows that each file scan of a matching path has read within the block."""
+    history, row_counts = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions_after(execution_id):
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        newest_first = _each(history.executionsList().reverse())
+        return itertools.takewhile(lambda execution: execution.executionId() > execution_id, newest_first)
+
+    spark.range(1).count()
+    last_before = next(executions_after(-1)).executionId()
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        yield row_counts
+    for execution in executions_after(last_before):
+        values = {pair._1(): pair._2() for pair in _each(history.executionMetrics(execution.executionId()))}
+        for node in _each(history.planGraph(execution.executionId()).allNodes()):
+            if node.name().startswith("Scan") and re.search(path_pattern, node.desc()):
+                (rows,) = (metric for metric in _each(node.metrics()) if metric.name() == "number of output rows")
+                row_counts.append(int(values.get(rows.accumulatorId(), "0").replace(",", "")))
+
+
+def _each(collection):
+    items = collection.iterator()
+    while items.hasNext():
+        yield items.next()
+
+
 class Crash(Exception):
     """Stands for a job that is killed."""
 
 
 @contextlib.contextmanager
-def crash_at(path_pattern, after_writing=False):
-    """Fail the job when it writes a small file whose path matches, such as a version's marker."""
+def crash_at(pattern, after_writing=False):
+    """Fail the job when it writes a small file whose path or content matches, such as the list of tables."""
     write_text = filesystem.write_text
 
     def write_or_crash(spark, path, text):
-        is_due = re.search(path_pattern, path)
+        is_due = re.search(pattern, f"{path} {text}")
         if after_writing or not is_due:
             write_text(spark, path, text)
         if is_due:

@@ -86,7 +86,7 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
-def read_rows(data_dir, name):
-    """A table as dictionaries, with NaN as None."""
+def read_rows(data_dir, name, keep_nan=False):
+    """A table as dictionaries, by default with NaN as None."""
     rows = pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
-    return [{key: value if value == value else None for key, value in row.items()} for row in rows]
+    return [{key: value if keep_nan or value == value else None for key, value in row.items()} for row in rows]

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyproof.operators import lottery
+from tallyproof.operators.checks import AtLeast
 from tallyproof.operators.findings import summarize
 from tallyproof.operators.injection import Backdate, Defect, expand_copies, mark_copies, plant_defects
 from tallyproof.operators.validation import validate
@@ -108,7 +109,7 @@ def test_inject_perturbations(spark, data_dir):
 
 def test_inject_duplicates(spark, data_dir, output_dir):
     source, rows = source_rows(data_dir), by_key(jobs.inject_duplicates(spark, data_dir, output_dir))
-    written = by_key(TableStore(spark, output_dir).read("timesheets_with_copies"))
+    written = by_key(TableStore(spark, output_dir).read("timesheets_with_copies"), "copy_id")
     assert rows.keys() == source.keys()
     assert sum(row["occurrences"] == 2 for row in rows.values()) == len(source) * 12 // 2500
     occurrences = Counter(row["source_row_id"] for row in written.values())
@@ -204,12 +205,32 @@ def test_2500_clean_rows_give_the_known_totals(spark, make_data):
     assert (results[3].element_count, results[3].missing_percent) == (2512, 38 / 2512 * 100)
 
 
-def test_a_defective_dataset_loads_and_shows_its_defects(spark, make_data, tmp_path):
+def test_a_rebuilt_defective_dataset_loads_and_shows_its_defects(spark, make_data, tmp_path):
     data_dir, built = make_data(timesheets=[timesheet(row_id) for row_id in range(2500)]), str(tmp_path / "built")
+    jobs.build_defective_dataset(spark, data_dir, built, seed=1)
     answer_key = jobs.build_defective_dataset(spark, data_dir, built)
     written = dict(answer_key.groupBy("cohort").sum("occurrences").collect())
-    summary = run_folder(spark, TableStore(spark, built).location("defective_csv"), data_dir, str(tmp_path / "run"))
+    summary = run_folder(spark, f"{built}/defective_csv", data_dir, str(tmp_path / "run"))
     counts = {row.item: row.item_count for row in summary.collect()}
     assert (counts["timesheets"], counts["duplicate_record_id"]) == (2512, 12)
     assert counts["pay_reconciliation_mismatch"] == written["pay_mismatch"]
     assert counts["missing_required_field"] == written["missing_rate"] + written["missing_campus"]
+
+
+def test_ids_at_both_ends_of_their_range_can_be_copied(spark, make_data, output_dir):
+    data_dir = make_data(timesheets=[timesheet(end) for step in range(250) for end in (step - 2**63, 2**63 - 1 - step)])
+    jobs.inject_duplicates(spark, data_dir, output_dir)
+    assert len(by_key(TableStore(spark, output_dir).read("timesheets_with_copies"), "copy_id")) == 502
+    jobs.build_defective_dataset(spark, data_dir, output_dir)
+    assert spark.read.csv(f"{output_dir}/defective_csv", header=True).count() == 502
+
+
+def test_recall_names_the_cohort_that_a_broken_check_misses(spark, make_data, output_dir, monkeypatch, caplog):
+    monkeypatch.setattr(rules, "RATE_FLOOR", AtLeast(rules.RATE_FLOOR.name, "hourly_rate", 0.725))
+    data_dir = make_data(timesheets=[timesheet(row_id) for row_id in range(2500)])
+    recall = {row.cohort: row[1:] for row in jobs.injected_defect_recall(spark, data_dir, output_dir).collect()}
+    as_planted = {cohort: (size, size) for cohort, size in (CONSTANTS | PERTURBATIONS).items()}
+    assert recall == as_planted | {"below_min_wage": (25, 0), "untouched": (2246, 0)}
+    report = Path(output_dir, "recall_report.md").read_text()
+    assert report.count("DISAGREES") == 1 and "| below_min_wage | 25 | 0 | DISAGREES |" in report
+    assert "these cohorts: below_min_wage" in caplog.text

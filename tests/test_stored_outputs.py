@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from tallyproof.operators.frames import without_nan
 from tallyproof.plain_sql import plain_sql
+from tallyproof.plans.checks import check_range
 from tallyproof.plans.corrections import apply_corrections
 from tallyproof.plans.duplicates import deduplicate_timesheets
 from tallyproof.plans.findings import collect_findings
 from tallyproof.plans.staging import coerce_types, incremental_load, load_with_quarantine
 from tallyproof.plans.tables import write_csv
 from tallyproof.plans.verdicts import route_by_tier
+from tallyproof.sources import filesystem
+from tallyproof.sources import store as stores
 from tallyproof.sources.scratch import checkpoint_root
 from tallyproof.sources.store import TableStore
 from tallyproof.timesheets.tables import FIELDS
@@ -125,7 +128,7 @@ def test_corrections_merge_atomically_and_an_older_one_undoes_nothing(spark, mak
     later_dir = make_data(timesheets=rows, timesheet_corrections=older)
     with crash_at("_published"), pytest.raises(Crash):
         apply_corrections(spark, later_dir, output_dir)
-    assert_same_rows(store.read("corrected_timesheets").collect(), first)
+    assert_same_rows(store.read("timesheets").select("origin", "origin_id", *FIELDS).collect(), first)
     for _ in range(2):
         merged = apply_corrections(spark, later_dir, output_dir).select("record_id", "origin", "origin_id").collect()
         assert sorted(merged) == [("TS-1", "correction", 5), ("TS-3", "stored", 3), ("TS-9", "correction", 19)]
@@ -154,7 +157,7 @@ def test_routing_puts_every_row_in_exactly_one_table(spark, hostile_dir, output_
 def test_findings_have_a_folder_per_check_and_are_replaced(spark, hostile_dir, empty_dir, output_dir):
     store = TableStore(spark, output_dir)
     collect_findings(spark, hostile_dir, output_dir)
-    assert len(list(Path(store.location("findings")).glob("check_name=*"))) == 8
+    assert len(list(Path(*store.folders("findings")).glob("check_name=*"))) == 8
     collect_findings(spark, empty_dir, output_dir)
     assert store.read("findings").count() == 0
 
@@ -163,7 +166,7 @@ def test_an_export_quotes_only_where_needed_and_replaces_the_last(spark, hostile
     write_csv(spark, hostile_dir, output_dir)
     row = timesheet(1, employee_name='Ada "A", Example\\', campus=" North ", department="", hourly_rate=None)
     assert write_csv(spark, make_data(timesheets=[row]), output_dir).count() == 1
-    (file,) = Path(TableStore(spark, output_dir).location("timesheets_csv")).glob("*.csv")
+    (file,) = Path(output_dir, "timesheets_csv").rglob("*.csv")
     assert file.read_text().splitlines() == [
         ",".join(FIELDS),
         'TS-1,EMP-1,"Ada ""A"", Example\\", North ,,2026-01-03,10.0,,100.0,Approved,2026-01-05,2026-01-06,SUP-1',
@@ -175,3 +178,65 @@ def test_every_short_mix_of_special_characters_survives_an_export(spark, make_da
     rows = [timesheet(row_id, record_id=name, supervisor_id=name) for row_id, name in enumerate(names)]
     exported = write_csv(spark, make_data(timesheets=rows)).select("record_id", "supervisor_id")
     assert_same_rows(exported.collect(), zip(names, names))
+
+
+def test_a_stop_while_writing_or_swapping_leaves_the_last_export_and_report(spark, output_dir):
+    store, move_folder = TableStore(spark, output_dir), filesystem.move_folder
+
+    def export(text):
+        with store.swap_folder("export") as folder:
+            filesystem.write_text(spark, f"{folder}/{text}.csv", text)
+
+    def write_half(stream, content):
+        stream.write(content[:1])
+        stream.close()
+        raise Crash
+
+    def move_all_but_drafts(spark, source, target):
+        if source.endswith("draft"):
+            raise Crash
+        move_folder(spark, source, target)
+
+    export("old")
+    store.write_document("report.json", "old")
+    for write in (export, lambda text: store.write_document("report.json", text)):
+        with mock.patch.object(filesystem, "_fill", write_half), pytest.raises(Crash):
+            write("new")
+    with mock.patch.object(filesystem, "move_folder", move_all_but_drafts), pytest.raises(Crash):
+        export("new")
+    assert [file.name for file in Path(output_dir, "export").iterdir()] == ["old.csv"]
+    assert Path(output_dir, "report.json").read_text() == "old"
+
+
+@pytest.mark.parametrize("partition_by", [[], ["parity"]])
+def test_appends_list_no_folders_and_keep_their_number_bounded(spark, output_dir, monkeypatch, partition_by):
+    monkeypatch.setattr(stores, "MAX_SMALL_PARTS", 3)
+    monkeypatch.delattr(filesystem, "list_names")
+    store = TableStore(spark, output_dir)
+    for number in range(8):
+        with store.publish() as draft:
+            draft.append("log", spark.range(number, number + 1).selectExpr("id", "id % 2 AS parity"), partition_by)
+        assert len(store.folders("log")) < 3
+    assert sorted(store.read("log").collect()) == [(number, number % 2) for number in range(8)]
+
+
+@pytest.mark.parametrize(("loaded_at", "hours"), [(None, 7.0), ("2026-07-31 18:00", 7.0), ("2020-01-01", 10.0)])
+def test_an_appended_resubmission_survives_deduplication(spark, make_data, output_dir, loaded_at, hours):
+    stored = [timesheet(1), timesheet(2, sent_at=datetime(2026, 3, 1))]
+    data_dir = make_data(timesheets=stored, timesheet_raw=[raw_record(n, hours_worked="7") for n in (1, 2)])
+    incremental_load(spark, data_dir, output_dir, loaded_at)
+    assert [row.hours_worked for row in deduplicate_timesheets(spark, output_dir).collect()] == [hours, hours]
+
+
+@pytest.mark.parametrize("row_ids", [(1, 2, 3), (-(2**63), 2**63 - 2, 2**63 - 1)])
+def test_the_checks_read_a_corrected_table(spark, make_data, output_dir, row_ids):
+    rows = [timesheet(row_id, record_id=name, hours_worked=50.0) for row_id, name in zip(row_ids, "ABC")]
+    fixes = [correction(1, "A", datetime(2026, 2, 1)), correction(2, "D", datetime(2026, 2, 2), hours_worked=-1.0)]
+    data_dir, tables = make_data(timesheets=rows, timesheet_corrections=fixes), []
+    for _ in range(2):
+        apply_corrections(spark, data_dir, output_dir)
+        tables.append(by_key(TableStore(spark, output_dir).read("timesheets")))
+    assert tables[0] == tables[1]
+    placed = sorted((row["record_id"], row["batch_id"], row["sent_at"].day) for row in tables[0].values())
+    assert placed == [("A", 2, 1), ("B", 1, 5), ("C", 1, 5), ("D", 2, 2)]
+    assert sorted(row.record_id for row in check_range(spark, output_dir).collect()) == ["B", "C", "D"]

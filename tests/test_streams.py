@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 
 from tallyproof.jobs import find_jobs
 from tallyproof.plain_sql import plain_sql
+from tallyproof.session import temporary_settings
 from tallyproof.sources.store import TableStore
 from tallyproof.streaming import corrections, monitors
 from tallyproof.streaming.keyed_table import KeyedTable
 from tallyproof.streaming.runtime import watch_folder
 from tallyproof.timesheets.tables import SCHEMAS, read_campuses
 from tests.support.compare import assert_matches_sql, assert_same_rows
-from tests.support.spark_tools import crash_at
-from tests.support.tables import correction, timesheet, write_table
+from tests.support.spark_tools import crash_at, scans_of
+from tests.support.tables import correction, read_rows, timesheet, write_table
 
 STATEMENTS = plain_sql()
+REPLAYED = [name for name in STATEMENTS if name.startswith("stream_")]
+SECOND_BATCH = r'"batches": \{"\w+": 1\}'
 
 
 class Feed:
@@ -39,17 +42,17 @@ def store(spark, output_dir):
     return TableStore(spark, output_dir)
 
 
-@pytest.mark.parametrize("name", [name for name in STATEMENTS if name.startswith("stream_")])
+@pytest.mark.parametrize("name", REPLAYED)
 def test_stops_before_and_after_a_publication_change_nothing(spark, hostile_dir, output_dir, name):
     job = find_jobs()[name]
     for after_writing in (False, True):
-        with crash_at(r"_published/.*\.1$", after_writing=after_writing), pytest.raises(Exception, match="Crash"):
+        with crash_at(SECOND_BATCH, after_writing=after_writing), pytest.raises(Exception, match="Crash"):
             job(spark, hostile_dir, output_dir)
     assert_matches_sql(job(spark, hostile_dir, output_dir), hostile_dir, STATEMENTS[name])
 
 
 def test_a_stream_whose_checkpoint_is_gone_does_not_start(spark, hostile_dir, store):
-    with store.publish("live_findings.0"):
+    with store.publish("live_findings", batch_id=0):
         pass
     with pytest.raises(FileNotFoundError, match="is gone"):
         monitors.stream_findings(spark, hostile_dir, store.root)
@@ -115,8 +118,8 @@ def test_an_earlier_correction_that_comes_late_takes_over(spark, store, tmp_path
 
 
 def test_a_keyed_table_reads_the_same_before_and_after_rewrites(spark, store):
-    table, schema = KeyedTable(store, "stock", ["item"], rewrite_every=2), "item string, amount int"
-    table.start_with(spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], schema))
+    table, schema = KeyedTable(store, "stock", ["item"], min_merges=2), "item string, amount int"
+    table.extend_base(spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], schema))
     steps = [
         ([("a", 5), ("c", 6)], [("a", 5), ("b", 3), ("c", 6), (None, 4)]),
         ([("b", None), (None, 7)], [("a", 5), ("c", 6), (None, 7)]),
@@ -127,3 +130,56 @@ def test_a_keyed_table_reads_the_same_before_and_after_rewrites(spark, store):
             table.merge(draft, spark.createDataFrame(changes, schema), deletes=F.isnull("amount"))
         assert_same_rows(table.read().collect(), expected)
     assert_same_rows(store.read("stock_base").collect(), steps[1][1])
+
+
+def test_small_changes_leave_a_large_base_alone(spark, store):
+    def stock(count, price):
+        return spark.range(0, count, 1, 1).selectExpr("id AS item", f"xxhash64(id, {price}) AS price")
+
+    table = KeyedTable(store, "stock", ["item"], min_merges=1)
+    table.extend_base(stock(50_000, 0))
+    base, rewritten = store.folders("stock_base"), []
+    for price, count in enumerate([1, 1, 1, 20_000], start=1):
+        with store.publish() as draft:
+            table.merge(draft, stock(count, price))
+        rewritten.append(store.folders("stock_base") != base)
+    assert rewritten == [False, False, False, True] and table.read().count() == 50_000
+
+
+@pytest.mark.parametrize("name", REPLAYED)
+def test_a_rerun_on_grown_tables_equals_a_fresh_run(spark, hostile_dir, make_data, store, name):
+    growing = ("timesheets", "timesheet_corrections")
+    halves = {table: read_rows(hostile_dir, table, keep_nan=True)[::2] for table in growing}
+    find_jobs()[name](spark, make_data(**halves, valid_campuses=read_rows(hostile_dir, "valid_campuses")), store.root)
+    assert_matches_sql(find_jobs()[name](spark, hostile_dir, store.root), hostile_dir, STATEMENTS[name])
+    if name == "stream_upsert_corrections":
+        stored = corrections.current_timesheets_table(store).read()
+        assert_matches_sql(stored, hostile_dir, STATEMENTS["apply_corrections"])
+
+
+def test_a_rerun_refuses_rows_that_changed_after_they_were_streamed(spark, make_data, store):
+    monitors.stream_findings(spark, make_data(timesheets=[timesheet(1, campus=None)]), store.root)
+    with pytest.raises(ValueError, match="1 streamed rows have changed"):
+        monitors.stream_findings(spark, make_data(timesheets=[timesheet(1)]), store.root)
+
+
+def test_a_small_backfill_gets_all_of_the_sessions_state_partitions(spark, make_data, store):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "7"}):
+        monitors.stream_duplicate_keys(spark, make_data(timesheets=[timesheet(1)]), store.root)
+    state = spark.read.format("state-metadata").load(f"{store.root}/_checkpoints/repeated_ids")
+    assert state.first().numPartitions == 7
+
+
+def test_a_very_late_event_reads_only_the_months_around_it(spark, store, tmp_path, make_data):
+    sheets, fixes = Feed(spark, tmp_path, "timesheets"), Feed(spark, tmp_path, "timesheet_corrections")
+    campuses, days = read_campuses(spark, make_data()), [datetime(2025, month, 25) for month in range(1, 13)]
+    sheets.deliver([timesheet(day.month, record_id="TS-1", campus=None, sent_at=day) for day in days])
+    corrections.start_turnaround(sheets.stream, fixes.stream, campuses, store).awaitTermination()
+    (history,) = store.folders("turnaround_events")
+
+    fixes.deliver([correction(1, "TS-1", datetime(2025, 2, 1)), correction(2, "TS-1", datetime(2025, 12, 26))])
+    with scans_of(spark, history) as scans:
+        corrections.start_turnaround(sheets.stream, fixes.stream, campuses, store).awaitTermination()
+    assert max(scans) == len(["January", "February", "March", "November", "December"])
+    matched = corrections.turnaround_table(store).read().dropna().collect()
+    assert sorted(matched) == [(1, "TS-1", 1, 7 * 86400), (12, "TS-1", 2, 86400)]

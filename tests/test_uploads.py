@@ -1,6 +1,7 @@
 """CSV uploads, compared with the standard library's reader. The files are made up and broken on purpose."""
 
 import os
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -9,14 +10,16 @@ from tallyproof.plain_sql import plain_sql
 from tallyproof.plans.checks import check_duplicates
 from tallyproof.plans.quality_run import full_quality_run, run_folder
 from tallyproof.plans.uploads import audit_upload_files, load_folder, load_timesheets, read_csv, read_folder
+from tallyproof.sources import landing
 from tallyproof.sources.landing import PIECE_BYTES, LandingFolder
 from tallyproof.sources.store import TableStore
+from tallyproof.streaming.monitors import stream_daily_verdicts
 from tallyproof.streaming.uploads import load_new_files, stream_load_uploads
 from tallyproof.timesheets.tables import FIELDS
-from tallyproof.timesheets.uploads import inspect_files, number_files, typed_records
+from tallyproof.timesheets.uploads import inspect_files, number_files, parse_pieces, typed_records
 from tests.support.brute_force import parse_upload
 from tests.support.compare import assert_same_rows, by_key, run_sql
-from tests.support.spark_tools import Crash, crash_at
+from tests.support.spark_tools import Crash, crash_at, scans_of
 from tests.support.tables import CAMPUSES, csv_text, read_rows, timesheet
 
 HEADER = ",".join(FIELDS)
@@ -126,6 +129,7 @@ def test_large_files_are_cut_without_changing_a_record(spark, hostile_dir, land)
     folder = land({f"site {number % 3}/{number}.csv": text for number, text in enumerate(texts)})
     whole, cut = LandingFolder(spark, folder).read(), LandingFolder(spark, folder, piece_bytes=150).read()
     assert cut.count() > 2 * whole.count()
+    whole, cut = parse_pieces(whole), parse_pieces(cut)
     assert_same_rows(inspect_files(cut).collect(), inspect_files(whole).collect())
     files = number_files(inspect_files(whole))
     assert_same_rows(typed_records(cut, files).collect(), typed_records(whole, files).collect())
@@ -177,7 +181,7 @@ def test_a_missing_landing_folder_fails_the_run(spark, make_data, output_dir):
 @pytest.mark.parametrize("after_writing", [False, True])
 def test_the_upload_stream_survives_a_stop_and_knows_late_copies(spark, land, output_dir, after_writing):
     first, second = csv_text([timesheet(1), timesheet(1)]), csv_text([timesheet(2)])
-    folder = land({"monday/hours.csv": first, "monday/empty.csv": ""})
+    folder = land({"monday/hours.csv": first, "monday/empty.csv": "", "_north.csv": second})
     load_new_files(spark, folder, output_dir)
     land({"friday/hours.csv": first, "friday/other.csv": first, "sunday/hours.csv": second})
     os.utime(f"{folder}/friday/other.csv", (0, 0))
@@ -188,6 +192,7 @@ def test_the_upload_stream_survives_a_stop_and_knows_late_copies(spark, land, ou
     assert {name: line["status"] for name, line in by_key(log, "source_file").items()} == {
         "monday/hours.csv": "ok",
         "monday/empty.csv": "no_text",
+        "_north.csv": "hidden_name",
         "friday/hours.csv": "resent",
         "friday/other.csv": "ok",
         "sunday/hours.csv": "ok",
@@ -201,3 +206,38 @@ def test_the_upload_stream_refuses_a_table_that_it_did_not_write(spark, land, ma
     load_folder(spark, folder, make_data(), output_dir)
     with pytest.raises(ValueError, match="own folder"):
         load_new_files(spark, folder, output_dir)
+
+
+def test_an_unclosed_quote_reads_alike_in_bounded_pieces_and_a_giant_record_is_refused(spark, land, monkeypatch):
+    monkeypatch.setattr(landing, "MAX_RECORD_BYTES", 400)
+    rest = "".join(f'R{number},,"",North\n' for number in range(300))
+    folder = land({"open.csv": f'{HEADER}\nA,"two\nlines","open\n{rest}', "giant.csv": f'{HEADER}\nA\nB,"{rest}",x\n'})
+    whole, cut = (LandingFolder(spark, folder, piece_bytes).read() for piece_bytes in (PIECE_BYTES, 101))
+    assert max(len(piece.csv_text or "") for piece in cut.collect()) < len(HEADER) + 400 + 2 * 101
+    whole, cut = parse_pieces(whole.where("source_file = 'open.csv'")), parse_pieces(cut)
+    files = number_files(inspect_files(cut))
+    assert dict(files.select("source_file", "status").collect()) == {"open.csv": "ok", "giant.csv": "record_too_long"}
+    loaded = typed_records(cut, files).collect()
+    assert len(loaded) == 301
+    assert_same_rows(loaded, typed_records(whole, files).collect())
+
+
+def test_each_file_is_read_once_and_hidden_ones_are_named(spark, land, make_data, output_dir):
+    text = csv_text([timesheet(1)])
+    folder = land({"a.csv": text, "b.csv": text, "_north.csv": text, "x/.late/c.csv": text, "_SUCCESS": ""})
+    os.utime(f"{folder}/a.csv", (86_400, 86_400))
+    with scans_of(spark, "binaryFile.*content") as scans:
+        load_folder(spark, folder, make_data(), output_dir)
+    assert scans == [2]
+    store = TableStore(spark, output_dir)
+    statuses = dict(store.read("load_manifest").select("source_file", "status").collect())
+    assert statuses == {"a.csv": "ok", "b.csv": "ok", "_north.csv": "hidden_name", "x/.late/c.csv": "hidden_name"}
+    assert by_key(store.read("timesheets"))[1]["sent_at"] == datetime(1970, 1, 2)
+
+
+def test_loaded_rows_get_daily_verdicts_for_the_day_of_their_upload(spark, make_data, output_dir):
+    text = csv_text([timesheet(1), timesheet(2, hourly_rate=None)])
+    upload = {"file_id": 1, "sent_at": datetime(2026, 8, 3, 9), "csv_text": text}
+    load_timesheets(spark, make_data(upload_files=[upload]), output_dir)
+    verdicts = stream_daily_verdicts(spark, output_dir).collect()
+    assert len(verdicts) == 9 and (date(2026, 8, 3), 3, 2, 1, False) in verdicts
