@@ -129,5 +129,4 @@ class InSet(Expectation):
         return rows, value.isNotNull() & ~value.isin(list(self.value_set))
 
     def parameters(self):
-        values = self.value_set.inline_values if isinstance(self.value_set, Lookup) else list(self.value_set)
-        return {"value_set": values}
+        return {"value_set": self.value_set if isinstance(self.value_set, Lookup) else list(self.value_set)}

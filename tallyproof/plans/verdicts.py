@@ -8,7 +8,7 @@ from tallyproof.operators.expectations import Suite
 from tallyproof.operators.frames import settled
 from tallyproof.operators.rule_tables import validate_rule_table
 from tallyproof.reports.markdown import validation_markdown
-from tallyproof.reports.results_json import read_results_json, results_json
+from tallyproof.reports.results_json import read_results_json, record_settings, results_json
 from tallyproof.sources.store import TableStore
 from tallyproof.timesheets import rules
 from tallyproof.timesheets.tables import FIELDS, read_campuses, read_table, read_timesheets
@@ -116,7 +116,7 @@ def validate_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_configured_suites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the expectations in the ``expectation_rules`` table. A broken rule is reported, not fatal."""
     timesheets = read_timesheets(spark, data_dir).select(*FIELDS)
-    return validate_rule_table(timesheets, read_table(spark, data_dir, "expectation_rules"))
+    return validate_rule_table(timesheets, read_table(spark, data_dir, "expectation_rules")).drop("problem")
 
 
 def route_by_tier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -139,6 +139,6 @@ def _table_and_suite(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Sui
 def _publish_results(timesheets: DataFrame, suite: Suite, store: TableStore) -> tuple[DataFrame, str]:
     """Validate, write the JSON document, and return the results and the document's path."""
     results, sample = validation.validate_with_sample(timesheets, suite, "row_id")
-    results = settled(results)
-    document = results_json("timesheets", timesheets.schema, suite, results.collect(), sample.collect())
+    results, settings = settled(results), record_settings(suite, store)
+    document = results_json("timesheets", timesheets.schema, suite, settings, results.collect(), sample.collect())
     return results, store.write_document("validation_results.json", document)

@@ -3,13 +3,15 @@
 import json
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 
 from tallyproof.operators.expectations import Expectation, Suite
+from tallyproof.operators.lookup import Lookup
+from tallyproof.sources.store import TableStore
 
 # Sampled values keep their JSON types in the document. A table reads them all as text.
 DOCUMENT_SCHEMA = """
@@ -21,7 +23,8 @@ DOCUMENT_SCHEMA = """
             type: string,
             kwargs: struct<
                 batch_id: string, column: string, mostly: double, min_value: string, max_value: string,
-                strict_min: boolean, strict_max: boolean, value_set: array<string>>,
+                strict_min: boolean, strict_max: boolean, value_set: array<string>,
+                value_set_table: string, value_set_count: bigint>,
             meta: map<string, string>,
             severity: string>,
         result: struct<
@@ -36,8 +39,27 @@ DOCUMENT_SCHEMA = """
 """
 
 
+def record_settings(suite: Suite, store: TableStore) -> dict[int, dict[str, Any]]:
+    """Each rule's settings as the document gives them.
+
+    A lookup can have any size, so its values are stored as a table beside the document, which names and counts them.
+    """
+    recorded = {rule_no: rule.parameters() for rule_no, rule in suite.items()}
+    for rule_no, settings in recorded.items():
+        if isinstance(settings.get("value_set"), Lookup):
+            table = f"value_set_{rule_no}"
+            stored = store.replace(table, settings.pop("value_set").table())
+            settings |= {"value_set_table": table, "value_set_count": stored.count()}
+    return recorded
+
+
 def results_json(
-    table_name: str, schema: T.StructType, suite: Suite, results: Sequence[Row], sample: Sequence[Row]
+    table_name: str,
+    schema: T.StructType,
+    suite: Suite,
+    settings: Mapping[int, dict[str, Any]],
+    results: Sequence[Row],
+    sample: Sequence[Row],
 ) -> str:
     """The document for a suite's results and its sample of unexpected values, in the suite's order."""
     by_rule = {result.rule_no: result for result in results}
@@ -48,7 +70,7 @@ def results_json(
         entries.append(
             {
                 "success": by_rule[rule_no].success,
-                "expectation_config": _configuration(table_name, rule),
+                "expectation_config": _configuration(table_name, rule, settings[rule_no]),
                 "result": {**_figures(rule, by_rule[rule_no]), **_sample(values, [row.row_id for row in sampled])},
                 "meta": {},
                 "exception_info": {"raised_exception": False, "exception_traceback": None, "exception_message": None},
@@ -63,8 +85,8 @@ def read_results_json(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DOCUMENT_SCHEMA).json(path, multiLine=True, mode="FAILFAST")
 
 
-def _configuration(table_name: str, rule: Expectation) -> dict[str, Any]:
-    settings = {name: _portable(value) for name, value in rule.parameters().items()}
+def _configuration(table_name: str, rule: Expectation, settings: dict[str, Any]) -> dict[str, Any]:
+    settings = {name: _portable(value) for name, value in settings.items()}
     tolerance = {} if rule.is_blocker else {"mostly": rule.mostly}
     arguments = {"batch_id": table_name, "column": rule.column, **tolerance, **settings}
     return {"type": rule.kind, "kwargs": arguments, "meta": {}, "severity": "critical"}

@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 
 from tallyproof.plans.findings import findings_report, preview_findings, rank_checks
-from tallyproof.plans.verdicts import validate_suite
-from tests.support.tables import CAMPUSES, timesheet
+from tallyproof.plans.verdicts import validate_suite, write_results_json
+from tallyproof.sources.store import TableStore
+from tests.support.tables import timesheet
 
 
 @pytest.fixture
@@ -52,7 +53,7 @@ def test_validation_documents(spark, data_dir, output_dir):
         assert entry["expectation_config"]["severity"] == "critical"
         assert entry["exception_info"]["raised_exception"] is False
     settings = [entry["expectation_config"]["kwargs"] for entry in document["results"]]
-    assert settings[5]["value_set"] == sorted(CAMPUSES)
+    assert sorted(settings[7]["value_set"]) == ["Approved", "Pending", "Processing", "Rejected"]
     assert settings[6].items() >= {"mostly": 0.95, "min_value": 0, "max_value": 40, "strict_min": True}.items()
     results = [entry["result"] for entry in document["results"]]
     assert results[1]["partial_unexpected_index_list"] == [1, 33]
@@ -77,3 +78,13 @@ def test_a_rerun_replaces_the_report(spark, data_dir, make_data, output_dir, job
     job(spark, make_data(timesheets=[timesheet(1)]), output_dir)
     text = Path(output_dir, report).read_text()
     assert clean_text in text and "| 25 |" not in text
+
+
+@pytest.mark.parametrize("size", [1000, 1001])
+def test_the_document_records_a_whole_lookup_in_the_same_form_at_any_size(spark, make_data, output_dir, size):
+    names = [f"Site {number:04}" for number in range(size)]
+    write_results_json(spark, make_data(valid_campuses=[{"campus": name} for name in names]), output_dir)
+    entry = json.loads(Path(output_dir, "validation_results.json").read_text())["results"][5]
+    settings = {"column": "campus", "mostly": 0.95, "value_set_table": "value_set_6", "value_set_count": size}
+    assert entry["expectation_config"]["kwargs"] == {"batch_id": "timesheets", **settings}
+    assert sorted(row.campus for row in TableStore(spark, output_dir).read("value_set_6").collect()) == names
