@@ -17,8 +17,6 @@ from tallyproof.sources.scratch import Snapshot, snapshot
 # A key is hot if it has this many rows and would fill this share of an average shuffle partition by itself.
 HOT_KEY_ROWS = 20_000
 HOT_KEY_PARTITION_SHARE = 0.25
-# Hot keys beyond the largest ones hold under 0.1% of the rows each, and are left to adaptive execution.
-MAX_HOT_KEYS = 1_000
 PROBE_SHARE = 0.01
 
 # Spark holds compressed file sizes against its broadcast threshold, whereas snapshots are measured uncompressed.
@@ -30,8 +28,10 @@ _SALT = "_salt"
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the hot keys, or None if there are none.
 
-    Frequencies are estimated from a probe. They only steer where rows are processed, never the result.
+    Frequencies are estimated from a probe. They only steer where rows are processed, never the result. As each hot
+    key fills a share of a partition, the number of partitions bounds how many there can be.
     """
+    partitions = shuffle_partitions(rows.sparkSession)
     digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     frequencies = dict(
         rows.select(*keys)
@@ -40,9 +40,9 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         .count()
         .where(F.col("count") >= HOT_KEY_ROWS * PROBE_SHARE)
         .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS + 1)
+        .take(int(partitions / HOT_KEY_PARTITION_SHARE) + 1)
     )
-    partition_size = frequencies.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    partition_size = frequencies.pop(None, 0) / partitions
     hot = [key for key, count in frequencies.items() if count >= HOT_KEY_PARTITION_SHARE * partition_size]
     return digest.isin(hot) if hot else None
 

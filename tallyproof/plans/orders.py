@@ -1,33 +1,19 @@
 """The same kinds of check on another schema: orders, their lines, customers and web events."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyproof.operators.checks import (
-    AtLeast,
-    ForeignKey,
-    InRange,
-    InSequence,
-    NoDuplicates,
-    OneOf,
-    Reconciles,
-    Required,
-)
+from tallyproof.operators.checks import AtLeast, InRange, InSequence, OneOf, Reconciles, Required
 from tallyproof.operators.findings import summarize
-from tallyproof.operators.frames import union_all
-from tallyproof.operators.lookup import Lookup
-from tallyproof.operators.skew import salted_join
+from tallyproof.operators.frames import add_up, union_all
 from tallyproof.sources.store import open_table
 
-LINE_CHECKS = (NoDuplicates("duplicate_line_key", ["l_orderkey", "l_linenumber"]),)
 PRICED_LINE_CHECKS = (
     InRange("quantity_out_of_range", "l_quantity", low=0, high=40),
     Reconciles("price_mismatch", "l_extendedprice", ["l_quantity", "p_retailprice"], tolerance=0.02),
 )
-ORDERED_LINE_CHECKS = (
-    InSequence("shipped_before_ordered", "o_orderdate", "l_shipdate"),
-    Required("line_without_order", not_null=["o_orderkey"]),
-)
-ORDER_FIELDS = Required("missing_order_field", not_null=["o_custkey", "o_orderdate"])
+ORDERED_LINE_CHECKS = (InSequence("shipped_before_ordered", "o_orderdate", "l_shipdate"),)
+ORDER_CHECKS = (Required("missing_order_field", not_null=["o_custkey", "o_orderdate"]),)
 CUSTOMER_CHECKS = (AtLeast("negative_balance", "c_acctbal", 0),)
 EVENT_CHECKS = (OneOf("unknown_event_type", "event_type", ["click", "purchase", "signup", "view"]),)
 
@@ -37,15 +23,29 @@ def summarize_order_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, orders, parts, customers, events = (
         open_table(spark, data_dir, name) for name in ("lineitem", "orders", "part", "customer", "events")
     )
-    prices = parts.selectExpr("p_partkey AS l_partkey", "p_retailprice")
-    order_dates = orders.selectExpr("o_orderkey AS l_orderkey", "o_orderkey", "o_orderdate")
-    has_lines = ForeignKey("order_without_lines", "o_orderkey", Lookup(lines, "l_orderkey"))
+    # Both sides of these joins come straight from a shuffle, so adaptive execution splits their hot keys.
     summaries = [
-        summarize(lines, LINE_CHECKS),
-        summarize(salted_join(lines, prices, ["l_partkey"]), PRICED_LINE_CHECKS),
-        summarize(salted_join(lines, order_dates, ["l_orderkey"]), ORDERED_LINE_CHECKS),
-        summarize(orders, [ORDER_FIELDS, has_lines]),
+        _key_checks(lines, orders),
+        summarize(lines.join(parts, F.expr("l_partkey = p_partkey"), "left"), PRICED_LINE_CHECKS),
+        summarize(lines.join(orders, F.expr("l_orderkey = o_orderkey")), ORDERED_LINE_CHECKS),
+        summarize(orders, ORDER_CHECKS),
         summarize(customers, CUSTOMER_CHECKS),
         summarize(events, EVENT_CHECKS),
     ]
     return union_all(summaries).select("check_name", "failing_rows")
+
+
+def _key_checks(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Repeated line keys and the orphans on both sides, from one tally per order key and without a join."""
+    line_keys = lines.groupBy("l_orderkey", "l_linenumber").count()
+    tallies = [
+        line_keys.selectExpr("l_orderkey AS key", "count AS lines", "bigint(count > 1) AS repeated_keys"),
+        orders.where("o_orderkey IS NOT NULL").selectExpr("o_orderkey AS key", "1L AS orders"),
+    ]
+    offenders = {
+        "duplicate_line_key": "repeated_keys",
+        "line_without_order": "if(orders = 0, lines, 0)",
+        "order_without_lines": "if(lines = 0, orders, 0)",
+    }
+    totals = (f"coalesce(sum({amount}), 0) AS {name}" for name, amount in offenders.items())
+    return add_up(tallies, ["key"]).selectExpr(*totals).unpivot([], list(offenders), "check_name", "failing_rows")

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyproof.operators import skew
 from tallyproof.operators.ordered import carry_forward, running_totals
-from tallyproof.plans import checks, findings, injection, payroll, scorecards, verdicts
+from tallyproof.plans import checks, findings, injection, orders, payroll, scorecards, verdicts
 from tallyproof.session import temporary_settings
 from tests.support.compare import assert_same_rows
-from tests.support.spark_tools import physical_plan
+from tests.support.spark_tools import physical_plan, scans_of
 
 
 @pytest.fixture(params=["copies in many splits", "distinct rows in one split"])
@@ -57,6 +57,29 @@ def test_first_rows_are_picked_before_the_shuffle(spark, small_dir, job):
     assert re.search("WindowGroupLimit.*Partial", physical_plan(job(spark, small_dir)))
 
 
+@pytest.mark.parametrize(
+    "job, table, passes",
+    [
+        (orders.summarize_order_checks, "lineitem", 3),
+        (injection.build_defective_dataset, "timesheets.parquet|answer_key", 4),
+        (verdicts.validate_configured_suites, "timesheets.parquet", 1),
+    ],
+)
+def test_large_tables_are_read_a_fixed_number_of_times(spark, small_dir, job, table, passes):
+    with scans_of(spark, table) as scans:
+        result = job(spark, small_dir)
+        if job is not injection.build_defective_dataset:
+            result.collect()
+    assert len(scans) == passes
+
+
+def test_every_hot_key_is_found_however_many_there_are(spark, large_scale_plans):
+    rows = spark.range(1500 * 20).selectExpr("id % 1500 AS key")
+    wide = {"spark.sql.shuffle.partitions": "400", "spark.sql.adaptive.coalescePartitions.enabled": "true"}
+    with temporary_settings(spark, wide):
+        assert rows.where(~skew.hot_key_test(rows, ["key"])).isEmpty()
+
+
 def test_planting_defects_shuffles_no_rows(spark, small_dir):
     assert "Exchange" not in physical_plan(injection.inject_perturbations(spark, small_dir))
 
