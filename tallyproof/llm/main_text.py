@@ -25,6 +25,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A class such as "has-sidebar" or "tag-social" describes an element's surroundings or subject, not the element.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S+")
+_WRAPPER_SHARE = 0.95
 _MENU_LINKS = 2
 _MENU_LINK_SHARE = 0.7
 
@@ -55,11 +56,12 @@ class _Cut:
 
     def __init__(self, page: Page):
         self.pieces, self._root, self._elements = list(page.pieces), page.root, page.elements
-        self._starts: dict[str, list[int]] = {"h1": [], "article": [], "main": []}
+        self._starts: dict[str, list[int]] = {"h1": [], "article": [], "main": [], "p": []}
         for element in page.elements:
             if (part := _part(element)) in self._starts:
                 self._starts[part].append(element.start)
         self._measure()
+        self._page_size = self._size(page.root)
 
     def erase(self, elements: Iterable[Element]) -> int:
         """Erase elements given in page order, and count the outermost ones."""
@@ -153,7 +155,10 @@ class _Cut:
 
     def _wraps_article(self, element: Element) -> bool:
         has_title, has_article = self.holds(element, "h1"), self.holds(element, "article")
-        return self.holds(element, "main") or has_title + has_article + self.is_most(element) >= 2
+        if self.holds(element, "main") or has_title + has_article + self.is_most(element) >= 2:
+            return True
+        is_whole_page = self._size(element) >= _WRAPPER_SHARE * self._page_size
+        return is_whole_page and element.tag in ("div", "form") and self.holds(element, "p")
 
     def _is_byline(self, element: Element) -> bool:
         return element.tag in BLOCKS and element.tag not in HEADINGS and not self.holds(element, "h1")

@@ -47,8 +47,9 @@ def test_the_story_is_found_in_any_layout(html):
         ("bare &#" + "9" * 5000 + ";<script>never closed", "bare �"),
         ("<div>" * 20_000 + "deep", "deep"),
         (f"<nav>{LINKS}</nav>", ""),
+        ("<form><nav>Home</nav><p>A whole page in a form</p></form>", "A whole page in a form"),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_broken_markup_is_read_like_a_browser_would(html, text):
     assert main_text(Page(html))[0] == text
