@@ -61,9 +61,15 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the language of every page, with a text model learned from the documents."""
-    model = language_id.fit_text_model(read_texts(spark, data_dir, "documents"))
-    return language_id.identify(read_texts(spark, data_dir, "pages"), model)
+    """Name the language of every page and every document. Each row has either a ``page_id`` or a ``doc_id``.
+
+    The text model is learned from the documents, without the held-out fifth, on which its accuracy can be measured.
+    """
+    docs = read_texts(spark, data_dir, "documents")
+    model = language_id.fit_text_model(docs.where(~_is_held_out()))
+    of_pages = language_id.identify(read_texts(spark, data_dir, "pages"), model)
+    both = of_pages.unionByName(language_id.identify_documents(docs, model), allowMissingColumns=True)
+    return both.select("doc_id", *of_pages.columns)
 
 
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +82,7 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a classifier that has seen no label of the ``held_out`` fifth of the ids."""
-    docs = read_texts(spark, data_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+    docs, held_out = read_texts(spark, data_dir, "documents"), _is_held_out()
     classifier = quality_classifier.fit_classifier(docs, open_table(spark, data_dir, "labels").where(~held_out))
     scored = quality_classifier.classify(docs, classifier, QUALITY_THRESHOLD)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
@@ -133,3 +138,7 @@ def find_secrets(spark: SparkSession, data_dir: str, rank_file: str | None = Non
         listed(F.col("secrets")).alias("spans"),
         F.size(of_kind(secret_scan.RANDOM)).cast("long").alias("n_random"),
     )
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0

@@ -1,4 +1,4 @@
-"""The language of web pages, by Bayes' rule over their text, their markup and their address.
+"""The language of web pages and documents, by Bayes' rule over their text, their markup and their address.
 
     P(language | page)  ~  P(text | language) * P(declared language | language) * P(language | host)
 
@@ -51,6 +51,8 @@ _DECLARATIONS = (
     re.compile(r"""<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*+=\s*+["']?([a-z]{2,3})\b""", re.IGNORECASE),
 )
 _LEVELS = ("suffix", "domain", "host")
+_OWN_EVIDENCE = "log_likelihoods ARRAY<DOUBLE>, vote ARRAY<DOUBLE>, declared_lang STRING, claim INT"
+_RESULTS = ("host", "lang", "confidence", "text_lang", "declared_lang", "host_lang")
 
 
 @dataclass(frozen=True)
@@ -99,7 +101,42 @@ def identify(pages: DataFrame, model: TextModel, prior_pages: float = 5.0) -> Da
     decides. A declaration of a language that the model lacks is no evidence. A page without a host takes the prior
     of the crawl. Ties go to the first language in the alphabet, repeated rows each vote, and other columns are ignored.
     """
-    evidence = staged(_read_evidence(pages, model))
+
+    def read(sources: pa.Array) -> dict:
+        markup = sources.to_pylist()
+        texts = pa.array([_readable_text(html) for html in markup], pa.large_string())
+        return _own_evidence(model, texts, [_declared_language(html) for html in markup])
+
+    hosted = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), "html")
+    fused = _fuse(add_columns(hosted, read, _OWN_EVIDENCE, whole_text("html")).drop("html"), model, prior_pages)
+    return fused.select("page_id", "url", *_RESULTS)
+
+
+def identify_documents(docs: DataFrame, model: TextModel, prior_pages: float = 5.0) -> DataFrame:
+    """Like :func:`identify`, with a row per ``doc_id``. A plain ``text`` declares nothing; ``source`` is its host."""
+
+    def read(texts: pa.Array) -> dict:
+        return _own_evidence(model, texts, [None] * len(texts))
+
+    hosted = docs.select("doc_id", whole_text("source").alias("host"), "text")
+    fused = _fuse(add_columns(hosted, read, _OWN_EVIDENCE, whole_text("text")).drop("text"), model, prior_pages)
+    return fused.select("doc_id", *_RESULTS)
+
+
+def _own_evidence(model: TextModel, texts: pa.Array, declared: list[str | None]) -> dict:
+    """What each row says by itself. ``claim`` numbers the declared language from 1, or is 0."""
+    claims = {language: number for number, language in enumerate(model.languages, 1)}
+    likelihoods = model.log_likelihoods(texts)
+    return {
+        "log_likelihoods": list(likelihoods),
+        "vote": list(_normalised(np.exp(likelihoods)) * likelihoods.any(axis=1, keepdims=True)),
+        "declared_lang": declared,
+        "claim": [claims.get(language, 0) for language in declared],
+    }
+
+
+def _fuse(own: DataFrame, model: TextModel, prior_pages: float) -> DataFrame:
+    evidence = staged(own.withColumns({"domain": domain_of(F.col("host")), "suffix": suffix_of(F.col("host"))}))
     totals = F.array(*(F.sum(F.col("vote")[place]) for place in range(len(model.languages))))
     tallies = checkpointed(evidence.groupBy(*_LEVELS, "claim").agg(totals.alias("vote")))
     by_claim = np.zeros((len(model.languages) + 1, len(model.languages)))
@@ -114,29 +151,7 @@ def identify(pages: DataFrame, model: TextModel, prior_pages: float = 5.0) -> Da
     inputs = [F.col(name) for name in ("log_likelihoods", "vote", "claim", "suffix")]
     inputs += [F.coalesce(f"{level}_votes", "vote") for level in _LEVELS]
     fields = "lang STRING, confidence DOUBLE, text_lang STRING, host_lang STRING"
-    fused = add_columns(informed, fusion.decide, fields, *inputs)
-    return fused.select("page_id", "url", "host", "lang", "confidence", "text_lang", "declared_lang", "host_lang")
-
-
-def _read_evidence(pages: DataFrame, model: TextModel) -> DataFrame:
-    """What each page says by itself. ``claim`` numbers the declared language from 1, or is 0."""
-    claims = {language: number for number, language in enumerate(model.languages, 1)}
-
-    def read(sources: pa.Array) -> dict:
-        markup = sources.to_pylist()
-        likelihoods = model.log_likelihoods(pa.array([_readable_text(html) for html in markup], pa.large_string()))
-        declared = [_declared_language(html) for html in markup]
-        return {
-            "log_likelihoods": list(likelihoods),
-            "vote": list(_normalised(np.exp(likelihoods)) * likelihoods.any(axis=1, keepdims=True)),
-            "declared_lang": declared,
-            "claim": [claims.get(language, 0) for language in declared],
-        }
-
-    fields = "log_likelihoods ARRAY<DOUBLE>, vote ARRAY<DOUBLE>, declared_lang STRING, claim INT"
-    evidence = add_columns(pages.select("page_id", "url", "html"), read, fields, whole_text("html")).drop("html")
-    hosted = evidence.withColumn("host", host_of(F.col("url")))
-    return hosted.withColumns({"domain": domain_of(F.col("host")), "suffix": suffix_of(F.col("host"))})
+    return add_columns(informed, fusion.decide, fields, *inputs)
 
 
 class _Fusion:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyproof.llm import language_id
 from tallyproof.llm.addresses import domain_of, suffix_of
-from tests.llm.corpus import pages, results, with_clashes
+from tests.llm.corpus import DOCUMENT, pages, results, with_clashes
 
 SAMPLES = {
     "de": "der schnelle braune fuchs springt über den faulen hund und läuft durch die straße",
@@ -42,6 +42,13 @@ def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_silent(spark,
     assert rows[6]["text_lang"] is None and rows[6]["confidence"] == pytest.approx(61 / 104)
 
 
+def test_a_document_without_letters_takes_the_language_of_its_source(spark, model):
+    rows = [(None, "novels"), ("", None), *[(SAMPLES["fr"], "novels")] * 9, *[(SAMPLES["en"], "news")] * 12]
+    docs = spark.createDataFrame([(place, *row) for place, row in enumerate(rows)], f"{DOCUMENT}, source string")
+    identified = results(language_id.identify_documents(with_clashes(docs, "lang", "host"), model))
+    assert [row["lang"] for row in identified] == ["fr", "en"] + ["fr"] * 9 + ["en"] * 12
+
+
 def test_ties_and_empty_tables(spark, model):
     tied = language_id.identify(pages(spark, [(None, None)]), model).first()
     assert (tied.lang, tied.confidence) == ("de", pytest.approx(1 / 3))
