@@ -82,7 +82,8 @@ def _listed(rules: DataFrame, counts: DataFrame) -> DataFrame:
 
 def _within_bounds(rules: DataFrame, counts: DataFrame) -> DataFrame:
     """Sort the bounds in among the values, each on its ``side`` of an equal value, and count what lies between."""
-    ranges = rules.where("kind = 'between'").fillna({"min_value": -math.inf, "max_value": math.inf})
+    ranges = rules.where("kind = 'between'").withColumn("strict_min", F.expr("strict_min AND min_value IS NOT NULL"))
+    ranges = ranges.fillna({"min_value": -math.inf, "max_value": math.inf})
     both_bounds = "stack(2, min_value, if(strict_min, 1, -1), -1, max_value, 1, 1) AS (number, side, sign)"
     values = counts.where("number IS NOT NULL").selectExpr("column_name", "number", "0 AS side", "count")
     mixed = union_all([values, ranges.selectExpr("rule_id", "column_name", both_bounds)])
