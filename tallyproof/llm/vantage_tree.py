@@ -10,7 +10,7 @@ A tree over a sample deals the fingerprints out to shards. Each shard then searc
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, islice, pairwise
+from itertools import groupby, islice, pairwise, repeat
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -181,7 +181,9 @@ def _link_shard(arrivals: Iterable[tuple], reach: int) -> Iterator[tuple[np.ndar
         while tree and (visitors := list(islice(parts, _VISITOR_BATCHES))):
             edges = set()
             for guests, hosts in tree.neighbours(_NOBODY, np.concatenate(visitors), reach):
-                edges.update(zip(guests.tolist(), leaders[np.searchsorted(residents, hosts)].tolist()))
+                touched = leaders[np.searchsorted(residents, hosts)]
+                for leader in np.unique(touched):
+                    edges.update(zip(np.unique(guests[touched == leader]).tolist(), repeat(int(leader))))
             if edges:
                 yield tuple(np.array(ends, np.uint64) for ends in zip(*edges))
 
