@@ -178,4 +178,7 @@ def test_weeks_are_missing_only_within_unbroken_appointments(spark, make_data):
     ]
     mistyped = timesheet(99, employee_id="renewed", pay_period_end="2062-01-03")
     gaps = missing_timesheet_weeks(spark, make_data(timesheets=[*rows, mistyped], employees=employees))
-    assert gaps.collect() == [("renewed", date(2026, 1, 5), date(2026, 1, 19), 3)]
+    assert sorted(gaps.collect()) == [
+        ("renewed", date(2026, 1, 5), date(2026, 1, 19), 3, False),
+        ("renewed", date(2026, 2, 23), date(2061, 12, 26), 1871, True),
+    ]
