@@ -37,6 +37,14 @@ def guess_day(text: Column, month_first: bool) -> Column:
     return F.regexp_extract(rewritten, r"\A\d{4}-\d\d?-\d\d?\z", 0).try_cast("date")
 
 
+def mend_day(text: Column) -> Column:
+    """A malformed text as ``yyyy-MM-dd`` if it can mean only one day. Any other text stays as it is."""
+    readings = F.array_distinct(F.array_compact(F.array(guess_day(text, True), guess_day(text, False))))
+    # As a lambda's argument the costly readings are worked out once, and only for malformed texts.
+    only = F.transform(F.array(readings), lambda days: F.when(F.size(days) == 1, F.get(days, 0)))[0]
+    return F.coalesce(F.when(parse_day(text).isNull(), only.cast("string")), text)
+
+
 def week_start(day: Column) -> Column:
     """The Monday on or before a date."""
     return F.trunc(day, "week")

@@ -1,4 +1,4 @@
-"""Empty and blank text, and the shape of a text."""
+"""Empty and blank text, and the plain form and the shape of a text."""
 
 import string
 
@@ -16,6 +16,11 @@ def is_blank(text: Column) -> Column:
     return F.trim(text) == ""
 
 
+def plain_form(text: Column) -> Column:
+    """The text without outer spaces and with A-Z in lower case. Other letters and other white space stay."""
+    return F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase)
+
+
 def shape_of(text: Column) -> Column:
     """The text with every ASCII digit as 9, capital as A and small letter as a."""
     symbols = string.digits + string.ascii_uppercase + string.ascii_lowercase

@@ -33,6 +33,13 @@ def flag_any(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return _drop_helpers(prepared.withColumn("flagged", holds(any_of(conditions.values()))), rows, prepared)
 
 
+def count_failures(rows: DataFrame, checks: Sequence[Check], name: str) -> DataFrame:
+    """Add a column with the number of checks that each row fails."""
+    prepared, conditions = evaluate_checks(rows, checks)
+    failures = sum((holds(fails).cast("int") for fails in conditions.values()), F.lit(0))
+    return _drop_helpers(prepared.withColumn(name, failures), rows, prepared)
+
+
 def count_flagged(rows: DataFrame, checks: Sequence[Check], keys: Sequence[str]) -> DataFrame:
     """Per group, its ``row_count`` and the ``flagged_rows`` that fail any check."""
     groups = flag_any(rows, checks).groupBy(*keys)

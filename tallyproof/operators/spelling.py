@@ -7,13 +7,15 @@ most k places, so an equi-join on segments finds every close pair (Li, Deng, Wan
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyproof.functions.text import plain_form
 from tallyproof.operators.lookup import Lookup
+from tallyproof.operators.skew import sized_join
 
 
 def nearest_spelling(values: DataFrame, column: str, allowed: Lookup, max_distance: int = 2) -> DataFrame:
     """Add ``suggestion`` and ``edit_distance`` to distinct values; both are null if nothing is close enough.
 
-    Case and outer spaces are ignored. Ties go to the first allowed text by code point.
+    Case and outer spaces are ignored. Ties go to the first allowed text by code point, and are marked ``tied``.
     """
     segment_no = F.explode(F.sequence(F.lit(0), F.lit(max_distance)))
     offset = F.explode(F.sequence(F.lit(-max_distance), F.lit(max_distance)))
@@ -35,14 +37,31 @@ def nearest_spelling(values: DataFrame, column: str, allowed: Lookup, max_distan
     )
     distance = F.levenshtein("_text", "_target", max_distance)
     candidate = F.when(distance >= 0, F.struct(distance.alias("edit_distance"), "suggestion"))
+    reversed_candidate = F.when(distance >= 0, F.struct((-distance).alias("closeness"), "suggestion"))
+    tied = F.expr("(_first.suggestion <> _last.suggestion) IS TRUE AS tied")
     return (
         probes.join(index, ["_length", "_segment_no", "_segment"], "left")
         .groupBy(*values.columns)
-        .agg(F.min(candidate).alias("_nearest"))
-        .select(*values.columns, "_nearest.suggestion", "_nearest.edit_distance")
+        .agg(F.min(candidate).alias("_first"), F.max(reversed_candidate).alias("_last"))
+        .select(*values.columns, "_first.suggestion", "_first.edit_distance", tied)
     )
 
 
+def same_spelling(values: DataFrame, column: str, allowed: Lookup) -> DataFrame:
+    """The distinct values that equal just one allowed text, the ``suggestion``, but for ASCII case and outer spaces."""
+    by_form = allowed.table().groupBy(plain_form(F.col(allowed.column)).alias("_form"))
+    sole = by_form.agg(F.min(allowed.column).alias("suggestion"), F.count("*").alias("_texts")).where("_texts = 1")
+    matched = values.withColumn("_form", plain_form(F.col(column))).join(sole, "_form")
+    return matched.select(*values.columns, "suggestion")
+
+
+def respell(rows: DataFrame, column: str, suggestions: DataFrame) -> DataFrame:
+    """Replace each value of a column by its ``suggestion``, if it has one. Null and empty texts never change."""
+    changes = suggestions.where((F.col(column) != "") & (F.col(column) != F.col("suggestion")))
+    joined = sized_join(rows, changes.select(column, F.col("suggestion").alias("_respelled")), [column])
+    return joined.withColumn(column, F.coalesce("_respelled", column)).drop("_respelled")
+
+
 def _folded(column: str) -> Column:
     return F.lower(F.trim(column))
 

@@ -7,7 +7,7 @@ from tallyproof.operators.findings import flag_each
 from tallyproof.operators.frames import union_all, without_nan
 from tallyproof.operators.ordered import first_free_id, running_totals
 from tallyproof.operators.skew import sized_join
-from tallyproof.sources.store import TableStore
+from tallyproof.sources.store import Draft, TableStore
 from tallyproof.timesheets import rules
 from tallyproof.timesheets.corrections import as_corrected_rows, is_actionable, is_replace, latest_corrections
 from tallyproof.timesheets.tables import FIELDS, read_campuses, read_table, read_timesheets
@@ -26,11 +26,15 @@ def apply_corrections(spark: SparkSession, data_dir: str, output_dir: str | None
     remembered = (store.read(table) for table in ("applied_corrections", "ignored_corrections") if store.has(table))
     corrections = union_all([read_table(spark, data_dir, "timesheet_corrections"), *remembered])
     with store.publish() as draft:
-        draft.replace("ignored_corrections", corrections.where(~is_actionable()).distinct())
-        winners = draft.replace("applied_corrections", latest_corrections(corrections))
-        untouched = sized_join(current, winners.select("record_id"), ["record_id"], "anti")
-        merged = union_all([untouched, _replacement_rows(winners, current)])
-        return draft.replace("timesheets", merged).select("origin", "origin_id", *FIELDS)
+        return merge_corrections(draft, current, corrections).select("origin", "origin_id", *FIELDS)
+
+
+def merge_corrections(draft: Draft, current: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Write the three tables of :func:`apply_corrections` for rows that carry their origin, and return the merge."""
+    draft.replace("ignored_corrections", corrections.where(~is_actionable()).distinct())
+    winners = draft.replace("applied_corrections", latest_corrections(corrections))
+    untouched = sized_join(current, winners.select("record_id"), ["record_id"], "anti")
+    return draft.replace("timesheets", union_all([untouched, _replacement_rows(winners, current)]))
 
 
 def _with_origin(timesheets: DataFrame) -> DataFrame:

@@ -1,25 +1,39 @@
-"""Likely causes and fixes for findings, so that each goes to the right desk."""
+"""Likely causes and fixes for findings, and the repair of those whose fix is certain."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyproof.functions.dates import guess_day, parse_day
-from tallyproof.functions.logic import all_of, any_of, first_label
+from tallyproof.functions.dates import guess_day, mend_day, parse_day
+from tallyproof.functions.logic import all_of, any_of, first_label, labels_where
 from tallyproof.functions.numbers import is_finite
-from tallyproof.operators.spelling import nearest_spelling
-from tallyproof.timesheets.rules import PAY_RECONCILES, PAY_TOLERANCE, known_campus
-from tallyproof.timesheets.tables import DATE_FIELDS, MEASURES, read_campuses, read_timesheets
+from tallyproof.operators.checks import Check
+from tallyproof.operators.findings import count_failures, summarize
+from tallyproof.operators.lookup import Lookup
+from tallyproof.operators.spelling import nearest_spelling, respell, same_spelling
+from tallyproof.sources.scratch import staged
+from tallyproof.sources.store import TableStore
+from tallyproof.timesheets.rules import (
+    PAY_RECONCILES,
+    PAY_STATUSES,
+    PAY_TOLERANCE,
+    all_checks,
+    known_campus,
+    row_checks,
+)
+from tallyproof.timesheets.tables import DATE_FIELDS, MEASURES, read_campuses, read_table, read_timesheets
 
 # The factors by which a misplaced decimal point typically changes an amount.
 DECIMAL_SHIFTS = (10, 100)
+# The fields that a repair may change, in table order.
+REPAIRED_FIELDS = ("employee_id", "campus", "pay_period_end", "pay_status", "submitted_date", "approved_date")
 
 
 def suggest_campus_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unknown campus with the valid one at most two edits away. Without one, it is probably no typo."""
-    campuses = read_campuses(spark, data_dir)
-    unknown = known_campus(campuses).offenders(read_timesheets(spark, data_dir))
-    counts = unknown.groupBy("campus").agg(F.expr("count(*) AS row_count"))
-    return nearest_spelling(counts, "campus", campuses).withColumnRenamed("suggestion", "suggested_campus")
+    nearest = _nearest_campuses(read_timesheets(spark, data_dir), read_campuses(spark, data_dir))
+    return nearest.drop("tied").withColumnRenamed("suggestion", "suggested_campus")
 
 
 def suggest_date_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +77,61 @@ def diagnose_pay_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
         first_label(causes, otherwise="overpaid").alias("cause"),
         F.try_divide(paid, due).alias("pay_ratio"),
     )
+
+
+def repair_timesheets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply every fix that can be read in only one way, and return the changed rows with their failed checks.
+
+    A campus becomes the one nearest valid campus within two edits, a date in another layout becomes ``yyyy-MM-dd``,
+    and a status or an employee id becomes the one allowed value that differs only in case or outer spaces. Ties,
+    nulls and empty texts stay, and a second repair changes nothing.
+
+    The output folder gets all rows as ``timesheets`` beside ``valid_campuses``, each changed value in ``change_log``,
+    and the checks' totals before and after in ``repair_summary``. These tables are replaced together.
+    """
+    if output_dir and output_dir.rstrip("/") == data_dir.rstrip("/"):
+        raise ValueError("The repaired table would hide its source; name another output folder")
+    timesheets, campuses = read_timesheets(spark, data_dir), read_campuses(spark, data_dir)
+    repaired = _repaired(timesheets, campuses, Lookup(read_table(spark, data_dir, "employees"), "employee_id"))
+    differences = {name: F.col(name) != F.col(f"before.{name}") for name in REPAIRED_FIELDS}
+    marked = repaired.withColumn("repaired_fields", labels_where(differences)).where("repaired_fields <> ''")
+    changed = staged(marked.select("row_id", *REPAIRED_FIELDS, "repaired_fields", *MEASURES, "before"))
+    with TableStore(spark, output_dir).publish() as draft:
+        stored = draft.replace("timesheets", repaired.select(timesheets.columns))
+        draft.replace("valid_campuses", campuses.table())
+        draft.replace("change_log", _change_log(changed))
+        draft.replace("repair_summary", _totals(timesheets, stored, all_checks(campuses)))
+
+    checks = row_checks(campuses)
+    judged = count_failures(changed, checks, "failed_after").withColumn("after", F.struct(*REPAIRED_FIELDS))
+    reverted = judged.withColumns({name: F.col(f"before.{name}") for name in REPAIRED_FIELDS})
+    compared = count_failures(reverted, checks, "failed_before")
+    return compared.select("row_id", "after.*", "repaired_fields", "failed_before", "failed_after")
+
+
+def _nearest_campuses(timesheets: DataFrame, campuses: Lookup) -> DataFrame:
+    counts = known_campus(campuses).offenders(timesheets).groupBy("campus").agg(F.expr("count(*) AS row_count"))
+    return nearest_spelling(counts, "campus", campuses)
+
+
+def _repaired(timesheets: DataFrame, campuses: Lookup, employees: Lookup) -> DataFrame:
+    """All rows with their fixes, and their former values in ``before``. A spelling is looked up once, not per row."""
+    rows = timesheets.withColumn("before", F.struct(*REPAIRED_FIELDS))
+    for allowed in (employees, Lookup.of_texts(timesheets.sparkSession, "pay_status", PAY_STATUSES)):
+        field = allowed.column
+        rows = respell(rows, field, same_spelling(timesheets.select(field).distinct(), field, allowed))
+    rows = respell(rows, "campus", _nearest_campuses(timesheets, campuses).where("NOT tied"))
+    return rows.withColumns({name: mend_day(F.col(name)) for name in DATE_FIELDS})
+
+
+def _change_log(changed: DataFrame) -> DataFrame:
+    entries = ", ".join(f"'{name}', before.{name}, {name}" for name in REPAIRED_FIELDS)
+    values = changed.selectExpr("row_id", f"stack({len(REPAIRED_FIELDS)}, {entries}) AS (field, old_value, new_value)")
+    return values.where("old_value <> new_value")
+
+
+def _totals(before: DataFrame, after: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    earlier = summarize(before, checks).withColumnRenamed("failing_rows", "failing_before")
+    later = summarize(after, checks).selectExpr("check_no", "failing_rows AS failing_after")
+    both = earlier.join(later, "check_no")
+    return both.select("check_no", "check_name", "failing_before", "failing_after", "total_rows")

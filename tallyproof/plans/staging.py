@@ -7,11 +7,19 @@ from pyspark.sql import functions as F
 
 from tallyproof.operators.coercion import coerce, refused_groups, screen
 from tallyproof.operators.frames import union_all
-from tallyproof.operators.ordered import running_totals
+from tallyproof.operators.ordered import first_free_id, running_totals
 from tallyproof.operators.skew import sized_join
 from tallyproof.sources.scratch import snapshot
 from tallyproof.sources.store import TableStore
-from tallyproof.timesheets.tables import EMPTY_AS_NULL, FIELDS, MEASURES, TIMESHEET_SCHEMA, read_table, read_timesheets
+from tallyproof.timesheets.tables import (
+    EMPTY_AS_NULL,
+    FIELDS,
+    MEASURES,
+    STORED_COLUMNS,
+    TIMESHEET_SCHEMA,
+    read_table,
+    read_timesheets,
+)
 
 log = logging.getLogger(__name__)
 
@@ -78,21 +86,24 @@ def append_batches(store: TableStore, records: DataFrame, loaded_at: str | None
         if records.isEmpty():
             return
     stored = store.read("timesheets")
-    extent = stored.selectExpr("count(*)", "coalesce(max(row_id), 0)", "string(max(sent_at))")
-    stored_rows, last_row_id, last_sent_at = extent.first()
-    sent_at = F.lit(loaded_at or last_sent_at).cast("timestamp_ntz")
     good, bad = screen(records, TIMESHEET_SCHEMA)
-    typed = coerce(good, TIMESHEET_SCHEMA, EMPTY_AS_NULL)
-    numbered = running_totals(typed, [], ["batch_id", "row_id"], {"place": F.lit(1)}).select(
-        (last_row_id + F.col("place")).alias("row_id"), *FIELDS, "batch_id", sent_at.alias("sent_at")
-    )
+    numbered = as_next_rows(stored, good, loaded_at).select(*STORED_COLUMNS)
     with store.publish() as draft:
         appended = draft.append("timesheets", numbered)
         refused = draft.append("refused_records", bad)
-        draft.append("loaded_batches", _batch_log(stored, stored_rows, appended, refused))
+        draft.append("loaded_batches", _batch_log(stored, appended, refused))
+
+
+def as_next_rows(stored: DataFrame, records: DataFrame, loaded_at: str | None = None) -> DataFrame:
+    """Type screened text records, and give them a ``sent_at`` and unused row ids that rise by batch and row."""
+    sent_at = loaded_at or stored.selectExpr("string(max(sent_at))").first()[0]
+    typed = coerce(records, TIMESHEET_SCHEMA, EMPTY_AS_NULL)
+    numbered = running_totals(typed, [], ["batch_id", "row_id"], {"place": F.lit(1)})
+    row_id = F.lit(first_free_id(stored, "row_id", numbered.count())) + (F.col("place") - 1)
+    return numbered.withColumns({"row_id": row_id, "sent_at": F.lit(sent_at).cast("timestamp_ntz")}).drop("place")
 
 
-def _batch_log(stored: DataFrame, stored_rows: int, appended: DataFrame, refused: DataFrame) -> DataFrame:
+def _batch_log(stored: DataFrame, appended: DataFrame, refused: DataFrame) -> DataFrame:
     # Every appended row with an id repeats one, except the first row of an id that is new to the table.
     with_id = appended.where("record_id <> ''")
     first_seen = snapshot(with_id.groupBy("record_id").agg(F.expr("min(batch_id) AS batch_id")))
@@ -113,4 +124,4 @@ def _batch_log(stored: DataFrame, stored_rows: int, appended: DataFrame, refused
         )
     )
     growth = running_totals(batches, [], ["batch_id"], {"table_rows": F.col("appended_rows")})
-    return growth.withColumn("table_rows", F.col("table_rows") + stored_rows)
+    return growth.withColumn("table_rows", F.col("table_rows") + stored.count())

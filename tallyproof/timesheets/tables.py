@@ -22,6 +22,7 @@ FIELDS = (
     "approved_date",
     "supervisor_id",
 )
+STORED_COLUMNS = ("row_id", *FIELDS, "batch_id", "sent_at")
 MEASURES = ("hours_worked", "hourly_rate", "calculated_pay")
 ID_FIELDS = ("record_id", "employee_id", "supervisor_id")
 DATE_FIELDS = ("pay_period_end", "submitted_date", "approved_date")

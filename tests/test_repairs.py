@@ -1,4 +1,4 @@
-"""Suggested fixes. The misspellings are made up for the tests."""
+"""Suggested and applied fixes. The misspellings are made up for the tests."""
 
 import itertools
 from collections import Counter
@@ -6,9 +6,12 @@ from datetime import date
 
 import pytest
 
-from tallyproof.plans.repairs import suggest_campus_fixes, suggest_date_fixes
+from tallyproof.plans.checks import check_foreign_key
+from tallyproof.plans.repairs import REPAIRED_FIELDS, repair_timesheets, suggest_campus_fixes, suggest_date_fixes
+from tallyproof.sources.store import TableStore
+from tallyproof.timesheets.tables import read_table
 from tests.support.brute_force import edit_distance
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, by_key
 from tests.support.tables import read_rows, timesheet
 
 
@@ -45,3 +48,65 @@ def test_dates_are_only_suggested_where_the_layout_alone_is_wrong(spark, make_da
     data_dir = make_data(timesheets=[timesheet(row_id, approved_date=text) for row_id, text in enumerate(texts)])
     expected = [("approved_date", text, 2, *fix) for text, fix in fixes.items()]
     assert_same_rows(suggest_date_fixes(spark, data_dir).collect(), expected)
+
+
+@pytest.mark.parametrize("plans", [None, "large_scale_plans"])
+def test_only_certain_fixes_are_applied_and_each_is_logged(spark, request, make_data, output_dir, plans):
+    if plans:
+        request.getfixturevalue(plans)
+    rows = [
+        timesheet(1, employee_id=" emp-1", campus="Nortg", pay_status="APPROVED "),
+        timesheet(2, pay_period_end="3 Jan 2026", submitted_date="2026/01/05"),
+        timesheet(3, approved_date="2026/01/04", hours_worked=float("nan")),
+        timesheet(4, employee_id="Emp-2", campus="Dock 3", approved_date="03/07/2026", pay_status="Paid"),
+        timesheet(5, employee_id="émp-3", campus="", submitted_date="", pay_status="Approved\t"),
+        timesheet(6, **dict.fromkeys(REPAIRED_FIELDS)),
+        timesheet(7, employee_id="emp-2", campus="dock 2"),
+    ]
+    data_dir = make_data(
+        timesheets=rows,
+        employees=[{"employee_id": name} for name in ("EMP-1", "EMP-1", "EMP-2", "emp-2", "ÉMP-3")],
+        valid_campuses=[{"campus": name} for name in ("North", "Dock 1", "Dock 2", "A")],
+    )
+    clean = ("EMP-1", "North", "2026-01-03", "Approved", "2026-01-05", "2026-01-06")
+    changed = [
+        (1, *clean, "employee_id,campus,pay_status", 2, 0),
+        (2, *clean, "pay_period_end,submitted_date", 1, 0),
+        (3, *clean[:5], "2026-01-04", "approved_date", 0, 1),
+        (7, "emp-2", "Dock 2", *clean[2:], "campus", 1, 0),
+    ]
+    assert_same_rows(repair_timesheets(spark, data_dir, output_dir).collect(), changed)
+
+    store = TableStore(spark, output_dir)
+    log = [
+        (1, "employee_id", " emp-1", "EMP-1"),
+        (1, "campus", "Nortg", "North"),
+        (1, "pay_status", "APPROVED ", "Approved"),
+        (2, "pay_period_end", "3 Jan 2026", "2026-01-03"),
+        (2, "submitted_date", "2026/01/05", "2026-01-05"),
+        (3, "approved_date", "2026/01/04", "2026-01-04"),
+        (7, "campus", "dock 2", "Dock 2"),
+    ]
+    assert_same_rows(store.read("change_log").collect(), log)
+    totals = by_key(store.read("repair_summary"), "check_name")
+    assert len(totals) == 8 and tuple(totals["invalid_campus_code"].values()) == (7, "invalid_campus_code", 4, 2, 7)
+    assert sorted(by_key(check_foreign_key(spark, output_dir))) == [4, 5]
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "hostile_dir", "empty_dir"])
+def test_the_log_explains_the_repaired_table_and_a_second_repair_changes_nothing(spark, request, output_dir, tables):
+    data_dir, store = request.getfixturevalue(tables), TableStore(spark, output_dir)
+    changed = by_key(repair_timesheets(spark, data_dir, output_dir))
+    expected = {row["row_id"]: row for row in read_rows(data_dir, "timesheets", keep_nan=True)}
+    for row_id, field, old_value, new_value in store.read("change_log").collect():
+        assert (expected[row_id][field], changed[row_id][field]) == (old_value, new_value)
+        expected[row_id][field] = new_value
+    assert_same_rows(store.read("timesheets").toArrow().to_pylist(), expected.values())
+
+    store.replace("employees", read_table(spark, data_dir, "employees"))
+    assert repair_timesheets(spark, output_dir).isEmpty()
+
+
+def test_a_repair_never_hides_its_source(spark, empty_dir):
+    with pytest.raises(ValueError, match="another output folder"):
+        repair_timesheets(spark, empty_dir, f"{empty_dir}/")
