@@ -26,6 +26,14 @@ def is_text(rows: DataFrame, column: str) -> bool:
     return isinstance(rows.schema[column].dataType, T.StringType)
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the rows' own columns has, in any case."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def without_nan(rows: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column."""
     return rows.withColumns({name: nan_as_null(F.col(name)) for name in rows.columns if is_floating(rows, name)})

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
+from tallyproof.operators.frames import unused_name
 from tallyproof.session import shuffle_partitions
 from tallyproof.sources.scratch import Snapshot, snapshot
 
@@ -22,7 +23,6 @@ PROBE_SHARE = 0.01
 # Spark holds compressed file sizes against its broadcast threshold, whereas snapshots are measured uncompressed.
 _COMPRESSION_RATIO = 8
 _MAX_BROADCAST_BYTES = 512 * 1024**2
-_SALT = "_salt"
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -57,7 +57,7 @@ def equi_join(
     provided: Column | None = None,
 ) -> DataFrame:
     """Join on equally named keys, ``provided`` that a further condition holds, and keep the rows' key columns."""
-    renamed = {key: f"_other_{key}" for key in keys}
+    renamed = {key: unused_name(rows, f"_other_{key}") for key in keys}
     equals = "<=>" if nulls_match else "="
     same_key = F.expr(" AND ".join(f"`{key}` {equals} `{other}`" for key, other in renamed.items()))
     condition = same_key if provided is None else same_key & provided
@@ -73,9 +73,10 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     if is_hot is None:
         return equi_join(rows, table, keys, how, **matching)
     salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
-    spread = rows.withColumn(_SALT, F.pmod(_scatter(rows), salts))
-    repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return equi_join(spread, repeated, [*keys, _SALT], how, **matching).drop(_SALT)
+    salt = unused_name(rows, "_salt")
+    spread = rows.withColumn(salt, F.pmod(_scatter(rows), salts))
+    repeated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return equi_join(spread, repeated, [*keys, salt], how, **matching).drop(salt)
 
 
 def sized_join(
@@ -101,7 +102,7 @@ def _scatter(rows: DataFrame) -> Column:
     ids = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
     if isinstance(rows.schema[0].dataType, StringType):
         ids.append(rows.columns[0])
-    return F.xxhash64(F.spark_partition_id(), *ids)
+    return F.xxhash64(F.spark_partition_id(), *("`{}`".format(name.replace("`", "``")) for name in ids))
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
