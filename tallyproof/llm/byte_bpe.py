@@ -27,6 +27,16 @@ _ENCODED_FIELDS = "token_ids ARRAY<INT>, n_tokens BIGINT"
 _DECODED_FIELDS = "decoded_bytes BINARY, packed_ids BINARY"
 _MIN_BATCH_PIECES = 32
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
+# The letters and numbers that Unicode added after version 16. In tiktoken 0.14 they are unassigned code points.
+_RECENT_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF3 16FF4-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168
+    1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_RECENT = "[{}]".format(regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _RECENT_CODE_POINTS))
+_NEVER_ASSIGNED = "\uffff"
 
 
 @dataclass(frozen=True)
@@ -84,15 +94,23 @@ class Tokenizer:
         self.tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
         self._ranks, self._merger = ranks, BatchMerger(ranks)
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
-        self._split = regex.compile(vocabulary.pattern).findall
+        self._pattern = regex.compile(vocabulary.pattern)
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         """The token ids of each text. A piece that recurs among the texts is merged only once."""
-        pieces = pa.array([self._split(text, concurrent=False) for text in texts], pa.list_(pa.string()))
+        is_recent = pc.match_substring_regex(pa.array(texts, pa.large_string()), _RECENT).to_pylist()
+        pieces = pa.array(list(map(self._split, texts, is_recent)), pa.list_(pa.string()))
         distinct = pieces.flatten().dictionary_encode()
         by_piece = self._encode_pieces(distinct.dictionary).take(distinct.indices)
         return pa.ListArray.from_arrays(by_piece.offsets.take(pieces.offsets), by_piece.values)
 
+    def _split(self, text: str, has_recent_characters: bool) -> list[str]:
+        """The pattern's matches, with the character classes of Unicode 16, so that newer tables change no ids."""
+        if not has_recent_characters:
+            return self._pattern.findall(text, concurrent=False)
+        matches = self._pattern.finditer(regex.sub(_RECENT, _NEVER_ASSIGNED, text))
+        return [text[match.start() : match.end()] for match in matches]
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """A piece that is a token stays whole. The others are merged in batches of similar length, or singly."""
         whole = pc.index_in(pieces.cast(pa.binary()), self.tokens).fill_null(ABSENT).to_numpy()

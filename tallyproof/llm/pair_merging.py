@@ -5,6 +5,7 @@ next one, and then the position. Every other node holds the least of its two chi
 of lowest rank. A merge changes three leaves: those of the merged part, of the absorbed one and of the part before them.
 """
 
+from array import array
 from collections.abc import Mapping
 
 import numpy as np
@@ -16,9 +17,12 @@ _NO_PAIR = 2**62
 
 
 def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """Merge the neighbours in one piece of any length, lowest rank first, until no two of them form a token."""
+    """Merge the neighbours in one piece of any length, lowest rank first, until no two of them form a token.
+
+    The tree and the links between parts are packed arrays, which take 32 bytes for each byte of the piece.
+    """
     size = len(piece)
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
+    following, preceding = array("q", range(1, size + 1)), array("q", range(-1, size))
 
     def pair_at(start: int) -> int:
         middle = following[start]
@@ -31,7 +35,8 @@ def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
             tree[node] = key
             node, key = node >> 1, min(key, tree[node ^ 1])
 
-    tree = [_NO_PAIR] * size + [pair_at(start) for start in range(size)]
+    tree = array("q", [_NO_PAIR]) * size
+    tree.extend(map(pair_at, range(size)))
     for node in range(size - 1, 0, -1):
         tree[node] = min(tree[2 * node], tree[2 * node + 1])
     while size and tree[1] != _NO_PAIR:

@@ -4,8 +4,10 @@ import base64
 import hashlib
 import random
 import struct
+import sys
 
 import pytest
+import regex
 import tiktoken
 
 from tallyproof.llm import byte_bpe, corpus_jobs, token_counts
@@ -33,6 +35,13 @@ def test_random_texts_encode_alike_singly_and_in_batches(vocabulary):
     assert [tokenizer.encode([text])[0].as_py() for text in texts[:40]] == list(map(expected, texts[:40]))
 
 
+def test_every_letter_number_and_space_is_split_alike(vocabulary):
+    characters = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # A contraction stays whole after a letter or number, but loses its apostrophe to any other sign.
+    texts = ["'s".join(characters[start : start + 64]) + "'s" for start in range(0, len(characters), 64)]
+    assert byte_bpe.tokenizer(vocabulary).encode(texts).to_pylist() == list(map(yardstick(vocabulary), texts))
+
+
 def test_ties_merge_leftmost_and_a_whole_token_needs_no_path():
     tokens = [*(bytes([byte]) for byte in range(256)), b"aa", b"xyz"]
     assert merge_piece(b"aaa", {token: rank for rank, token in enumerate(tokens)}) == [256, 97]
