@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyproof.llm import latent_space
-from tallyproof.llm.latent_space import BLOCK_WORDS, PASSAGE_WORDS, LatentSpace, Passages
-from tallyproof.llm.workers import add_columns, unused_name, whole_text
-from tallyproof.operators.frames import union_all
+from tallyproof.llm.latent_space import BLOCK_WORDS, PASSAGE_WORDS, LatentSpace, Passages, TermWeights
+from tallyproof.llm.workers import add_columns, whole_text
+from tallyproof.operators.frames import union_all, unused_name
 from tallyproof.operators.ordered import running_totals
 from tallyproof.operators.skew import sized_join
 from tallyproof.sources.scratch import snapshot, staged
@@ -38,6 +38,7 @@ class Search:
     really has ``min_shared`` of the benchmark passage's words. The overlap is the share of an item's words in its
     longest common subsequence with the candidate's surroundings. In both shares, words are weighted by their rarity.
     A benchmark is held in memory in blocks of ``block_bytes`` plus one item, each with its own latent space.
+    ``blocks_per_pass`` of them are held at a time, and share the reading of the corpus and its cutting into passages.
     """
 
     rank: int = 128
@@ -49,6 +50,11 @@ class Search:
     excerpt_words: int = 13
     closing_words: int = 4
     block_bytes: int = 512 * 1024
+    blocks_per_pass: int = 8
+
+    def __post_init__(self):
+        if min(self.rank, self.svd_passes, self.block_bytes, self.blocks_per_pass) < 1:
+            raise ValueError("The rank, the number of passes and the block settings must be at least 1")
 
 
 class Leak(NamedTuple):
@@ -77,22 +83,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     benchmark all is clean. Repeated items count once. Columns named like the two results are replaced.
     """
     weights, blocks = latent_space.weigh_terms(docs), _blocks(benchmark, search.block_bytes)
+    sweeps = [blocks[start : start + search.blocks_per_pass] for start in range(0, len(blocks), search.blocks_per_pass)]
+
+    def with_leaks(rows: DataFrame, sweep: list[DataFrame]) -> DataFrame:
+        indexes = docs.sparkSession.sparkContext.broadcast(_build_indexes(docs, weights, sweep, search))
+        return add_columns(rows, lambda texts: _find(texts, indexes.value), f"leaks {_LEAKS}", whole_text("text"))
 
-    def with_leaks(rows: DataFrame, block: DataFrame) -> DataFrame:
-        items = block.toArrow().sort_by([(name, "ascending") for name in block.columns])
-        passages = Passages.of(items["text"].combine_chunks())
-        if not len(passages.first):
-            return rows.withColumn("leaks", F.array().cast(_LEAKS))
-        space = latent_space.fit_space(docs, weights, passages, search.rank, search.svd_passes)
-        index = docs.sparkSession.sparkContext.broadcast(_Index(items, passages, space, search))
-        return add_columns(rows, lambda texts: index.value.find(texts), f"leaks {_LEAKS}", whole_text("text"))
-
-    if len(blocks) == 1:
-        found = with_leaks(docs, blocks[0])
+    if len(sweeps) == 1:
+        found = with_leaks(docs, sweeps[0])
     else:
         digest = unused_name(docs, "_digest")
         keyed = docs.drop("leaks").withColumn(digest, F.md5(whole_text("text")))
-        hits = (with_leaks(keyed, block).select(digest, F.explode("leaks").alias("leak")) for block in blocks)
+        hits = (with_leaks(keyed, sweep).select(digest, F.explode("leaks").alias("leak")) for sweep in sweeps)
         by_text = union_all(map(staged, hits)).groupBy(digest).agg(F.collect_set("leak").alias("leaks"))
         found = sized_join(keyed, by_text, [digest]).drop(digest)
     leaks = F.sort_array(F.coalesce("leaks", F.array().cast(_LEAKS)), asc=False)
@@ -182,10 +184,10 @@ class _Index:
             weights, answer = rarity / max(rarity.sum(), 1), answer if len(answer) else words[asked:]
             self._items.append(_Item(item_id, words.tolist(), weights.tolist(), asked, answer.tolist()))
 
-    def find(self, texts: pa.Array) -> dict[str, list[list[Leak]]]:
-        """The ``leaks`` of each text. An item is reported once, where its cosine is highest."""
-        passages, found = Passages.of(texts), [{} for _ in range(len(texts))]
+    def find(self, passages: Passages) -> list[list[Leak]]:
+        """The leaks of each text. An item is reported once, where its cosine is highest."""
         bounds = passages.words.bounds.tolist()
+        found = [{} for _ in bounds[1:]]
         for cosine, text, offset, query in sorted(self._candidates(passages), key=lambda candidate: -candidate[0]):
             if (number := self._owners[query]) in found[text]:
                 continue
@@ -198,7 +200,7 @@ class _Index:
                 edges = passages.words.starts[start + first], passages.words.ends[start + last - 1]
                 span = (len(passages.content.data[passages.content.bounds[text] : edge].decode()) for edge in edges)
                 found[text][number] = Leak(overlap, item.item_id, evidence, round(cosine, 3), *span)
-        return {"leaks": [list(leaks.values()) for leaks in found]}
+        return [list(leaks.values()) for leaks in found]
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[float, int, int, int]]:
         """The cosine, text, word offset and benchmark passage of every pair that is similar enough."""
@@ -212,3 +214,20 @@ class _Index:
             is_close = (weights * shared).sum(axis=1) >= self._search.min_shared * weights.sum(axis=1)
             found = (similarities[hits] * self._retained[queries], passages.owner[rows], passages.offset[rows], queries)
             yield from zip(*(part[is_close].tolist() for part in found))
+
+
+def _build_indexes(docs: DataFrame, weights: TermWeights, blocks: list[DataFrame], search: Search) -> list[_Index]:
+    """An index for each block of the benchmark that has any words."""
+    tables = (block.toArrow().sort_by([(name, "ascending") for name in block.columns]) for block in blocks)
+    cut = ((items, Passages.of(items["text"].combine_chunks())) for items in tables)
+    if not (worded := [(items, passages) for items, passages in cut if len(passages.first)]):
+        return []
+    query_sets = [passages for _, passages in worded]
+    spaces = latent_space.fit_spaces(docs, weights, query_sets, search.rank, search.svd_passes)
+    return [_Index(items, passages, space, search) for (items, passages), space in zip(worded, spaces)]
+
+
+def _find(texts: pa.Array, indexes: list[_Index]) -> dict[str, list[list[Leak]]]:
+    passages = Passages.of(texts)
+    by_index = [index.find(passages) for index in indexes]
+    return {"leaks": [[leak for found in by_index for leak in found[text]] for text in range(len(texts))]}

@@ -4,7 +4,9 @@ A text is cut into blocks of 16 words, and each two neighbouring blocks form a p
 share one. The passage matrix is never stored. Tasks multiply their slices of it and only the products are added up.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -86,6 +88,10 @@ class LatentSpace:
     column_idf: np.ndarray
     basis: np.ndarray
 
+    def with_basis(self, basis: np.ndarray) -> "LatentSpace":
+        """Other directions among the same terms."""
+        return replace(self, basis=np.ascontiguousarray(basis, np.float32))
+
     def embed(self, passages: Passages) -> np.ndarray:
         """The coordinates of each passage's unit TF-IDF vector."""
         return self._project(passages) / self._norms(passages)
@@ -135,42 +141,56 @@ def weigh_terms(docs: DataFrame) -> TermWeights:
     return TermWeights(idf, int(counts[TERMS]))
 
 
-def fit_space(docs: DataFrame, weights: TermWeights, queries: Passages, rank: int, passes: int = 1) -> LatentSpace:
-    """The leading right singular vectors of the matrix of all corpus and query passages.
+def fit_spaces(
+    docs: DataFrame, weights: TermWeights, query_sets: Sequence[Passages], rank: int, passes: int = 1
+) -> list[LatentSpace]:
+    """For each set of queries, the leading right singular vectors of the matrix of all corpus and query passages.
 
     The queries together weigh as much as the corpus, or their rare words would be the first to be discarded. Only
     their terms get a column: other words add to the length of a passage's vector, but not to its product with a query.
 
-    Each of the ``passes`` over the corpus multiplies a random basis by the Gram matrix. The last product yields the
-    singular vectors by the Nystrom approximation (Halko, Martinsson and Tropp, 2011), which needs no further pass.
+    Each of the ``passes`` over the corpus multiplies every set's random basis by its Gram matrix. The last product
+    yields the singular vectors by the Nystrom approximation (Halko, Martinsson and Tropp, 2011), without another pass.
     """
+    probes = [_random_space(weights, queries, rank + _OVERSAMPLING) for queries in query_sets]
+    for _ in range(passes - 1):
+        sketches = _sketches(docs, weights, probes, query_sets)
+        probes = [probe.with_basis(np.linalg.qr(sketch).Q) for probe, sketch in zip(probes, sketches)]
+    sketches = _sketches(docs, weights, probes, query_sets)
+    return [probe.with_basis(_nystrom(probe.basis, sketch)[:, :rank]) for probe, sketch in zip(probes, sketches)]
+
+
+def _random_space(weights: TermWeights, queries: Passages, size: int) -> LatentSpace:
     terms = np.union1d(queries.blocks, [0])
     column = np.zeros(TERMS, np.int32)
     column[terms] = np.arange(len(terms))
-
-    def space(basis: np.ndarray) -> LatentSpace:
-        return LatentSpace(weights.idf, column, weights.idf[terms, None], np.ascontiguousarray(basis, np.float32))
-
-    sketch = np.random.default_rng(0).standard_normal((len(terms), rank + _OVERSAMPLING))
-    for _ in range(passes):
-        probe = space(np.linalg.qr(sketch).Q)
-        sketch = _corpus_gram_product(docs, probe).astype(np.float64) / max(weights.n_passages, 1)
-        sketch += probe.gram_product(queries) / len(queries.first)
-    values, vectors = np.linalg.eigh(probe.basis.T @ sketch)
-    significant = values > 1e-6 * values[-1]
-    root = sketch @ (vectors[:, significant] / np.sqrt(values[significant]))
-    return space(np.linalg.svd(root, full_matrices=False).U[:, :rank])
+    basis = np.linalg.qr(np.random.default_rng(0).standard_normal((len(terms), size))).Q
+    return LatentSpace(weights.idf, column, weights.idf[terms, None], np.ascontiguousarray(basis, np.float32))
 
 
-def _corpus_gram_product(docs: DataFrame, probe: LatentSpace) -> np.ndarray:
-    shared = docs.sparkSession.sparkContext.broadcast(probe)
+def _sketches(
+    docs: DataFrame, weights: TermWeights, probes: Sequence[LatentSpace], query_sets: Sequence[Passages]
+) -> Iterator[np.ndarray]:
+    """Each probe's basis times the Gram matrix of the corpus and its queries. One pass over the corpus serves all."""
+    shared = docs.sparkSession.sparkContext.broadcast(probes)
+    *cuts, size = accumulate(probe.basis.size for probe in probes)
 
     def multiply(total: np.ndarray, texts: pa.Array) -> None:
-        total += shared.value.gram_product(Passages.of(texts))
+        passages = Passages.of(texts)
+        for product, probe in zip(np.split(total, cuts), shared.value):
+            product += probe.gram_product(passages).ravel()
 
-    product = sum_over_texts(docs, multiply, probe.basis.shape, np.float32, whole_text("text"))
+    products = np.split(sum_over_texts(docs, multiply, (size,), np.float32, whole_text("text")), cuts)
     shared.unpersist()
-    return product
+    for product, probe, queries in zip(products, probes, query_sets):
+        of_corpus = product.reshape(probe.basis.shape).astype(np.float64) / max(weights.n_passages, 1)
+        yield of_corpus + probe.gram_product(queries) / len(queries.first)
+
+
+def _nystrom(basis: np.ndarray, sketch: np.ndarray) -> np.ndarray:
+    values, vectors = np.linalg.eigh(basis.T @ sketch)
+    significant = values > 1e-6 * values[-1]
+    return np.linalg.svd(sketch @ (vectors[:, significant] / np.sqrt(values[significant])), full_matrices=False).U
 
 
 def _padded_rows(values: np.ndarray, sizes: np.ndarray, n_rows: np.ndarray, padding: int) -> np.ndarray:

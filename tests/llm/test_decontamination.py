@@ -13,6 +13,7 @@ from tallyproof.llm.decontamination import Search, align, find_leaks
 from tallyproof.llm.latent_space import Passages
 from tallyproof.llm.words import TextBytes, split_at_signs
 from tests.llm.corpus import ODD_TEXTS, documents, prose, results, with_clashes
+from tests.support.spark_tools import scans_of
 
 ITEM = "item_id bigint, text string, answer string"
 
@@ -46,7 +47,7 @@ def test_the_distributed_svd_captures_what_the_exact_one_does(spark):
     texts, items = [prose(seed, 10 + seed) for seed in range(80)], [prose(seed, 30) for seed in range(70, 110)]
     corpus, queries = (Passages.of(pa.array(part)) for part in (texts, items))
     weights = latent_space.weigh_terms(documents(spark, texts))
-    space = latent_space.fit_space(documents(spark, texts), weights, queries, rank=20, passes=3)
+    _, space = latent_space.fit_spaces(documents(spark, texts), weights, [corpus, queries], rank=20, passes=3)
 
     def matrix(passages):
         terms, columns = np.unique(passages.terms(), return_inverse=True)
@@ -63,7 +64,11 @@ def test_the_distributed_svd_captures_what_the_exact_one_does(spark):
     assert 0.93 * best < ((stacked @ space.basis) ** 2).sum() < 1.0001 * best
 
 
-@pytest.mark.parametrize("search", [Search(), Search(block_bytes=700)], ids=["one block", "two blocks"])
+@pytest.mark.parametrize(
+    "search",
+    [Search(), Search(block_bytes=700), Search(block_bytes=700, blocks_per_pass=1)],
+    ids=["one block", "two blocks together", "two blocks in turn"],
+)
 def test_each_kind_of_leak_is_found_and_nothing_else(spark, search):
     copied, changed, quoted, question = (prose(seed, 40) for seed in range(1000, 1004))
     items = [(1, copied, None), (1, copied, None), (2, changed, ""), (3, quoted, None), (4, question, "Forty-two")]
@@ -83,6 +88,16 @@ def test_each_kind_of_leak_is_found_and_nothing_else(spark, search):
     assert texts[0][rows[0]["leaks"][0]["start"] : rows[0]["leaks"][0]["end"]] == leaks[0].rstrip(".,")
 
 
+def test_several_blocks_share_three_passes_over_the_corpus(spark, tmp_path):
+    items = [(seed, prose(seed, 40), None) for seed in range(6)]
+    documents(spark, [text for _, text, _ in items]).write.parquet(f"{tmp_path}/texts.parquet")
+    docs, benchmark = spark.read.parquet(f"{tmp_path}/texts.parquet"), spark.createDataFrame(items, ITEM)
+    with scans_of(spark, "texts.parquet") as scans:
+        rows = results(find_leaks(docs, benchmark, Search(block_bytes=300)))
+    assert [[leak["item_id"] for leak in row["leaks"]] for row in rows] == [[0], [1], [2], [3], [4], [5]]
+    assert scans == [6, 6, 6]
+
+
 def test_empty_tables_leak_nothing(spark):
     docs, benchmark = documents(spark, [prose(1, 30)]), spark.createDataFrame([(1, prose(1, 30), None)], ITEM)
     assert find_leaks(docs, benchmark.limit(0)).select("contaminated").collect() == [(False,)]
