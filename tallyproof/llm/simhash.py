@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyproof.llm.vantage_tree import spanning_links
-from tallyproof.llm.workers import add_columns, unused_name, whole_text
-from tallyproof.operators.frames import first_per_group
+from tallyproof.llm.workers import add_columns, whole_text
+from tallyproof.operators.frames import first_per_group, unused_name
 from tallyproof.operators.graph import connected_components
 from tallyproof.operators.skew import sized_join
 from tallyproof.sources.scratch import snapshot, staged
