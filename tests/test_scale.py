@@ -120,5 +120,5 @@ def test_a_value_is_carried_through_slices_that_hold_none(spark, large_scale_pla
 
 def test_a_salted_join_keeps_columns_that_are_named_like_its_own(spark, large_scale_plans):
     rows = spark.range(100).selectExpr("id", "'hot' AS key", "1 AS _SALT", "2 AS _other_key", "3 AS `odd.name`")
-    joined = salted_join(rows, spark.sql("SELECT 'hot' AS key, 'found' AS value"), ["key"])
+    joined = skew.salted_join(rows, spark.sql("SELECT 'hot' AS key, 'found' AS value"), ["key"])
     assert sorted(joined.collect()) == [(place, "hot", 1, 2, 3, "found") for place in range(100)]
