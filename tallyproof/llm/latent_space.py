@@ -10,9 +10,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from xxhash import xxh3_64_intdigest
 
 from tallyproof.llm.words import TextBytes, Words, split_at_signs
 from tallyproof.llm.workers import sum_over_texts, whole_text
@@ -47,28 +45,26 @@ class Passages:
         """Cut texts into passages. A short text is one passage, and a text without words has none."""
         content = TextBytes.of(texts)
         words = split_at_signs(content)
-        spellings = pc.utf8_lower(words.vocabulary).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+        hashes = words.caseless_hashes()
 
         n_words = np.diff(words.bounds)
         n_blocks = np.where(n_words > 0, np.maximum(-(-n_words // BLOCK_WORDS), 2), 0)
-        blocks = _padded_rows(term_of(hashes)[words.ids], n_words, n_blocks, 0)
+        blocks = _padded_rows(term_of(hashes), n_words, n_blocks, 0)
         owner = np.repeat(np.arange(len(n_words)), n_blocks)
         first = np.flatnonzero(owner[1:] == owner[:-1])
         offset = (first - (n_blocks.cumsum() - n_blocks)[owner[first]]) * BLOCK_WORDS
-        return cls(content, words, hashes[words.ids], blocks, first, owner[first], offset)
+        return cls(content, words, hashes, blocks, first, owner[first], offset)
 
     def terms(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
         """A row of terms for each chosen passage."""
-        return np.hstack([self.blocks[self.first[chosen]], self.blocks[self.first[chosen] + 1]])
+        return self.blocks.take(self.first[chosen, None] + np.arange(2), axis=0).reshape(-1, PASSAGE_WORDS)
 
-    def term_counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The passage, term and count of each entry of the count matrix."""
-        terms = np.sort(self.terms(), axis=1)
-        is_new = np.ones(terms.shape, bool)
-        is_new[:, 1:] = terms[:, 1:] != terms[:, :-1]
-        starts = np.flatnonzero(is_new)
-        return starts // PASSAGE_WORDS, terms.ravel()[starts], np.diff(starts, append=terms.size)
+    def sorted_terms(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted terms of one passage after the other, and the places where one recurs within its passage."""
+        terms = np.sort(self.terms(), axis=1).ravel()
+        is_repeat = terms == np.roll(terms, 1)
+        is_repeat[::PASSAGE_WORDS] = False
+        return terms, np.flatnonzero(is_repeat)
 
 
 @dataclass(frozen=True)
@@ -94,16 +90,15 @@ class LatentSpace:
 
     def embed(self, passages: Passages) -> np.ndarray:
         """The coordinates of each passage's unit TF-IDF vector."""
-        return self._project(passages) / self._norms(passages)
+        return self._project(passages, self._squared_norms(passages) ** -0.5)
 
     def gram_product(self, passages: Passages) -> np.ndarray:
         """``A.T @ A @ basis`` for the matrix ``A`` of the passages' unit TF-IDF vectors."""
-        scaled = self._project(passages) / self._norms(passages) ** 2
-        by_block = np.zeros((len(passages.blocks) + 1, scaled.shape[1]), np.float32)
-        by_block[passages.first] = scaled
-        by_block[passages.first + 1] += scaled
+        by_second_block = np.zeros((len(passages.blocks) + 2, self.basis.shape[1]), np.float32)
+        by_second_block[passages.first + 1] = self._project(passages, 1 / self._squared_norms(passages))
+        by_block = by_second_block[:-1] + by_second_block[1:]
 
-        columns = self.column[passages.blocks].ravel()
+        columns = self.column.take(passages.blocks).ravel()
         used = np.flatnonzero(columns)
         entries = np.sort(columns[used].astype(np.int64) << 32 | used // BLOCK_WORDS)
         uses = np.bincount(entries >> 32, minlength=len(self.basis))
@@ -113,18 +108,24 @@ class LatentSpace:
         product[uses > 0] = np.add.reduceat(partial, (n_rows.cumsum() - n_rows)[uses > 0])
         return product * self.column_idf
 
-    def _project(self, passages: Passages) -> np.ndarray:
-        by_block = _sum_rows(self.basis * self.column_idf, self.column[passages.blocks])
-        return by_block[passages.first] + by_block[passages.first + 1]
+    def _project(self, passages: Passages, scales: np.ndarray) -> np.ndarray:
+        by_block = _sum_rows(self.basis * self.column_idf, self.column.take(passages.blocks))
+        projected = _sum_rows(by_block, passages.first[:, None] + np.arange(2))
+        projected *= scales[:, None]
+        return projected
 
-    def _norms(self, passages: Passages) -> np.ndarray:
-        rows, terms, counts = passages.term_counts()
-        return np.sqrt(np.bincount(rows, (counts * self.idf[terms]) ** 2), dtype=np.float32)[:, None]
+    def _squared_norms(self, passages: Passages) -> np.ndarray:
+        """The squared length of each TF-IDF vector. A term's uses add 1, 3, 5 and so on to the square of its count."""
+        terms, repeats = passages.sorted_terms()
+        firsts = np.maximum.accumulate(np.where(np.diff(repeats, prepend=-1) > 1, repeats - 1, 0))
+        squares = self.idf.take(terms) ** 2
+        squares[repeats] *= 2 * (repeats - firsts) + 1
+        return squares.reshape(-1, PASSAGE_WORDS) @ np.ones(PASSAGE_WORDS, np.float32)
 
 
 def term_of(hashes: np.ndarray) -> np.ndarray:
     """The term that each word hash counts as."""
-    return (hashes % (TERMS - 1) + 1).astype(np.int32)
+    return np.maximum((hashes // (2**64 // TERMS)).astype(np.int32), 1)
 
 
 def weigh_terms(docs: DataFrame) -> TermWeights:
@@ -132,7 +133,7 @@ def weigh_terms(docs: DataFrame) -> TermWeights:
 
     def count(total: np.ndarray, texts: pa.Array) -> None:
         passages = Passages.of(texts)
-        np.add.at(total, passages.term_counts()[1], 1)
+        np.add.at(total, np.delete(*passages.sorted_terms()), 1)
         total[TERMS] += len(passages.first)
 
     counts = sum_over_texts(docs, count, (TERMS + 1,), np.int64, whole_text("text"))

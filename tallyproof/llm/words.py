@@ -2,9 +2,11 @@
 
 import string
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 ASCII_SPACES = b" \t\n\v\f\r"
 
@@ -14,6 +16,10 @@ _LETTERS_AND_DIGITS = (string.ascii_letters + string.digits).encode() + bytes(ra
 _LATIN_SIGN, _GENERAL_SIGN = 0xC2, 0xE2
 # First bytes of U+3000-9FFF, the scripts written without spaces. The block starts with their punctuation.
 _FIRST_UNSPACED, _LAST_UNSPACED, _UNSPACED_SIGN = 0xE3, 0xE9, 0x80
+# The increment of the SplitMix64 generator, and the shifts and multipliers with which it scrambles a number.
+_INCREMENT = np.uint64(0x9E3779B97F4A7C15)
+_SCRAMBLING = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
+_FIRST_BYTES = np.array([256**size - 1 for size in range(9)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -49,15 +55,45 @@ class TextBytes:
 class Words:
     """The words of several texts in order. Those of text ``i`` lie between ``bounds[i]`` and ``bounds[i + 1]``.
 
-    Each has an index into ``vocabulary`` in ``ids``, and its byte range in ``starts`` and ``ends``.
+    Each has its byte range within ``data`` in ``starts`` and ``ends``.
     """
 
-    vocabulary: pa.Array
-    ids: np.ndarray
+    data: bytes
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
 
+    @property
+    def vocabulary(self) -> pa.Array:
+        """The distinct words."""
+        return self._encoded.dictionary
+
+    @property
+    def ids(self) -> np.ndarray:
+        """Each word's index into ``vocabulary``."""
+        return self._encoded.indices.to_numpy()
+
+    def caseless_hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word in lower case. Only words with letters beyond ASCII are copied out for it."""
+        hashes = _hash_ranges(self.data.lower(), self.starts, self.ends)
+        if len(hashes):
+            wide = np.flatnonzero(np.frombuffer(self.data, np.uint8) > _LATIN_SIGN)
+            holders = np.searchsorted(self.starts[1:], wide, "right")
+            accented = holders[np.diff(holders, prepend=-1) > 0]
+            lowered = TextBytes.of(pc.utf8_lower(self._spellings(accented)))
+            hashes[accented] = _hash_ranges(lowered.data, lowered.bounds[:-1], lowered.bounds[1:])
+        return hashes
+
+    @cached_property
+    def _encoded(self) -> pa.DictionaryArray:
+        return self._spellings(slice(None)).dictionary_encode()
+
+    def _spellings(self, chosen: np.ndarray | slice) -> pa.Array:
+        # Words and the gaps between them alternate, so every second element of this array is a word.
+        edges = np.append(np.column_stack([self.starts[chosen], self.ends[chosen]]), len(self.data))
+        stretches = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(self.data))
+        return stretches.take(np.arange(0, len(stretches), 2))
+
 
 def count_between(marked: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The number of true values between each two bounds."""
@@ -86,8 +122,28 @@ def _runs(texts: TextBytes, in_word: np.ndarray, breaks: np.ndarray) -> Words:
     continues[1:-1] = in_word[1:] & in_word[:-1]
     continues[breaks] = False
     starts, ends = np.flatnonzero(in_word > continues[:-1]), np.flatnonzero(in_word > continues[1:]) + 1
-    # Words and the gaps between them alternate, so every second element of this array is a word.
-    edges = np.append(np.column_stack([starts, ends]), len(in_word))
-    stretches = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(texts.data))
-    encoded = stretches.take(np.arange(0, len(stretches), 2)).dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), starts, ends, np.searchsorted(starts, texts.bounds))
+    return Words(texts.data, starts, ends, np.searchsorted(starts, texts.bounds))
+
+
+def _hash_ranges(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Read each range as 8-byte numbers, scramble each with its place in the range, and add them up."""
+    from_each_byte = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=1)
+
+    def read(offsets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        return from_each_byte[offsets] & _FIRST_BYTES.take(sizes, mode="clip")
+
+    sizes = ends - starts
+    hashes, longer = _scramble(read(starts, sizes)), np.flatnonzero(sizes > 8)
+    further = (sizes[longer] - 1) // 8
+    owners, firsts = np.repeat(longer, further), further.cumsum() - further
+    places = np.arange(len(owners)) - np.repeat(firsts - 1, further)
+    numbers = read(starts[owners] + 8 * places, sizes[owners] - 8 * places)
+    hashes[longer] += np.add.reduceat(_scramble(numbers + places.view(np.uint64) * _INCREMENT), firsts)
+    return hashes
+
+
+def _scramble(numbers: np.ndarray) -> np.ndarray:
+    for shift, multiplier in _SCRAMBLING:
+        numbers ^= numbers >> shift
+        numbers *= multiplier
+    return numbers

@@ -29,6 +29,23 @@ def test_words_are_split_at_any_punctuation():
     assert words.vocabulary.take(words.ids).to_pylist() == ["Café", "it", "s", "42", "x", "日", "本", "y"]
 
 
+def test_words_share_a_hash_exactly_if_they_differ_only_in_case():
+    swapped = ["".join(parts) for parts in itertools.product(["aaaaaaaa", "bbbbbbbb", "aaaaaaab"], repeat=3)]
+    spellings = ["café", "cafe", "слово", "straße", *("a" * size for size in range(1, 24)), *swapped, "z" * 100_000]
+    spellings += sorted(set(prose(1, 20_000).replace(",", "").replace(".", "").split()) - {"a"})
+    text = " — ".join(spellings)
+    shouted = f"«{text.upper()}".replace("STRASSE", "STRA\N{LATIN CAPITAL LETTER SHARP S}E")
+    plain, upper = np.split(Passages.of(pa.array([text, "", "—", shouted])).hashes, 2)
+    assert plain.tolist() == upper.tolist() and len(set(plain)) == len(spellings)
+
+
+def test_a_term_counts_once_in_each_passage_that_has_it(spark):
+    weights = latent_space.weigh_terms(documents(spark, ["red " * 48, "Red blue blue", "green", None]))
+    terms = latent_space.term_of(Passages.of(pa.array(["red blue absent"])).hashes)
+    assert weights.n_passages == 4
+    assert weights.idf[terms] == pytest.approx(np.log1p([5 / 4, 5 / 2, 5 / 1]))
+
+
 def test_alignment_equals_the_textbook_table():
     draw = np.random.default_rng(6)
     for _ in range(50):
